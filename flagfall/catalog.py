@@ -2,13 +2,13 @@
 
 A job is a public function of ``(spark, data_dir)`` in a package's ``queries`` module. Its SQL, if its result
 can be stated exactly, lies in that package's ``sql`` folder under the job's name. The SQL is written for DuckDB
-and for clarity; the tests hold every job to it.
+and for clarity, not for speed; the tests hold every job to it.
 """
 
 import importlib
 import inspect
 from collections.abc import Callable
-from importlib.resources import files
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +16,17 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 PACKAGES = ("plans", "reports", "sources", "quality", "stores", "analytics", "estimates", "models", "streaming")
 
-# Definitions that the SQL of any job may use, each building on those before it.
-SHARED_SQL = (("operators", "checked_trips"), ("operators", "kept_trips"))
+# Definitions that the SQL of any job may use by their file name, each building on those before it.
+SHARED_SQL = (
+    "operators/sql/checked_records.sql",
+    "operators/sql/checked_trips.sql",
+    "operators/sql/timed_trips.sql",
+    "operators/sql/kept_trips.sql",
+    "reports/sql/standard_reports.sql",
+    "sources/sql/layout_columns.sql",
+    "sources/sql/lookup_edition.sql",
+    "stores/sql/current_trips.sql",
+)
 
 
 def all_queries() -> dict[str, Query]:
@@ -33,17 +42,16 @@ def all_queries() -> dict[str, Query]:
 
 def sql_for(query: Query) -> str | None:
     """One DuckDB statement over the data folder's tables that gives the job's result, if there is one."""
-    path = _sql_file(query.__module__.split(".")[1], query.__name__)
+    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return with_shared_sql(path.read_text(encoding="utf-8")) if path.is_file() else None
 
 
 def with_shared_sql(statement: str) -> str:
-    """Put the shared definitions in front of a statement."""
-    definitions = ",\n".join(
-        f"{name} AS (\n{_sql_file(package, name).read_text(encoding='utf-8')})" for package, name in SHARED_SQL
-    )
-    return f"WITH {definitions}\nSELECT * FROM (\n{statement})"
-
-
-def _sql_file(package: str, name: str):
-    return files(f"flagfall.{package}") / "sql" / f"{name}.sql"
+    """Put the shared definitions that a statement needs in front of it."""
+    definitions: list[str] = []
+    for path in (Path(__file__).parent / name for name in reversed(SHARED_SQL)):
+        if any(path.stem in sql for sql in (statement, *definitions)):
+            definitions.insert(0, f"{path.stem} AS (\n{path.read_text(encoding='utf-8')})")
+    if not definitions:
+        return statement
+    return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{statement}\n)"

@@ -1,13 +1,4 @@
--- Every raw record of every table in the unified layout, with its verdict under each rule.
--- Rounding goes through text, so that it applies to the decimal form of a double.
-WITH raw AS (
-    SELECT * RENAME (tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime)
-    FROM trips
-),
-timed AS (
-    SELECT *,
-           (epoch_us(date_trunc('second', dropoff_datetime)) - epoch_us(date_trunc('second', pickup_datetime)))
-               // 1000000 AS seconds
-    FROM raw
-)
-SELECT * FROM timed
+-- The checked records of the main table, in that table's own types.
+SELECT * REPLACE (passenger_count::BIGINT AS passenger_count, ratecodeid::BIGINT AS ratecodeid)
+FROM checked_records
+WHERE layout = 'trips'
