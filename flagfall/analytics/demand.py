@@ -1,14 +1,14 @@
 """Demand per zone over days and hours. Trips are counted first, so a zone's window holds one row per day or hour."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from flagfall.functions.columns import named, with_columns
-from flagfall.operators.features import PICKUP_DATE
-from flagfall.operators.joins import zone_lookup
+from flagfall.functions.clock import every_hour
+from flagfall.functions.columns import as_rows
+from flagfall.operators.features import pickup_date
+from flagfall.operators.joins import airports, zone_lookup
 from flagfall.operators.measures import measures, sum_trips
 
-IS_AIRPORT = "service_zone = 'Airport'"
-
 # A spike has at least this many pickups, and this many times the mean of the same weekday in recent weeks.
 SPIKE_MIN_TRIPS = 5
 SPIKE_MIN_RATIO = 3
@@ -17,60 +17,66 @@ SPIKE_BASELINE_WEEKS = 4
 
 def daily_pickups(trips: DataFrame) -> DataFrame:
     """``trip_count`` and ``revenue`` per pickup zone id and ``pickup_date`` with trips."""
-    sums = sum_trips(trips.where("pulocationid IS NOT NULL"), "pulocationid", *named(pickup_date=PICKUP_DATE))
-    return sums.select("pulocationid", "pickup_date", *measures(trip_count="trips", revenue="revenue"))
+    sums = sum_trips(trips.where("pulocationid IS NOT NULL"), "pulocationid", pickup_date())
+    return sums.select("pulocationid", "pickup_date", *measures(trip_count="trips"), "revenue")
 
 
 def rolling_demand(trips: DataFrame) -> DataFrame:
     """Daily pickups per zone with 7-day and 28-day means, empty days counting as 0, and month-to-date revenue."""
-
-    def trailing_mean(days: int) -> str:
-        window = f"PARTITION BY pulocationid ORDER BY unix_date(pickup_date) RANGE {days - 1} PRECEDING"
-        return f"sum(trip_count) OVER ({window}) / {days}"
-
-    this_month = "PARTITION BY pulocationid, trunc(pickup_date, 'MONTH') ORDER BY pickup_date"
-    return with_columns(
-        daily_pickups(trips),
-        avg_trips_7d=trailing_mean(7),
-        avg_trips_28d=trailing_mean(28),
-        month_to_date_revenue_usd=f"sum(revenue) OVER ({this_month})",
-    ).drop("revenue")
+    month_so_far = Window.partitionBy("pulocationid", F.trunc("pickup_date", "month")).orderBy("pickup_date")
+    figures = {
+        "avg_trips_7d": _trailing_mean(days=7),
+        "avg_trips_28d": _trailing_mean(days=28),
+        "month_to_date_revenue_usd": F.sum("revenue").over(month_so_far),
+    }
+    return daily_pickups(trips).withColumns(figures).drop("revenue")
 
 
 def demand_spikes(trips: DataFrame) -> DataFrame:
     """The days on which a zone had far more pickups than on the same weekday of the weeks before."""
-    same_weekday = f"""PARTITION BY pulocationid, dayofweek(pickup_date) ORDER BY unix_date(pickup_date)
-                       RANGE BETWEEN {7 * SPIKE_BASELINE_WEEKS} PRECEDING AND 7 PRECEDING"""
-    days = with_columns(
-        daily_pickups(trips).drop("revenue"),
-        usual_trips=f"sum(trip_count) OVER ({same_weekday}) / {SPIKE_BASELINE_WEEKS}",
+    recent_weeks = (
+        Window.partitionBy("pulocationid", F.dayofweek("pickup_date"))
+        .orderBy(F.unix_date("pickup_date"))
+        .rangeBetween(-7 * SPIKE_BASELINE_WEEKS, -7)
+    )
+    count, usual = F.col("trip_count"), F.col("usual_trips")
+    return (
+        daily_pickups(trips)
+        .drop("revenue")
+        .withColumn("usual_trips", F.sum(count).over(recent_weeks) / SPIKE_BASELINE_WEEKS)
+        .where((usual > 0) & (count >= SPIKE_MIN_TRIPS) & (count >= usual * SPIKE_MIN_RATIO))
+        .withColumn("spike_ratio", count / usual)
     )
-    spikes = days.where(f"usual_trips > 0 AND trip_count >= greatest({SPIKE_MIN_TRIPS}, {SPIKE_MIN_RATIO} * usual_trips)")
-    return with_columns(spikes, spike_ratio="trip_count / usual_trips")
 
 
 def hourly_net_flow(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """For every zone and hour of the day: departures, arrivals, their balance, and that balance since midnight."""
-    ends = trips.selectExpr(
-        """stack(2, pulocationid, pickup_hour, true, dolocationid, dropoff_hour, false)
-           AS (locationid, hour_of_day, is_pickup)"""
+    keys = ["locationid", "hour_of_day"]
+    ends = as_rows(
+        (*keys, "is_pickup"),
+        ("pulocationid", "pickup_hour", F.lit(True)),
+        ("dolocationid", "dropoff_hour", F.lit(False)),
     )
-    counts = ends.groupBy("locationid", "hour_of_day").agg(
-        *named(pickups="count_if(is_pickup)", dropoffs="count_if(NOT is_pickup)")
+    counts = (
+        trips.select(ends)
+        .groupBy(*keys)
+        .agg(F.count_if("is_pickup").alias("pickups"), F.count_if(~F.col("is_pickup")).alias("dropoffs"))
     )
-    grid = zones.selectExpr("locationid", "explode(sequence(0, 23)) AS hour_of_day")
-    return with_columns(
-        grid.join(counts, ["locationid", "hour_of_day"], "left").fillna(0, ["pickups", "dropoffs"]),
-        net_arrivals="dropoffs - pickups",
-        running_net="sum(dropoffs - pickups) OVER (PARTITION BY locationid ORDER BY hour_of_day)",
+    since_midnight = Window.partitionBy("locationid").orderBy("hour_of_day")
+    return (
+        zones.select("locationid", every_hour().alias("hour_of_day"))
+        .join(counts, keys, "left")
+        .fillna(0, ["pickups", "dropoffs"])
+        .withColumn("net_arrivals", F.col("dropoffs") - F.col("pickups"))
+        .withColumn("running_net", F.sum("net_arrivals").over(since_midnight))
     )
 
 
 def airport_hours(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips from and to each airport per pickup hour. A trip between airports counts at both."""
-    ends = trips.selectExpr("*", "stack(2, 'from', pulocationid, 'to', dolocationid) AS (direction, airport_id)")
+    ends = as_rows(("direction", "airport_id"), (F.lit("from"), "pulocationid"), (F.lit("to"), "dolocationid"))
     keys = ("airport_id", "direction", "pickup_hour")
-    airports = zone_lookup(zones.where(IS_AIRPORT), "airport_id", "zone_name AS airport_name")
+    names = zone_lookup(airports(zones), "airport_id", F.col("zone_name").alias("airport_name"))
     figures = measures(
         trip_count="trips",
         total_revenue_usd="revenue",
@@ -78,4 +84,9 @@ def airport_hours(trips: DataFrame, zones: DataFrame) -> DataFrame:
         avg_distance_miles="distance",
         avg_duration_minutes="duration",
     )
-    return sum_trips(ends, *keys).join(airports, "airport_id").select(*keys, "airport_name", *figures)
+    return sum_trips(trips.select("*", ends), *keys).join(names, "airport_id").select(*keys, "airport_name", *figures)
+
+
+def _trailing_mean(days: int) -> Column:
+    last_days = Window.partitionBy("pulocationid").orderBy(F.unix_date("pickup_date")).rangeBetween(1 - days, 0)
+    return F.sum("trip_count").over(last_days) / days

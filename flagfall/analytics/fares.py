@@ -1,13 +1,12 @@
-"""How fares, totals and tips are distributed, and where that distribution shifts or is left."""
+"""How fares, totals and tips are distributed, when that distribution shifts, and which fares lie far outside it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from flagfall.functions.clock import month_label
-from flagfall.functions.columns import named, with_columns
-from flagfall.functions.numbers import is_finite
-from flagfall.operators.features import HAS_ROUTE, PAID_BY_CARD, PICKUP_MONTH, ROUTE
+from flagfall.functions.columns import as_rows
+from flagfall.operators.features import ROUTE, has_recorded_tip, on_routes, pickup_month, with_year_month
 from flagfall.operators.joins import broadcast_if_small, with_pickup_zone
-from flagfall.operators.quantiles import GROUP_SIZE, cent_bucket, distribution, percentile, running_totals
+from flagfall.operators.quantiles import ONE_CENT, distribution, group_size, percentile, running_totals
 from flagfall.workspace import materialize
 
 TIP_BAND_WIDTH = 5
@@ -19,18 +18,25 @@ OUTLIER_MIN_ROUTE_TRIPS = 10
 
 
 def tip_bands(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Card-paid trips per pickup borough and band of tip percentage. Cash tips are not recorded, so cash is left out."""
-    tipped = trips.where(f"{PAID_BY_CARD} AND tip_amount >= 0 AND {is_finite('tip_amount')}")
-    band = f"int(floor(least(tip_percentage, {LAST_TIP_BAND}) / {TIP_BAND_WIDTH}) * {TIP_BAND_WIDTH})"
-    by_zone = tipped.groupBy("pulocationid", *named(band_from=band)).agg(
-        *named(trips="count(*)", untipped="count_if(tip_amount = 0)", tips="sum(tip_amount)")
+    """Card-paid trips per pickup borough and band of tip percentage. The last band has no upper end."""
+    band = F.floor(F.least("tip_percentage", F.lit(LAST_TIP_BAND)) / TIP_BAND_WIDTH) * TIP_BAND_WIDTH
+    tip = F.col("tip_amount")
+    by_zone = (
+        trips.where(has_recorded_tip() & (tip >= 0))
+        .groupBy("pulocationid", band.cast("int").alias("band_from"))
+        .agg(F.count("*").alias("trips"), F.count_if(tip == 0).alias("untipped"), F.sum(tip).alias("tips"))
     )
     bands = (
         with_pickup_zone(by_zone, zones, "borough")
         .groupBy("borough", "band_from")
-        .agg(*named(trip_count="sum(trips)", untipped_trips="sum(untipped)", avg_tip_usd="sum(tips) / sum(trips)"))
+        .agg(
+            F.sum("trips").alias("trip_count"),
+            F.sum("untipped").alias("untipped_trips"),
+            (F.sum("tips") / F.sum("trips")).alias("avg_tip_usd"),
+        )
     )
-    return with_columns(bands, borough_share="trip_count / sum(trip_count) OVER (PARTITION BY borough)")
+    borough_trips = F.sum("trip_count").over(Window.partitionBy("borough"))
+    return bands.withColumn("borough_share", F.col("trip_count") / borough_trips)
 
 
 def deciles(trips: DataFrame) -> DataFrame:
@@ -38,28 +44,23 @@ def deciles(trips: DataFrame) -> DataFrame:
 
     The trips with one total fill a run of positions. That run is cut at the decile borders that it crosses.
     """
-    totals = distribution(trips, [], "total_amount", cent_bucket("value"))
-    spans = totals.selectExpr(
-        "*", "explode(sequence(10 * (n_so_far - n) DIV n_total + 1, 10 * (n_so_far - 1) DIV n_total + 1)) AS decile"
+    parts = (
+        distribution(trips, [], "total_amount", ONE_CENT)
+        .selectExpr("value", "n_total", "n_so_far - n AS run_start", "n_so_far AS run_end")
+        .withColumn("tenth", F.expr("explode(sequence(10 * run_start DIV n_total, 10 * (run_end - 1) DIV n_total))"))
+        .withColumn("part_start", F.expr("greatest(run_start, (tenth * n_total + 9) DIV 10)"))
+        .withColumn("part_end", F.expr("least(run_end, ((tenth + 1) * n_total + 9) DIV 10)"))
     )
-
-    def end_of(decile: str) -> str:
-        return f"(({decile}) * n_total + 9) DIV 10"
-
-    parts = with_columns(
-        spans, trips=f"least(n_so_far, {end_of('decile')}) - greatest(n_so_far - n, {end_of('decile - 1')})"
-    )
-    tenths = parts.groupBy(*named(decile="int(decile)")).agg(
-        *named(
-            trip_count="sum(trips)",
-            min_total_usd="min(value)",
-            max_total_usd="max(value)",
-            total_revenue_usd="sum(value * trips)",
-        )
-    )
-    return with_columns(
-        tenths, cumulative_share="sum(total_revenue_usd) OVER (ORDER BY decile) / sum(total_revenue_usd) OVER ()"
+    part_trips = F.col("part_end") - F.col("part_start")
+    tenths = parts.groupBy((F.col("tenth") + 1).cast("int").alias("decile")).agg(
+        F.sum(part_trips).alias("trip_count"),
+        F.min("value").alias("min_total_usd"),
+        F.max("value").alias("max_total_usd"),
+        F.sum(F.col("value") * part_trips).alias("total_revenue_usd"),
     )
+    revenue = F.sum("total_revenue_usd")
+    share = revenue.over(Window.orderBy("decile")) / revenue.over(Window.partitionBy())
+    return tenths.withColumn("cumulative_share", share)
 
 
 def fare_outliers(trips: DataFrame) -> DataFrame:
@@ -67,35 +68,46 @@ def fare_outliers(trips: DataFrame) -> DataFrame:
 
     One scan finds each route's quartiles and a second compares every trip with them; trips are not sorted.
     """
-    routed = trips.where(HAS_ROUTE)
+    routed = on_routes(trips)
     quartiles = (
-        distribution(routed, ROUTE, "fare_amount", cent_bucket("value"))
+        distribution(routed, ROUTE, "fare_amount", ONE_CENT)
         .groupBy(*ROUTE)
-        .agg(*named(route_trips=GROUP_SIZE, q1_fare=percentile(25), q3_fare=percentile(75)))
-        .where(f"route_trips >= {OUTLIER_MIN_ROUTE_TRIPS}")
+        .agg(group_size().alias("route_trips"), percentile(25).alias("q1_fare"), percentile(75).alias("q3_fare"))
+        .where(F.col("route_trips") >= OUTLIER_MIN_ROUTE_TRIPS)
     )
-    trip_columns = ("pickup_datetime", "vendorid", *ROUTE, "trip_distance", "fare_amount")
+    q1, q3 = F.col("q1_fare"), F.col("q3_fare")
     return (
-        routed.join(broadcast_if_small(materialize(quartiles)), list(ROUTE))
-        .where(f"fare_amount > q3_fare + {OUTLIER_RANGES} * (q3_fare - q1_fare)")
-        .select(*trip_columns, "route_trips", "q1_fare", "q3_fare")
+        routed.join(broadcast_if_small(materialize(quartiles)), ROUTE)
+        .where(F.col("fare_amount") > q3 + OUTLIER_RANGES * (q3 - q1))
+        .select("pickup_datetime", "vendorid", *ROUTE, "trip_distance", "fare_amount", "route_trips", q1, q3)
     )
 
 
 def fare_drift(trips: DataFrame) -> DataFrame:
     """Each month's fares against those of the month before: the exact Kolmogorov-Smirnov distance and mean ratio."""
-    frequencies = trips.groupBy(*named(month=PICKUP_MONTH, value="fare_amount")).agg(*named(n="count(*)"))
-    paired = (
-        frequencies.selectExpr("value", "stack(2, month, n, 0L, month + 1, 0L, n) AS (month, now, earlier)")
+    # A month's fares take part in two comparisons: its own, and that of the next month.
+    sides = as_rows(
+        ("month", "now", "earlier"),
+        ("month", "count", F.lit(None)),
+        (F.col("month") + 1, F.lit(None), "count"),
+    )
+    frequencies = (
+        trips.groupBy(pickup_month(), F.col("fare_amount").alias("value"))
+        .count()
+        .select("value", sides)
         .groupBy("month", "value")
-        .agg(*named(now="sum(now)", earlier="sum(earlier)"))
+        .agg(F.sum("now").alias("now"), F.sum("earlier").alias("earlier"))
+        .fillna(0, ["now", "earlier"])
+    )
+    months = (
+        running_totals(frequencies, ["month"], ["now", "earlier"], ONE_CENT)
+        .where("now_total > 0 AND earlier_total > 0")
+        .groupBy("month")
+        .agg(
+            F.sum("now").alias("trip_count"),
+            F.sum("earlier").alias("previous_trips"),
+            F.expr("max(abs(now_so_far / now_total - earlier_so_far / earlier_total))").alias("ks_distance"),
+            F.expr("(sum(value * now) / sum(now)) / (sum(value * earlier) / sum(earlier))").alias("mean_fare_ratio"),
+        )
     )
-    totals = running_totals(paired, ["month"], ["now", "earlier"], cent_bucket("value"))
-    figures = {
-        "trip_count": "sum(now)",
-        "previous_trips": "sum(earlier)",
-        "ks_distance": "max(abs(now_so_far / now_total - earlier_so_far / earlier_total))",
-        "mean_fare_ratio": "(sum(value * now) / sum(now)) / (sum(value * earlier) / sum(earlier))",
-    }
-    months = totals.where("now_total > 0 AND earlier_total > 0").groupBy("month").agg(*named(**figures))
-    return months.select(*named(year_month=month_label("month")), *figures)
+    return with_year_month(months)

@@ -1,49 +1,68 @@
 """What the trips say about the fleet: how many cabs are busy, how soon one is free, and which rides could share.
 
-These are questions about overlapping or nearby times. None is answered by pairing trips: events are counted
-per instant, and running sums or maxima are taken within short stretches of time, so a busy zone, route or day
-is spread over many tasks.
+These are questions about overlapping or nearby times. None is answered by pairing trips. Copies are combined
+before the shuffle, and running sums or maxima are taken within short stretches of time, so a busy zone, route or
+day is spread over many tasks. Windows name the stretch first, because Spark sorts fastest on a varied first key.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from flagfall.functions.clock import MICROS_PER_SECOND, SECONDS_PER_HOUR, date_of, epoch_micros, seconds_between, time_slot
-from flagfall.functions.columns import named, with_columns
-from flagfall.operators.features import HAS_ROUTE, PICKUP_DATE, ROUTE
+from flagfall.functions.clock import (
+    HOURS_PER_DAY,
+    MICROS_PER_SECOND,
+    SECONDS_PER_HOUR,
+    SECONDS_PER_MINUTE,
+    epoch_micros,
+    time_slot,
+)
+from flagfall.functions.columns import as_rows
+from flagfall.operators.features import ROUTE, on_routes
 
 POOLING_SECONDS = 300
 CAB_SEATS = 9
 
+# Kept trips that agree in these columns are records of the same ride.
+RIDE_KEY = ("vendorid", "pickup_datetime", "dropoff_datetime", *ROUTE, "passenger_count")
+
+_MICROS_PER_HOUR = SECONDS_PER_HOUR * MICROS_PER_SECOND
+_POOLING_MICROS = POOLING_SECONDS * MICROS_PER_SECOND
+
 
 def daily_peak_load(trips: DataFrame) -> DataFrame:
     """Per date: the most trips under way at one instant, and the first such instant.
 
     A trip runs from its pickup, included, to its drop-off, excluded. Kept trips last at most a day, so one that
-    crosses midnight simply starts again there, and every date can be counted from zero.
+    crosses midnight simply starts again there, and every date can be counted from zero. Each minute finds its own
+    highest rise; the level at which the minute began is added afterwards.
     """
-    dropoff_date = date_of("dropoff_datetime")
-    midnight = f"IF({dropoff_date} > {PICKUP_DATE}, CAST({dropoff_date} AS TIMESTAMP_NTZ), NULL)"
-    changes = (
-        trips.selectExpr(f"stack(3, pickup_datetime, 1, dropoff_datetime, -1, {midnight}, 1) AS (instant, change)")
+    dropoff_date = F.to_date("dropoff_datetime")
+    midnight = F.when(dropoff_date > F.to_date("pickup_datetime"), dropoff_date.cast("timestamp_ntz"))
+    events = as_rows(
+        ("instant", "change"),
+        ("pickup_datetime", F.lit(1)),
+        (midnight, F.lit(1)),
+        ("dropoff_datetime", F.lit(-1)),
+    )
+    minute_so_far = Window.partitionBy("minute").orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
+    minutes = (
+        trips.select(events)
         .where("instant IS NOT NULL")
         .groupBy("instant")
-        .agg(*named(change="sum(change)"))
-    )
-    within_minute = with_columns(
-        with_columns(changes, minute=time_slot("instant", 60)),
-        rise="sum(change) OVER (PARTITION BY minute ORDER BY instant ROWS UNBOUNDED PRECEDING)",
-    )
-    minutes = within_minute.groupBy("minute").agg(
-        *named(change="sum(change)", rise="max(rise)", instant="min_by(instant, struct(-rise, instant))")
-    )
-    levels = with_columns(
-        with_columns(minutes, trip_date=date_of("instant")),
-        level="sum(change) OVER (PARTITION BY trip_date ORDER BY minute) - change + rise",
+        .agg(F.sum("change").alias("change"))
+        .withColumn("minute", time_slot("instant", SECONDS_PER_MINUTE))
+        .withColumn("rise", F.sum("change").over(minute_so_far))
+        .groupBy("minute")
+        .agg(F.sum("change").alias("change"), F.max("rise").alias("rise"), _first_instant_of_max("rise").alias("instant"))
     )
-    peaks = levels.groupBy("trip_date").agg(
-        *named(peak_trips="max(level)", peak_at="min_by(instant, struct(-level, instant))")
+    earlier_minutes = Window.partitionBy("trip_date").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        minutes.withColumn("trip_date", F.to_date("instant"))
+        .withColumn("level", F.zeroifnull(F.sum("change").over(earlier_minutes)) + F.col("rise"))
+        .groupBy("trip_date")
+        .agg(F.max("level").alias("peak_trips"), _first_instant_of_max("level").alias("peak_at"))
+        .where("peak_trips > 0")
     )
-    return peaks.where("peak_trips > 0")
 
 
 def gaps_after_dropoff(trips: DataFrame) -> DataFrame:
@@ -52,31 +71,29 @@ def gaps_after_dropoff(trips: DataFrame) -> DataFrame:
     This is an as-of join, done one zone and clock hour at a time. Each hour is handed the last drop-off of the
     hour before, as an event without an instant, which sorts first.
     """
-    pickup_slot, dropoff_slot = (time_slot(f"{end}_datetime", SECONDS_PER_HOUR) for end in ("pickup", "dropoff"))
-    events = trips.selectExpr(
-        f"""stack(3, pulocationid, {pickup_slot}, pickup_datetime, 1, NULL,
-                     dolocationid, {dropoff_slot}, dropoff_datetime, 0, dropoff_datetime,
-                     dolocationid, {dropoff_slot} + 1, NULL, 0, dropoff_datetime)
-            AS (zone, slot, instant, pickups, freed_at)"""
+    nothing, no_pickup = F.lit(None), F.lit(0)
+    events = as_rows(
+        ("zone", "hour", "instant", "pickups", "freed_at"),
+        ("pulocationid", _hour_of(F.col("start")), "start", F.lit(1), nothing),
+        ("dolocationid", _hour_of(F.col("end")), "end", no_pickup, "end"),
+        ("dolocationid", _hour_of(F.col("end")) + 1, nothing, no_pickup, "end"),
     )
-    instants = (
-        events.where("zone IS NOT NULL")
-        .groupBy("zone", "slot", "instant")
-        .agg(*named(pickups="sum(pickups)", freed_at="max(freed_at)"))
+    hour_so_far = Window.partitionBy("hour", "zone").orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
+    gaps = (
+        trips.withColumns({"start": epoch_micros("pickup_datetime"), "end": epoch_micros("dropoff_datetime")})
+        .select(events)
+        .where("zone IS NOT NULL")
+        .groupBy("hour", "zone", "instant")
+        .agg(F.sum("pickups").alias("pickups"), F.max("freed_at").alias("freed_at"))
+        .withColumn("gap", (F.col("instant") - F.max("freed_at").over(hour_so_far)) / MICROS_PER_SECOND)
+        .where("pickups > 0")
     )
-    last_freed = "max(freed_at) OVER (PARTITION BY zone, slot ORDER BY instant NULLS FIRST ROWS UNBOUNDED PRECEDING)"
-    pickups = with_columns(instants, freed_at=last_freed).where("pickups > 0")
-    matched = f"IF(gap <= {SECONDS_PER_HOUR}, pickups, 0)"
-    return (
-        with_columns(pickups, gap=f"double({seconds_between('freed_at', 'instant')})")
-        .groupBy(*named(pulocationid="zone", pickup_hour="int(pmod(slot, 24))"))
-        .agg(
-            *named(
-                trip_count="sum(pickups)",
-                matched_trips=f"sum({matched})",
-                avg_gap_seconds=f"try_divide(sum(gap * {matched}), sum({matched}))",
-            )
-        )
+    matched = F.when(F.col("gap") <= SECONDS_PER_HOUR, F.col("pickups")).otherwise(0)
+    pickup_hour = F.pmod("hour", HOURS_PER_DAY).cast("int")
+    return gaps.groupBy(F.col("zone").alias("pulocationid"), pickup_hour.alias("pickup_hour")).agg(
+        F.sum("pickups").alias("trip_count"),
+        F.sum(matched).alias("matched_trips"),
+        F.try_divide(F.sum(F.col("gap") * matched), F.sum(matched)).alias("avg_gap_seconds"),
     )
 
 
@@ -84,43 +101,50 @@ def pooling_potential(trips: DataFrame) -> DataFrame:
     """Per pickup zone: its rides, the pairs of rides that could share a cab, and the rides in such a pair.
 
     Two rides could share if they have the same route, start within ``POOLING_SECONDS`` and fit the seats.
-    Pairs are counted, never listed: a ride's partners are the difference of two running counts of the parties
-    small enough to join it. Each route is cut into hours, which borrow the rides just beyond their edges.
+    Pairs are counted, never listed. Each route is cut into hours, which borrow the rides just beyond their edges.
     """
-    identity = ("vendorid", "pickup_datetime", "dropoff_datetime", *ROUTE, "passenger_count")
-    starts = (
-        trips.where(HAS_ROUTE)
-        .select(*identity)
+    start = F.col("start")
+    hours_in_reach = F.sequence(_hour_of(start - _POOLING_MICROS), _hour_of(start + _POOLING_MICROS))
+    rides = (
+        on_routes(trips)
+        .select(*RIDE_KEY)
         .distinct()
-        .groupBy(*ROUTE, "pickup_datetime", *named(party="passenger_count"))
-        .agg(*named(rides="count(*)"))
+        .withColumn("start", epoch_micros("pickup_datetime"))
+        .withColumn("hour", F.explode(hours_in_reach))
+        .withColumn("partners", _partners())
+        .where(F.col("hour") == _hour_of(start))
+    )
+    zones = rides.groupBy("pulocationid").agg(
+        F.count("*").alias("ride_count"),
+        F.expr("sum(partners) DIV 2").alias("pair_count"),
+        F.count_if(F.col("partners") > 0).alias("poolable_rides"),
     )
-    reach, hour = POOLING_SECONDS * MICROS_PER_SECOND, SECONDS_PER_HOUR * MICROS_PER_SECOND
+    return zones.withColumn("poolable_share", F.col("poolable_rides") / F.col("ride_count"))
 
-    def hour_start(micros: str) -> str:
-        return f"({micros} - pmod({micros}, {hour}))"
 
-    in_hours = starts.select(*ROUTE, "party", "rides", *named(at=epoch_micros("pickup_datetime"))).selectExpr(
-        "*", f"explode(sequence({hour_start(f'at - {reach}')}, {hour_start(f'at + {reach}')}, {hour})) AS hour"
-    )
+def _partners() -> Column:
+    """How many other rides a ride could share with.
 
-    def rides_in_reach(max_party: int) -> str:
-        counted = f"sum(IF(party <= {max_party}, rides, 0))"
-        window = "PARTITION BY pulocationid, dolocationid, hour ORDER BY at RANGE BETWEEN UNBOUNDED PRECEDING AND"
-        return f"{counted} OVER ({window} {reach} FOLLOWING) - coalesce({counted} OVER ({window} {reach + 1} PRECEDING), 0)"
-
-    fitting = " ".join(f"WHEN {party} THEN {rides_in_reach(CAB_SEATS - party)}" for party in range(1, CAB_SEATS))
-    itself = f"IF(2 * party <= {CAB_SEATS}, 1, 0)"
-    counted = with_columns(in_hours, partners=f"CASE party {fitting} ELSE 0 END - {itself}")
-    zones = (
-        counted.where(f"hour = {hour_start('at')}")
-        .groupBy("pulocationid")
-        .agg(
-            *named(
-                ride_count="sum(rides)",
-                pair_count="sum(rides * partners) DIV 2",
-                poolable_rides="sum(IF(partners > 0, rides, 0))",
-            )
-        )
-    )
-    return with_columns(zones, poolable_share="poolable_rides / ride_count")
+    That is the difference of two running counts of the parties small enough to join it. A sliding frame would
+    say the same, but Spark would recount it for every ride.
+    """
+    in_order = Window.partitionBy("hour", *ROUTE).orderBy("start")
+    until_reach_ends = in_order.rangeBetween(Window.unboundedPreceding, _POOLING_MICROS)
+    before_reach_begins = in_order.rangeBetween(Window.unboundedPreceding, -_POOLING_MICROS - 1)
+    seats = F.ceil("passenger_count")
+    by_seats_taken = []
+    for taken in range(1, CAB_SEATS):
+        fitting = F.count_if(seats <= CAB_SEATS - taken)
+        itself = int(2 * taken <= CAB_SEATS)
+        others = fitting.over(until_reach_ends) - fitting.over(before_reach_begins) - itself
+        by_seats_taken.append(F.when(seats == taken, others))
+    return F.coalesce(*by_seats_taken, F.lit(0))
+
+
+def _hour_of(micros: Column) -> Column:
+    """Hours since 1970, rounded down in exact integer arithmetic."""
+    return F.call_function("div", micros - F.pmod(micros, _MICROS_PER_HOUR), F.lit(_MICROS_PER_HOUR))
+
+
+def _first_instant_of_max(column: str) -> Column:
+    return F.min_by("instant", F.struct(F.negative(column), "instant"))

@@ -1,14 +1,12 @@
 """The zones as a network. Trips are reduced to one edge per route before any graph algorithm starts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from flagfall.analytics.demand import IS_AIRPORT
-from flagfall.functions.columns import named
-from flagfall.operators.cleaning import TRIP_SECONDS
+from flagfall.operators.cleaning import trip_seconds
 from flagfall.operators.features import ROUTE
 from flagfall.operators.graphs import connected_components, page_rank, shortest_paths
-from flagfall.operators.joins import between_known_zones
-from flagfall.operators.measures import sum_trips
+from flagfall.operators.joins import airports, between_known_zones, zone_lookup
 from flagfall.operators.quantiles import distribution, percentile
 from flagfall.workspace import materialize
 
@@ -17,34 +15,35 @@ MIN_TRIPS_PER_LINK = 3
 
 def flow_ranks(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Each zone's long-run share of a cab that takes fare after fare: PageRank weighted by trips."""
-    routes = between_known_zones(sum_trips(trips, *ROUTE), zones)
-    edges = routes.selectExpr("pulocationid AS src", "dolocationid AS dst", "trips AS weight")
-    return page_rank(_nodes(zones), edges).selectExpr("id AS locationid", "rank AS flow_rank")
+    return page_rank(zone_lookup(zones, "id"), _flows(trips, zones)).toDF("locationid", "flow_rank")
 
 
 def airport_travel_times(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The quickest way from each airport to every zone it reaches, chaining routes at their median duration."""
-    seconds = distribution(trips.where("pulocationid <> dolocationid"), ROUTE, TRIP_SECONDS)
-    links = seconds.where(f"n_total >= {MIN_TRIPS_PER_LINK}").groupBy(*ROUTE).agg(*named(cost=percentile(50)))
-    edges = between_known_zones(links, zones).selectExpr("pulocationid AS src", "dolocationid AS dst", "cost")
-    paths = shortest_paths(_nodes(zones.where(IS_AIRPORT)), edges)
-    return paths.selectExpr("source AS airport_id", "id AS locationid", "cost AS travel_seconds", "legs")
+    links = (
+        distribution(trips.where("pulocationid <> dolocationid"), ROUTE, trip_seconds())
+        .where(F.col("n_total") >= MIN_TRIPS_PER_LINK)
+        .groupBy(*ROUTE)
+        .agg(percentile(50).alias("cost"))
+    )
+    edges = between_known_zones(links, zones).select(*ROUTE, "cost").toDF("src", "dst", "cost")
+    paths = shortest_paths(zone_lookup(airports(zones), "id"), edges)
+    return paths.toDF("airport_id", "locationid", "travel_seconds", "legs")
 
 
 def catchments(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Each zone's main destination, and the group of zones that such links connect, named by its lowest id."""
-    routes = between_known_zones(sum_trips(trips.where("pulocationid <> dolocationid"), *ROUTE), zones)
-    links = materialize(
-        routes.groupBy(*named(src="pulocationid")).agg(*named(dst="min_by(dolocationid, struct(-trips, dolocationid))"))
-    )
-    members = connected_components(_nodes(zones), links).selectExpr("id AS locationid", "component AS catchment_id")
-    sizes = members.groupBy("catchment_id").agg(*named(catchment_zones="count(*)"))
+    strongest = F.min_by("dst", F.struct(F.negative("weight"), "dst"))
+    links = materialize(_flows(trips, zones).where("src <> dst").groupBy("src").agg(strongest.alias("dst")))
     return (
-        members.join(sizes, "catchment_id")
-        .join(links.selectExpr("src AS locationid", "dst AS main_destination"), "locationid", "left")
-        .select("locationid", "main_destination", "catchment_id", "catchment_zones")
+        connected_components(zone_lookup(zones, "id"), links)
+        .join(links.withColumnRenamed("src", "id"), "id", "left")
+        .select("id", "dst", "component", F.count("*").over(Window.partitionBy("component")))
+        .toDF("locationid", "main_destination", "catchment_id", "catchment_zones")
     )
 
 
-def _nodes(zones: DataFrame) -> DataFrame:
-    return zones.selectExpr("locationid AS id")
+def _flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """An edge for each route between known zones, weighted by its trips."""
+    routes = between_known_zones(trips.groupBy(*ROUTE).count(), zones)
+    return routes.select(*ROUTE, "count").toDF("src", "dst", "weight")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.columns import named
+from flagfall.functions.columns import as_rows
 from flagfall.operators.geometry import PolygonIndex
 from flagfall.operators.graphs import connected_components
 from flagfall.workspace import materialize
@@ -22,32 +22,33 @@ def with_zone_ids(records: DataFrame, shapes: DataFrame) -> DataFrame:
 
 
 def hotspots(records: DataFrame) -> DataFrame:
-    """Groups of dense grid cells that touch at a side or a corner, each named by its least cell.
-
-    A coordinate of 0 is what a meter without a fix reports, and is left out like one out of range.
-    """
-    points = records.selectExpr("pickup_longitude AS lon", "pickup_latitude AS lat").where(
-        "lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 AND lon <> 0 AND lat <> 0"
-    )
-    grid = named(x=f"int(floor(lon * {CELLS_PER_DEGREE}))", y=f"int(floor(lat * {CELLS_PER_DEGREE}))")
-    cells = materialize(points.groupBy(*grid).agg(*named(pickups="count(*)", lon="sum(lon)", lat="sum(lat)")))
-    dense = materialize(
-        cells.where(f"pickups >= {DENSE_MIN_PICKUPS}")
-        .where(F.expr(f"pickups * {DENSE_ONE_IN}") >= cells.selectExpr("sum(pickups)").scalar())
-        .selectExpr("struct(x, y) AS id", "*")
-    )
+    """Groups of dense grid cells that touch at a side or a corner, each named by its least cell."""
+    dense = materialize(_dense_cells(records).withColumn("id", F.struct("x", "y")))
+    x, y = F.col("x"), F.col("y")
     # Four of the eight directions find every touching pair once.
-    around = dense.selectExpr("id AS src", "stack(4, x, y + 1, x + 1, y - 1, x + 1, y, x + 1, y + 1) AS (x, y)")
-    touching = around.join(dense.selectExpr("id AS dst", "x", "y"), ["x", "y"])
+    neighbours = as_rows(("x", "y"), (x, y + 1), (x + 1, y - 1), (x + 1, y), (x + 1, y + 1))
+    touching = dense.select(F.col("id").alias("src"), neighbours).join(dense.withColumnRenamed("id", "dst"), ["x", "y"])
+    pickups = F.sum("pickups")
     return (
-        dense.join(connected_components(dense, touching), "id")
-        .groupBy(*named(cell_x="component.x", cell_y="component.y"))
+        connected_components(dense, touching)
+        .groupBy(F.col("component.x").alias("cell_x"), F.col("component.y").alias("cell_y"))
         .agg(
-            *named(
-                cell_count="count(*)",
-                pickups="sum(pickups)",
-                mean_longitude="sum(lon) / sum(pickups)",
-                mean_latitude="sum(lat) / sum(pickups)",
-            )
+            F.count("*").alias("cell_count"),
+            pickups.alias("pickups"),
+            (F.sum("lon_sum") / pickups).alias("mean_longitude"),
+            (F.sum("lat_sum") / pickups).alias("mean_latitude"),
         )
     )
+
+
+def _dense_cells(records: DataFrame) -> DataFrame:
+    """A coordinate of 0 is what a meter without a fix reports, and is left out like one out of range."""
+    x, y = (F.floor(F.col(axis) * CELLS_PER_DEGREE).cast("int") for axis in ("lon", "lat"))
+    cells = materialize(
+        records.withColumnsRenamed({"pickup_longitude": "lon", "pickup_latitude": "lat"})
+        .where("lon BETWEEN -180 AND 180 AND lat BETWEEN -90 AND 90 AND lon <> 0 AND lat <> 0")
+        .groupBy(x.alias("x"), y.alias("y"))
+        .agg(F.count("*").alias("pickups"), F.sum("lon").alias("lon_sum"), F.sum("lat").alias("lat_sum"))
+    )
+    pickups, all_pickups = F.col("pickups"), cells.select(F.sum("pickups")).scalar()
+    return cells.where((pickups >= DENSE_MIN_PICKUPS) & (pickups * DENSE_ONE_IN >= all_pickups))

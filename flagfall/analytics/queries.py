@@ -85,11 +85,11 @@ def poolable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.pooling_potential(Tables(spark, data_dir).kept())
 
 
-def assign_zones_from_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_zones_from_coordinates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the older records with the zones of their coordinates, and return their times and places."""
     tables = Tables(spark, data_dir)
     located = places.with_zone_ids(tables.raw("trips_legacy"), tables.read("zone_shapes"))
-    stored = write_table(located, new_work_folder(spark, "located-trips")).frame
+    stored = write_table(located, output or new_work_folder(spark, "located-trips")).frame
     return stored.select("pickup_datetime", "dropoff_datetime", *COORDINATE_COLUMNS, *ROUTE)
 
 

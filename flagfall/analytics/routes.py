@@ -1,43 +1,48 @@
 """Flows, travel times and speeds between zones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from flagfall.functions.columns import named, with_columns
-from flagfall.operators.cleaning import TRIP_SECONDS
-from flagfall.operators.features import HAS_ROUTE, IS_WEEKEND, ROUTE
-from flagfall.operators.joins import broadcast_if_small, with_pickup_zone, zone_lookup
+from flagfall.functions.columns import as_rows
+from flagfall.operators.cleaning import trip_seconds
+from flagfall.operators.features import ROUTE, is_weekend, on_routes
+from flagfall.operators.joins import broadcast_if_small, with_pickup_zone
 from flagfall.operators.measures import measures, sum_trips
-from flagfall.operators.quantiles import GROUP_SIZE, MEDIAN, distribution, percentile, running_totals
+from flagfall.operators.quantiles import distribution, group_size, median, percentile, running_totals
 
+TRAVEL_TIME_PERCENTILES = (50, 90, 95)
 LAST_NIGHT_HOUR = 4
 
 
 def zone_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per ordered pair of known zones: its trips, its share of the origin's trips, and the trips back."""
+    boroughs = zones.select("locationid", "borough")
     routes = (
         sum_trips(trips, *ROUTE)
-        .join(zone_lookup(zones, "pulocationid", "borough AS pickup_borough"), "pulocationid")
-        .join(zone_lookup(zones, "dolocationid", "borough AS dropoff_borough"), "dolocationid")
+        .join(boroughs.toDF("pulocationid", "pickup_borough"), "pulocationid")
+        .join(boroughs.toDF("dolocationid", "dropoff_borough"), "dolocationid")
     )
-    both_ways = "sum(trips) OVER (PARTITION BY least(pulocationid, dolocationid), greatest(pulocationid, dolocationid))"
+    count = F.col("trips")
+    from_origin = F.sum(count).over(Window.partitionBy("pulocationid"))
+    both_ways = F.sum(count).over(Window.partitionBy(F.least(*ROUTE), F.greatest(*ROUTE)))
+    within_one_zone = F.col("pulocationid") == F.col("dolocationid")
     return routes.select(
         *ROUTE,
         "pickup_borough",
         "dropoff_borough",
         *measures(trip_count="trips", total_revenue_usd="revenue", avg_distance_miles="distance"),
-        *named(
-            origin_share="trips / sum(trips) OVER (PARTITION BY pulocationid)",
-            return_trips=f"{both_ways} - IF(pulocationid = dolocationid, 0, trips)",
-        ),
+        (count / from_origin).alias("origin_share"),
+        F.when(within_one_zone, count).otherwise(both_ways - count).alias("return_trips"),
     )
 
 
 def travel_times(trips: DataFrame) -> DataFrame:
     """The exact median, 90th and 95th percentile of each route's seconds, on working days and at weekends."""
     keys = [*ROUTE, "is_weekend"]
-    seconds = distribution(with_columns(trips.where(HAS_ROUTE), is_weekend=IS_WEEKEND), keys, TRIP_SECONDS)
+    seconds = distribution(on_routes(trips).select("*", is_weekend()), keys, trip_seconds())
     return seconds.groupBy(*keys).agg(
-        *named(trip_count=GROUP_SIZE, **{f"p{percent}_seconds": percentile(percent) for percent in (50, 90, 95)})
+        group_size().alias("trip_count"),
+        *(percentile(percent).alias(f"p{percent}_seconds") for percent in TRAVEL_TIME_PERCENTILES),
     )
 
 
@@ -47,23 +52,26 @@ def congestion(trips: DataFrame, zones: DataFrame) -> DataFrame:
     Speeds have two decimals and a cap, so a group has at most 10,001 different ones.
     """
     keys = ["borough", "is_weekend", "pickup_hour"]
+    # The night hours count a second time, in a group of the borough that has no day type and no hour.
+    also_at_night = as_rows(
+        ("is_weekend", "pickup_hour", "n"),
+        ("is_weekend", "pickup_hour", "count"),
+        (F.lit(None), F.lit(None), F.when(F.col("pickup_hour") <= LAST_NIGHT_HOUR, F.col("count"))),
+    )
     frequencies = (
         with_pickup_zone(trips, broadcast_if_small(zones), "borough")
-        .groupBy("borough", *named(is_weekend=IS_WEEKEND), "pickup_hour", *named(value="trip_speed_mph"))
-        .agg(*named(n="count(*)"))
+        .groupBy("borough", is_weekend(), "pickup_hour", F.col("trip_speed_mph").alias("value"))
+        .count()
+        .select("borough", "value", also_at_night)
+        .where("n IS NOT NULL")
     )
-    # The night hours count a second time, in a group of the borough that has no day type and no hour.
-    with_night = frequencies.selectExpr(
-        "borough",
-        "value",
-        f"""stack(2, is_weekend, pickup_hour, n, NULL, NULL, IF(pickup_hour <= {LAST_NIGHT_HOUR}, n, 0))
-            AS (is_weekend, pickup_hour, n)""",
-    ).where("n > 0")
-    medians = (
-        running_totals(with_night, keys, ["n"])
+    is_night_group = F.isnull("pickup_hour")
+    night_speed = F.max(F.when(is_night_group, F.col("median_speed_mph"))).over(Window.partitionBy("borough"))
+    return (
+        running_totals(frequencies, keys, ["n"])
         .groupBy(*keys)
-        .agg(*named(trip_count=GROUP_SIZE, median_speed_mph=MEDIAN))
+        .agg(group_size().alias("trip_count"), median().alias("median_speed_mph"))
+        .withColumn("night_speed_mph", night_speed)
+        .where(~is_night_group)
+        .withColumn("speed_ratio", F.try_divide("median_speed_mph", "night_speed_mph"))
     )
-    night_speed = "max(IF(pickup_hour IS NULL, median_speed_mph, NULL)) OVER (PARTITION BY borough)"
-    hours = with_columns(medians, night_speed_mph=night_speed).where("pickup_hour IS NOT NULL")
-    return with_columns(hours, speed_ratio="try_divide(median_speed_mph, night_speed_mph)")

@@ -25,6 +25,7 @@ SHARED_SQL = (
     "reports/sql/standard_reports.sql",
     "sources/sql/layout_columns.sql",
     "sources/sql/lookup_edition.sql",
+    "sources/sql/unified_records.sql",
     "stores/sql/current_trips.sql",
 )
 

@@ -18,11 +18,12 @@ def estimate_duplicate_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.sampled_duplicate_rate(Tables(spark, data_dir).raw())
 
 
-def stratified_borough_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_borough_estimates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a weighted sample of a thousand trips per borough, and estimate each borough's revenue from it."""
     tables = Tables(spark, data_dir)
     sample = samples.borough_sample(tables.kept(), tables.zones())
-    return samples.borough_revenue_estimates(write_table(sample, new_work_folder(spark, "borough-sample")).frame)
+    stored = write_table(sample, output or new_work_folder(spark, "borough-sample"))
+    return samples.borough_revenue_estimates(stored.frame)
 
 
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +31,11 @@ def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.monthly_quantiles(Tables(spark, data_dir).kept())
 
 
-def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one small sketch per month, and count distinct trips and routes of any period from those."""
     monthly = sketches.distinct_sketches(Tables(spark, data_dir).kept())
-    return sketches.distinct_counts(write_table(monthly, new_work_folder(spark, "monthly-sketches")).frame)
+    stored = write_table(monthly, output or new_work_folder(spark, "monthly-sketches"))
+    return sketches.distinct_counts(stored.frame)
 
 
 def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,11 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.functions.columns import named, with_columns
+from flagfall.functions.numbers import percentage
 from flagfall.operators.joins import broadcast_if_small, with_pickup_zone, zone_lookup
-from flagfall.operators.measures import merge_sums, sum_trips
 from flagfall.quality.duplicates import duplicate_key
 from flagfall.workspace import materialize
 
@@ -16,7 +15,11 @@ SEED = 42
 MIN_DUPLICATE_SAMPLE = 20_000
 TRIPS_PER_BOROUGH = 1_000
 
-_KEY_BUCKETS = 65_536
+# The low bits of a key's 64-bit hash choose its bucket; the others give its draw.
+_BUCKET_BITS = 16
+_KEY_BUCKETS = 2**_BUCKET_BITS
+# A bucket is crowded if it holds this many standard deviations more rows than chance would give it.
+_CROWDED_DEVIATIONS = 5
 
 
 def sample_records(raw: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SEED) -> DataFrame:
@@ -35,26 +38,31 @@ def sampled_duplicate_rate(
     the same fraction of copies is taken. A sampled row with ``c`` copies is surplus with probability ``1 - 1/c``.
     """
     key = duplicate_key(raw)
-    hashed = raw.selectExpr(*key, f"xxhash64({', '.join(key)}) AS hash").select(
-        *key, *named(bucket=f"pmod(hash, {_KEY_BUCKETS})", draw="shiftrightunsigned(hash, 16) / power(2, 48)")
+    key_hash = F.xxhash64(*key)
+    hashed = raw.select(
+        *key,
+        F.pmod(key_hash, _KEY_BUCKETS).alias("bucket"),
+        (F.shiftrightunsigned(key_hash, _BUCKET_BITS) / 2.0 ** (64 - _BUCKET_BITS)).alias("draw"),
     )
     buckets = materialize(hashed.groupBy("bucket").count())
-    total_rows = buckets.selectExpr("coalesce(sum(count), 0)").first()[0]
+    total_rows = buckets.select(F.sum("count")).first()[0] or 0
     rate = min(1.0, max(fraction, min_rows / max(total_rows, 1)))
 
     usual = total_rows / _KEY_BUCKETS
-    crowded = buckets.where(f"count > {usual + 5 * math.sqrt(usual)}").selectExpr("bucket", "true AS crowded")
-    keys = (
-        hashed.join(F.broadcast(crowded), "bucket", "left")  # at most _KEY_BUCKETS rows
-        .where(f"crowded OR draw < {rate}D")
-        .groupBy(*key, "draw", "crowded")
-        .agg(*named(copies="count(*)"))
+    crowded = buckets.where(F.col("count") > usual + _CROWDED_DEVIATIONS * math.sqrt(usual))
+    is_crowded, draw, copies = F.col("is_crowded"), F.col("draw"), F.col("copies")
+    # There are at most _KEY_BUCKETS crowded buckets, whatever the size of the table.
+    drawn_keys = (
+        hashed.join(F.broadcast(crowded.select("bucket", F.lit(True).alias("is_crowded"))), "bucket", "left")
+        .where(is_crowded | (draw < rate))
+        .groupBy(*key, draw, is_crowded)
+        .agg(F.count("*").alias("copies"))
     )
-    sample = with_columns(keys, taken=f"IF(crowded, floor(copies * {rate}D + draw), copies)")
-    return sample.selectExpr(
-        f"{total_rows}L AS total_rows",
-        "coalesce(sum(taken), 0) AS sampled_rows",
-        "try_divide(100 * sum(taken * (1 - 1 / copies)), sum(taken)) AS duplicate_pct",
+    taken = F.when(is_crowded, F.floor(copies * rate + draw)).otherwise(copies)
+    return drawn_keys.select(
+        F.lit(total_rows).cast("bigint").alias("total_rows"),
+        F.zeroifnull(F.sum(taken)).alias("sampled_rows"),
+        percentage(F.sum(taken * (1 - 1 / copies)), F.sum(taken)).alias("duplicate_pct"),
     )
 
 
@@ -65,30 +73,34 @@ def borough_sample(trips: DataFrame, zones: DataFrame, size: int = TRIPS_PER_BOR
     ample room are ranked, so a borough of any size sends about the same few rows through the shuffle. Should a
     borough come up short, the cut-off is raised.
     """
-    counts = merge_sums(with_pickup_zone(sum_trips(trips, "pulocationid"), zones, "borough"), "borough")
-    strata = materialize(counts.selectExpr("borough", "trips AS borough_trips", f"least(trips, {size}) AS wanted"))
-    wanted = strata.selectExpr("coalesce(sum(wanted), 0)").first()[0]
+    strata = materialize(
+        with_pickup_zone(trips.groupBy("pulocationid").count(), zones, "borough")
+        .groupBy("borough")
+        .agg(F.sum("count").alias("borough_trips"))
+    )
+    borough_trips = F.col("borough_trips")
+    wanted = F.least(borough_trips, F.lit(size))
+    wanted_in_all = strata.select(F.sum(wanted)).first()[0] or 0
     zone_strata = broadcast_if_small(zone_lookup(zones, "pulocationid", "borough").join(strata, "borough"))
     drawn = trips.withColumn("draw", F.rand(seed)).join(zone_strata, "pulocationid")
+    place = F.row_number().over(Window.partitionBy("borough").orderBy("draw"))
 
     room = 2 * size
     while True:
-        candidates = drawn.where(f"draw * borough_trips < {room}")
-        ranked = with_columns(candidates, place="row_number() OVER (PARTITION BY borough ORDER BY draw)")
-        sample = materialize(ranked.where("place <= wanted"))
-        if sample.count() == wanted:
-            return with_columns(sample, weight="borough_trips / wanted").drop("draw", "place", "wanted")
+        candidates = drawn.where(F.col("draw") * borough_trips < room)
+        sample = materialize(candidates.withColumn("place", place).where(F.col("place") <= size))
+        if sample.count() == wanted_in_all:
+            return sample.withColumn("weight", borough_trips / wanted).drop("draw", "place")
         room *= 2
 
 
 def borough_revenue_estimates(sample: DataFrame) -> DataFrame:
     """Each borough's revenue from a ``borough_sample``, with its standard error; 0 if all trips were drawn."""
-    strata = sample.groupBy("borough", *named(trip_count="borough_trips")).agg(
-        *named(sample_size="count(*)", mean="avg(total_amount)", spread="stddev_samp(total_amount)")
+    trips, drawn = F.max("borough_trips"), F.count("*")
+    error = trips * F.stddev_samp("total_amount") * F.sqrt((1 - drawn / trips) / drawn)
+    return sample.groupBy("borough").agg(
+        trips.alias("trip_count"),
+        drawn.alias("sample_size"),
+        (trips * F.avg("total_amount")).alias("estimated_revenue_usd"),
+        F.when(drawn == trips, 0.0).otherwise(error).alias("standard_error_usd"),
     )
-    error = "trip_count * spread * sqrt((1 - sample_size / trip_count) / sample_size)"
-    return with_columns(
-        strata,
-        estimated_revenue_usd="trip_count * mean",
-        standard_error_usd=f"IF(sample_size = trip_count, 0, {error})",
-    ).drop("mean", "spread")

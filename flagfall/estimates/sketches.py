@@ -1,16 +1,17 @@
 """Quantiles and distinct counts from monthly sketches: summaries of bounded size that merge into longer periods."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flagfall.functions.clock import month_label
-from flagfall.functions.columns import named, with_columns
-from flagfall.operators.features import HAS_ROUTE, PICKUP_MONTH, ROUTE
+from flagfall.operators.features import ROUTE, on_routes, pickup_month
 from flagfall.quality.duplicates import TRIP_KEY
 from flagfall.workspace import materialize
 
-QUANTILE_MEASURES = ("fare_amount", "trip_distance", "trip_duration_min")
+QUANTILE_MEASURES = ["fare_amount", "trip_distance", "trip_duration_min"]
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 FREQUENT_ROUTE_ONE_IN = 500
+WHOLE_PERIOD = "all"
 
 # KLL sketches of this size miss a rank by about 0.02%; HyperLogLog sketches of 2^15 cells a count by about 0.6%.
 _KLL_SIZE = 16_384
@@ -22,45 +23,42 @@ def monthly_quantiles(trips: DataFrame) -> DataFrame:
 
     Every trip is sketched once, in its month; the overall figures come from merging the months.
     """
-    sketches = {name: f"kll_sketch_agg_double({name}, {_KLL_SIZE})" for name in QUANTILE_MEASURES}
-    months = (
-        trips.groupBy(*named(month=PICKUP_MONTH))
-        .agg(*named(trips="count(*)", **sketches))
-        .unpivot(["month", "trips"], list(QUANTILE_MEASURES), "measure", "sketch")
-    )
-    periods = (
-        months.selectExpr("*", f"explode(array({month_label('month')}, 'all')) AS period_label")
+    sketches = (F.kll_sketch_agg_double(name, _KLL_SIZE).alias(name) for name in QUANTILE_MEASURES)
+    quantiles = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(rank)) for name, rank in QUANTILES.items()}
+    return (
+        trips.groupBy(pickup_month())
+        .agg(F.count("*").alias("trips"), *sketches)
+        .unpivot(["month", "trips"], QUANTILE_MEASURES, "measure", "sketch")
+        .withColumn("period_label", F.explode(F.array(month_label("month"), F.lit(WHOLE_PERIOD))))
         .groupBy("period_label", "measure")
-        .agg(*named(trip_count="sum(trips)", sketch=f"kll_merge_agg_double(sketch, {_KLL_SIZE})"))
+        .agg(F.sum("trips").alias("trip_count"), F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"))
+        .withColumns(quantiles)
+        .drop("sketch")
     )
-    quantiles = {name: f"kll_sketch_get_quantile_double(sketch, {rank}D)" for name, rank in QUANTILES.items()}
-    return with_columns(periods, **quantiles).drop("sketch")
 
 
 def distinct_sketches(trips: DataFrame) -> DataFrame:
     """One row per pickup month with its trip count and sketches of its distinct trips and routes."""
-    route = f"IF({HAS_ROUTE}, xxhash64(bigint(pulocationid), bigint(dolocationid)), NULL)"
+    # Files differ in the width of their ids, and a hash depends on it.
+    origin, destination = (F.col(end).cast("bigint") for end in ROUTE)
+    route = F.when(origin.isNotNull() & destination.isNotNull(), F.xxhash64(origin, destination))
     return trips.groupBy("pickup_year", "pickup_month").agg(
-        *named(
-            trip_count="count(*)",
-            trip_sketch=f"hll_sketch_agg(xxhash64({', '.join(TRIP_KEY)}), {_HLL_LOG_SIZE})",
-            route_sketch=f"hll_sketch_agg({route}, {_HLL_LOG_SIZE})",
-        )
+        F.count("*").alias("trip_count"),
+        F.hll_sketch_agg(F.xxhash64(*TRIP_KEY), _HLL_LOG_SIZE).alias("trip_sketch"),
+        F.hll_sketch_agg(route, _HLL_LOG_SIZE).alias("route_sketch"),
     )
 
 
 def distinct_counts(sketches: DataFrame) -> DataFrame:
     """Distinct trips and routes per month, per year and for ``all``, from ``distinct_sketches`` alone."""
-    periods = f"array({month_label(PICKUP_MONTH)}, format_string('%04d', pickup_year), 'all')"
+    periods = F.array(month_label(pickup_month()), F.format_string("%04d", "pickup_year"), F.lit(WHOLE_PERIOD))
     return (
-        sketches.selectExpr("*", f"explode({periods}) AS period_label")
+        sketches.withColumn("period_label", F.explode(periods))
         .groupBy("period_label")
         .agg(
-            *named(
-                trip_count="sum(trip_count)",
-                distinct_trips="hll_sketch_estimate(hll_union_agg(trip_sketch))",
-                distinct_routes="hll_sketch_estimate(hll_union_agg(route_sketch))",
-            )
+            F.sum("trip_count").alias("trip_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("trip_sketch")).alias("distinct_trips"),
+            F.hll_sketch_estimate(F.hll_union_agg("route_sketch")).alias("distinct_routes"),
         )
     )
 
@@ -70,6 +68,6 @@ def heavy_routes(trips: DataFrame, one_in: int = FREQUENT_ROUTE_ONE_IN) -> DataF
 
     Routes are few enough for every task to count them all, which costs less than a sketch and has no error.
     """
-    routes = materialize(trips.where(HAS_ROUTE).groupBy(*ROUTE).agg(*named(estimated_trips="count(*)")))
-    with_total = routes.withColumn("total_trips", routes.selectExpr("sum(estimated_trips)").scalar())
-    return with_total.where(f"estimated_trips * {one_in} >= total_trips")
+    routes = materialize(on_routes(trips).groupBy(*ROUTE).agg(F.count("*").alias("estimated_trips")))
+    with_total = routes.withColumn("total_trips", routes.select(F.sum("estimated_trips")).scalar())
+    return with_total.where(F.col("estimated_trips") * one_in >= F.col("total_trips"))

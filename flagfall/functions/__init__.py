@@ -1,5 +1 @@
-"""Scalar building blocks.
-
-They take and return Spark SQL expression text, so they nest freely, work in ``selectExpr``, ``where`` and
-``spark.sql`` alike, and stay inside generated code.
-"""
+"""Column functions for wall-clock time and money. Like Spark's own, they accept a column or its name."""

@@ -1,79 +1,82 @@
 """Wall-clock arithmetic on ``timestamp_ntz`` values.
 
-Meters record local time without a zone, so nothing here depends on the session's time zone or on daylight
-saving. Hours and dates come from integer seconds, which spares a calendar object per row.
+Meters record local time without a zone, so nothing here depends on the session's time zone or on daylight saving.
 """
 
-# English weekday names, in the order of Spark's dayofweek: 1 is Sunday.
-WEEKDAYS = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from flagfall.functions.columns import ColumnOrName, as_column, name_of_code
+
+# English weekday names by Spark's dayofweek.
+WEEKDAYS = {1: "Sunday", 2: "Monday", 3: "Tuesday", 4: "Wednesday", 5: "Thursday", 6: "Friday", 7: "Saturday"}
+WEEKEND_DAYS = (1, 7)
 
 MICROS_PER_SECOND = 1_000_000
+SECONDS_PER_MINUTE = 60
 SECONDS_PER_HOUR = 3_600
-SECONDS_PER_DAY = 86_400
+HOURS_PER_DAY = 24
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_EPOCH = date(1970, 1, 1)
+_SECONDS_FROM_YEAR_1_TO_1970 = int((_EPOCH - date.min).total_seconds())
 _YEAR_AND_MONTH = "([0-9]{4})-(0[1-9]|1[0-2])"
 
 
-def seconds_between(start: str, end: str) -> str:
-    """The exact seconds from one time to another, fractions included, as a decimal."""
-    return f"CAST({end} - {start} AS DECIMAL(20, 6))"
-
+def midnight_of(day: date) -> Column:
+    """The first instant of a day, as a constant that filters can hand down to the scan."""
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
 
-def epoch_seconds(time: str) -> str:
-    """Seconds since 1970 with the fraction cut off. Before 1970 ``unix_timestamp`` would cut upwards."""
-    before_epoch = f"CAST(floor({seconds_between(_EPOCH, time)}) AS BIGINT)"
-    return f"IF({time} >= {_EPOCH}, unix_timestamp({time}), {before_epoch})"
 
+def epoch_seconds(time: ColumnOrName) -> Column:
+    """Seconds since 1970 with the fraction cut off.
 
-def epoch_micros(time: str) -> str:
-    """Microseconds since 1970."""
-    of_minute = f"CAST(rint(double(extract(SECOND FROM {time})) * {MICROS_PER_SECOND}) AS BIGINT)"
-    return f"({time_slot(time, 60)} * {60 * MICROS_PER_SECOND} + {of_minute})"
+    ``unix_timestamp`` is by far the cheapest way, but cuts upwards before 1970, where a reset clock can land.
+    """
+    from_year_1 = F.timestamp_diff("SECOND", midnight_of(date.min), time)
+    is_before_1970 = as_column(time) < midnight_of(_EPOCH)
+    return F.when(is_before_1970, from_year_1 - _SECONDS_FROM_YEAR_1_TO_1970).otherwise(F.unix_timestamp(time))
 
 
-def time_slot(time: str, seconds: int) -> str:
-    """The number of the slot that holds the time, when time is cut into slots of this length from 1970."""
-    return f"floor({epoch_seconds(time)} / {seconds})"
+def epoch_micros(time: ColumnOrName) -> Column:
+    """Microseconds since 1970. Zones shift by whole seconds, so the cast leaves the fraction as it is."""
+    fraction = F.pmod(F.unix_micros(as_column(time).cast("timestamp")), MICROS_PER_SECOND)
+    return epoch_seconds(time) * MICROS_PER_SECOND + fraction
 
 
-def hour_of(time: str) -> str:
-    """The hour of the day, 0 to 23."""
-    return f"CAST(pmod({time_slot(time, SECONDS_PER_HOUR)}, 24) AS INT)"
+def time_slot(time: ColumnOrName, seconds: int) -> Column:
+    """The number of the slot that holds the time, when time is cut into slots of this length from 1970."""
+    return F.floor(epoch_seconds(time) / seconds)
 
 
-def date_of(time: str) -> str:
-    """The calendar date."""
-    return f"date_from_unix_date(CAST({time_slot(time, SECONDS_PER_DAY)} AS INT))"
+def every_hour() -> Column:
+    """One row for each hour of the day, 0 to 23."""
+    return F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)))
 
 
-def weekday_name(day_number: str) -> str:
+def weekday_name(day_number: ColumnOrName) -> Column:
     """The English name of a weekday number, in any locale."""
-    names = " ".join(f"WHEN {number} THEN '{name}'" for number, name in enumerate(WEEKDAYS, 1))
-    return f"CASE {day_number} {names} END"
-
-
-def is_weekend(day_number: str) -> str:
-    """True for Saturday and Sunday."""
-    return f"({day_number} IN (1, 7))"
+    return name_of_code(day_number, WEEKDAYS)
 
 
-def month_number(year: str, month: str) -> str:
-    """Months since year 0, so that neighbouring months differ by one across New Year."""
-    return f"({year} * 12 + {month} - 1)"
+def month_number(year: ColumnOrName, month: ColumnOrName) -> Column:
+    """Months since year 0, so that neighbouring months differ by one across New Year too."""
+    return as_column(year) * 12 + as_column(month) - 1
 
 
-def month_of(time: str) -> str:
+def month_of(time: ColumnOrName) -> Column:
     """The month number of a time."""
-    return month_number(f"year({date_of(time)})", f"month({date_of(time)})")
+    return month_number(F.year(time), F.month(time))
 
 
-def month_label(number: str) -> str:
-    """A month number as ``YYYY-MM``. Formatting is slow, so apply it after aggregating."""
-    return f"IF({number} IS NULL, NULL, format_string('%04d-%02d', floor({number} / 12), pmod({number}, 12) + 1))"
+def month_label(number: ColumnOrName) -> Column:
+    """A month number as ``YYYY-MM``; null for null. Formatting is slow, so apply it after aggregating."""
+    number = as_column(number)
+    return F.when(F.isnotnull(number), F.format_string("%04d-%02d", F.floor(number / 12), F.pmod(number, 12) + 1))
 
 
-def month_in_name(file_name: str) -> str:
+def month_in_name(file_name: ColumnOrName) -> Column:
     """The month number of the first valid ``YYYY-MM`` in a file name; null if there is none."""
-    year, month = (f"try_cast(regexp_extract({file_name}, '{_YEAR_AND_MONTH}', {n}) AS INT)" for n in (1, 2))
+    year, month = (F.regexp_extract(file_name, _YEAR_AND_MONTH, group).try_cast("int") for group in (1, 2))
     return month_number(year, month)

@@ -1,21 +1,20 @@
-"""Naming, quoting and finding columns."""
+"""Finding, addressing and reshaping columns."""
+
+from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def named(**expressions: str) -> list[Column]:
-    """Columns for ``select``, ``groupBy`` or ``agg``, each written as ``name="SQL expression"``."""
-    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
+ColumnOrName = Column | str
 
 
-def with_columns(frame: DataFrame, /, **expressions: str) -> DataFrame:
-    """Add or replace columns, each written as ``name="SQL expression"``."""
-    return frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+def as_column(value: ColumnOrName) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
 
 def quoted(name: str) -> str:
-    """A column name as an identifier, whatever characters it holds."""
+    """A column name from a file in the form that Spark resolves, even if it holds dots or backticks."""
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -24,15 +23,19 @@ def has_column(frame: DataFrame, name: str) -> bool:
     return name.lower() in (column.lower() for column in frame.columns)
 
 
-def is_missing(name: str, data_type: str) -> str:
+def is_missing(name: str, data_type: str) -> Column:
     """True for null, and for NaN in a floating column. Empty text is a value."""
-    if data_type in ("double", "float"):
-        return f"({quoted(name)} IS NULL OR isnan({quoted(name)}))"
-    return f"({quoted(name)} IS NULL)"
+    is_null = F.isnull(quoted(name))
+    return is_null | F.isnan(quoted(name)) if data_type in ("double", "float") else is_null
+
+
+def name_of_code(code: ColumnOrName, names: Mapping[int, str], default: str | None = None) -> Column:
+    """The name that a short list gives to a code. Null and unlisted codes get the default."""
+    listed = F.lit([names.get(number, default) for number in range(max(names) + 1)])
+    code = as_column(code)
+    return F.when(code.isin(*names), F.get(listed, code.cast("int"))).otherwise(default)
 
 
-def text(value: str | None) -> str:
-    """A string, or None, as a literal, whatever characters it holds."""
-    if value is None:
-        return "string(NULL)"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def as_rows(names: Sequence[str], *rows: Sequence[ColumnOrName]) -> Column:
+    """Turn each input row into several, written as a small table: the new columns' names, then one line per row."""
+    return F.stack(F.lit(len(rows)), *chain.from_iterable(rows)).alias(*names)

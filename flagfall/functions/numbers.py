@@ -1,35 +1,50 @@
 """Rounding and guards for doubles."""
 
-# Below this size a double still tells every half cent apart, with digits to spare.
-_EXACT_CENTS_BELOW = 1e12
+import math
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def cents(amount: str) -> str:
-    """A finite amount in whole cents, halves away from zero, judged by its decimal form: 1.005 gives 101.
+from flagfall.functions.columns import ColumnOrName, as_column
 
-    A double prints as at least a half cent exactly if it is at least the double nearest to that half cent,
-    so one comparison settles it.
+# Up to this many hundredths, multiplying by 100 errs far too little to carry a value across a half.
+_MAX_PLAIN_HUNDREDTHS = 1e11
+_CLEAR_OF_A_HALF = 0.499
+
+
+def two_decimals(value: ColumnOrName) -> Column:
+    """The same as ``round(value, 2)``, at a fraction of the cost on every row of a large table.
+
+    Spark rounds a double by way of its decimal text. Only values close to a half, such as 1.005, need that.
     """
-    whole = f"floor(abs({amount}) * 100)"
-    return f"(IF({amount} < 0, -1, 1) * ({whole} + IF(abs({amount}) >= ({whole} + 0.5D) / 100, 1, 0)))"
+    hundredths = as_column(value) * 100
+    nearest = F.rint(hundredths)
+    is_plain = (F.abs(hundredths - nearest) < _CLEAR_OF_A_HALF) & (F.abs(hundredths) < _MAX_PLAIN_HUNDREDTHS)
+    # By way of an integer, so that a small negative value gives 0.0 and not -0.0.
+    return F.when(is_plain, F.floor(nearest) / 100).otherwise(F.round(value, 2))
 
 
-def two_decimals(value: str) -> str:
-    """The same as ``round(value, 2)``, without the detour through text that makes it slow on every row."""
-    return f"IF(abs({value}) < {_EXACT_CENTS_BELOW}D, {cents(f'({value})')} / 100, round({value}, 2))"
+def cents(amount: ColumnOrName) -> Column:
+    """A finite amount in whole cents, halves away from zero."""
+    return F.rint(two_decimals(amount) * 100).cast("bigint")
 
 
-def is_finite(value: str) -> str:
-    """True unless the value is NaN, which Spark orders above infinity, or infinite. Null for null."""
-    return f"(abs({value}) < double('Infinity'))"
+def is_finite(value: ColumnOrName) -> Column:
+    """True unless the value is infinite or NaN, which Spark orders above infinity. Null for null."""
+    return F.abs(value) < math.inf
 
 
-def finite_or_null(value: str) -> str:
+def finite_or_null(value: ColumnOrName) -> Column:
     """The value if it is finite, else null, so that aggregates skip it."""
-    return f"IF({is_finite(value)}, {value}, NULL)"
+    return F.when(is_finite(value), as_column(value))
 
 
-def whole_or_null(value: str) -> str:
+def whole_or_null(value: ColumnOrName) -> Column:
     """A number as a 64-bit integer; null if it is NaN, infinite, out of range or has a fraction."""
-    in_range = f"{value} >= -power(2, 63) AND {value} < power(2, 63)"
-    return f"IF({in_range} AND {value} % 1 = 0, try_cast({value} AS BIGINT), NULL)"
+    value = as_column(value)
+    return F.when((value % 1 == 0) & (value < 2.0**63), value.try_cast("bigint"))
+
+
+def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """``part`` as a percentage of ``whole``; null if that is 0."""
+    return F.try_divide(as_column(part) * 100.0, whole)

@@ -4,27 +4,26 @@ Normal trips form a cloud in which duration, distance and fare rise together. A
 distance from that cloud, so a long trip with a fitting fare scores low and a short one with that fare high.
 """
 
+import operator
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from functools import reduce
+from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from flagfall.functions.columns import named, with_columns
 from flagfall.functions.numbers import finite_or_null
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.workspace import materialize
 
-# Logarithms make the relations linear. An unrecorded tip counts as none; a negative one stands out.
-ASPECTS = {
-    "duration": "ln(trip_duration_min)",
-    "distance": "ln(trip_distance + 0.1D)",
-    "fare": "ln(fare_amount)",
-    "tip": f"asinh(coalesce({finite_or_null('tip_amount')}, 0) / fare_amount)",
-}
+ASPECTS = ("duration", "distance", "fare", "tip")
 
 # One in a thousand points of a normal distribution in four dimensions lies farther out than this.
 ORDINARY_SCORE = 4.3
+
+# Added to distances, so that a few yards more or less on a very short trip do not count as a large factor.
+_DISTANCE_OFFSET_MILES = 0.1
 _MIN_VARIANCE = 1e-6
 
 
@@ -36,59 +35,77 @@ class NormalTrips:
     precision: np.ndarray
 
     @classmethod
-    def learn(cls, trips: DataFrame) -> "NormalTrips":
+    def learn(cls, trips: DataFrame) -> Self:
         """Fit all trips, then refit the ordinary ones, so that extreme trips cannot hide by widening the cloud."""
-        points = trips.select(*named(**ASPECTS))
-        return cls._fit(points.where(f"{cls._fit(points).score} <= {ORDINARY_SCORE}"))
+        points = _with_aspects(trips)
+        rough = cls._fit(points, F.lit(True))
+        return cls._fit(rough._with_offsets(points), rough._distance() <= ORDINARY_SCORE)
+
+    def score(self, trips: DataFrame) -> DataFrame:
+        """Add ``unusual_score``, in standard deviations to two decimals, and the ``oddest_aspect``."""
+        score = F.rint(self._distance() * 100) / 100
+        return self._with_offsets(_with_aspects(trips)).select(
+            *trips.columns, score.alias("unusual_score"), self._oddest_aspect().alias("oddest_aspect")
+        )
 
     @classmethod
-    def _fit(cls, points: DataFrame) -> "NormalTrips":
-        names = list(ASPECTS)
-        pairs = list(combinations_with_replacement(range(len(names)), 2))
-        moments = [f"avg({name})" for name in names] + [f"avg({names[i]} * {names[j]})" for i, j in pairs]
-        values = points.selectExpr(*(f"coalesce({moment}, 0)" for moment in moments)).first()
-        centre = np.array(values[: len(names)])
-        products = np.zeros((len(names), len(names)))
-        for (i, j), value in zip(pairs, values[len(names) :]):
-            products[i, j] = products[j, i] = value
-        covariance = products - np.outer(centre, centre) + _MIN_VARIANCE * np.eye(len(names))
+    def _fit(cls, points: DataFrame, is_used: Column) -> Self:
+        """Unused points get weight 0. Pushed down as a filter, the condition would outgrow what the JVM compiles."""
+        values = [F.col(name) for name in ASPECTS]
+        weighted = [value * F.col("weight") for value in values]
+        rows, columns = np.triu_indices(len(ASPECTS))
+        terms = weighted + [weighted[i] * values[j] for i, j in zip(rows, columns)]
+        count, *sums = points.withColumn("weight", is_used.cast("int")).agg(F.sum("weight"), *map(F.sum, terms)).first()
+        means = np.array(sums) / count if count else np.zeros(len(terms))
+
+        centre, products = means[: len(ASPECTS)], np.zeros((len(ASPECTS), len(ASPECTS)))
+        products[rows, columns] = products[columns, rows] = means[len(ASPECTS) :]
+        covariance = products - np.outer(centre, centre) + _MIN_VARIANCE * np.eye(len(ASPECTS))
         return cls(centre, np.linalg.inv(covariance))
 
-    @property
-    def score(self) -> str:
-        """The distance from the centre in standard deviations."""
+    def _with_offsets(self, points: DataFrame) -> DataFrame:
+        middles = zip(ASPECTS, self.centre.tolist())
+        return points.withColumns({f"{name}_offset": F.col(name) - middle for name, middle in middles})
+
+    def _distance(self) -> Column:
         axes = np.linalg.cholesky(self.precision).T
-        return f"sqrt({' + '.join(f'power({self._combine(axis)}, 2)' for axis in axes)})"
+        return F.sqrt(reduce(operator.add, (F.pow(_weighted_offsets(axis), 2) for axis in axes)))
 
-    @property
-    def oddest_aspect(self) -> str:
+    def _oddest_aspect(self) -> Column:
         """The aspect that lies farthest from what the other three suggest."""
-        surprises = {
-            name: f"abs({self._combine(row / np.sqrt(row[i]))})"
-            for i, (name, row) in enumerate(zip(ASPECTS, self.precision))
-        }
-        cases = " ".join(f"WHEN {surprise} THEN '{name}'" for name, surprise in surprises.items())
-        return f"CASE greatest({', '.join(surprises.values())}) {cases} END"
-
-    def _combine(self, weights: np.ndarray) -> str:
-        terms = zip(weights.tolist(), ASPECTS, self.centre.tolist())
-        return " + ".join(f"{weight!r}D * ({name} - ({middle!r}D))" for weight, name, middle in terms)
+        residuals = self.precision / np.sqrt(np.diag(self.precision))[:, np.newaxis]
+        surprises = F.array(*(F.abs(_weighted_offsets(weights)) for weights in residuals))
+        return F.element_at(F.lit(list(ASPECTS)), F.array_position(surprises, F.array_max(surprises)).cast("int"))
 
 
-def rank_unusual(trips: DataFrame, normal: NormalTrips) -> DataFrame:
-    """Every trip with its ``unusual_score``, its ``oddest_aspect`` and its ``unusual_rank``, 1 being the oddest.
+def rank_unusual(scored: DataFrame) -> DataFrame:
+    """Add ``unusual_rank``, 1 being the oddest trip. Equal scores share a rank.
 
-    Scores have two decimals and equal scores share a rank. Ranks therefore come from a short table of score
-    frequencies, and the trips themselves are never sorted.
+    Scores have two decimals, so ranks come from a short table of their frequencies and trips are never sorted.
     """
-    scored = with_columns(trips, **ASPECTS).select(
-        *trips.columns, *named(hundredths=f"bigint(rint(100 * {normal.score}))", oddest_aspect=normal.oddest_aspect)
-    )
-    ranks = (
-        scored.groupBy("hundredths")
-        .count()
-        .selectExpr("hundredths", "sum(count) OVER (ORDER BY hundredths DESC) - count + 1 AS unusual_rank")
-    )
-    return scored.join(broadcast_if_small(materialize(ranks)), "hundredths", "left").select(
-        *trips.columns, *named(unusual_score="hundredths / 100"), "oddest_aspect", "unusual_rank"
+    higher_scores = Window.orderBy(F.desc("unusual_score")).rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.zeroifnull(F.sum("count").over(higher_scores)) + 1
+    ranks = scored.groupBy("unusual_score").count().select("unusual_score", rank.alias("unusual_rank"))
+    ranked = scored.join(broadcast_if_small(materialize(ranks)), "unusual_score", "left")
+    return ranked.select(*scored.columns, "unusual_rank")
+
+
+def _with_aspects(trips: DataFrame) -> DataFrame:
+    """Logarithms make the relations linear. An unrecorded tip counts as none; a negative one stands out."""
+    return trips.withColumns(
+        {
+            "duration": F.ln("trip_duration_min"),
+            "distance": F.ln(F.col("trip_distance") + _DISTANCE_OFFSET_MILES),
+            "fare": F.ln("fare_amount"),
+            "tip": _signed_log(F.zeroifnull(F.try_divide(finite_or_null("tip_amount"), "fare_amount"))),
+        }
     )
+
+
+def _signed_log(value: Column) -> Column:
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
+def _weighted_offsets(weights: np.ndarray) -> Column:
+    terms = (F.col(f"{name}_offset") * weight for name, weight in zip(ASPECTS, weights.tolist()) if weight)
+    return reduce(operator.add, terms)

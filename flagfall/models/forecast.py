@@ -1,60 +1,75 @@
-"""Forecasting each zone's daily pickups."""
+"""Forecasting each zone's daily pickups.
+
+A forecast is the zone's weekly level, an exponentially weighted mean of past weeks, times the weekday's share of
+the zone's trips. Quiet zones borrow that pattern from the city. The trips are scanned once; all the rest works on
+one row per zone and day.
+"""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from flagfall.analytics.demand import daily_pickups
-from flagfall.functions.columns import named, with_columns
+from flagfall.functions.clock import midnight_of
 from flagfall.workspace import materialize
 
 HISTORY_WEEKS = 104
-# A zone's level follows recent weeks: a week counts half as much as one this many weeks later.
+# A week counts half as much towards the level as one this many weeks later.
 LEVEL_HALF_LIFE_WEEKS = 8
 # A zone's own weekday pattern counts as much as the city's once it rests on this many trips.
 PATTERN_PRIOR_TRIPS = 200
+# A past day counts with at most this multiple of the zone's median day, so that a one-off event is not repeated.
+MAX_MEDIAN_DAYS = 4
 
 
 def forecast_demand(trips: DataFrame, zones: DataFrame, start: date, days: int = 28) -> DataFrame:
-    """One row per zone and day from ``start``, with the forecast and the pickups that did happen.
-
-    A forecast is the zone's weekly level, an exponentially weighted mean of past weeks, times the weekday's
-    share of the zone's trips. Quiet zones borrow that pattern from the city. Only earlier days are used.
-    """
-    first_day = start - timedelta(weeks=HISTORY_WEEKS)
-    end = start + timedelta(days=days)
-    in_period = f"pickup_datetime >= TIMESTAMP_NTZ '{first_day}' AND pickup_datetime < TIMESTAMP_NTZ '{end}'"
+    """One row per zone and day from ``start``, with the pickups that did happen and a forecast from earlier days."""
+    first_day, end = start - timedelta(weeks=HISTORY_WEEKS), start + timedelta(days=days)
+    pickup = F.col("pickup_datetime")
     counts = materialize(
-        daily_pickups(trips.where(in_period)).selectExpr("pulocationid AS locationid", "pickup_date", "trip_count")
-    )
-    history = with_columns(
-        counts.where(f"pickup_date < DATE '{start}'"),
-        weekday="dayofweek(pickup_date)",
-        weeks_ago=f"(datediff(DATE '{start}', pickup_date) - 1) DIV 7",
-    )
-    # Weights cover the weeks in which the city has records, so that a short history does not drag levels down.
-    weight = f"power(0.5D, weeks_ago / {LEVEL_HALF_LIFE_WEEKS})"
-    all_weights, city_trips = (
-        history.groupBy("weeks_ago")
-        .agg(*named(trips="sum(trip_count)"))
-        .selectExpr(f"coalesce(sum({weight}), 1)", "coalesce(sum(trips), 1)")
-        .first()
+        daily_pickups(trips.where((pickup >= midnight_of(first_day)) & (pickup < midnight_of(end))))
+        .select("pulocationid", "pickup_date", "trip_count")
+        .toDF("locationid", "day", "actual_trips")
     )
-    levels = history.groupBy("locationid").agg(
-        *named(level=f"sum(trip_count * {weight}) / {all_weights}D", zone_trips="sum(trip_count)")
+    history = _history(counts, start)
+    zone_weekdays = history.groupBy("locationid", "weekday").agg(F.sum("trips").alias("weekday_trips"))
+    zone_weeks = history.groupBy("locationid").agg(
+        F.sum("trips").alias("zone_trips"), F.sum(F.col("trips") * F.col("weight")).alias("weighted_trips")
     )
-    city_pattern = history.groupBy("weekday").agg(*named(city_share=f"sum(trip_count) / {city_trips}"))
-    zone_pattern = history.groupBy("locationid", "weekday").agg(*named(weekday_trips="sum(trip_count)"))
-    actuals = counts.selectExpr("locationid", "pickup_date AS forecast_date", "trip_count AS actual_trips")
-
-    grid = zones.selectExpr("locationid", f"explode(sequence(DATE '{start}', DATE '{end}' - 1)) AS forecast_date")
-    share = f"(weekday_trips + {PATTERN_PRIOR_TRIPS} * city_share) / (zone_trips + {PATTERN_PRIOR_TRIPS})"
+    level = F.col("weighted_trips") / _total_weight(history)
+    borrowed_trips = PATTERN_PRIOR_TRIPS * F.col("city_share")
+    share = (F.col("weekday_trips") + borrowed_trips) / (F.col("zone_trips") + PATTERN_PRIOR_TRIPS)
     return (
-        with_columns(grid, weekday="dayofweek(forecast_date)")
-        .join(levels, "locationid", "left")
-        .join(city_pattern, "weekday", "left")
-        .join(zone_pattern, ["locationid", "weekday"], "left")
-        .join(actuals, ["locationid", "forecast_date"], "left")
+        zones.select("locationid", F.explode(F.sequence(F.lit(start), F.lit(end - timedelta(days=1)))).alias("day"))
+        .withColumn("weekday", F.dayofweek("day"))
+        .join(zone_weeks, "locationid", "left")
+        .join(zone_weekdays, ["locationid", "weekday"], "left")
+        .join(counts, ["locationid", "day"], "left")
+        .join(_city_shares(history), "weekday", "left")
         .fillna(0)
-        .select("locationid", "forecast_date", "actual_trips", *named(forecast_trips=f"level * {share}"))
+        .select("locationid", "day", "actual_trips", level * share)
+        .toDF("locationid", "forecast_date", "actual_trips", "forecast_trips")
     )
+
+
+def _history(counts: DataFrame, start: date) -> DataFrame:
+    """The days before ``start`` with their ``weekday``, the ``weight`` of their week and their capped ``trips``."""
+    weeks_ago = F.floor((F.datediff(F.lit(start), "day") - 1) / 7)
+    median_day = F.median("actual_trips").over(Window.partitionBy("locationid"))
+    return counts.where(F.col("day") < start).select(
+        "locationid",
+        F.dayofweek("day").alias("weekday"),
+        F.pow(0.5, weeks_ago / LEVEL_HALF_LIFE_WEEKS).alias("weight"),
+        F.least("actual_trips", median_day * MAX_MEDIAN_DAYS).alias("trips"),
+    )
+
+
+def _total_weight(history: DataFrame) -> float:
+    """Only weeks in which the city has records count, so that a short history does not drag levels down."""
+    return history.select(F.sum_distinct("weight")).first()[0] or 1.0
+
+
+def _city_shares(history: DataFrame) -> DataFrame:
+    weekdays = history.groupBy("weekday").agg(F.sum("trips").alias("trips"))
+    return weekdays.select("weekday", (F.col("trips") / F.sum("trips").over(Window.partitionBy())).alias("city_share"))

@@ -3,94 +3,88 @@
 Both are linear in one logarithm and a few categories. Training first reduces the trips to weighted cells, one
 per combination of categories and band of that logarithm. The number of cells does not grow with the trips, so
 the trips are scanned once, however many passes the optimiser takes. Categories are hashed, so a null or unseen
-one needs no special care: it has no effect.
+one needs no special care.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
-
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flagfall.functions.columns import named, with_columns
-from flagfall.functions.numbers import is_finite
-from flagfall.models.tariff import METER_WAS_STOPPED
-from flagfall.operators.features import IS_WEEKEND, PAID_BY_CARD
+from flagfall.functions.clock import HOURS_PER_DAY
+from flagfall.models.tariff import meter_was_stopped
+from flagfall.operators.features import has_recorded_tip, is_weekend
 from flagfall.workspace import materialize
 
 GENEROUS_TIP_PERCENTAGE = 20
+# The range that a valid trip can last.
+MIN_MINUTES, MAX_MINUTES = 1.0, 1440.0
+
+_DURATION_CATEGORIES = ["pulocationid", "day_type_hour"]
+_TIP_CATEGORIES = ["pulocationid", "pickup_hour", "vendorid"]
 
+_BAND_WIDTH = 0.5
 _HASHED_FEATURES = 2**14
 _CELLS_PER_TASK = 50_000
 # The ridge penalty, in trips: an effect that rests on about this many is shrunk by half or more.
 _PENALTY_TRIPS = 2
 
 
-@dataclass(frozen=True)
-class _Inputs:
-    """What a model sees of a trip: its categories, and one positive amount on a logarithmic scale."""
+def train_duration_model(trips: DataFrame) -> PipelineModel:
+    """Fit log minutes to log distance, hour, day type and pickup zone."""
+    inputs = _duration_inputs(trips.where(meter_was_stopped()))
+    cells = _cells(inputs, _DURATION_CATEGORIES, F.avg(F.ln("trip_duration_min")).alias("label"))
+    return _fit(LinearRegression(solver="l-bfgs"), _DURATION_CATEGORIES, cells)
 
-    categories: Mapping[str, str]
-    amount: str
 
-    def add_to(self, trips: DataFrame) -> DataFrame:
-        return with_columns(trips, **self.categories, log_amount=f"ln({self.amount})")
+def with_predicted_minutes(trips: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add ``predicted_minutes``, from nothing but each trip's pickup time, pickup zone and distance."""
+    minutes = F.least(F.greatest(F.exp("prediction"), F.lit(MIN_MINUTES)), F.lit(MAX_MINUTES))
+    return model.transform(_duration_inputs(trips)).select(*trips.columns, minutes.alias("predicted_minutes"))
 
 
-_DURATION_INPUTS = _Inputs({"zone": "pulocationid", "hour": f"pickup_hour + IF({IS_WEEKEND}, 24, 0)"}, "trip_distance")
-_TIP_INPUTS = _Inputs({"zone": "pulocationid", "hour": "pickup_hour", "vendor": "vendorid"}, "fare_amount")
+def card_tips(trips: DataFrame) -> DataFrame:
+    """The trips whose tip is on record, with the label ``generous``."""
+    return trips.where(has_recorded_tip()).withColumn("generous", F.col("tip_percentage") >= GENEROUS_TIP_PERCENTAGE)
 
 
-def train_duration_model(trips: DataFrame, path: str) -> None:
-    """Fit log minutes to log distance, hour, day type and pickup zone, and save the model."""
-    cells = (
-        _DURATION_INPUTS.add_to(trips.where(METER_WAS_STOPPED))
-        .groupBy(*_DURATION_INPUTS.categories, *named(band="floor(2 * log_amount)"))
-        .agg(*named(weight="double(count(*))", log_amount="avg(log_amount)", label="avg(ln(trip_duration_min))"))
-    )
-    _fit(LinearRegression(solver="l-bfgs"), _DURATION_INPUTS, cells).write().overwrite().save(path)
+def train_tip_model(labelled: DataFrame) -> PipelineModel:
+    """Fit the odds of ``generous`` to log fare, hour, vendor and pickup zone."""
+    inputs = _tip_inputs(labelled).withColumn("label", F.col("generous").cast("double"))
+    return _fit(LogisticRegression(family="binomial"), _TIP_CATEGORIES, _cells(inputs, [*_TIP_CATEGORIES, "label"]))
 
 
-def with_predicted_minutes(trips: DataFrame, path: str) -> DataFrame:
-    """Add ``predicted_minutes`` from a saved model, within the range that a valid trip can last."""
-    scored = PipelineModel.load(path).transform(_DURATION_INPUTS.add_to(trips))
-    return scored.select(*trips.columns, *named(predicted_minutes="least(greatest(exp(prediction), 1), 1440)"))
+def with_generous_probability(trips: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add ``generous_probability``. Neither the tip nor the total is looked at."""
+    probability = vector_to_array(F.col("probability"))[1]
+    return model.transform(_tip_inputs(trips)).select(*trips.columns, probability.alias("generous_probability"))
 
 
-def card_tips(trips: DataFrame) -> DataFrame:
-    """The trips whose tip is on record, which are those paid by card, with the label ``generous``."""
-    recorded = trips.where(f"{PAID_BY_CARD} AND {is_finite('tip_amount')}")
-    return with_columns(recorded, generous=f"tip_percentage >= {GENEROUS_TIP_PERCENTAGE}")
+def _duration_inputs(trips: DataFrame) -> DataFrame:
+    day_type_hour = F.col("pickup_hour") + F.when(is_weekend(), HOURS_PER_DAY).otherwise(0)
+    return trips.withColumns({"day_type_hour": day_type_hour, "log_amount": F.ln("trip_distance")})
 
 
-def train_tip_model(labelled: DataFrame, path: str) -> None:
-    """Fit the odds of ``generous`` to log fare, hour, vendor and pickup zone, and save the model."""
-    cells = (
-        _TIP_INPUTS.add_to(labelled)
-        .groupBy(*_TIP_INPUTS.categories, *named(band="floor(2 * log_amount)", label="double(generous)"))
-        .agg(*named(weight="double(count(*))", log_amount="avg(log_amount)"))
-    )
-    _fit(LogisticRegression(family="binomial"), _TIP_INPUTS, cells).write().overwrite().save(path)
+def _tip_inputs(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("log_amount", F.ln("fare_amount"))
 
 
-def with_generous_probability(trips: DataFrame, path: str) -> DataFrame:
-    """Add ``generous_probability`` from a saved model. Neither the tip nor the total is looked at."""
-    scored = PipelineModel.load(path).transform(_TIP_INPUTS.add_to(trips))
-    return scored.select(*trips.columns, vector_to_array(scored.probability)[1].alias("generous_probability"))
+def _cells(inputs: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    band = F.floor(F.col("log_amount") / _BAND_WIDTH).alias("band")
+    weight = F.count("*").cast("double").alias("weight")
+    return materialize(inputs.groupBy(*keys, band).agg(weight, F.avg("log_amount").alias("log_amount"), *aggregates))
 
 
-def _fit(learner: Estimator, inputs: _Inputs, cells: DataFrame) -> PipelineModel:
-    cells = materialize(cells)
-    cell_count, trip_count = cells.selectExpr("count(*)", "sum(weight)").first()
+def _fit(learner: Estimator, categories: list[str], cells: DataFrame) -> PipelineModel:
+    cell_count, trip_count = cells.select(F.count("*"), F.sum("weight")).first()
     if cell_count == 0:
         raise ValueError("there are no trips to learn from")
     hasher = FeatureHasher(
-        inputCols=[*inputs.categories, "log_amount"],
-        categoricalCols=list(inputs.categories),
+        inputCols=[*categories, "log_amount"],
+        categoricalCols=categories,
         outputCol="features",
         numFeatures=_HASHED_FEATURES,
     )

@@ -2,13 +2,16 @@
 
 from datetime import date
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flagfall.functions.clock import midnight_of
 from flagfall.models import anomalies, forecast, predictors, rhythm, tariff
 from flagfall.operators.features import ROUTE
 from flagfall.sources.sinks import write_table
 from flagfall.sources.tables import Tables
-from flagfall.workspace import new_work_folder
+from flagfall.workspace import materialize, new_work_folder
 
 HELD_OUT_FROM = date(2024, 1, 1)
 FORECAST_FROM = date(2024, 4, 1)
@@ -19,22 +22,24 @@ def fit_fare_formula(spark: SparkSession, data_dir: str) -> DataFrame:
     return tariff.monthly_tariffs(Tables(spark, data_dir).kept())
 
 
-def predict_trip_duration(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
+def predict_trip_duration(
+    spark: SparkSession, data_dir: str, output: str | None = None, held_out_from: date = HELD_OUT_FROM
+) -> DataFrame:
     """Save a model of the durations of earlier trips, and put its prediction beside each later trip."""
     earlier, later = _split(Tables(spark, data_dir).kept(), held_out_from)
-    model_path = new_work_folder(spark, "duration-model")
-    predictors.train_duration_model(earlier, model_path)
-    return predictors.with_predicted_minutes(later, model_path).select(
+    model = _saved(predictors.train_duration_model(earlier), output or new_work_folder(spark, "duration-model"))
+    return predictors.with_predicted_minutes(later, model).select(
         "pickup_datetime", *ROUTE, "trip_distance", "trip_duration_min", "predicted_minutes"
     )
 
 
-def predict_generous_tip(spark: SparkSession, data_dir: str, held_out_from: date = HELD_OUT_FROM) -> DataFrame:
+def predict_generous_tip(
+    spark: SparkSession, data_dir: str, output: str | None = None, held_out_from: date = HELD_OUT_FROM
+) -> DataFrame:
     """Save a model of who tipped 20% or more by card, and give each later card trip its probability."""
     earlier, later = _split(predictors.card_tips(Tables(spark, data_dir).kept()), held_out_from)
-    model_path = new_work_folder(spark, "tip-model")
-    predictors.train_tip_model(earlier, model_path)
-    return predictors.with_generous_probability(later, model_path).select(
+    model = _saved(predictors.train_tip_model(earlier), output or new_work_folder(spark, "tip-model"))
+    return predictors.with_generous_probability(later, model).select(
         "pickup_datetime", "vendorid", "pulocationid", "fare_amount", "generous", "generous_probability"
     )
 
@@ -45,23 +50,27 @@ def forecast_zone_demand(spark: SparkSession, data_dir: str, start: date = FOREC
     return forecast.forecast_demand(tables.kept(), tables.zones(), start)
 
 
-def cluster_zones_by_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_zones_by_rhythm(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sort the zones into four daily rhythms, and store the mean profile of each."""
     tables = Tables(spark, data_dir)
-    clustered = rhythm.cluster_profiles(rhythm.hourly_profiles(tables.kept(), tables.zones()))
-    write_table(rhythm.describe_clusters(clustered), new_work_folder(spark, "rhythm-profiles"))
+    clustered = materialize(rhythm.cluster_profiles(rhythm.hourly_profiles(tables.kept(), tables.zones())))
+    write_table(rhythm.describe_clusters(clustered), output or new_work_folder(spark, "rhythm-profiles"))
     return clustered.select("locationid", "trip_count", "cluster_id")
 
 
 def score_unusual_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept trip with a score and a rank for how badly its duration, distance, fare and tip fit together."""
-    trips = Tables(spark, data_dir).kept()
-    shown = trips.select(
-        "pickup_datetime", "vendorid", *ROUTE, "trip_duration_min", "trip_distance", "fare_amount", "tip_amount"
-    )
-    return anomalies.rank_unusual(shown, anomalies.NormalTrips.learn(trips))
+    shown = ("pickup_datetime", "vendorid", *ROUTE, "trip_duration_min", "trip_distance", "fare_amount", "tip_amount")
+    trips = Tables(spark, data_dir).kept().select(*shown)
+    return anomalies.rank_unusual(anomalies.NormalTrips.learn(trips).score(trips))
 
 
 def _split(trips: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
-    midnight = f"TIMESTAMP_NTZ '{day}'"
-    return trips.where(f"pickup_datetime < {midnight}"), trips.where(f"pickup_datetime >= {midnight}")
+    is_earlier = F.col("pickup_datetime") < midnight_of(day)
+    return trips.where(is_earlier), trips.where(~is_earlier)
+
+
+def _saved(model: PipelineModel, path: str) -> PipelineModel:
+    """The model as later users will load it. An existing model is never overwritten."""
+    model.save(path)
+    return PipelineModel.load(path)

@@ -1,95 +1,99 @@
 """Grouping zones by the hours in which their passengers set out."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from flagfall.functions.columns import named, with_columns
+from flagfall.functions.clock import HOURS_PER_DAY
 from flagfall.operators.joins import with_pickup_zone
-from flagfall.operators.measures import sum_trips
 from flagfall.workspace import materialize
 
-HOURS = 24
 RHYTHMS = 4
 MIN_PICKUPS = 20
 
-# Squared distances below this are rounding noise.
-_NEGLIGIBLE = 1e-24
+_BLOCK_HOURS = HOURS_PER_DAY // RHYTHMS
+# Shares that differ by less than this differ by floating-point noise.
+_NEGLIGIBLE = 1e-12
 
 Centres = list[list[float]]
 
 
 def hourly_profiles(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per known zone with enough pickups: its ``trip_count`` and its ``profile``, the share of each hour."""
+    """Per known zone with enough pickups: ``trip_count``, the ``profile`` of hourly shares, and ``busiest_block``."""
+    by_hour = F.map_from_entries(F.collect_list(F.struct("pickup_hour", "count")))
+    hours = F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))
     counts = (
-        with_pickup_zone(sum_trips(trips, "pulocationid", "pickup_hour"), zones)
-        .groupBy(*named(locationid="pulocationid"))
-        .agg(*named(trip_count="sum(trips)", by_hour="map_from_entries(collect_list((pickup_hour, trips)))"))
-        .where(f"trip_count >= {MIN_PICKUPS}")
+        with_pickup_zone(trips.groupBy("pulocationid", "pickup_hour").count(), zones)
+        .groupBy(F.col("pulocationid").alias("locationid"))
+        .agg(F.sum("count").alias("trip_count"), by_hour.alias("by_hour"))
+        .where(F.col("trip_count") >= MIN_PICKUPS)
+        .withColumn("pickups", F.transform(hours, lambda hour: F.zeroifnull(F.try_element_at("by_hour", hour))))
     )
-    shares = f"transform(sequence(0, {HOURS - 1}), hour -> coalesce(by_hour[hour], 0) / trip_count)"
-    block_trips = f"""transform(sequence(0, {RHYTHMS - 1}), block -> aggregate(
-        map_entries(by_hour), 0L, (total, hour) -> total + IF(hour.key DIV {HOURS // RHYTHMS} = block, hour.value, 0)))"""
+    blocks = F.array(*(_total(F.slice("pickups", 1 + block * _BLOCK_HOURS, _BLOCK_HOURS)) for block in range(RHYTHMS)))
     return counts.select(
         "locationid",
         "trip_count",
-        *named(profile=shares, busiest_block=f"array_position({block_trips}, array_max({block_trips})) - 1"),
+        F.transform("pickups", lambda pickups: pickups / F.col("trip_count")).alias("profile"),
+        F.array_position(blocks, F.array_max(blocks)).alias("busiest_block"),
     )
 
 
 def cluster_profiles(profiles: DataFrame) -> DataFrame:
-    """Add ``cluster_id`` by k-means, with the clusters numbered in order of their lowest zone id.
+    """Add ``cluster_id`` by k-means, with the clusters numbered from 0 in order of their lowest zone id.
 
     It starts from the obvious grouping, by busiest quarter of the day, which makes the result repeatable and at
-    least as tight as that grouping. Only the centres leave Spark between two steps.
+    least as tight as that grouping. MLlib's k-means cannot be given a start. Only the centres leave Spark.
     """
     profiles = materialize(profiles)
-    centres = _mean_profiles(profiles, "busiest_block")
+    centres = _mean_profiles(profiles, F.col("busiest_block"))
     if not centres:
-        return with_columns(profiles, cluster_id="0")
+        return profiles.withColumn("cluster_id", F.lit(0))
     while True:
-        centres = _fill_up(profiles, centres)
-        earlier, centres = centres, _mean_profiles(profiles, _nearest(centres))
-        if len(earlier) == len(centres) and all(_squared_distance(*pair) < _NEGLIGIBLE for pair in zip(earlier, centres)):
+        earlier = _fill_up(profiles, centres)
+        nearest = _nearest(earlier)
+        centres = _mean_profiles(profiles, nearest)
+        if len(centres) == len(earlier) and np.allclose(centres, earlier, rtol=0, atol=_NEGLIGIBLE):
             break
-    lowest_ids = profiles.groupBy(*named(cluster=_nearest(centres))).agg(*named(lowest="min(locationid)")).collect()
-    order = [row.cluster for row in sorted(lowest_ids, key=lambda row: row.lowest)]
-    renumbering = " ".join(f"WHEN {cluster} THEN {number}" for number, cluster in enumerate(order))
-    return with_columns(profiles, cluster_id=f"CASE {_nearest(centres)} {renumbering} END")
+    return (
+        profiles.withColumn("lowest_id", F.min("locationid").over(Window.partitionBy(nearest)))
+        .withColumn("cluster_id", F.dense_rank().over(Window.orderBy("lowest_id")) - 1)
+        .drop("lowest_id")
+    )
 
 
 def describe_clusters(clustered: DataFrame) -> DataFrame:
     """Each cluster's mean profile, one row per hour, with the number of its zones."""
     return (
-        clustered.selectExpr("cluster_id", "posexplode(profile) AS (pickup_hour, share)")
+        clustered.select("cluster_id", F.posexplode("profile").alias("pickup_hour", "share"))
         .groupBy("cluster_id", "pickup_hour")
-        .agg(*named(zones="count(*)", mean_share="avg(share)"))
+        .agg(F.count("*").alias("zones"), F.avg("share").alias("mean_share"))
     )
 
 
-def _mean_profiles(profiles: DataFrame, group: str) -> Centres:
-    mean = f"array({', '.join(f'avg(profile[{hour}])' for hour in range(HOURS))})"
-    rows = profiles.groupBy(*named(cluster=group)).agg(*named(mean=mean)).collect()
-    return [row.mean for row in sorted(rows)]
+def _mean_profiles(profiles: DataFrame, cluster: Column) -> Centres:
+    means = sorted(describe_clusters(profiles.withColumn("cluster_id", cluster)).collect())
+    return np.reshape([row.mean_share for row in means], (-1, HOURS_PER_DAY)).tolist()
 
 
 def _fill_up(profiles: DataFrame, centres: Centres) -> Centres:
     """Replace missing centres by the profiles that the others fit worst, as long as any is fitted badly."""
     while len(centres) < RHYTHMS:
-        worst = profiles.selectExpr(f"max((array_min({_distances(centres)}) AS distance, profile))").first()[0]
-        if worst.distance < _NEGLIGIBLE:
+        squared_distance, profile = profiles.select(F.max(F.struct(F.array_min(_distances(centres)), "profile"))).first()[0]
+        if squared_distance < _NEGLIGIBLE**2:
             break
-        centres = [*centres, worst.profile]
+        centres = [*centres, profile]
     return centres
 
 
-def _distances(centres: Centres) -> str:
-    literal = ", ".join(f"array({', '.join(f'{share!r}D' for share in centre)})" for centre in centres)
-    squared = "aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, part) -> total + part)"
-    return f"transform(array({literal}), centre -> {squared})"
+def _nearest(centres: Centres) -> Column:
+    distances = _distances(centres)
+    return F.array_position(distances, F.array_min(distances))
 
 
-def _nearest(centres: Centres) -> str:
-    return f"array_min(transform({_distances(centres)}, (distance, cluster) -> (distance, cluster))).cluster"
+def _distances(centres: Centres) -> Column:
+    """The squared distance of a zone's profile from each centre."""
+    return F.transform(F.lit(centres), lambda centre: _total(F.zip_with("profile", centre, lambda a, b: F.pow(a - b, 2))))
 
 
-def _squared_distance(one: list[float], other: list[float]) -> float:
-    return sum((a - b) ** 2 for a, b in zip(one, other))
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

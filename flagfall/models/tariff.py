@@ -1,52 +1,59 @@
 """Recovering the tariff from the fares that were charged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flagfall.functions.clock import month_label
-from flagfall.functions.columns import named, with_columns
-from flagfall.operators.features import PICKUP_MONTH
+from flagfall.operators.features import pickup_month, year_month
 
-STANDARD_RATE = "ratecodeid = 1"
+STANDARD_RATE = 1
 # A longer trip is a meter that was left running.
-METER_WAS_STOPPED = "trip_duration_minutes <= 180"
+MAX_METERED_MINUTES = 180
 MIN_TRIPS_PER_FIT = 30
 
 # Miles and minutes count as collinear if their squared correlation is this close to 1.
 _COLLINEAR = 1e-10
 
 
+def meter_was_stopped() -> Column:
+    return F.col("trip_duration_minutes") <= MAX_METERED_MINUTES
+
+
 def monthly_tariffs(trips: DataFrame) -> DataFrame:
     """Per month: the least-squares base charge, price per mile and price per minute of standard-rate trips.
 
     One aggregation gives every month's means and covariances, and the normal equations are solved in closed
     form. A month whose miles and minutes cannot be told apart has no unique fit and is left out.
     """
-    metered = trips.where(f"{STANDARD_RATE} AND {METER_WAS_STOPPED}").select(
-        *named(month=PICKUP_MONTH, miles="trip_distance", minutes="trip_duration_minutes", fare="fare_amount")
-    )
-    moments = metered.groupBy("month").agg(
-        *named(
-            trip_count="count(*)",
-            **{f"mean_{name}": f"avg({name})" for name in ("miles", "minutes", "fare")},
-            **{f"var_{name}": f"var_pop({name})" for name in ("miles", "minutes", "fare")},
-            miles_minutes="covar_pop(miles, minutes)",
-            miles_fare="covar_pop(miles, fare)",
-            minutes_fare="covar_pop(minutes, fare)",
+    return (
+        _monthly_moments(trips.where((F.col("ratecodeid") == STANDARD_RATE) & meter_was_stopped()))
+        .where(F.col("trip_count") >= MIN_TRIPS_PER_FIT)
+        .withColumn("determinant", F.expr("var_miles * var_minutes - miles_minutes * miles_minutes"))
+        .where(F.col("determinant") > _COLLINEAR * F.expr("var_miles * var_minutes"))
+        .withColumn("usd_per_mile", F.expr("(miles_fare * var_minutes - minutes_fare * miles_minutes) / determinant"))
+        .withColumn("usd_per_minute", F.expr("(minutes_fare * var_miles - miles_fare * miles_minutes) / determinant"))
+        .withColumn("unexplained", F.expr("var_fare - usd_per_mile * miles_fare - usd_per_minute * minutes_fare"))
+        .select(
+            year_month(),
+            "trip_count",
+            F.expr("mean_fare - usd_per_mile * mean_miles - usd_per_minute * mean_minutes").alias("base_usd"),
+            "usd_per_mile",
+            "usd_per_minute",
+            F.sqrt(F.greatest("unexplained", F.lit(0))).alias("rmse_usd"),
         )
     )
-    determinant = "(var_miles * var_minutes - miles_minutes * miles_minutes)"
-    prices = with_columns(
-        moments.where(f"trip_count >= {MIN_TRIPS_PER_FIT} AND {determinant} > {_COLLINEAR} * var_miles * var_minutes"),
-        usd_per_mile=f"(miles_fare * var_minutes - minutes_fare * miles_minutes) / {determinant}",
-        usd_per_minute=f"(minutes_fare * var_miles - miles_fare * miles_minutes) / {determinant}",
-    )
-    return prices.select(
-        *named(
-            year_month=month_label("month"),
-            trip_count="trip_count",
-            base_usd="mean_fare - usd_per_mile * mean_miles - usd_per_minute * mean_minutes",
-            usd_per_mile="usd_per_mile",
-            usd_per_minute="usd_per_minute",
-            rmse_usd="sqrt(greatest(var_fare - usd_per_mile * miles_fare - usd_per_minute * minutes_fare, 0))",
-        )
+
+
+def _monthly_moments(trips: DataFrame) -> DataFrame:
+    miles, minutes, fare = "trip_distance", "trip_duration_minutes", "fare_amount"
+    return trips.groupBy(pickup_month()).agg(
+        F.count("*").alias("trip_count"),
+        F.avg(miles).alias("mean_miles"),
+        F.avg(minutes).alias("mean_minutes"),
+        F.avg(fare).alias("mean_fare"),
+        F.var_pop(miles).alias("var_miles"),
+        F.var_pop(minutes).alias("var_minutes"),
+        F.var_pop(fare).alias("var_fare"),
+        F.covar_pop(miles, minutes).alias("miles_minutes"),
+        F.covar_pop(miles, fare).alias("miles_fare"),
+        F.covar_pop(minutes, fare).alias("minutes_fare"),
     )

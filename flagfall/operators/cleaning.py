@@ -1,9 +1,13 @@
 """The validation rules that separate real trips from meter faults and typing errors."""
 
-from pyspark.sql import DataFrame
+import operator
+from functools import cache, reduce
 
-from flagfall.functions.clock import epoch_seconds
-from flagfall.functions.columns import has_column, with_columns
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from flagfall.functions.clock import SECONDS_PER_MINUTE, epoch_seconds
+from flagfall.functions.columns import has_column
 
 # Names of the time columns in newer files, and the names that all later steps use.
 TIME_COLUMN_NAMES = {
@@ -11,51 +15,57 @@ TIME_COLUMN_NAMES = {
     "tpep_dropoff_datetime": "dropoff_datetime",
 }
 
-TRIP_SECONDS = f"({epoch_seconds('dropoff_datetime')} - {epoch_seconds('pickup_datetime')})"
-
 # Limits of a plausible trip, in minutes, passengers, miles and dollars. Null and NaN fail every rule.
 RULES = {
-    "duration": "trip_duration_minutes BETWEEN 1 AND 1440",
+    "duration": "dropoff_datetime > pickup_datetime AND trip_duration_minutes BETWEEN 1 AND 1440",
     "passengers": "passenger_count BETWEEN 1 AND 9",
     "distance": "trip_distance > 0 AND trip_distance <= 500",
     "amounts": "fare_amount BETWEEN 2.5 AND 1000 AND total_amount BETWEEN 2.5 AND 1500",
 }
-PASSES_ALL_RULES = " AND ".join(f"({condition})" for condition in RULES.values())
 
 
-def breaks(rule: str) -> str:
-    """The condition, never null, that a record fails the named rule."""
-    return f"(({RULES[rule]}) IS NOT TRUE)"
+def clean(raw: DataFrame) -> DataFrame:
+    """The records that pass all rules. Values and repeats are kept, and cleaning twice changes nothing."""
+    return with_duration(raw).where(passes_all_rules())
 
 
-def unified_names(raw: DataFrame) -> dict[str, str]:
-    """The time columns to rename: those whose old name is present and whose new name is absent."""
-    return {
-        old: new for old, new in TIME_COLUMN_NAMES.items() if has_column(raw, old) and not has_column(raw, new)
-    }
+def passing(raw: DataFrame, rule: str) -> DataFrame:
+    """The records that pass one rule, whatever the other rules say."""
+    return with_duration(raw).where(RULES[rule])
+
+
+def with_duration(raw: DataFrame) -> DataFrame:
+    """All records, ready for the rules: unified time names and the unrounded ``trip_duration_minutes``."""
+    return normalize_times(raw).withColumn("trip_duration_minutes", trip_seconds() / SECONDS_PER_MINUTE)
 
 
 def normalize_times(raw: DataFrame) -> DataFrame:
     """Give the time columns their unified names. Zoned timestamps become the session's wall-clock time."""
-    renamed = raw.withColumnsRenamed(unified_names(raw))
+    renamed = raw.withColumnsRenamed(time_renames(raw))
     zoned = {
-        name: f"CAST({name} AS TIMESTAMP_NTZ)"
+        name: F.col(name).cast("timestamp_ntz")
         for name, data_type in renamed.dtypes
         if data_type == "timestamp" and name.lower() in TIME_COLUMN_NAMES.values()
     }
-    return with_columns(renamed, **zoned) if zoned else renamed
+    return renamed.withColumns(zoned) if zoned else renamed
 
 
-def with_duration(raw: DataFrame) -> DataFrame:
-    """All records, ready for the rules: unified time names and the unrounded ``trip_duration_minutes``."""
-    return with_columns(normalize_times(raw), trip_duration_minutes=f"{TRIP_SECONDS} / 60")
+def time_renames(raw: DataFrame) -> dict[str, str]:
+    """The time columns to rename: those whose old name is present and whose new name is absent."""
+    return {old: new for old, new in TIME_COLUMN_NAMES.items() if has_column(raw, old) and not has_column(raw, new)}
 
 
-def passing(raw: DataFrame, rule: str) -> DataFrame:
-    """The records that pass one rule, whatever the other rules say."""
-    return with_duration(raw).where(RULES[rule])
+@cache
+def trip_seconds() -> Column:
+    """Drop-off minus pickup, each cut to whole seconds."""
+    return epoch_seconds("dropoff_datetime") - epoch_seconds("pickup_datetime")
 
 
-def clean(raw: DataFrame) -> DataFrame:
-    """The records that pass all rules. Values and repeats are kept, and cleaning twice changes nothing."""
-    return with_duration(raw).where(PASSES_ALL_RULES)
+@cache
+def passes_all_rules() -> Column:
+    return reduce(operator.and_, map(F.expr, RULES.values()))
+
+
+def breaks(rule: str) -> Column:
+    """Whether a record fails the named rule; never null."""
+    return ~F.expr(RULES[rule]).eqNullSafe(True)

@@ -1,52 +1,103 @@
-"""Time, speed, tip and payment features, and the speed cap. What survives both is a *kept trip*."""
+"""Time, speed, tip and payment features, and the speed cap. A clean trip within the cap is a *kept trip*."""
 
-from pyspark.sql import DataFrame
+from functools import cache
 
-from flagfall.functions.clock import date_of, hour_of, is_weekend, month_number, weekday_name
-from flagfall.functions.columns import with_columns
-from flagfall.functions.numbers import two_decimals
-from flagfall.operators.cleaning import PASSES_ALL_RULES, clean
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from flagfall.functions.clock import WEEKEND_DAYS, month_label, month_number, weekday_name
+from flagfall.functions.columns import name_of_code
+from flagfall.functions.numbers import is_finite, two_decimals
+from flagfall.operators.cleaning import clean, passes_all_rules
 
 # Payment codes of the meters and their names. Any other code, or none, is "Other".
 PAYMENT_NAMES = {1: "Credit Card", 2: "Cash", 3: "No Charge", 4: "Dispute", 5: "Unknown", 6: "Voided Trip"}
 OTHER_PAYMENT = "Other"
-PAID_BY_CARD = "payment_type = 1"
+CARD_PAYMENT = 1
+
+# The cap is 100 mph at two decimals, so 100.004 passes and this is the first speed that does not.
+IMPOSSIBLE_SPEED_MPH = 100.005
 
-MAX_SPEED_MPH = 100
+ROUTE = ["pulocationid", "dolocationid"]
 
-# Groupings of kept trips that many jobs share.
-PICKUP_DATE = date_of("pickup_datetime")
-PICKUP_MONTH = month_number("pickup_year", "pickup_month")
-IS_WEEKEND = is_weekend("pickup_day_num")
-ROUTE = ("pulocationid", "dolocationid")
-HAS_ROUTE = "pulocationid IS NOT NULL AND dolocationid IS NOT NULL"
 
-# Whole seconds never fall on half a hundredth of a minute, so rint is exact here.
-_MINUTES = "(rint(trip_duration_minutes * 100) / 100)"
-_SPEED = f"try_divide(trip_distance, {_MINUTES} / 60)"
-# The cap applies to the speed at two decimals: 100.004 passes and 100.005 does not.
-WITHIN_SPEED_CAP = f"{_SPEED} < {MAX_SPEED_MPH}.005D"
-IS_KEPT = f"(({PASSES_ALL_RULES} AND {WITHIN_SPEED_CAP}) IS TRUE)"
+def kept_trips(raw: DataFrame) -> DataFrame:
+    """Clean and transform in one pass without a shuffle. Works on tables and on streams."""
+    return transform(clean(raw))
 
 
 def transform(clean_trips: DataFrame) -> DataFrame:
     """Add the features to clean trips and drop those with an impossible speed."""
-    payment_names = " ".join(f"WHEN {code} THEN '{name}'" for code, name in PAYMENT_NAMES.items())
-    return with_columns(
-        clean_trips.where(WITHIN_SPEED_CAP),
-        pickup_hour=hour_of("pickup_datetime"),
-        dropoff_hour=hour_of("dropoff_datetime"),
-        pickup_day_of_week=weekday_name(f"dayofweek({PICKUP_DATE})"),
-        pickup_day_num=f"dayofweek({PICKUP_DATE})",
-        pickup_month=f"month({PICKUP_DATE})",
-        pickup_year=f"year({PICKUP_DATE})",
-        trip_duration_min=_MINUTES,
-        trip_speed_mph=two_decimals(_SPEED),
-        tip_percentage=two_decimals("IF(fare_amount > 0, tip_amount / fare_amount * 100, 0)"),
-        payment_type_name=f"CASE payment_type {payment_names} ELSE '{OTHER_PAYMENT}' END",
-    )
+    return clean_trips.where(within_speed_cap()).withColumns(_features())
 
 
-def kept_trips(raw: DataFrame) -> DataFrame:
-    """Clean and transform in one pass without a shuffle. Works on tables and on streams."""
-    return transform(clean(raw))
+def on_routes(trips: DataFrame) -> DataFrame:
+    """The trips that have both zone ids, whether or not the lookup knows them."""
+    return trips.where("pulocationid IS NOT NULL AND dolocationid IS NOT NULL")
+
+
+@cache
+def within_speed_cap() -> Column:
+    return _speed() < IMPOSSIBLE_SPEED_MPH
+
+
+@cache
+def is_kept() -> Column:
+    """Whether a record of ``with_duration`` is a kept trip; never null."""
+    return (passes_all_rules() & within_speed_cap()).eqNullSafe(True)
+
+
+def has_recorded_tip() -> Column:
+    """Only card payments record the tip; a cash tip shows as 0."""
+    return (F.col("payment_type") == CARD_PAYMENT) & is_finite("tip_amount")
+
+
+def pickup_date() -> Column:
+    return F.to_date("pickup_datetime").alias("pickup_date")
+
+
+def is_weekend() -> Column:
+    return F.col("pickup_day_num").isin(*WEEKEND_DAYS).alias("is_weekend")
+
+
+@cache
+def pickup_month() -> Column:
+    """A kept trip's month number as ``month``: cheap to group by, and turned into text by ``year_month``."""
+    return month_number("pickup_year", "pickup_month").alias("month")
+
+
+@cache
+def year_month() -> Column:
+    return month_label("month").alias("year_month")
+
+
+def with_year_month(months: DataFrame) -> DataFrame:
+    """Put ``year_month`` in the place of the ``month`` number of an aggregate."""
+    return months.select(*(year_month() if name == "month" else name for name in months.columns))
+
+
+@cache
+def _features() -> dict[str, Column]:
+    fare = F.col("fare_amount")
+    tip_percentage = F.when(fare > 0, F.try_divide("tip_amount", fare) * 100).otherwise(0)
+    return {
+        "pickup_hour": F.hour("pickup_datetime"),
+        "dropoff_hour": F.hour("dropoff_datetime"),
+        "pickup_day_of_week": weekday_name(F.dayofweek("pickup_datetime")),
+        "pickup_day_num": F.dayofweek("pickup_datetime"),
+        "pickup_month": F.month("pickup_datetime"),
+        "pickup_year": F.year("pickup_datetime"),
+        "trip_duration_min": _rounded_minutes(),
+        "trip_speed_mph": two_decimals(_speed()),
+        "tip_percentage": two_decimals(tip_percentage),
+        "payment_type_name": name_of_code("payment_type", PAYMENT_NAMES, OTHER_PAYMENT),
+    }
+
+
+def _rounded_minutes() -> Column:
+    """Whole seconds never fall on half a hundredth of a minute, so ``rint`` is exact here."""
+    return F.rint(F.col("trip_duration_minutes") * 100) / 100
+
+
+def _speed() -> Column:
+    return F.try_divide("trip_distance", _rounded_minutes() / 60)

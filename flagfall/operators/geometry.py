@@ -5,72 +5,85 @@ cell the index lists the few edges that such a ray can cross, so a point is test
 however detailed the outlines are, and no point is ever duplicated or regrouped.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flagfall.functions.columns import named, with_columns
+from flagfall.functions.columns import ColumnOrName, as_column
 from flagfall.functions.numbers import finite_or_null, is_finite
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.workspace import materialize
 
 _CELLS_ACROSS_TYPICAL_POLYGON = 8
 _MAX_CELLS_ACROSS_POLYGON = 256
+_CELL = ["_cell_x", "_cell_y"]
 
 
 class PolygonIndex:
     """An index of ``shapes(locationid, polygon_no, outline)``, where an outline is an array of ``lon, lat``."""
 
     def __init__(self, shapes: DataFrame):
-        rings = _rings(shapes)
-        extent = "greatest(east - west, north - south)"
-        size = f"greatest(median({extent}) / {_CELLS_ACROSS_TYPICAL_POLYGON}, max({extent}) / {_MAX_CELLS_ACROSS_POLYGON})"
-        self._cell_size = rings.selectExpr(size).first()[0] or 1.0
-        self._cells = broadcast_if_small(materialize(self._edges_by_cell(rings)))
+        rings = _usable_rings(shapes)
+        self._cell_size = _cell_size(rings)
+        self._cells = broadcast_if_small(materialize(self._by_cell(_edges(rings))))
 
     def locate(self, points: DataFrame, longitude: str, latitude: str, output: str) -> DataFrame:
         """Add the lowest ``locationid`` whose polygon holds each point as ``output``; null if there is none."""
-        crosses = f"(e.y1 > {latitude}) <> (e.y2 > {latitude}) AND {longitude} < e.x1 + ({latitude} - e.y1) * e.slope"
-        inside = f"aggregate(p.edges, false, (odd, e) -> odd <> ({crosses}))"
-        placed = with_columns(
-            points, _cell_x=self._cell(finite_or_null(longitude)), _cell_y=self._cell(finite_or_null(latitude))
-        )
-        located = with_columns(
-            placed.join(self._cells, ["_cell_x", "_cell_y"], "left"),
-            **{output: f"array_min(transform(_polygons, p -> IF({inside}, p.locationid, NULL)))"},
+        x, y = F.col(longitude), F.col(latitude)
+
+        def is_crossed(edge: Column) -> Column:
+            return ((edge.y1 > y) != (edge.y2 > y)) & (x < edge.x1 + (y - edge.y1) * edge.slope)
+
+        def id_if_inside(polygon: Column) -> Column:
+            return F.when(F.size(F.filter(polygon.edges, is_crossed)) % 2 == 1, polygon.locationid)
+
+        return (
+            points.withColumns({"_cell_x": self._cell(finite_or_null(x)), "_cell_y": self._cell(finite_or_null(y))})
+            .join(self._cells, _CELL, "left")
+            .withColumn(output, F.array_min(F.transform("_polygons", id_if_inside)))
+            .drop(*_CELL, "_polygons")
         )
-        return located.drop("_cell_x", "_cell_y", "_polygons")
 
-    def _cell(self, coordinate: str) -> str:
-        return f"floor({coordinate} / {self._cell_size!r}D)"
+    def _cell(self, coordinate: ColumnOrName) -> Column:
+        return F.floor(as_column(coordinate) / self._cell_size)
 
-    def _edges_by_cell(self, rings: DataFrame) -> DataFrame:
+    def _by_cell(self, edges: DataFrame) -> DataFrame:
         """List an edge in every cell of its rows from the polygon's west end to the edge's own east end."""
-        following = "ring[(i + 1) % size(ring)]"
-        edges = rings.selectExpr(
-            "locationid",
-            "polygon_no",
-            "west",
-            f"inline(transform(ring, (p, i) -> (p.lon x1, p.lat y1, {following}.lon x2, {following}.lat y2)))",
-        ).where("y1 <> y2")
-        rows = f"sequence({self._cell('least(y1, y2)')}, {self._cell('greatest(y1, y2)')})"
-        columns = f"sequence({self._cell('west')}, {self._cell('greatest(x1, x2)')})"
+        rows = F.sequence(self._cell(F.least("y1", "y2")), self._cell(F.greatest("y1", "y2")))
+        columns = F.sequence(self._cell("west"), self._cell(F.greatest("x1", "x2")))
         return (
-            edges.selectExpr("*", f"explode({rows}) AS _cell_y")
-            .selectExpr("*", f"explode({columns}) AS _cell_x")
-            .repartition("_cell_x", "_cell_y")
-            .groupBy("_cell_x", "_cell_y", "locationid", "polygon_no")
-            .agg(*named(edges="collect_list(struct(x1, y1, y2, try_divide(x2 - x1, y2 - y1) AS slope))"))
-            .groupBy("_cell_x", "_cell_y")
-            .agg(*named(_polygons="collect_list(struct(locationid, edges))"))
+            edges.withColumn("_cell_y", F.explode(rows))
+            .repartition("_cell_y")
+            .withColumn("_cell_x", F.explode(columns))
+            .groupBy(*_CELL, "locationid", "polygon_no")
+            .agg(F.collect_list(F.struct("x1", "y1", "y2", "slope")).alias("edges"))
+            .groupBy(*_CELL)
+            .agg(F.collect_list(F.struct("locationid", "edges")).alias("_polygons"))
         )
 
 
-def _rings(shapes: DataFrame) -> DataFrame:
-    """Outlines without their unusable points, with their bounding boxes."""
-    rings = with_columns(shapes, ring=f"filter(outline, p -> {is_finite('p.lon')} AND {is_finite('p.lat')})")
-    return with_columns(
-        rings.where("size(ring) >= 3"),
-        west="array_min(ring.lon)",
-        east="array_max(ring.lon)",
-        south="array_min(ring.lat)",
-        north="array_max(ring.lat)",
+def _usable_rings(shapes: DataFrame) -> DataFrame:
+    """The outlines that still enclose something once null and non-finite points are skipped."""
+    ring = F.filter("outline", lambda point: is_finite(point.lon) & is_finite(point.lat))
+    return shapes.select("locationid", "polygon_no", ring.alias("ring")).where("size(ring) >= 3")
+
+
+def _cell_size(rings: DataFrame) -> float:
+    """Cells fine enough for a typical polygon, yet never so fine that the largest one floods the index."""
+    width, height = (F.array_max(axis) - F.array_min(axis) for axis in ("ring.lon", "ring.lat"))
+    extent = F.greatest(width, height)
+    size = F.greatest(F.median(extent) / _CELLS_ACROSS_TYPICAL_POLYGON, F.max(extent) / _MAX_CELLS_ACROSS_POLYGON)
+    return rings.select(size).first()[0] or 1.0
+
+
+def _edges(rings: DataFrame) -> DataFrame:
+    """Each point of a ring with the next, and the last with the first. Level edges cross no ray."""
+    following = F.concat(F.slice("ring", 2, F.size("ring")), F.slice("ring", 1, 1))
+    sides = rings.withColumns({"west": F.array_min("ring.lon"), "following": following}).select(
+        "locationid", "polygon_no", "west", F.inline(F.arrays_zip("ring", "following")).alias("start", "end")
+    )
+    return (
+        sides.select("locationid", "polygon_no", "west", "start.lon", "start.lat", "end.lon", "end.lat")
+        .toDF("locationid", "polygon_no", "west", "x1", "y1", "x2", "y2")
+        .where("y1 <> y2")
+        .withColumn("slope", F.expr("try_divide(x2 - x1, y2 - y1)"))
     )

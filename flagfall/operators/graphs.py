@@ -1,18 +1,21 @@
-"""Graph algorithms as repeated joins over ``nodes(id)`` and ``edges(src, dst, ...)``. Ids are never null.
+"""Graph algorithms over ``nodes(id)`` and ``edges(src, dst, ...)``. Ids are never null.
 
-Each runs until its result stops changing. Its state is checkpointed as it goes, which keeps plans short and
-lets it survive the loss of executors.
+They serve graphs of places, whose size depends on the map and not on the number of trips. Each takes steps until
+its result stops changing. Its state is checkpointed every few steps, which keeps plans short and lets the work
+survive the loss of executors.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.functions.columns import named
+from flagfall.functions.columns import as_rows
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.workspace import materialize
 
-_STEPS_PER_CHECKPOINT = 12
-_STATE_ROWS_PER_TASK = 1_000_000
+# A step over fewer edges than this is quicker in one task than with a shuffle.
+EDGES_PER_TASK = 1_000_000
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
@@ -22,68 +25,79 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     repeat until one moves all ranks together by less than ``tolerance``.
     """
     node_count = nodes.count()
-    ranks = nodes.selectExpr("id", f"try_divide(1, {node_count}) AS rank")
+    even_ranks = nodes.select("id", F.lit(1 / max(node_count, 1)).alias("rank"))
     if node_count == 0:
-        return ranks
-    moves = broadcast_if_small(materialize(_moves_with_hub(nodes, edges, damping, node_count)))
-    along_edge, target, arriving = F.expr("id <=> src"), named(id="dst"), named(rank="sum(rank * share)")
+        return even_ranks
+    moves = broadcast_if_small(materialize(_moves_with_hub(nodes, materialize(edges), damping, node_count)))
+    leaves_node = F.col("id").eqNullSafe(F.col("src"))
+    arriving = F.sum(F.col("rank") * F.col("share"))
+
+    def step(ranks: DataFrame) -> DataFrame:
+        return ranks.join(moves, leaves_node).groupBy("dst").agg(arriving).toDF("id", "rank")
 
-    def step(state: DataFrame) -> DataFrame:
-        return state.join(moves, along_edge).groupBy(*target).agg(*arriving)
+    def is_settled(ranks: DataFrame) -> bool:
+        differences = step(ranks).union(ranks.select("id", F.negative("rank")))
+        changes = differences.groupBy("id").agg(F.sum("rank").alias("change"))
+        return changes.select(F.sum(F.abs("change"))).first()[0] < tolerance
 
-    moved = 1.0
-    while moved >= tolerance:
-        ranks = _fit_tasks(ranks, node_count)
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            ranks = step(ranks)
-        ranks = _fit_tasks(materialize(ranks), node_count)
-        changes = step(ranks).union(ranks.selectExpr("id", "-rank")).groupBy("id").agg(*named(change="sum(rank)"))
-        moved = changes.selectExpr("sum(abs(change))").first()[0]
-    ranks = ranks.where("id IS NOT NULL")
-    return ranks.withColumn("rank", F.try_divide("rank", ranks.selectExpr("sum(rank)").scalar()))
+    ranks = _iterate(even_ranks, step, is_settled, steps_at_once=12, edge_count=moves.count()).where("id IS NOT NULL")
+    return ranks.withColumn("rank", F.try_divide("rank", ranks.select(F.sum("rank")).scalar()))
 
 
 def shortest_paths(sources: DataFrame, edges: DataFrame) -> DataFrame:
     """``source``, ``id``, ``cost`` and ``legs`` for every node that a source reaches over edges with a ``cost``.
 
-    Of the cheapest paths the one with the fewest legs counts. Costs must not be negative. This is Bellman-Ford,
-    extending only the paths that the last step improved.
+    Of the cheapest paths the one with the fewest legs counts. Costs must not be negative. This is Bellman-Ford:
+    in each step a path stays where it is, and one that has just moved also tries every edge from there.
     """
-    links = broadcast_if_small(materialize(edges.selectExpr("src AS id", "dst", "cost AS link_cost")))
-    paths = sources.selectExpr("id AS source", "id", "0L AS cost", "0 AS legs", "true AS improved")
-    while not paths.where("improved").isEmpty():
-        longer = (
-            paths.where("improved")
-            .join(links, "id")
-            .selectExpr("source", "dst AS id", "cost + link_cost AS cost", "legs + 1 AS legs", "improved")
-        )
-        known = paths.selectExpr("source", "id", "cost", "legs", "false AS improved")
-        best = known.union(longer).groupBy("source", "id").agg(*named(best="min(struct(cost, legs, improved))"))
-        paths = materialize(best.select("source", "id", "best.*"))
-    return paths.drop("improved")
+    edges = materialize(edges)
+    places = sources.select("id").union(edges.select("dst")).distinct()
+    stays = places.selectExpr("id", "id AS dst", "0L AS added_cost", "0 AS added_legs")
+    moves = broadcast_if_small(materialize(stays.union(edges.select("src", "dst", "cost", F.lit(1)))))
+    best = F.expr("min(struct(cost + added_cost AS cost, legs + added_legs AS legs, added_legs > 0 AS moved))")
+
+    def step(paths: DataFrame) -> DataFrame:
+        options = paths.join(moves, "id").where("moved OR added_legs = 0")
+        return options.groupBy("source", "dst").agg(best.alias("best")).selectExpr("source", "dst AS id", "best.*")
+
+    def is_settled(paths: DataFrame) -> bool:
+        return paths.where("moved").isEmpty()
+
+    starts = sources.selectExpr("id AS source", "id", "0L AS cost", "0 AS legs", "true AS moved")
+    edge_count = sources.count() * moves.count()
+    return _iterate(starts, step, is_settled, steps_at_once=4, edge_count=edge_count).drop("moved")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``id`` and ``component``: the lowest id that any chain of edges, in either direction, connects it with.
+    """The nodes with their ``component``: the lowest id that any chain of edges, in either direction, leads to.
 
-    Each step hooks the higher label of an edge's ends onto the lower one and lets every node skip ahead to its
-    label's label (Liu and Tarjan, 2019), so a long chain takes far fewer steps than it has links.
+    Links are moved towards ever lower ids until each component is a star around its lowest one (Kiveris et al.,
+    "Connected Components in MapReduce and Beyond", 2014). A long chain takes far fewer steps than it has links.
     """
-    edges = materialize(edges.select("src", "dst"))
-    labels = materialize(nodes.selectExpr("id", "id AS component", "true AS changed"))
-    while not labels.where("changed").isEmpty():
-        hooks = (
-            edges.join(labels.selectExpr("id AS src", "component AS one"), "src")
-            .join(labels.selectExpr("id AS dst", "component AS other"), "dst")
-            .selectExpr("greatest(one, other)", "least(one, other)", "true")
-        )
-        skips = labels.join(labels.selectExpr("id AS component", "component AS next"), "component").selectExpr(
-            "id", "next", "true"
-        )
-        offers = labels.selectExpr("id", "component", "false AS changed").union(hooks).union(skips)
-        best = offers.groupBy("id").agg(*named(best="min(struct(component, changed))"))
-        labels = materialize(best.select("id", "best.*"))
-    return labels.drop("changed")
+    links = materialize(
+        edges.where("src <> dst").select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+    )
+    stars = _iterate(links, _contract, _are_stars, steps_at_once=2, edge_count=links.count())
+    return nodes.join(stars.toDF("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+
+
+def _iterate(
+    state: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    is_settled: Callable[[DataFrame], bool],
+    *,
+    steps_at_once: int,
+    edge_count: int,
+) -> DataFrame:
+    """Take steps until the state is settled, with no more tasks than the edges can keep busy."""
+    tasks = 1 + edge_count // EDGES_PER_TASK
+    state = state.coalesce(tasks)
+    while True:
+        for _ in range(steps_at_once):
+            state = step(state)
+        state = materialize(state).coalesce(tasks)
+        if is_settled(state):
+            return state
 
 
 def _moves_with_hub(nodes: DataFrame, edges: DataFrame, damping: float, node_count: int) -> DataFrame:
@@ -92,20 +106,32 @@ def _moves_with_hub(nodes: DataFrame, edges: DataFrame, damping: float, node_cou
     The hub saves each step a grand total and leaves the proportions among the real nodes as they are. It holds
     back half of what it has, so that the walk cannot swing between hub and nodes forever.
     """
-    outflows = edges.groupBy("src").agg(*named(outflow="sum(weight)"))
-    followed = edges.join(outflows, "src").selectExpr("src", "dst", f"{damping}D * weight / outflow AS share")
-    jumps = (
-        nodes.selectExpr("id AS src")
-        .join(outflows, "src", "left")
-        .selectExpr(
-            f"""stack(3, src, NULL, IF(outflow IS NULL, 1D, 1 - {damping}D),
-                         NULL, src, 0.5D / {node_count},
-                         NULL, NULL, 0.5D / {node_count})"""
-        )
+    outflows = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
+    followed = edges.join(outflows, "src").select("src", "dst", F.col("weight") / F.col("outflow") * damping)
+    hub, half_share = F.lit(None), F.lit(0.5 / node_count)
+    jumps = as_rows(
+        ("src", "dst", "share"),
+        ("src", hub, F.when(F.isnull("outflow"), 1.0).otherwise(1.0 - damping)),
+        (hub, "src", half_share),
+        (hub, hub, half_share),
     )
-    return followed.union(jumps)
+    return nodes.selectExpr("id AS src").join(outflows, "src", "left").select(jumps).union(followed)
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.select(as_rows(("node", "neighbour"), ("high", "low"), ("low", "high")))
+
+
+def _contract(links: DataFrame) -> DataFrame:
+    """Each node hands first its higher and then its lower neighbours over to the lowest id that it knows."""
+    lowest_known = F.least("node", F.min("neighbour").over(Window.partitionBy("node")))
+    higher_moved = _both_ways(links).withColumn("low", lowest_known).where("neighbour > node")
+    lowest_link = F.min("low").over(Window.partitionBy("neighbour"))
+    lower_moved = higher_moved.withColumn("lowest", lowest_link)
+    return lower_moved.selectExpr("IF(low = lowest, neighbour, low) AS high", "lowest AS low").distinct()
 
 
-def _fit_tasks(state: DataFrame, rows: int) -> DataFrame:
-    """Use no more tasks than the state can fill. A small state then takes its steps without any shuffle."""
-    return state.coalesce(1 + rows // _STATE_ROWS_PER_TASK)
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node with a lower neighbour has no other link."""
+    nodes = _both_ways(links).groupBy("node").agg(F.count("*").alias("links"), F.min("neighbour").alias("lowest"))
+    return nodes.where("lowest < node AND links > 1").isEmpty()

@@ -7,6 +7,9 @@ picks the strategy. Jobs that must join every trip measure the other side with `
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.columns import ColumnOrName
+from flagfall.operators.features import ROUTE
+
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
@@ -16,22 +19,26 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     A larger side is returned unmarked and joins through a shuffle, where adaptive execution splits hot keys.
     Measuring computes the side, so materialize an expensive one first.
     """
-    size = side.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    size = side.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(side) if size <= MAX_BROADCAST_BYTES else side
 
 
-def zone_lookup(zones: DataFrame, id_column: str, *attributes: str) -> DataFrame:
+def zone_lookup(zones: DataFrame, id_column: str, *attributes: ColumnOrName) -> DataFrame:
     """The lookup with its id renamed to ``id_column``, ready to be joined on that name."""
-    return zones.selectExpr(f"locationid AS {id_column}", *attributes)
+    return zones.select("locationid", *attributes).withColumnRenamed("locationid", id_column)
 
 
-def with_pickup_zone(rows: DataFrame, zones: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
+def with_pickup_zone(rows: DataFrame, zones: DataFrame, *attributes: ColumnOrName, how: str = "inner") -> DataFrame:
     """Add attributes of the pickup zone. An inner join leaves out null and unknown ids."""
     return rows.join(zone_lookup(zones, "pulocationid", *attributes), "pulocationid", how)
 
 
 def between_known_zones(routes: DataFrame, zones: DataFrame) -> DataFrame:
     """The rows whose pickup and drop-off ids are both in the lookup."""
-    for end in ("pulocationid", "dolocationid"):
+    for end in ROUTE:
         routes = routes.join(zone_lookup(zones, end), end, "left_semi")
     return routes
+
+
+def airports(zones: DataFrame) -> DataFrame:
+    return zones.where("service_zone = 'Airport'")

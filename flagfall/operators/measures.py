@@ -1,66 +1,77 @@
 """The report measures, carried as sums and counts so that groups can be merged without error.
 
-``sum_trips`` aggregates trips, ``merge_sums`` regroups the result, and ``measures`` turns it into totals and
+``sum_trips`` aggregates kept trips, ``merge_sums`` regroups the result, and ``measures`` turns it into totals and
 means. Catalyst drops the sums that a job does not use, and with them the columns they would read.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flagfall.functions.columns import named
+from flagfall.functions.columns import ColumnOrName
 from flagfall.functions.numbers import cents, finite_or_null
 
-SUMS = {
-    "trips": "count(*)",
-    "revenue": "sum(total_amount)",
-    "revenue_cents": f"sum({cents('total_amount')})",
-    "fares": "sum(fare_amount)",
-    "miles": "sum(trip_distance)",
-    "minutes": "sum(trip_duration_min)",
-    "tips": "sum(tip_amount)",
-    "tip_percentages": "sum(tip_percentage)",
-    "known_tips": "count(tip_amount)",
-    "finite_tips": f"sum({finite_or_null('tip_amount')})",
-    "known_finite_tips": f"count({finite_or_null('tip_amount')})",
+# Each mean as the sum and the count that it divides. Any other measure is a sum itself.
+MEANS = {
+    "fare": ("fares", "trips"),
+    "distance": ("miles", "trips"),
+    "duration": ("minutes", "trips"),
+    "tip": ("tips", "known_tips"),
+    "tip_percentage": ("tip_percentages", "known_tips"),
+    "finite_tip": ("finite_tips", "known_finite_tips"),
 }
 
-MEASURES = {
-    "trips": "trips",
-    "revenue": "revenue",
-    "fare": "try_divide(fares, trips)",
-    "distance": "try_divide(miles, trips)",
-    "duration": "try_divide(minutes, trips)",
-    "tip": "try_divide(tips, known_tips)",
-    "tip_percentage": "try_divide(tip_percentages, known_tips)",
-    "finite_tip": "try_divide(finite_tips, known_finite_tips)",
-}
+
+@cache
+def _sums() -> dict[str, Column]:
+    finite_tip = finite_or_null("tip_amount")
+    aggregates = {
+        "trips": F.count("*"),
+        "revenue": F.sum("total_amount"),
+        "revenue_cents": F.sum(cents("total_amount")),
+        "fares": F.sum("fare_amount"),
+        "miles": F.sum("trip_distance"),
+        "minutes": F.sum("trip_duration_min"),
+        "tips": F.sum("tip_amount"),
+        "tip_percentages": F.sum("tip_percentage"),
+        "known_tips": F.count("tip_amount"),
+        "finite_tips": F.sum(finite_tip),
+        "known_finite_tips": F.count(finite_tip),
+    }
+    return {name: aggregate.alias(name) for name, aggregate in aggregates.items()}
 
 
 def sum_columns(*names: str) -> list[Column]:
-    """The named sums as aggregate columns; all of them if none is named."""
-    return named(**{name: SUMS[name] for name in names or SUMS})
+    """The named sums as aggregates over kept trips; all of them if none is named."""
+    return [_sums()[name] for name in names or _sums()]
 
 
-def sum_trips(trips: DataFrame, *keys: str | Column) -> DataFrame:
+def sum_trips(trips: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """One row of sums per group of kept trips."""
     return trips.groupBy(*keys).agg(*sum_columns())
 
 
-def merge_sums(sums: DataFrame, *keys: str | Column) -> DataFrame:
+def merged_columns(sums: DataFrame) -> list[Column]:
+    """Aggregates that add up whichever sums the frame has."""
+    return [F.sum(name).alias(name) for name in sums.columns if name in _sums()]
+
+
+def merge_sums(sums: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Add up rows of sums by coarser keys."""
     return sums.groupBy(*keys).agg(*merged_columns(sums))
 
 
-def merged_columns(sums: DataFrame) -> list[Column]:
-    """Aggregates that add up whichever sums the frame has. No rows add up to zero trips."""
-    merged = {name: f"sum({name})" for name in sums.columns if name in SUMS}
-    return named(**merged | {"trips": "coalesce(sum(trips), 0)"})
+def measure(name: str) -> Column:
+    """A total or a mean of a row of sums. A mean over no values is null."""
+    return F.try_divide(*MEANS[name]) if name in MEANS else F.col(name)
 
 
-def measures(**outputs: str) -> list[Column]:
-    """Unrounded measures of a row of sums, each written as ``output_name="measure"``."""
-    return named(**{name: MEASURES[measure] for name, measure in outputs.items()})
+def rounded_measure(name: str) -> Column:
+    """A measure as it is published: rounded half up to two decimals."""
+    return F.round(measure(name), 2)
 
 
-def rounded_measures(**outputs: str) -> list[Column]:
-    """As ``measures``, rounded half up to two decimals for publication."""
-    return named(**{name: f"round({MEASURES[measure]}, 2)" for name, measure in outputs.items()})
+def measures(**outputs: str) -> list[Column]:
+    """Unrounded measures, each written as ``output_name="measure"``."""
+    return [measure(name).alias(output) for output, name in outputs.items()]

@@ -2,76 +2,81 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from flagfall.functions.columns import named, with_columns
+from flagfall.functions.columns import ColumnOrName, as_column
+from flagfall.workspace import materialize
 
+# A ``bucket_width`` for validated amounts, whose range then gives a group at most 150,000 buckets.
+ONE_CENT = 0.01
 
-def cent_bucket(amount: str) -> str:
-    """A ``bucket`` for validated amounts: their range allows at most 150,000 different cents."""
-    return f"floor({amount} * 100)"
+
+def distribution(
+    rows: DataFrame, keys: Sequence[str], value: ColumnOrName, bucket_width: float | None = None
+) -> DataFrame:
+    """One row per group and distinct ``value`` with its frequency ``n``, ``n_so_far`` and the group's ``n_total``.
+
+    Aggregate the result by the same keys with ``percentile``, ``median`` or ``group_size``.
+    """
+    frequencies = rows.groupBy(*keys, as_column(value).alias("value")).agg(F.count("*").alias("n"))
+    return running_totals(frequencies, keys, ["n"], bucket_width)
 
 
 def running_totals(
-    frequencies: DataFrame, keys: Sequence[str], counts: Sequence[str], bucket: str | None = None
+    frequencies: DataFrame, keys: Sequence[str], counts: Sequence[str], bucket_width: float | None = None
 ) -> DataFrame:
     """For a table with one row per group and ``value``, add ``<count>_so_far`` and ``<count>_total`` per count.
 
-    One window holds all values of a group, which is right if their range bounds their number, as for whole
-    seconds of a day. Otherwise give a ``bucket`` that grows with ``value``: each bucket is then summed on its
-    own and offset by the totals of the buckets before it. Keys must not be null in that case.
+    One window holds all values of a group, which is right if their range bounds their number, as for the whole
+    seconds of a day. Otherwise give a ``bucket_width``: each bucket of values is then summed on its own and offset
+    by the totals of the buckets below it. Keys must not be null in that case.
     """
-    if bucket is None:
-        return with_columns(
-            frequencies,
-            **{f"{count}_so_far": f"sum({count}) {_up_to_row(keys, 'value')}" for count in counts},
-            **{f"{count}_total": f"sum({count}) {_whole_group(keys, 'value')}" for count in counts},
+    if bucket_width is None:
+        return frequencies.withColumns(
+            {f"{count}_so_far": F.sum(count).over(_up_to_row(keys, "value")) for count in counts}
+            | {f"{count}_total": F.sum(count).over(_whole_group(keys, "value")) for count in counts}
         )
 
-    bucketed = with_columns(frequencies, bucket=bucket)
+    bucketed = materialize(frequencies).withColumn("bucket", F.floor(F.col("value") / bucket_width))
     bucket_keys = [*keys, "bucket"]
-    offsets = (
-        bucketed.groupBy(*bucket_keys)
-        .agg(*named(**{count: f"sum({count})" for count in counts}))
-        .select(
-            *bucket_keys,
-            *named(**{f"{count}_before": f"sum({count}) {_up_to_row(keys, 'bucket')} - {count}" for count in counts}),
-            *named(**{f"{count}_total": f"sum({count}) {_whole_group(keys, 'bucket')}" for count in counts}),
-        )
+    buckets = bucketed.groupBy(*bucket_keys).agg(*(F.sum(count).alias(count) for count in counts))
+    through_bucket, all_buckets = _up_to_row(keys, "bucket"), _whole_group(keys, "bucket")
+    offsets = buckets.select(
+        *bucket_keys,
+        *((F.sum(count).over(through_bucket) - F.col(count)).alias(f"{count}_below") for count in counts),
+        *(F.sum(count).over(all_buckets).alias(f"{count}_total") for count in counts),
+    )
+    in_bucket = _up_to_row(bucket_keys, "value")
+    return (
+        bucketed.join(offsets, bucket_keys)
+        .withColumns({f"{count}_so_far": F.col(f"{count}_below") + F.sum(count).over(in_bucket) for count in counts})
+        .drop("bucket", *(f"{count}_below" for count in counts))
     )
-    within = _up_to_row(bucket_keys, "value")
-    so_far = {f"{count}_so_far": f"{count}_before + sum({count}) {within}" for count in counts}
-    return with_columns(bucketed.join(offsets, bucket_keys), **so_far).drop("bucket", *(f"{c}_before" for c in counts))
-
 
-def distribution(rows: DataFrame, keys: Sequence[str], value: str, bucket: str | None = None) -> DataFrame:
-    """One row per group and distinct ``value`` with its frequency ``n``, ``n_so_far`` and the group's ``n_total``.
 
-    Aggregate the result by the same keys with ``percentile`` or ``MEDIAN``.
-    """
-    frequencies = rows.groupBy(*keys, *named(value=value)).agg(*named(n="count(*)"))
-    return running_totals(frequencies, keys, ["n"], bucket)
+def percentile(percent: int) -> Column:
+    """The smallest value that at least this percentage of the group does not exceed. Never interpolated."""
+    return _first_value_where(F.col("n_so_far") * 100 >= F.col("n_total") * percent)
 
 
-def percentile(percent: int) -> str:
-    """The smallest value that at least this percentage of the group does not exceed. Never interpolated."""
-    return f"min(IF(100 * n_so_far >= {percent} * n_total, value, NULL))"
+def median() -> Column:
+    """The middle value, or the mean of the middle two."""
+    return (percentile(50) + _first_value_where(F.col("n_so_far") * 2 > F.col("n_total"))) / 2
 
 
-GROUP_SIZE = "max(n_total)"
-# The middle value, or the mean of the middle two.
-MEDIAN = f"({percentile(50)} + min(IF(2 * n_so_far > n_total, value, NULL))) / 2"
+def group_size() -> Column:
+    return F.max("n_total")
 
 
-def _up_to_row(keys: Sequence[str], order: str) -> str:
-    return _window(keys, order, "CURRENT ROW")
+def _first_value_where(condition: Column) -> Column:
+    return F.min(F.when(condition, F.col("value")))
 
 
-def _whole_group(keys: Sequence[str], order: str) -> str:
-    """Ordered like ``_up_to_row``, so that Spark computes both in one pass."""
-    return _window(keys, order, "UNBOUNDED FOLLOWING")
+def _up_to_row(keys: Sequence[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _window(keys: Sequence[str], order: str, end: str) -> str:
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    return f"OVER ({partition} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+def _whole_group(keys: Sequence[str], order: str) -> WindowSpec:
+    """Ordered like ``_up_to_row``, so that Spark computes both in one pass."""
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

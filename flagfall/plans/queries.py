@@ -1,69 +1,68 @@
-"""The stages, alone and together, run on the tables of a data folder with a new output folder each time."""
+"""The stages, alone and together, run on the tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.plans import interactive, stages
 from flagfall.plans.run import run_stage, run_stages
 from flagfall.plans.stages import RunPaths
-from flagfall.reports.standard import stack_reports
+from flagfall.reports.export import common_figures
 from flagfall.sources.sinks import write_table
 from flagfall.sources.tables import Tables
 from flagfall.workspace import new_work_folder
 
 
-def ingest_and_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_and_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage 1: each raw column's type and missing values, with the row count and the duplicate rate."""
-    return run_stage(spark, _new_run(spark, data_dir), stages.INGESTION).result
+    return run_stage(spark, _run_paths(spark, data_dir, output), stages.INGESTION).result
 
 
-def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage 2: store the records that pass the validation rules."""
-    return run_stage(spark, _new_run(spark, data_dir), stages.CLEANING).result
+    return run_stage(spark, _run_paths(spark, data_dir, output), stages.CLEANING).result
 
 
-def transform_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def transform_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage 3: from the stored clean table, store the kept trips with their features."""
-    paths = _new_run(spark, data_dir)
+    paths = _run_paths(spark, data_dir, output)
     run_stage(spark, paths, stages.CLEANING)
     return run_stage(spark, paths, stages.TRANSFORMATION).result
 
 
-def analyze_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def analyze_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage 4: the eight standard reports over the stored trips, stacked into one table."""
-    return run_stage(spark, _run_with_stored_trips(spark, data_dir), stages.ANALYSIS).result
+    return run_stage(spark, _paths_with_stored_trips(spark, data_dir, output), stages.ANALYSIS).result
 
 
-def export_reports_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_reports_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage 5: write the standard reports as CSV files, and list each file with its control totals."""
-    return run_stage(spark, _run_with_stored_trips(spark, data_dir), stages.EXPORT).result
+    return run_stage(spark, _paths_with_stored_trips(spark, data_dir, output), stages.EXPORT).result
 
 
-def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_all_stages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All five stages in order, with what each read and wrote."""
-    return run_stages(spark, _new_run(spark, data_dir))
+    return run_stages(spark, _run_paths(spark, data_dir, output))
 
 
-def run_without_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_without_zones(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All five stages on the older files, which have no zone ids. Returns the six reports from their files."""
-    paths = RunPaths(Tables(spark, data_dir).path("trips_legacy"), None, new_work_folder(spark, "run"))
+    paths = RunPaths(Tables(spark, data_dir).path("trips_legacy"), None, output or new_work_folder(spark, "run"))
     run_stages(spark, paths)
-    reports = stack_reports(stages.exported_reports(spark, paths))
-    return reports.select("report", "group_key", "trip_count", "total_revenue_usd", "avg_fare_usd")
+    return common_figures(stages.exported_reports(spark, paths))
 
 
-def notebook_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def notebook_hourly_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Open the stored trips for SQL, as a notebook would, and ask for trips and revenue per hour."""
-    interactive.open_trips(spark, _run_with_stored_trips(spark, data_dir).transformed)
+    interactive.open_trips(spark, _paths_with_stored_trips(spark, data_dir, output).transformed)
     return interactive.hourly_summary(spark)
 
 
-def _new_run(spark: SparkSession, data_dir: str) -> RunPaths:
+def _run_paths(spark: SparkSession, data_dir: str, output: str | None) -> RunPaths:
     tables = Tables(spark, data_dir)
-    return RunPaths(tables.path("trips"), tables.path("zones"), new_work_folder(spark, "run"))
+    return RunPaths(tables.path("trips"), tables.path("zones"), output or new_work_folder(spark, "run"))
 
 
-def _run_with_stored_trips(spark: SparkSession, data_dir: str) -> RunPaths:
-    """A new run whose transformed table is written straight from the raw files; later stages need no more."""
-    paths = _new_run(spark, data_dir)
+def _paths_with_stored_trips(spark: SparkSession, data_dir: str, output: str | None) -> RunPaths:
+    """A run whose transformed table is written straight from the raw files; later stages need no more."""
+    paths = _run_paths(spark, data_dir, output)
     write_table(Tables(spark, data_dir).kept(), paths.transformed)
     return paths

@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.operators.frames import literal_table
 from flagfall.plans.stage_log import StageLog
 from flagfall.plans.stages import STAGES, RunPaths, Stage, StageOutput
 from flagfall.sources import filesystem
@@ -75,7 +76,7 @@ def run_stages(
         elapsed = time.monotonic() - started
         records.append(StageRecord(len(records) + 1, stage.name, "ok", output.trips_read, output.rows_written, elapsed))
         _save_progress(spark, paths, inputs, records)
-    return spark.createDataFrame(records, SUMMARY_SCHEMA)
+    return literal_table(spark, records, SUMMARY_SCHEMA)
 
 
 def _protect_inputs(spark: SparkSession, paths: RunPaths) -> None:

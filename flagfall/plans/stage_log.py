@@ -3,9 +3,8 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from flagfall.functions.columns import quoted
 from flagfall.sources import filesystem
 
 MAX_LOGGED_ROWS = 1_000
@@ -30,13 +29,14 @@ class StageLog:
     def schema(self, title: str, frame: DataFrame) -> None:
         self.info(f"{title}:\n{frame.schema.treeString().rstrip()}")
 
-    def table(self, title: str, frame: DataFrame, max_rows: int = MAX_LOGGED_ROWS) -> None:
-        """Log the first rows of a frame as aligned text."""
-        texts = frame.limit(max_rows).selectExpr(*(f"coalesce(string({quoted(name)}), '')" for name in frame.columns))
-        rows = [frame.columns, *texts.collect()]
-        widths = [max(map(len, column)) for column in zip(*rows)]
-        lines = ("  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows)
+    def table(self, title: str, frame: DataFrame, max_rows: int = MAX_LOGGED_ROWS) -> list[Row]:
+        """Log the first rows of a frame as aligned text, and return them."""
+        rows = frame.head(max_rows)
+        texts = [frame.columns, *(["" if value is None else str(value) for value in row] for row in rows)]
+        widths = [max(map(len, column)) for column in zip(*texts)]
+        lines = ("  ".join(cell.ljust(width) for cell, width in zip(line, widths)).rstrip() for line in texts)
         self.info("\n".join([f"{title}:", *lines]))
+        return rows
 
     def save(self, spark: SparkSession, path: str) -> None:
         filesystem.write_text(spark, path, "\n".join(self._lines) + "\n")

@@ -11,9 +11,9 @@ from flagfall.operators.cleaning import clean
 from flagfall.operators.features import transform
 from flagfall.plans.interactive import explain_text, partition_count, register_views
 from flagfall.plans.stage_log import StageLog
-from flagfall.quality.duplicates import duplicate_rate
-from flagfall.quality.profile import missing_values
+from flagfall.quality.profile import raw_profile
 from flagfall.reports import export, standard
+from flagfall.reports.report_set import ReportSet
 from flagfall.sources import filesystem
 from flagfall.sources.raw import folder_size, read_raw_trips
 from flagfall.sources.sinks import read_complete_table, write_table
@@ -77,11 +77,9 @@ def profile_raw(spark: SparkSession, paths: RunPaths, log: StageLog) -> StageOut
     if zones is not None:
         log.schema(f"zone lookup of {zone_rows:,} rows", zones)
 
-    figures = {"duplicate_pct": duplicate_rate(raw).scalar(), "zone_rows": F.lit(zone_rows).cast("bigint")}
-    profile = materialize(missing_values(raw).withColumns(figures))
-    total_rows = profile.first().total_rows
-    log.table(f"profile of {total_rows:,} raw records", profile)
-    return StageOutput(total_rows, 0, profile)
+    profile = materialize(raw_profile(raw).withColumn("zone_rows", F.lit(zone_rows).cast("bigint")))
+    columns = log.table("profile of the raw records", profile)
+    return StageOutput(columns[0].total_rows, 0, profile)
 
 
 def store_clean(spark: SparkSession, paths: RunPaths, log: StageLog) -> StageOutput:
@@ -107,25 +105,23 @@ def analyze(spark: SparkSession, paths: RunPaths, log: StageLog) -> StageOutput:
     """Offer the stored trips to SQL users, and answer and log the standard reports."""
     trips, zones, trip_rows = _report_inputs(spark, paths, log)
     register_views(trips, zones)
-    reports = materialize(standard.stack_reports(standard.all_reports(trips, zones, standard.ANALYSIS_TOP_ZONES)))
-    log.table("reports", reports)
+    answers = ReportSet(standard.available_reports(trips, zones, standard.ANALYSIS_TOP_ZONES), trips, zones).stacked()
+    log.table("reports", answers)
     log.info(f"plan of the hourly report on its own:\n{explain_text(standard.HOURLY.over(trips))}")
-    return StageOutput(trip_rows, 0, reports)
+    return StageOutput(trip_rows, 0, answers)
 
 
 def export_csv(spark: SparkSession, paths: RunPaths, log: StageLog) -> StageOutput:
     """Write the standard reports and the chart data as CSV files, and list what the report files hold."""
     trips, zones, trip_rows = _report_inputs(spark, paths, log)
-    answers = standard.all_reports(trips, zones)
-    export.export_reports(spark, answers, paths.results)
-    schemas = {report: rows.schema for report, rows in answers.items()}
-    manifest = materialize(export.export_manifest(export.read_exports(spark, schemas, paths.results)))
-    log.table(f"exported to {paths.results}/{export.REPORT_FOLDER}", manifest.drop("header"))
+    answers = ReportSet(standard.available_reports(trips, zones), trips, zones)
+    manifest = materialize(export.export_manifest(export.export_reports(spark, answers, paths.results)))
+    files = log.table(f"exported to {paths.results}/{export.REPORT_FOLDER}", manifest)
     log.info(f"chart data in {paths.results}/{export.CHART_FILE}")
     borough_file = f"{paths.results}/{export.export_name(standard.BOROUGH)}"
-    if standard.BOROUGH not in answers and filesystem.exists(spark, borough_file):
+    if standard.BOROUGH not in answers.reports and filesystem.exists(spark, borough_file):
         log.warning("the two zone reports in the export folder are from an earlier run")
-    return StageOutput(trip_rows, manifest.selectExpr("sum(data_rows)").first()[0], manifest)
+    return StageOutput(trip_rows, sum(file.data_rows for file in files), manifest)
 
 
 INGESTION = Stage("ingestion", profile_raw)
@@ -140,8 +136,10 @@ def exported_reports(spark: SparkSession, paths: RunPaths) -> dict[standard.Repo
     """The reports of a finished run, read back from their CSV files."""
     trips = read_complete_table(spark, paths.transformed)
     zones = read_zones_if_present(spark, paths.zones)
-    schemas = {report: report.over(trips, zones).schema for report in standard.available_reports(trips, zones)}
-    return export.read_exports(spark, schemas, paths.results)
+    return {
+        report: export.read_export(spark, report, report.over(trips, zones).schema, paths.results)
+        for report in standard.available_reports(trips, zones)
+    }
 
 
 def _optional_zones(spark: SparkSession, paths: RunPaths, log: StageLog) -> DataFrame | None:

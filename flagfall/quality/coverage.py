@@ -1,11 +1,18 @@
 """Audits of where records are missing or misplaced: in the wrong file, in no zone, or not reported at all."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from flagfall.functions.clock import SECONDS_PER_HOUR, month_in_name, month_of, seconds_between, time_slot
-from flagfall.functions.columns import named, with_columns
+from flagfall.functions.clock import (
+    MICROS_PER_SECOND,
+    SECONDS_PER_HOUR,
+    epoch_micros,
+    month_in_name,
+    month_of,
+    time_slot,
+)
 from flagfall.operators.cleaning import with_duration
-from flagfall.operators.features import IS_KEPT
+from flagfall.operators.features import is_kept
 from flagfall.operators.joins import zone_lookup
 
 
@@ -13,30 +20,30 @@ def months_late_by_file(raw: DataFrame) -> DataFrame:
     """Raw and kept records per file and per number of months that their pickup lies before the file's month.
 
     The number is negative for a pickup after that month, and null without a pickup or a month in the name.
+    File names are parsed after counting, not once per record.
     """
     counts = (
         with_duration(raw)
-        .groupBy("source_file", *named(month=month_of("pickup_datetime")))
-        .agg(*named(raw_rows="count(*)", kept_rows=f"count_if({IS_KEPT})"))
+        .groupBy("source_file", month_of("pickup_datetime").alias("month"))
+        .agg(F.count("*").alias("raw_rows"), F.count_if(is_kept()).alias("kept_rows"))
     )
-    return counts.groupBy("source_file", *named(months_late=f"{month_in_name('source_file')} - month")).agg(
-        *named(raw_rows="sum(raw_rows)", kept_rows="sum(kept_rows)")
+    months_late = month_in_name("source_file") - F.col("month")
+    return counts.groupBy("source_file", months_late.alias("months_late")).agg(
+        F.sum("raw_rows").alias("raw_rows"), F.sum("kept_rows").alias("kept_rows")
     )
 
 
 def unknown_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The pickup and drop-off ids, null included, that the lookup lacks, with the trips and revenue at stake."""
-    ends = trips.selectExpr("pulocationid AS pickup", "dolocationid AS dropoff", "pickup_datetime", "total_amount")
     used = (
-        ends.unpivot(["pickup_datetime", "total_amount"], ["pickup", "dropoff"], "trip_end", "location_id")
+        trips.withColumnsRenamed({"pulocationid": "pickup", "dolocationid": "dropoff"})
+        .unpivot(["pickup_datetime", "total_amount"], ["pickup", "dropoff"], "trip_end", "location_id")
         .groupBy("trip_end", "location_id")
         .agg(
-            *named(
-                trip_count="count(*)",
-                total_revenue_usd="sum(total_amount)",
-                first_pickup="min(pickup_datetime)",
-                last_pickup="max(pickup_datetime)",
-            )
+            F.count("*").alias("trip_count"),
+            F.sum("total_amount").alias("total_revenue_usd"),
+            F.min("pickup_datetime").alias("first_pickup"),
+            F.max("pickup_datetime").alias("last_pickup"),
         )
     )
     return used.join(zone_lookup(zones, "location_id"), "location_id", "left_anti").select(*used.columns)
@@ -50,13 +57,13 @@ def reporting_gaps(trips: DataFrame, longer_than_hours: int = 6) -> DataFrame:
     """
     slots = (
         trips.where("vendorid IS NOT NULL")
-        .groupBy("vendorid", *named(slot=time_slot("pickup_datetime", longer_than_hours * SECONDS_PER_HOUR)))
-        .agg(*named(first_pickup="min(pickup_datetime)", last_pickup="max(pickup_datetime)"))
+        .groupBy("vendorid", time_slot("pickup_datetime", longer_than_hours * SECONDS_PER_HOUR).alias("slot"))
+        .agg(F.min("pickup_datetime").alias("first_pickup"), F.max("pickup_datetime").alias("last_pickup"))
     )
-    neighbours = slots.select(
+    pauses = slots.select(
         "vendorid",
-        *named(gap_start="lag(last_pickup) OVER (PARTITION BY vendorid ORDER BY slot)", gap_end="first_pickup"),
+        F.lag("last_pickup").over(Window.partitionBy("vendorid").orderBy("slot")).alias("gap_start"),
+        F.col("first_pickup").alias("gap_end"),
     )
-    seconds = seconds_between("gap_start", "gap_end")
-    gaps = neighbours.where(f"{seconds} > {longer_than_hours * SECONDS_PER_HOUR}")
-    return with_columns(gaps, gap_hours=f"double({seconds}) / {SECONDS_PER_HOUR}")
+    hours = (epoch_micros("gap_end") - epoch_micros("gap_start")) / (SECONDS_PER_HOUR * MICROS_PER_SECOND)
+    return pauses.withColumn("gap_hours", hours).where(F.col("gap_hours") > longer_than_hours)

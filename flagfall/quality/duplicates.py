@@ -4,11 +4,11 @@ Everything here is an aggregation by that key. Tasks combine copies before the s
 makes up much of the table costs one row per task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.functions.columns import has_column, named, quoted
-from flagfall.workspace import materialize
+from flagfall.functions.columns import has_column, quoted
+from flagfall.functions.numbers import percentage
 
 # The columns that identify a trip. Null equals null and NaN equals NaN.
 TRIP_KEY = ("pickup_datetime", "passenger_count", "trip_distance", "fare_amount")
@@ -19,24 +19,28 @@ def duplicate_key(raw: DataFrame) -> list[str]:
     return [name for name in ("tpep_pickup_datetime", *TRIP_KEY) if has_column(raw, name)]
 
 
-def duplicate_rate(raw: DataFrame) -> DataFrame:
-    """One row with ``duplicate_pct``: the exact percentage of records that repeat an earlier key."""
-    keys = raw.groupBy(*duplicate_key(raw)).agg(*named(copies="count(*)"))
-    return keys.selectExpr("try_divide(100 * sum(copies - 1), sum(copies)) AS duplicate_pct")
+def count_distinct_keys(raw: DataFrame) -> int:
+    """The exact number of records that are left once repeats are removed."""
+    return raw.select(*duplicate_key(raw)).distinct().count()
 
 
 def copies_per_key(raw: DataFrame) -> DataFrame:
-    """For each number of copies: how many keys have it, how many of them span files, and the surplus rows."""
+    """For each number of copies: how many keys have it, how many of them span files, and the surplus rows.
+
+    Files are told apart by a 64-bit hash of their name; comparing the names themselves would make Spark sort.
+    """
+    file_hash = F.xxhash64("source_file")
     keys = raw.groupBy(*duplicate_key(raw)).agg(
-        *named(copies="count(*)", spans_files="min(source_file) <> max(source_file)")
+        F.count("*").alias("copies"), (F.min(file_hash) != F.max(file_hash)).alias("spans_files")
     )
-    profile = materialize(
-        keys.groupBy("copies").agg(
-            *named(key_count="count(*)", cross_file_keys="count_if(spans_files)", surplus_rows="sum(copies - 1)")
-        )
+    profile = keys.groupBy("copies").agg(
+        F.count("*").alias("key_count"),
+        F.count_if("spans_files").alias("cross_file_keys"),
+        F.sum(F.col("copies") - 1).alias("surplus_rows"),
     )
-    all_rows = profile.selectExpr("sum(key_count * copies)").scalar()
-    return profile.withColumn("surplus_pct", F.try_divide(F.expr("100 * surplus_rows"), all_rows))
+    # n records have fewer than sqrt(2n) different numbers of copies, so one window can hold the profile.
+    all_rows = F.sum(F.col("key_count") * F.col("copies")).over(Window.partitionBy())
+    return profile.withColumn("surplus_pct", percentage("surplus_rows", all_rows))
 
 
 def latest_versions(raw: DataFrame) -> DataFrame:
@@ -46,8 +50,6 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     choice never depends on the order of the input.
     """
     leading = ["source_file", "total_amount"]
-    precedence = leading + [quoted(name) for name in raw.columns if name.lower() not in leading]
-    survivors = raw.groupBy(*duplicate_key(raw)).agg(
-        *named(best=f"max(struct({', '.join(precedence)}))", copies="count(*)")
-    )
-    return survivors.select(*(f"best.{quoted(name)}" for name in raw.columns), "copies")
+    record = F.struct(*leading, *(quoted(name) for name in raw.columns if name.lower() not in leading))
+    survivors = raw.groupBy(*duplicate_key(raw)).agg(F.max(record).alias("record"), F.count("*").alias("copies"))
+    return survivors.select("record.*", "copies").select(*map(quoted, raw.columns), "copies")

@@ -1,77 +1,87 @@
 """Column-by-column profiles of the raw records."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.columns import is_missing, named, text
-from flagfall.functions.numbers import is_finite
+from flagfall.functions.columns import as_rows, is_missing
+from flagfall.functions.numbers import is_finite, percentage
 from flagfall.operators.cleaning import with_duration
-from flagfall.operators.features import IS_KEPT
+from flagfall.operators.features import is_kept
+from flagfall.operators.frames import literal_table
+from flagfall.quality.duplicates import count_distinct_keys
 from flagfall.workspace import materialize
 
 TRIP_MEASURES = ("passenger_count", "trip_distance", "fare_amount", "tip_amount", "total_amount")
 
+_STAGES = ["raw", "kept"]
+_PROFILE_KEY = ["stage", "column_name"]
+
 
 def missing_values(raw: DataFrame) -> DataFrame:
     """One row per column with its type and its nulls and NaN, all counted in one scan."""
-    columns = ", ".join(
-        f"{text(name)}, {text(data_type)}, count_if({is_missing(name, data_type)})" for name, data_type in raw.dtypes
-    )
-    counts = raw.selectExpr(
-        "count(*) AS total_rows", f"stack({len(raw.columns)}, {columns}) AS (column_name, data_type, missing_count)"
+    counts = as_rows(
+        ("column_name", "data_type", "missing_count"),
+        *((F.lit(name), F.lit(data_type), F.count_if(is_missing(name, data_type))) for name, data_type in raw.dtypes),
     )
-    return counts.selectExpr(
+    return raw.select(counts, F.count("*").alias("total_rows")).select(
         "column_name",
         "data_type",
         "missing_count",
-        "try_divide(100 * missing_count, total_rows) AS missing_pct",
+        percentage("missing_count", "total_rows").alias("missing_pct"),
         "total_rows",
     )
 
 
+def raw_profile(raw: DataFrame) -> DataFrame:
+    """``missing_values`` with ``duplicate_pct``, the exact percentage of records that repeat an earlier key."""
+    repeats = F.col("total_rows") - count_distinct_keys(raw)
+    return missing_values(raw).withColumn("duplicate_pct", percentage(repeats, "total_rows"))
+
+
 def numeric_profile(raw: DataFrame, columns: Sequence[str] = TRIP_MEASURES) -> DataFrame:
     """Counts, range, mean and spread of each measure's finite values, for all records and for kept trips.
 
     One scan counts how often each value occurs. All figures, the exact distinct count among them, follow from
     those frequencies; the spread is taken around the mean, so large values do not cancel its digits.
     """
-    values = (
-        with_duration(raw)
-        .select(*named(kept=IS_KEPT, **{name: f"double({name})" for name in columns}))
-        .unpivot("kept", list(columns), "column_name", "value")
-        .where(is_finite("value"))
-    )
-    counted = values.groupBy("column_name", "value").agg(*named(raw="count(*)", kept="count_if(kept)"))
-    frequencies = (
-        materialize(counted)
-        .selectExpr("column_name", "value", "stack(2, 'raw', raw, 'kept', kept) AS (stage, n)")
-        .where("n > 0")
-    )
-    keys = ["stage", "column_name"]
-    means = frequencies.groupBy(*keys).agg(*named(mean_value="sum(value * n) / sum(n)"))
+    frequencies = _value_frequencies(raw, columns)
+    value, n = F.col("value"), F.col("n")
+    means = frequencies.groupBy(*_PROFILE_KEY).agg((F.sum(value * n) / F.sum(n)).alias("mean_value"))
+    variance = F.try_divide(F.sum(n * F.pow(value - F.col("mean_value"), 2)), F.sum(n) - 1)
     # The means are two rows per profiled column, whatever the size of the table.
     figures = (
-        frequencies.join(F.broadcast(means), keys)
-        .groupBy(*keys, "mean_value")
+        frequencies.join(F.broadcast(means), _PROFILE_KEY)
+        .groupBy(*_PROFILE_KEY, "mean_value")
         .agg(
-            *named(
-                value_count="sum(n)",
-                distinct_count="count(*)",
-                zero_count="sum(IF(value = 0, n, 0))",
-                negative_count="sum(IF(value < 0, n, 0))",
-                min_value="min(value)",
-                max_value="max(value)",
-                stddev_value="sqrt(try_divide(sum(n * power(value - mean_value, 2)), sum(n) - 1))",
-            )
+            F.sum(n).alias("value_count"),
+            F.count("*").alias("distinct_count"),
+            F.sum(F.when(value == 0, n)).alias("zero_count"),
+            F.sum(F.when(value < 0, n)).alias("negative_count"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.sqrt(variance).alias("stddev_value"),
         )
     )
     counts = ["value_count", "distinct_count", "zero_count", "negative_count"]
-    rows = ", ".join(f"('{stage}', {text(name)})" for stage in ("raw", "kept") for name in columns)
     return (
-        raw.sparkSession.sql(f"VALUES {rows} AS profiled(stage, column_name)")
-        .join(figures, keys, "left")
+        literal_table(raw.sparkSession, product(_STAGES, columns), "stage string, column_name string")
+        .join(figures, _PROFILE_KEY, "left")
         .fillna(0, counts)
-        .select(*keys, *counts, "min_value", "max_value", "mean_value", "stddev_value")
+        .select(*_PROFILE_KEY, *counts, "min_value", "max_value", "mean_value", "stddev_value")
+    )
+
+
+def _value_frequencies(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How often, as ``n``, each finite ``value`` of each column occurs at each stage."""
+    counts = (
+        with_duration(raw)
+        .withColumn("is_kept", is_kept())
+        .unpivot("is_kept", [F.col(name).cast("double").alias(name) for name in columns], "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("raw"), F.count_if("is_kept").alias("kept"))
+        .where(is_finite("value"))
     )
+    return materialize(counts).unpivot(["column_name", "value"], _STAGES, "stage", "n").where("n > 0")

@@ -24,10 +24,10 @@ def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.copies_per_key(Tables(spark, data_dir).raw())
 
 
-def deduplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicate_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the latest version of every raw record as a new table."""
     survivors = duplicates.latest_versions(Tables(spark, data_dir).raw())
-    return write_table(survivors, new_work_folder(spark, "deduplicated-trips")).frame
+    return write_table(survivors, output or new_work_folder(spark, "deduplicated-trips")).frame
 
 
 def rule_duration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,9 +50,9 @@ def rule_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return passing(Tables(spark, data_dir).raw(), "amounts")
 
 
-def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_rejected_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each record that is not kept, with the reasons."""
-    return rejects.quarantine(Tables(spark, data_dir).raw(), new_work_folder(spark, "quarantine"))
+    return rejects.quarantine(Tables(spark, data_dir).raw(), output or new_work_folder(spark, "quarantine"))
 
 
 def rule_failures_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

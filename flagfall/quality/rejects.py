@@ -1,10 +1,12 @@
 """What cleaning and the speed cap drop, and why."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flagfall.functions.columns import named, quoted, with_columns
-from flagfall.operators.cleaning import PASSES_ALL_RULES, RULES, breaks, unified_names, with_duration
-from flagfall.operators.features import IS_KEPT, kept_trips
+from flagfall.functions.columns import quoted
+from flagfall.functions.numbers import percentage
+from flagfall.operators.cleaning import RULES, breaks, passes_all_rules, time_renames, with_duration
+from flagfall.operators.features import is_kept, kept_trips
 from flagfall.sources.sinks import write_table
 
 
@@ -13,13 +15,15 @@ def rejected_records(raw: DataFrame) -> DataFrame:
 
     The speed cap is only judged once all rules pass, so ``speed`` always stands alone.
     """
-    broken = ", ".join(f"IF({breaks(rule)}, '{rule}', NULL)" for rule in RULES)
-    rejected = with_columns(
-        with_duration(raw).where(f"NOT {IS_KEPT}"),
-        failed_rules=f"IF({PASSES_ALL_RULES}, 'speed', concat_ws(',', {broken}))",
+    broken_rules = F.concat_ws(",", *(F.when(breaks(rule), rule) for rule in RULES))
+    raw_names = {new: old for old, new in time_renames(raw).items()}
+    return (
+        with_duration(raw)
+        .where(~is_kept())
+        .withColumn("failed_rules", F.when(passes_all_rules(), "speed").otherwise(broken_rules))
+        .withColumnsRenamed(raw_names)
+        .select(*map(quoted, raw.columns), "failed_rules")
     )
-    raw_names = {new: old for old, new in unified_names(raw).items()}
-    return rejected.withColumnsRenamed(raw_names).select(*map(quoted, raw.columns), "failed_rules")
 
 
 def quarantine(raw: DataFrame, path: str) -> DataFrame:
@@ -29,25 +33,16 @@ def quarantine(raw: DataFrame, path: str) -> DataFrame:
 
 def failures_by_file(raw: DataFrame) -> DataFrame:
     """Per file: how many records each rule rejects on its own, and how many pass cleaning and the speed cap."""
-    failures = {f"bad_{rule}": f"count_if({breaks(rule)})" for rule in RULES}
-    counts = (
+    raw_rows, clean_rows, kept_rows = F.count("*"), F.count_if(passes_all_rules()), F.count_if(is_kept())
+    return (
         with_duration(raw)
         .groupBy("source_file")
         .agg(
-            *named(
-                raw_rows="count(*)",
-                **failures,
-                clean_rows=f"count_if({PASSES_ALL_RULES})",
-                kept_rows=f"count_if({IS_KEPT})",
-            )
+            raw_rows.alias("raw_rows"),
+            *(F.count_if(breaks(rule)).alias(f"bad_{rule}") for rule in RULES),
+            clean_rows.alias("clean_rows"),
+            (clean_rows - kept_rows).alias("too_fast"),
+            kept_rows.alias("kept_rows"),
+            percentage(kept_rows, raw_rows).alias("kept_pct"),
         )
     )
-    return counts.selectExpr(
-        "source_file",
-        "raw_rows",
-        *failures,
-        "clean_rows",
-        "clean_rows - kept_rows AS too_fast",
-        "kept_rows",
-        "100 * kept_rows / raw_rows AS kept_pct",
-    )

@@ -1,14 +1,17 @@
 """Audits of the money: totals against their parts, reversed trips, and breakdowns against the grand total."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from flagfall.functions.clock import month_label, month_of
-from flagfall.functions.columns import has_column, named
-from flagfall.functions.numbers import cents, is_finite
+from flagfall.functions.clock import month_of
+from flagfall.functions.columns import has_column
+from flagfall.functions.numbers import cents, finite_or_null
 from flagfall.operators.cleaning import with_duration
-from flagfall.operators.features import IS_KEPT, PICKUP_MONTH
-from flagfall.reports import standard
-from flagfall.sources.layouts import SURCHARGE_COLUMNS, union_by_name
+from flagfall.operators.features import is_kept, pickup_month, with_year_month
+from flagfall.operators.frames import literal_table
+from flagfall.reports.report_set import ReportSet
+from flagfall.reports.standard import BOROUGH, DAILY, HOURLY, MONTHLY, OVERALL, PASSENGER, PAYMENT
+from flagfall.sources.layouts import SURCHARGE_COLUMNS
 
 FARE_COMPONENTS = (
     "fare_amount",
@@ -23,7 +26,7 @@ FARE_COMPONENTS = (
 # A reversal repeats these values of the trip that it cancels, with the total negated.
 REVERSAL_KEY = ("vendorid", "pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid", "total_amount")
 
-BREAKDOWNS = (standard.HOURLY, standard.DAILY, standard.MONTHLY, standard.PAYMENT, standard.PASSENGER, standard.BOROUGH)
+BREAKDOWNS = (HOURLY, DAILY, MONTHLY, PAYMENT, PASSENGER, BOROUGH)
 
 
 def component_gaps(trips: DataFrame) -> DataFrame:
@@ -31,25 +34,27 @@ def component_gaps(trips: DataFrame) -> DataFrame:
 
     A null or non-finite component counts as 0. The surcharges of newer layouts count where they are present.
     """
-    parts = [f"IF({is_finite(name)}, {cents(name)}, 0)" for name in FARE_COMPONENTS if has_column(trips, name)]
-    gaps = trips.select("vendorid", *named(month=PICKUP_MONTH, gap=f"{cents('total_amount')} - ({' + '.join(parts)})"))
-    figures = {
-        "trip_count": "count(*)",
-        "over_trips": "count_if(gap > 0)",
-        "under_trips": "count_if(gap < 0)",
-        "net_gap_cents": "sum(gap)",
-        "abs_gap_cents": "sum(abs(gap))",
-    }
-    audit = gaps.groupBy("vendorid", "month").agg(*named(**figures))
-    return audit.select("vendorid", *named(year_month=month_label("month")), *figures)
+    amounts = {name: F.coalesce(finite_or_null(name), F.lit(0)) for name in FARE_COMPONENTS if has_column(trips, name)}
+    gaps = trips.withColumns(amounts).withColumn("gap", cents("total_amount") - sum(map(cents, amounts)))
+    gap = F.col("gap")
+    audit = gaps.groupBy("vendorid", pickup_month()).agg(
+        F.count("*").alias("trip_count"),
+        F.count_if(gap > 0).alias("over_trips"),
+        F.count_if(gap < 0).alias("under_trips"),
+        F.sum(gap).alias("net_gap_cents"),
+        F.sum(F.abs(gap)).alias("abs_gap_cents"),
+    )
+    return with_year_month(audit)
 
 
 def charges_and_reversals(raw: DataFrame) -> DataFrame:
     """Kept trips and reversals as ``REVERSAL_KEY`` with a positive total, told apart by ``is_reversal``."""
+    is_reversal = F.col("total_amount") < 0
     return (
         with_duration(raw)
-        .where(f"total_amount < 0 OR {IS_KEPT}")
-        .select(*REVERSAL_KEY[:-1], *named(total_amount="abs(total_amount)", is_reversal="total_amount < 0"))
+        .where(is_reversal | is_kept())
+        .withColumns({"is_reversal": is_reversal, "total_amount": F.abs("total_amount")})
+        .select(*REVERSAL_KEY, "is_reversal")
     )
 
 
@@ -61,17 +66,17 @@ def net_revenue(raw: DataFrame) -> DataFrame:
     keys = (
         charges_and_reversals(raw)
         .groupBy(*REVERSAL_KEY)
-        .agg(*named(trips="count_if(NOT is_reversal)", reversals="count_if(is_reversal)"))
+        .agg(F.count_if(~F.col("is_reversal")).alias("trips"), F.count_if("is_reversal").alias("reversals"))
         .where("trips > 0")
     )
-    figures = {
-        "trip_count": "sum(trips)",
-        "reversed_trips": "sum(least(trips, reversals))",
-        "gross_revenue_usd": "sum(total_amount * trips)",
-        "net_revenue_usd": "sum(total_amount * greatest(trips - reversals, 0))",
-    }
-    months = keys.groupBy(*named(month=month_of("pickup_datetime"))).agg(*named(**figures))
-    return months.select(*named(year_month=month_label("month")), *figures)
+    total, trips, cancelled = F.col("total_amount"), F.col("trips"), F.least("trips", "reversals")
+    months = keys.groupBy(month_of("pickup_datetime").alias("month")).agg(
+        F.sum(trips).alias("trip_count"),
+        F.sum(cancelled).alias("reversed_trips"),
+        F.sum(total * trips).alias("gross_revenue_usd"),
+        F.sum(total * (trips - cancelled)).alias("net_revenue_usd"),
+    )
+    return with_year_month(months)
 
 
 def reconcile(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -80,26 +85,34 @@ def reconcile(trips: DataFrame, zones: DataFrame) -> DataFrame:
     The groups are those of the published reports. Revenue is added in integer cents, so no order of the rows
     changes a digit.
     """
-    groups = standard.report_groups([standard.OVERALL, *BREAKDOWNS], trips, zones, ("trips", "revenue_cents"))
-    all_trips, all_cents = groups[standard.OVERALL].selectExpr("trips", "coalesce(revenue_cents, 0)").first()
-    # One empty group per breakdown keeps its row in the result when it has no trips.
-    names = ", ".join(f"('{report.name}', 0L, 0L)" for report in BREAKDOWNS)
-    rows = [trips.sparkSession.sql(f"VALUES {names} AS breakdowns(report, trips, revenue_cents)")]
-    rows += [groups[report].selectExpr(f"'{report.name}' AS report", "trips", "revenue_cents") for report in BREAKDOWNS]
-    return (
-        union_by_name(rows)
+    sums = ("trips", "revenue_cents")
+    answers = ReportSet([OVERALL, *BREAKDOWNS], trips, zones, sums)
+    # One empty group per report keeps its row in the result when it has no trips.
+    empty_groups = literal_table(
+        trips.sparkSession,
+        [(report.name, 0, 0) for report in answers.reports],
+        "report string, trips bigint, revenue_cents bigint",
+    )
+    totals = (
+        answers.groups.select("report", *sums)
+        .union(empty_groups)
         .groupBy("report")
-        .agg(
-            *named(
-                group_count="count_if(trips > 0)",
-                trip_count="sum(trips)",
-                revenue_usd=_dollars("sum(revenue_cents)"),
-                missing_trips=f"{all_trips} - sum(trips)",
-                missing_revenue_usd=_dollars(f"{all_cents} - sum(revenue_cents)"),
-            )
-        )
+        .agg(F.count_if(F.col("trips") > 0).alias("group_count"), *(F.sum(name).alias(name) for name in sums))
     )
+    is_overall = F.col("report") == OVERALL.name
+
+    def missing(name: str) -> Column:
+        return F.max(F.when(is_overall, F.col(name))).over(Window.partitionBy()) - F.col(name)
+
+    return totals.select(
+        "report",
+        "group_count",
+        F.col("trips").alias("trip_count"),
+        _dollars(F.col("revenue_cents")).alias("revenue_usd"),
+        missing("trips").alias("missing_trips"),
+        _dollars(missing("revenue_cents")).alias("missing_revenue_usd"),
+    ).where(~is_overall)
 
 
-def _dollars(whole_cents: str) -> str:
-    return f"CAST(({whole_cents}) * 0.01BD AS DECIMAL(18, 2))"
+def _dollars(whole_cents: Column) -> Column:
+    return (whole_cents.cast("decimal(20, 0)") / 100).cast("decimal(18, 2)")

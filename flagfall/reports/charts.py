@@ -1,50 +1,54 @@
 """The data behind the five standard charts. Drawing is left to the dashboard tool."""
 
-from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from flagfall.operators.frames import union_by_name
+from flagfall.operators.measures import rounded_measure
+from flagfall.reports.report_set import ReportSet
 from flagfall.reports.standard import HOURLY, MONTHLY, PASSENGER, PAYMENT, TOP_ZONES, Report
-from flagfall.sources.layouts import union_by_name
 
 CHARTED_ZONES = 10
-REVENUE_MILLIONS = "total_revenue_usd / 1000000"
 
 
-class Chart(NamedTuple):
-    """A chart of a report: the column that labels its points, and the value of each series."""
+class Series(NamedTuple):
+    """One line or set of bars: a report's measure, in multiples of ``unit``, over the heading ``label``."""
 
+    chart: str
     name: str
+    report: Report
     label: str
-    series: Mapping[str, str]
-    max_points: int | None = None
+    measure: str = "trips"
+    unit: int = 1
 
 
-_TRIPS = {"trip_count": "trip_count"}
+SERIES = (
+    Series("hourly_trip_distribution", "trip_count", HOURLY, "pickup_hour"),
+    Series("hourly_trip_distribution", "total_revenue_usd", HOURLY, "pickup_hour", "revenue"),
+    Series("monthly_revenue_trend", "revenue_millions", MONTHLY, "year_month", "revenue", unit=1_000_000),
+    Series("payment_type_distribution", "trip_count", PAYMENT, "payment_type_name"),
+    Series("passenger_count_analysis", "trip_count", PASSENGER, "passenger_count"),
+    Series("top_pickup_zones", "trip_count", TOP_ZONES.top(CHARTED_ZONES), "zone_name"),
+)
 
-CHARTS = {
-    HOURLY.name: Chart("hourly_trip_distribution", "pickup_hour", {**_TRIPS, "total_revenue_usd": "total_revenue_usd"}),
-    MONTHLY.name: Chart("monthly_revenue_trend", "year_month", {"revenue_millions": REVENUE_MILLIONS}),
-    PAYMENT.name: Chart("payment_type_distribution", "payment_type_name", _TRIPS),
-    PASSENGER.name: Chart("passenger_count_analysis", "passenger_count", _TRIPS),
-    TOP_ZONES.name: Chart("top_pickup_zones", "zone_name", {"trip_count": "pickup_trip_count"}, CHARTED_ZONES),
-}
 
+def charted_reports(trips: DataFrame, zones: DataFrame) -> ReportSet:
+    """Just the reports and sums that the charts show."""
+    return ReportSet(list(dict.fromkeys(series.report for series in SERIES)), trips, zones, ("trips", "revenue"))
 
-def chart_points(answers: Mapping[Report, DataFrame]) -> DataFrame:
+
+def chart_points(answers: ReportSet) -> DataFrame:
     """One row per chart, series and point, for those of the answered reports that have a chart."""
-    return union_by_name(
-        _points(CHARTS[report.name], report, rows) for report, rows in answers.items() if report.name in CHARTS
-    )
-
-
-def _points(chart: Chart, report: Report, rows: DataFrame) -> DataFrame:
-    if chart.max_points is not None:
-        rows = rows.limit(chart.max_points)
-    series = ", ".join(f"'{name}', double({value})" for name, value in chart.series.items())
-    return (
-        rows.selectExpr("*", f"{report.position} AS sort_order")
-        .selectExpr("*", f"stack({len(chart.series)}, {series}) AS (series, amount)")
-        .selectExpr(f"'{chart.name}' AS chart", "series", "sort_order", f"string({chart.label}) AS label", "amount")
-    )
+    answered = {report.name for report in answers.reports}
+    return union_by_name(_points(answers, series) for series in SERIES if series.report.name in answered)
+
+
+def _points(answers: ReportSet, series: Series) -> DataFrame:
+    groups = answers.groups.where(F.col("report") == series.report.name)
+    if series.report.limit is not None:
+        groups = groups.where(F.col("sort_order") <= series.report.limit)
+    label, amount = F.col(series.label).cast("string"), rounded_measure(series.measure) / series.unit
+    points = groups.select(F.lit(series.chart), F.lit(series.name), "sort_order", label, amount)
+    return points.toDF("chart", "series", "sort_order", "label", "amount")

@@ -1,13 +1,13 @@
 """Tables that a dashboard slices without going back to the raw records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from flagfall.functions.clock import WEEKDAYS, month_label
-from flagfall.functions.columns import named
-from flagfall.operators.features import PICKUP_MONTH
-from flagfall.operators.joins import broadcast_if_small, with_pickup_zone, zone_lookup
+from flagfall.functions.clock import WEEKDAYS, every_hour
+from flagfall.operators.features import pickup_month, year_month
+from flagfall.operators.frames import union_by_name
+from flagfall.operators.joins import broadcast_if_small, with_pickup_zone
 from flagfall.operators.measures import measures, merged_columns, sum_trips
-from flagfall.sources.layouts import union_by_name
 from flagfall.sources.sinks import write_table
 
 FACT_COLUMNS = (
@@ -31,11 +31,12 @@ FACT_COLUMNS = (
 
 def trip_facts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Every kept trip with the borough and zone name of both ends, null where an id is unknown."""
-    zones = broadcast_if_small(zones)
-    for id_column, end in (("pulocationid", "pickup"), ("dolocationid", "dropoff")):
-        names = zone_lookup(zones, id_column, f"borough AS {end}_borough", f"zone_name AS {end}_zone")
-        trips = trips.join(names, id_column, "left")
-    return trips.select(*FACT_COLUMNS)
+    names = broadcast_if_small(zones.select("locationid", "borough", "zone_name"))
+    return (
+        trips.join(names.toDF("pulocationid", "pickup_borough", "pickup_zone"), "pulocationid", "left")
+        .join(names.toDF("dolocationid", "dropoff_borough", "dropoff_zone"), "dolocationid", "left")
+        .select(*FACT_COLUMNS)
+    )
 
 
 def publish_trip_facts(trips: DataFrame, zones: DataFrame, path: str) -> DataFrame:
@@ -49,39 +50,38 @@ def measure_cube(trips: DataFrame, zones: DataFrame) -> DataFrame:
     ``rolled_up`` adds 8, 4, 2 and 1 for the dimensions left out, which tells a subtotal from an unknown
     borough. The sixteen subsets are expanded from the finest sums, not from the trips.
     """
-    dimensions = ("month", "borough", "payment_type_name", "pickup_hour")
+    dimensions = ("borough", "payment_type_name", "pickup_hour")
     located = with_pickup_zone(trips, broadcast_if_small(zones), "borough", how="left")
-    cells = sum_trips(located, *named(month=PICKUP_MONTH), *dimensions[1:])
-    cube = cells.cube(*dimensions).agg(*named(rolled_up="int(grouping_id())"), *merged_columns(cells))
-    return cube.select(
-        "rolled_up",
-        *named(year_month=month_label("month")),
-        *dimensions[1:],
-        *measures(trip_count="trips", total_revenue_usd="revenue", avg_fare_usd="fare", avg_tip_usd="finite_tip"),
-    )
+    cells = sum_trips(located, pickup_month(), *dimensions)
+    cube = cells.cube("month", *dimensions).agg(F.grouping_id().cast("int").alias("rolled_up"), *merged_columns(cells))
+    figures = measures(trip_count="trips", total_revenue_usd="revenue", avg_fare_usd="fare", avg_tip_usd="finite_tip")
+    return cube.select("rolled_up", year_month(), *dimensions, *figures)
 
 
 def pickup_heatmap(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickups per borough and hour with one column per weekday. Every cell is present; empty ones are 0."""
     counts = with_pickup_zone(sum_trips(trips, "pulocationid", "pickup_hour", "pickup_day_num"), zones, "borough")
-    grid = zones.selectExpr("borough", "explode(sequence(0, 23)) AS pickup_hour")
-    days = {name.lower(): f"sum(IF(pickup_day_num = {number}, trips, 0))" for number, name in enumerate(WEEKDAYS, 1)}
-    return union_by_name([counts, grid]).groupBy("borough", "pickup_hour").agg(*named(**days))
+    grid = zones.select("borough", every_hour().alias("pickup_hour"))
+    return (
+        union_by_name([counts, grid])
+        .groupBy("borough", "pickup_hour")
+        .pivot("pickup_day_num", list(WEEKDAYS))
+        .sum("trips")
+        .fillna(0)
+        .withColumnsRenamed({str(number): name.lower() for number, name in WEEKDAYS.items()})
+    )
 
 
 def leading_zones(trips: DataFrame, zones: DataFrame, places: int = 3) -> DataFrame:
     """The busiest pickup zones of each borough in each month, with their share of the borough's trips."""
-    counts = with_pickup_zone(
-        sum_trips(trips, "pulocationid", *named(month=PICKUP_MONTH)), zones, "borough", "zone_name"
-    )
+    counts = with_pickup_zone(sum_trips(trips, "pulocationid", pickup_month()), zones, "borough", "zone_name")
+    rivals = Window.partitionBy("month", "borough")
     return counts.select(
-        *named(
-            year_month=month_label("month"),
-            borough="borough",
-            zone_rank="row_number() OVER (PARTITION BY month, borough ORDER BY trips DESC, pulocationid)",
-            location_id="pulocationid",
-            zone_name="zone_name",
-            trip_count="trips",
-            borough_share="trips / sum(trips) OVER (PARTITION BY month, borough)",
-        )
-    ).where(f"zone_rank <= {places}")
+        year_month(),
+        "borough",
+        F.row_number().over(rivals.orderBy(F.desc("trips"), "pulocationid")).alias("zone_rank"),
+        F.col("pulocationid").alias("location_id"),
+        "zone_name",
+        F.col("trips").alias("trip_count"),
+        F.try_divide("trips", F.sum("trips").over(rivals)).alias("borough_share"),
+    ).where(F.col("zone_rank") <= places)

@@ -3,23 +3,26 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flagfall.functions.columns import named
+from flagfall.operators.frames import union_by_name
 from flagfall.reports.charts import chart_points
+from flagfall.reports.report_set import ReportSet
 from flagfall.reports.standard import Report
 from flagfall.sources.csv_files import read_csv_file, write_csv_files
-from flagfall.sources.layouts import union_by_name
 
 REPORT_FOLDER = "csv"
 CHART_FILE = "charts/chart_series.csv"
 
 
-def export_reports(spark: SparkSession, answers: Mapping[Report, DataFrame], folder: str) -> None:
-    """Write one CSV file per report and one with the chart data, replacing earlier ones."""
-    files = {export_name(report): rows for report, rows in answers.items()}
-    files[CHART_FILE] = chart_points(answers).orderBy("chart", "series", "sort_order")
+def export_reports(spark: SparkSession, answers: ReportSet, folder: str) -> dict[Report, DataFrame]:
+    """Write one CSV file per report and one with the chart data. Returns the reports as read from their files."""
+    tables = {report: answers.table(report) for report in answers.reports}
+    files = {export_name(report): table for report, table in tables.items()}
+    files[CHART_FILE] = chart_points(answers).coalesce(1).orderBy("chart", "series", "sort_order")
     write_csv_files(spark, files, folder)
+    return {report: read_export(spark, report, table.schema, folder) for report, table in tables.items()}
 
 
 def export_name(report: Report) -> str:
@@ -27,24 +30,29 @@ def export_name(report: Report) -> str:
     return f"{REPORT_FOLDER}/{report.file_name}"
 
 
-def read_exports(spark: SparkSession, schemas: Mapping[Report, StructType], folder: str) -> dict[Report, DataFrame]:
-    """The exported reports as read from their files."""
-    return {
-        report: read_csv_file(spark, f"{folder}/{export_name(report)}", schema) for report, schema in schemas.items()
-    }
+def read_export(spark: SparkSession, report: Report, schema: StructType, folder: str) -> DataFrame:
+    return read_csv_file(spark, f"{folder}/{export_name(report)}", schema)
 
 
 def export_manifest(exported: Mapping[Report, DataFrame]) -> DataFrame:
     """One row per exported file with its header, records and control totals, for the receiver to check."""
-    return union_by_name(
-        rows.select(
-            *named(
-                file_name=f"'{report.file_name}'",
-                header=f"'{','.join(rows.columns)}'",
-                data_rows="count(*)",
-                trip_count=f"coalesce(sum({report.column_of('trips')}), 0)",
-                total_revenue_usd="coalesce(sum(total_revenue_usd), 0)",
-            )
-        )
-        for report, rows in exported.items()
-    )
+    return union_by_name(_control_totals(report, rows) for report, rows in exported.items())
+
+
+def common_figures(exported: Mapping[Report, DataFrame]) -> DataFrame:
+    """The three measures that every report publishes, as one long table."""
+    return union_by_name(_common_figures(report, rows) for report, rows in exported.items())
+
+
+def _control_totals(report: Report, rows: DataFrame) -> DataFrame:
+    """A report is a single small file, so one task adds it up without a shuffle."""
+    trips, revenue = (F.coalesce(F.sum(column), F.lit(0)) for column in (report.count_column, "total_revenue_usd"))
+    header = ",".join(rows.columns)
+    totals = rows.coalesce(1).select(F.lit(report.file_name), F.lit(header), F.count("*"), trips, revenue)
+    return totals.toDF("file_name", "header", "data_rows", "trip_count", "total_revenue_usd")
+
+
+def _common_figures(report: Report, rows: DataFrame) -> DataFrame:
+    money = ("total_revenue_usd", "avg_fare_usd")
+    figures = rows.select(F.lit(report.name), report.group_key(), report.count_column, *money)
+    return figures.toDF("report", "group_key", "trip_count", *money)

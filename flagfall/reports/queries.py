@@ -63,7 +63,7 @@ def borough_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the five standard charts."""
     tables = Tables(spark, data_dir)
-    return charts.chart_points(standard.all_reports(tables.kept(), tables.zones()))
+    return charts.chart_points(charts.charted_reports(tables.kept(), tables.zones()))
 
 
 def payment_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +88,10 @@ def monthly_growth_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.monthly_growth(tables.kept(name) for name in LAYOUT_TABLES)
 
 
-def trip_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_fact_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one row per kept trip with the zone names of both ends."""
     tables = Tables(spark, data_dir)
-    return dashboard.publish_trip_facts(tables.kept(), tables.zones(), new_work_folder(spark, "trip-facts"))
+    return dashboard.publish_trip_facts(tables.kept(), tables.zones(), output or new_work_folder(spark, "trip-facts"))
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,16 @@ Each aggregates the trips first. The windows see one row per payment method, bor
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from flagfall.functions.clock import month_label, weekday_name
-from flagfall.functions.columns import named
-from flagfall.operators.features import PICKUP_MONTH
+from flagfall.functions.columns import as_rows
+from flagfall.functions.numbers import percentage
+from flagfall.operators.features import pickup_month, year_month
+from flagfall.operators.frames import union_by_name
 from flagfall.operators.joins import with_pickup_zone
-from flagfall.operators.measures import merge_sums, sum_trips
-from flagfall.sources.layouts import union_by_name
+from flagfall.operators.measures import measures, merge_sums, rounded_measure, sum_trips
 
 
 def payment_shares(trips: DataFrame) -> DataFrame:
@@ -28,23 +30,33 @@ def borough_shares(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def extreme_periods(trips: DataFrame) -> DataFrame:
     """The highest and the lowest hour, weekday and month, by trips and by revenue. Ties go to the earliest."""
-    cells = sum_trips(trips, *named(hour="pickup_hour", weekday="pickup_day_num", month=PICKUP_MONTH))
-    periods = cells.unpivot(["trips", "revenue"], ["hour", "weekday", "month"], "dimension", "period")
-    amounts = merge_sums(periods, "dimension", "period").selectExpr(
-        "dimension", "period", "stack(2, 'trips', double(trips), 'revenue', round(revenue, 2)) AS (measure, amount)"
+    cells = sum_trips(trips, "pickup_hour", "pickup_day_num", pickup_month())
+    periods = cells.withColumnsRenamed({"pickup_hour": "hour", "pickup_day_num": "weekday"}).unpivot(
+        ["trips", "revenue"], ["hour", "weekday", "month"], "dimension", "period"
     )
-    winners = amounts.groupBy("dimension", "measure").agg(
-        *named(
-            highest="min_by(struct(period, amount), struct(-amount, period))",
-            lowest="min_by(struct(period, amount), struct(amount, period))",
+    amounts = as_rows(
+        ("measure", "amount"),
+        (F.lit("trips"), F.col("trips").cast("double")),
+        (F.lit("revenue"), rounded_measure("revenue")),
+    )
+    contestant = F.struct("period", "amount")
+    winners = (
+        merge_sums(periods, "dimension", "period")
+        .select("dimension", "period", amounts)
+        .groupBy("dimension", "measure")
+        .agg(
+            F.min_by(contestant, F.struct(F.negative("amount"), "period")).alias("highest"),
+            F.min_by(contestant, F.struct("amount", "period")).alias("lowest"),
         )
+        .unpivot(["dimension", "measure"], ["highest", "lowest"], "extreme", "winner")
     )
-    label = f"""CASE dimension WHEN 'hour' THEN string(winner.period)
-                               WHEN 'weekday' THEN {weekday_name("winner.period")}
-                               ELSE {month_label("winner.period")} END"""
-    return winners.unpivot(["dimension", "measure"], ["highest", "lowest"], "extreme", "winner").select(
-        "dimension", "measure", "extreme", *named(period_label=label, amount="winner.amount")
+    dimension, period = F.col("dimension"), F.col("winner.period")
+    label = (
+        F.when(dimension == "weekday", weekday_name(period))
+        .when(dimension == "month", month_label(period))
+        .otherwise(period.cast("string"))
     )
+    return winners.select("dimension", "measure", "extreme", label.alias("period_label"), "winner.amount")
 
 
 def monthly_growth(trip_tables: Iterable[DataFrame]) -> DataFrame:
@@ -52,30 +64,27 @@ def monthly_growth(trip_tables: Iterable[DataFrame]) -> DataFrame:
 
     A ratio is null if the earlier calendar month has no trips.
     """
-    sums = union_by_name(sum_trips(trips, *named(month=PICKUP_MONTH)) for trips in trip_tables)
-
-    def ratio(column: str, months: int) -> str:
-        return f"{column} / sum({column}) OVER (ORDER BY month RANGE BETWEEN {months} PRECEDING AND {months} PRECEDING)"
-
-    return merge_sums(sums, "month").select(
-        *named(
-            year_month=month_label("month"),
-            trip_count="trips",
-            total_revenue_usd="revenue",
-            trips_vs_last_month=ratio("trips", 1),
-            trips_vs_last_year=ratio("trips", 12),
-            revenue_vs_last_year=ratio("revenue", 12),
-            year_to_date_revenue_usd="sum(revenue) OVER (PARTITION BY floor(month / 12) ORDER BY month)",
-        )
+    months = merge_sums(union_by_name(sum_trips(trips, pickup_month()) for trips in trip_tables), "month")
+    year_so_far = Window.partitionBy(F.floor(F.col("month") / 12)).orderBy("month")
+    return months.select(
+        year_month(),
+        *measures(trip_count="trips", total_revenue_usd="revenue"),
+        _against_earlier("trips", months=1).alias("trips_vs_last_month"),
+        _against_earlier("trips", months=12).alias("trips_vs_last_year"),
+        _against_earlier("revenue", months=12).alias("revenue_vs_last_year"),
+        F.sum("revenue").over(year_so_far).alias("year_to_date_revenue_usd"),
     )
 
 
+def _against_earlier(column: str, months: int) -> Column:
+    return F.try_divide(column, F.sum(column).over(Window.orderBy("month").rangeBetween(-months, -months)))
+
+
 def _shares(sums: DataFrame, key: str) -> DataFrame:
+    all_groups = Window.partitionBy()
     return sums.select(
         key,
-        *named(
-            trip_count="trips",
-            trip_share_pct="100 * trips / sum(trips) OVER ()",
-            revenue_share_pct="100 * revenue / sum(revenue) OVER ()",
-        ),
+        *measures(trip_count="trips"),
+        percentage("trips", F.sum("trips").over(all_groups)).alias("trip_share_pct"),
+        percentage("revenue", F.sum("revenue").over(all_groups)).alias("revenue_share_pct"),
     )

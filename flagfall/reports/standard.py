@@ -1,96 +1,86 @@
-"""The eight standard reports, each defined once and answered alone or together from one scan."""
+"""The eight standard reports. Each is defined once here; ``report_set`` answers several from one scan."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import month_label, weekday_name
-from flagfall.functions.columns import has_column, named
-from flagfall.operators.features import PICKUP_MONTH
+from flagfall.functions.columns import has_column
+from flagfall.operators.features import pickup_month
 from flagfall.operators.joins import with_pickup_zone
-from flagfall.operators.measures import merge_sums, rounded_measures, sum_columns, sum_trips
-from flagfall.sources.layouts import union_by_name
-from flagfall.workspace import materialize
+from flagfall.operators.measures import merge_sums, rounded_measure, sum_trips
 
 # How many of the busiest zones are shown by the analysis and by the export.
 ANALYSIS_TOP_ZONES = 15
 EXPORTED_TOP_ZONES = 20
 
-# Reports answered together are added up from two small groupings: by these keys, and by all their other keys.
-# One grouping by everything would have too many cells for tasks to combine before the shuffle.
-_CALENDAR_KEYS = ("pickup_year", "pickup_month", "pickup_day_num", "pickup_hour")
-_REPORT_SUMS = ("trips", "revenue", "fares", "miles", "minutes", "tips", "tip_percentages", "known_tips")
-
-# The column of each measure when reports are stacked into one table.
-STACKED_COLUMNS = {
-    "trips": "trip_count",
-    "revenue": "total_revenue_usd",
-    "fare": "avg_fare_usd",
-    "distance": "avg_distance_miles",
-    "duration": "avg_duration_minutes",
-    "tip": "avg_tip_usd",
-    "tip_percentage": "avg_tip_percentage",
-}
+ZONE_KEYS = ("borough", "zone_name")
 
 
 @dataclass(frozen=True, eq=False)
 class Report:
     """A grouping of kept trips with its published columns and row order.
 
-    ``keys`` are grouped by, ``headings`` are the leading output columns (the keys unless given), and
-    ``measures`` maps each further column to its measure. ``label`` and ``order`` use output columns.
+    Attributes:
+        name: What the report is called where several are stacked into one table.
+        file_name: The CSV file that it is exported to.
+        keys: The columns of the trips or of their pickup zone that it groups by.
+        headings: Its leading output columns: keys, or what ``with_labels`` derives from them.
+        measures: Its other output columns, each with the measure that it holds.
+        label: The heading that names a group on its own. The overall report has none.
+        busiest_first: Whether rows go by their trips before they go by their keys.
+        limit: The number of rows after which it is cut off.
     """
 
     name: str
     file_name: str
     keys: tuple[str, ...]
+    headings: tuple[str, ...]
     measures: Mapping[str, str]
-    label: str
-    order: tuple[str, ...]
-    headings: tuple[str, ...] = ()
-    needs_zones: bool = False
+    label: str | None
+    busiest_first: bool = False
     limit: int | None = None
 
+    @property
+    def needs_zones(self) -> bool:
+        return any(key in ZONE_KEYS for key in self.keys)
+
     @property
     def trip_keys(self) -> tuple[str, ...]:
-        """What trips are grouped by. Zone reports go by id, so only sums reach the join with the lookup."""
+        """What the trips themselves are grouped by. Zone reports go by id, so only sums reach the lookup."""
         return ("pulocationid",) if self.needs_zones else self.keys
 
     @property
-    def position(self) -> str:
-        """Each row's place in the report, from 1. A report has few rows, so one window can hold it."""
-        return f"row_number() OVER (ORDER BY {', '.join(self.order)})" if self.order else "1"
+    def count_column(self) -> str:
+        """The name under which the report publishes its number of trips."""
+        return next(column for column, measure in self.measures.items() if measure == "trips")
 
-    def column_of(self, measure: str) -> str | None:
-        return next((column for column, held in self.measures.items() if held == measure), None)
-
-    def top(self, limit: int) -> "Report":
+    def top(self, limit: int) -> Self:
         """The same report, cut off after its first rows."""
         return replace(self, limit=limit)
 
     def over(self, trips: DataFrame, zones: DataFrame | None = None) -> DataFrame:
         """Answer this report alone, reading only the columns that it needs."""
         sums = sum_trips(trips, *self.trip_keys)
-        return self.publish(self.regroup(sums, zones) if self.needs_zones else sums)
-
-    def regroup(self, sums: DataFrame, zones: DataFrame | None) -> DataFrame:
-        """Add up sums of a finer grain into one row per group of this report."""
         if self.needs_zones:
-            sums = with_pickup_zone(sums, zones, "borough", "zone_name")
-        return merge_sums(sums, *self.keys)
-
-    def columns_from(self, sums: DataFrame) -> DataFrame:
+            sums = merge_sums(with_pickup_zone(sums, zones, *ZONE_KEYS), *self.keys)
+        if self.keys:
+            sums = sums.orderBy(*([F.desc("trips")] if self.busiest_first else []), *self.keys)
+        if self.limit is not None:
+            sums = sums.limit(self.limit)
+        return self.publish(with_labels(sums))
+
+    def publish(self, labelled_sums: DataFrame) -> DataFrame:
         """Turn one row of sums per group into the published columns."""
-        return sums.select(*map(F.expr, self.headings or self.keys), *rounded_measures(**self.measures))
+        figures = (rounded_measure(measure) for measure in self.measures.values())
+        return labelled_sums.select(*self.headings, *figures).toDF(*self.headings, *self.measures)
 
-    def publish(self, sums: DataFrame) -> DataFrame:
-        """As ``columns_from``, in the published order and length."""
-        rows = self.columns_from(sums)
-        if self.order:
-            rows = rows.orderBy(*map(F.expr, self.order))
-        return rows if self.limit is None else rows.limit(self.limit)
+    def group_key(self) -> Column:
+        """The name of a group as text."""
+        return F.col(self.label).cast("string") if self.label else F.lit("all")
 
 
 _MONEY = {"total_revenue_usd": "revenue", "avg_fare_usd": "fare"}
@@ -101,6 +91,7 @@ OVERALL = Report(
     name="overall",
     file_name="overall_metrics.csv",
     keys=(),
+    headings=(),
     measures={
         "total_trips": "trips",
         **_MONEY,
@@ -108,76 +99,71 @@ OVERALL = Report(
         "avg_trip_duration_minutes": "duration",
         **_TIPS,
     },
-    label="'all'",
-    order=(),
+    label=None,
 )
 HOURLY = Report(
     name="hourly",
     file_name="hourly_analysis.csv",
     keys=("pickup_hour",),
+    headings=("pickup_hour",),
     measures={"trip_count": "trips", **_MONEY, **_DISTANCE, "avg_duration_minutes": "duration"},
     label="pickup_hour",
-    order=("pickup_hour",),
 )
 DAILY = Report(
     name="daily",
     file_name="daily_analysis.csv",
     keys=("pickup_day_num",),
-    headings=("pickup_day_num", f"{weekday_name('pickup_day_num')} AS pickup_day_of_week"),
+    headings=("pickup_day_num", "pickup_day_of_week"),
     measures={"trip_count": "trips", **_MONEY, **_DISTANCE},
     label="pickup_day_of_week",
-    order=("pickup_day_num",),
 )
 MONTHLY = Report(
     name="monthly",
     file_name="monthly_analysis.csv",
     keys=("pickup_year", "pickup_month"),
-    headings=("pickup_year", "pickup_month", f"{month_label(PICKUP_MONTH)} AS year_month"),
+    headings=("pickup_year", "pickup_month", "year_month"),
     measures={"trip_count": "trips", **_MONEY, **_DISTANCE},
     label="year_month",
-    order=("pickup_year", "pickup_month"),
 )
 PAYMENT = Report(
     name="payment",
     file_name="payment_analysis.csv",
     keys=("payment_type_name",),
+    headings=("payment_type_name",),
     measures={"trip_count": "trips", **_MONEY, **_TIPS},
     label="payment_type_name",
-    order=("-trip_count", "payment_type_name"),
+    busiest_first=True,
 )
 PASSENGER = Report(
     name="passenger",
     file_name="passenger_analysis.csv",
     keys=("passenger_count",),
+    headings=("passenger_count",),
     measures={"trip_count": "trips", **_MONEY, **_DISTANCE},
     label="passenger_count",
-    order=("passenger_count",),
 )
 TOP_ZONES = Report(
     name="top_zones",
     file_name="top_pickup_zones.csv",
     keys=("pulocationid", "borough", "zone_name"),
-    headings=("CAST(pulocationid AS BIGINT) AS location_id", "borough", "zone_name"),
+    headings=("location_id", "borough", "zone_name"),
     measures={"pickup_trip_count": "trips", **_MONEY, **_DISTANCE},
     label="location_id",
-    order=("-pickup_trip_count", "location_id"),
-    needs_zones=True,
+    busiest_first=True,
     limit=EXPORTED_TOP_ZONES,
 )
 BOROUGH = Report(
     name="borough",
     file_name="borough_analysis.csv",
     keys=("borough",),
+    headings=("borough",),
     measures={"total_trips": "trips", **_MONEY, **_DISTANCE},
     label="borough",
-    order=("-total_trips", "borough"),
-    needs_zones=True,
+    busiest_first=True,
 )
 
 
-def available_reports(
-    trips: DataFrame, zones: DataFrame | None, top_zones: int = EXPORTED_TOP_ZONES
-) -> list[Report]:
+def available_reports(trips: DataFrame, zones: DataFrame | None, top_zones: int = EXPORTED_TOP_ZONES) -> list[Report]:
     """All eight reports, or six if there is no lookup or the trips have no pickup zone."""
     reports = [OVERALL, HOURLY, DAILY, MONTHLY, PAYMENT, PASSENGER]
     if zones is not None and has_column(trips, "pulocationid"):
@@ -185,38 +171,13 @@ def available_reports(
     return reports
 
 
-def report_groups(
-    reports: Sequence[Report], trips: DataFrame, zones: DataFrame | None, sums: Sequence[str] = _REPORT_SUMS
-) -> dict[Report, DataFrame]:
-    """One row of sums per group of each report, from a single scan of the trips and without caching them."""
-    keys = {key for report in reports for key in report.trip_keys}
-    sales_keys = sorted(keys - set(_CALENDAR_KEYS))
-    cells = materialize(
-        trips.groupingSets([_CALENDAR_KEYS, sales_keys], *_CALENDAR_KEYS, *sales_keys).agg(
-            *named(by_calendar="grouping(pickup_hour) = 0"), *sum_columns(*sums)
-        )
-    )
-    by_calendar, by_sales = cells.where("by_calendar"), cells.where("NOT by_calendar")
-    return {
-        report: report.regroup(by_sales if set(report.trip_keys) & set(sales_keys) else by_calendar, zones)
-        for report in reports
-    }
-
-
-def all_reports(
-    trips: DataFrame, zones: DataFrame | None, top_zones: int = EXPORTED_TOP_ZONES
-) -> dict[Report, DataFrame]:
-    """Answer all available reports from a single scan of the trips."""
-    groups = report_groups(available_reports(trips, zones, top_zones), trips, zones)
-    return {report: report.publish(sums) for report, sums in groups.items()}
-
-
-def stack_reports(answers: Mapping[Report, DataFrame]) -> DataFrame:
-    """Several reports as one long table, with nulls for the measures that a report does not publish."""
-    return union_by_name(
-        rows.select(
-            *named(report=f"'{report.name}'", group_key=f"string({report.label})", sort_order=report.position),
-            *named(**{name: report.column_of(held) or "double(NULL)" for held, name in STACKED_COLUMNS.items()}),
-        )
-        for report, rows in answers.items()
-    )
+def with_labels(sums: DataFrame) -> DataFrame:
+    """Add the headings that follow from whichever keys the sums have, so that trips are grouped by numbers alone."""
+    labels = {}
+    if "pickup_day_num" in sums.columns:
+        labels["pickup_day_of_week"] = weekday_name("pickup_day_num")
+    if "pickup_month" in sums.columns:
+        labels["year_month"] = month_label(pickup_month())
+    if has_column(sums, "pulocationid"):
+        labels["location_id"] = F.col("pulocationid").cast("bigint")
+    return sums.withColumns(labels) if labels else sums

@@ -5,9 +5,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flagfall.functions.columns import quoted, with_columns
+from flagfall.functions.columns import quoted
 from flagfall.sources import filesystem
 
 # RFC 4180 quoting, with white space kept as part of the text.
@@ -47,8 +48,8 @@ def read_csv_file(spark: SparkSession, path: str, schema: StructType | None = No
 
 def _plain_numbers(table: DataFrame) -> DataFrame:
     texts = {
-        name: f"IF({quoted(name)} IS NULL, NULL, format_string('%.2f', {quoted(name)}))"
+        name: F.when(F.isnotnull(quoted(name)), F.format_string("%.2f", quoted(name)))
         for name, data_type in table.dtypes
         if data_type == "double"
     }
-    return with_columns(table, **texts)
+    return table.withColumns(texts)

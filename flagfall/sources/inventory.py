@@ -1,42 +1,45 @@
 """Taking stock of raw deliveries: what arrived, how large it is, and how the layouts differ."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
-from flagfall.functions.columns import is_missing, named, text
-from flagfall.operators.cleaning import normalize_times, unified_names
-from flagfall.sources.layouts import union_by_name
-from flagfall.sources.raw import PARQUET_FILES, with_source_file
+from flagfall.functions.columns import as_rows, is_missing
+from flagfall.operators.cleaning import normalize_times, time_renames
+from flagfall.operators.frames import union_by_name
+from flagfall.sources import filesystem
+from flagfall.sources.raw import data_entries, parquet_only, with_source_file
 from flagfall.workspace import materialize
 
+_LISTING_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+
 logger = logging.getLogger(__name__)
 
 
 def take_inventory(spark: SparkSession, layout_folders: Mapping[str, str]) -> DataFrame:
-    """One row per delivery with its rows, stored columns, pickup time span and bytes.
+    """One row per delivery with its rows, stored columns, pickup time span and bytes. Empty ones are listed too.
 
-    Each folder holds the deliveries of one layout: Parquet files, or ``source_file=<name>`` folders of part
-    files. Anything that is not Parquet data is ignored. The total of files and bytes is logged.
+    Each folder holds the deliveries of one layout: ``.parquet`` files, or ``source_file=<name>`` folders of part
+    files. Other files are ignored. The total of files and bytes is logged.
     """
-    files = union_by_name(_describe_files(spark, name, folder) for name, folder in layout_folders.items())
+    entries = union_by_name(
+        _files_and_records(spark, folder).withColumn("layout", F.lit(name)) for name, folder in layout_folders.items()
+    )
     deliveries = materialize(
-        files.groupBy("layout", "source_file").agg(
-            *named(
-                row_count="sum(row_count)",
-                column_count="max(column_count)",
-                first_pickup="min(first_pickup)",
-                last_pickup="max(last_pickup)",
-                size_bytes="sum(file_size)",
-                file_count="count(*)",
-            )
+        entries.groupBy("layout", "source_file").agg(
+            F.coalesce(F.sum("records"), F.lit(0)).alias("row_count"),
+            F.max("column_count").alias("column_count"),
+            F.min("first_pickup").alias("first_pickup"),
+            F.max("last_pickup").alias("last_pickup"),
+            F.sum("length").alias("size_bytes"),
+            F.count("length").alias("file_count"),
         )
     )
-    totals = deliveries.selectExpr("coalesce(sum(file_count), 0)", "coalesce(sum(size_bytes), 0)").first()
-    logger.info("raw folder holds %d data files with %d bytes", *totals)
+    file_count, total_bytes = deliveries.select(F.sum("file_count"), F.sum("size_bytes")).first()
+    logger.info("raw folder holds %d data files with %d bytes", file_count or 0, total_bytes or 0)
     return deliveries.drop("file_count")
 
 
@@ -45,39 +48,52 @@ def schema_drift(layouts: Mapping[str, DataFrame]) -> DataFrame:
 
     Schemas come from the file footers, and each layout is scanned once for all of its columns.
     """
-    schemas = {name: _columns_by_unified_name(layout) for name, layout in layouts.items()}
-    types: dict[str, set[str]] = {}
-    for schema in schemas.values():
-        for column, (_, data_type) in schema.items():
-            types.setdefault(column, set()).add(data_type)
-
-    def describe(name: str) -> DataFrame:
-        rows = []
-        for column, kinds in types.items():
-            source, kind = schemas[name].get(column, (None, None))
-            missing = f"count_if({is_missing(source, kind)})" if source else "count(*)"
-            rows.append(f"{text(column)}, {text(source)}, {text(kind)}, {len(kinds) > 1}, count(*), {missing}")
-        headings = "column_name, source_column, data_type, type_conflict, row_count, missing_count"
-        described = layouts[name].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS ({headings})")
-        return described.select(F.lit(name).alias("layout"), "*")
-
-    return union_by_name(describe(name) for name in layouts)
+    types_by_column = defaultdict(set)
+    for layout in layouts.values():
+        for column, (_, data_type) in _columns_by_unified_name(layout).items():
+            types_by_column[column].add(data_type)
+    conflicts = {column: len(types) > 1 for column, types in types_by_column.items()}
+    return union_by_name(_describe_columns(name, layout, conflicts) for name, layout in layouts.items())
+
+
+def _files_and_records(spark: SparkSession, folder: str) -> DataFrame:
+    """A row with the ``length`` of each file, and a row that sums up the records of each delivery."""
+    entries = data_entries(spark, folder)
+    stored = parquet_only(spark).option("mergeSchema", True).parquet(entries).drop("source_file").schema
+    is_named_by_folder = filesystem.has_match(spark, folder, "source_file=*")
+
+    def scan(file_format: str, columns: str) -> DataFrame:
+        if not is_named_by_folder:
+            return with_source_file(parquet_only(spark).load(entries, file_format, columns))
+        # Spark would take the name 007 for a number, and it reads an empty name as null.
+        named = parquet_only(spark).load(entries, file_format, f"{columns}, source_file string")
+        return named.fillna("", "source_file")
+
+    files = scan("binaryFile", _LISTING_COLUMNS).select("source_file", "length")
+    records = (
+        normalize_times(scan("parquet", stored.toDDL()))
+        .groupBy("source_file")
+        .agg(
+            F.count("*").alias("records"),
+            F.min("pickup_datetime").alias("first_pickup"),
+            F.max("pickup_datetime").alias("last_pickup"),
+        )
+    )
+    return union_by_name([files, records]).withColumn("column_count", F.lit(len(stored)))
 
 
 def _columns_by_unified_name(layout: DataFrame) -> dict[str, tuple[str, str]]:
-    renames = unified_names(layout)
+    renames = time_renames(layout)
     return {renames.get(name.lower(), name.lower()): (name, data_type) for name, data_type in layout.dtypes}
 
 
-def _describe_files(spark: SparkSession, layout: str, folder: str) -> DataFrame:
-    reader = spark.read.options(pathGlobFilter=PARQUET_FILES, ignoreCorruptFiles=True, mergeSchema=True)
-    stored = [field for field in reader.parquet(folder).schema if field.name != "source_file"]
-    column_count = len(stored)
-    # Declared as text, or Spark would read a folder named source_file=007 as the number 7.
-    scan = reader.schema(StructType(stored).add("source_file", StringType())).parquet(folder)
-    records = normalize_times(with_source_file(scan).select("*", "_metadata.file_path", "_metadata.file_size"))
-    return (
-        records.groupBy("source_file", "file_path", "file_size")
-        .agg(*named(row_count="count(*)", first_pickup="min(pickup_datetime)", last_pickup="max(pickup_datetime)"))
-        .withColumns({"layout": F.lit(layout), "column_count": F.lit(column_count)})
-    )
+def _describe_columns(name: str, layout: DataFrame, conflicts: Mapping[str, bool]) -> DataFrame:
+    own_columns = _columns_by_unified_name(layout)
+    row_count = F.count("*")
+    rows = []
+    for column, is_conflict in conflicts.items():
+        source, data_type = own_columns.get(column, (None, None))
+        missing = F.count_if(is_missing(source, data_type)) if source else row_count
+        rows.append([*map(F.lit, (name, column, source, data_type, is_conflict)), row_count, missing])
+    headings = ("layout", "column_name", "source_column", "data_type", "type_conflict", "row_count", "missing_count")
+    return layout.select(as_rows(headings, *rows))

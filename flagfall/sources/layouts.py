@@ -1,14 +1,14 @@
 """One schema for the file layouts of all years, which rename, add, drop and retype columns."""
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.columns import has_column, named, with_columns
+from flagfall.functions.columns import has_column
 from flagfall.functions.numbers import whole_or_null
 from flagfall.operators.cleaning import TIME_COLUMN_NAMES, normalize_times
+from flagfall.operators.frames import union_by_name
 from flagfall.sources.sinks import write_table
 
 # Columns and types of the main raw layout.
@@ -56,29 +56,21 @@ def conform(layout: DataFrame) -> DataFrame:
         if wanted == "bigint" and data_type.startswith(("double", "float", "decimal")):
             casts[name] = whole_or_null(name)
         elif wanted != data_type:
-            casts[name] = f"try_cast({name} AS {wanted})"
-    return with_columns(renamed, **casts) if casts else renamed
-
-
-def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames. A column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+            casts[name] = F.col(name).try_cast(wanted)
+    return renamed.withColumns(casts) if casts else renamed
 
 
 def unify_layouts(layouts: Mapping[str, DataFrame]) -> DataFrame:
     """Every raw record of every layout in ``UNIFIED_COLUMNS``, with the layout's name in ``layout``."""
-
-    def widen(name: str, layout: DataFrame) -> DataFrame:
-        columns = {
-            column: column if has_column(layout, column) else f"CAST(NULL AS {data_type})"
-            for column, data_type in UNIFIED_COLUMNS.items()
-        }
-        return layout.select(*named(**columns), F.lit(name).alias("layout"))
-
-    return union_by_name(widen(name, conform(layout)) for name, layout in layouts.items())
+    return union_by_name(_widen(conform(layout)).withColumn("layout", F.lit(name)) for name, layout in layouts.items())
 
 
 def write_unified(layouts: Mapping[str, DataFrame], path: str) -> DataFrame:
     """Store all layouts as one table, and verify that it has as many rows as they have together."""
     raw_rows = union_by_name(layout.select() for layout in layouts.values()).count()
     return write_table(unify_layouts(layouts), path, expected_rows=raw_rows).frame
+
+
+def _widen(layout: DataFrame) -> DataFrame:
+    columns = [name if has_column(layout, name) else F.lit(None).cast(kind) for name, kind in UNIFIED_COLUMNS.items()]
+    return layout.select(*columns).toDF(*UNIFIED_COLUMNS)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.operators.cleaning import normalize_times
 from flagfall.sources.inventory import schema_drift
-from flagfall.sources.layouts import write_unified
-from flagfall.sources.tables import Tables
+from flagfall.sources.layouts import UNIFIED_COLUMNS, write_unified
+from flagfall.sources.raw import read_raw_trips
+from flagfall.sources.tables import LAYOUT_TABLES, Tables
 from flagfall.sources.zones import load_lookup
 from flagfall.workspace import new_work_folder
 
@@ -15,6 +16,11 @@ def scan_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).raw()
 
 
+def scan_evolved_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of all years in one read, which finds out by itself where their layouts conflict."""
+    return read_raw_trips(spark, *map(Tables(spark, data_dir).path, LAYOUT_TABLES)).select(*UNIFIED_COLUMNS)
+
+
 def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw records with the time columns under their unified names."""
     return normalize_times(Tables(spark, data_dir).raw())
@@ -25,13 +31,13 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(Tables(spark, data_dir).layouts())
 
 
-def unify_trip_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def unify_trip_layouts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the raw records of all years as one table with one schema."""
-    return write_unified(Tables(spark, data_dir).layouts(), new_work_folder(spark, "unified-trips"))
+    return write_unified(Tables(spark, data_dir).layouts(), output or new_work_folder(spark, "unified-trips"))
 
 
-def load_zone_lookup_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_zone_lookup_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the zone lookup from its raw CSV lines, setting bad lines aside."""
-    folder = new_work_folder(spark, "zone-lookup")
+    folder = output or new_work_folder(spark, "zone-lookup")
     lines = Tables(spark, data_dir).read("zone_lookup_lines")
     return load_lookup(lines, f"{folder}/zones", f"{folder}/invalid_lines")

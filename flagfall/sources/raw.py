@@ -6,11 +6,13 @@ from urllib.parse import unquote
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
-from flagfall.functions.columns import has_column, with_columns
+from flagfall.functions.columns import has_column
 from flagfall.operators.cleaning import TIME_COLUMN_NAMES
+from flagfall.operators.frames import union_by_name
 from flagfall.sources import filesystem
-from flagfall.sources.layouts import conform, union_by_name
+from flagfall.sources.layouts import conform
 
 PARQUET_FILES = "*.parquet"
 
@@ -23,46 +25,48 @@ class FolderSize(NamedTuple):
     last_modified: int
 
 
-def read_raw_trips(spark: SparkSession, path: str, *, name_files: bool = False) -> DataFrame:
-    """The ``.parquet`` files of a path as one table; other files are ignored.
+def read_raw_trips(spark: SparkSession, *paths: str, name_files: bool = False) -> DataFrame:
+    """The ``.parquet`` files of one or more paths as one table; other files are ignored.
 
     Files that only add or drop columns are read as they are. If they disagree on a type or on the names of
     the time columns, each run of agreeing files is read on its own and conformed to the unified schema.
     With ``name_files``, records without a ``source_file`` column get the name of their file in it.
     """
-    entries = _data_entries(spark, path)
-    whole = _read_if_uniform(spark, [entries])
+    entries = [data_entries(spark, path) for path in paths]
+    whole = _read_if_uniform(spark, entries)
     if whole is not None:
         return with_source_file(whole) if name_files else whole
-    files = sorted(_parquet_reader(spark).format("binaryFile").load(entries).inputFiles())
+    files = sorted(parquet_only(spark).format("binaryFile").load(entries).inputFiles())
     layouts = _split_by_layout(spark, [filesystem.literal_glob(unquote(file)) for file in files])
     return union_by_name(conform(with_source_file(layout) if name_files else layout) for layout in layouts)
 
 
 def with_source_file(scan: DataFrame) -> DataFrame:
-    """Name the delivery of each record of a file scan: its own ``source_file``, or else its file's name."""
-    own_name = "source_file" if has_column(scan, "source_file") else "NULL"
-    return with_columns(scan, source_file=f"coalesce({own_name}, _metadata.file_name)")
+    """Name the delivery of each record of a file scan.
 
-
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per ``.parquet`` file: ``path``, ``length`` and ``modificationTime``. No content is read."""
-    return _parquet_reader(spark).format("binaryFile").load(_data_entries(spark, path)).drop("content")
+    That is the record's own ``source_file``, or else its file's name. A part file takes the name of the
+    ``.parquet`` folder around it.
+    """
+    file_name = F.col("_metadata.file_name")
+    folder_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    is_part = file_name.startswith("part-") & folder_name.endswith(".parquet")
+    own_name = ["source_file"] if has_column(scan, "source_file") else []
+    return scan.withColumn("source_file", F.coalesce(*own_name, F.when(is_part, folder_name), file_name))
 
 
 def folder_size(spark: SparkSession, path: str) -> FolderSize:
-    """Count the files that ``read_raw_trips`` reads, and their bytes."""
-    totals = list_files(spark, path).selectExpr(
-        "count(*)", "coalesce(sum(length), 0)", "coalesce(unix_millis(max(modificationTime)), 0)"
-    )
-    return FolderSize(*totals.first())
+    """Count the files that ``read_raw_trips`` reads, and their bytes. No content is read."""
+    files = parquet_only(spark).format("binaryFile").load(data_entries(spark, path))
+    totals = files.select(F.count("*"), F.sum("length"), F.unix_millis(F.max("modificationTime"))).first()
+    return FolderSize(*(total or 0 for total in totals))
 
 
-def _parquet_reader(spark: SparkSession) -> DataFrameReader:
+def parquet_only(spark: SparkSession) -> DataFrameReader:
+    """A reader that passes over notes, checksums and whatever else lies beside the data."""
     return spark.read.option("pathGlobFilter", PARQUET_FILES)
 
 
-def _data_entries(spark: SparkSession, path: str) -> str:
+def data_entries(spark: SparkSession, path: str) -> str:
     """What to scan. Spark descends into monthly ``*.parquet`` folders of part files only through a glob."""
     is_partitioned = filesystem.has_match(spark, path, "*=*")
     if not is_partitioned and filesystem.has_match(spark, path, f"{PARQUET_FILES}/{PARQUET_FILES}"):
@@ -73,7 +77,7 @@ def _data_entries(spark: SparkSession, path: str) -> str:
 def _read_if_uniform(spark: SparkSession, paths: list[str]) -> DataFrame | None:
     """The files as one scan, or None if their layouts conflict. Executors read the footers in parallel."""
     try:
-        scan = _parquet_reader(spark).option("mergeSchema", True).parquet(*paths)
+        scan = parquet_only(spark).option("mergeSchema", True).parquet(*paths)
     except (Py4JJavaError, PySparkException) as error:
         if "CANNOT_MERGE_SCHEMAS" in str(error):
             return None

@@ -4,8 +4,8 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from flagfall.functions.columns import named
 from flagfall.sources import filesystem
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -44,7 +44,7 @@ def write_table(
     """
     if expected_rows is None:
         written = Observation()
-        frame = frame.observe(written, *named(rows="count(*)"))
+        frame = frame.observe(written, F.count("*").alias("rows"))
     replace_table(frame, path, partition_by)
     if expected_rows is None:
         expected_rows = written.get["rows"]

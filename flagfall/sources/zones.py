@@ -2,10 +2,9 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.functions.columns import named, with_columns
 from flagfall.sources import filesystem
 from flagfall.sources.csv_files import read_csv_file
 from flagfall.sources.sinks import write_table
@@ -47,16 +46,16 @@ def parse_lookup_lines(lines: DataFrame) -> ParsedLookup:
     The first line is the header. A cut-off quote spoils only its own line, and of several valid lines with
     one id the last wins. Empty fields are null; all other text is kept exactly.
     """
-    records = lines.where(F.col("line_no") > lines.selectExpr("min(line_no)").scalar())
-    is_valid = f"line_text RLIKE r'{_VALID_LINE}'"
-    fields = {name: _field_text(position) for position, name in enumerate(("locationid", *ZONE_ATTRIBUTES), 1)}
+    records = lines.where(F.col("line_no") > lines.select(F.min("line_no")).scalar())
+    is_valid = F.col("line_text").rlike(_VALID_LINE).eqNullSafe(True)
+    attributes = [_field_text(position).alias(name) for position, name in enumerate(ZONE_ATTRIBUTES, 2)]
     zones = (
-        with_columns(records.where(is_valid), **fields)
-        .groupBy(*named(locationid="CAST(locationid AS BIGINT)"))
-        .agg(*named(last_line=f"max_by(struct({', '.join(ZONE_ATTRIBUTES)}, line_no), line_no)"))
+        records.where(is_valid)
+        .groupBy(_field_text(1).try_cast("bigint").alias("locationid"))
+        .agg(F.max_by(F.struct(*attributes, "line_no"), "line_no").alias("last_line"))
         .select("locationid", "last_line.*")
     )
-    return ParsedLookup(zones, records.where(f"({is_valid}) IS NOT TRUE"))
+    return ParsedLookup(zones, records.where(~is_valid))
 
 
 def load_lookup(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
@@ -66,7 +65,7 @@ def load_lookup(lines: DataFrame, table_path: str, quarantine_path: str) -> Data
     return write_table(parsed.zones, table_path).frame
 
 
-def _field_text(position: int) -> str:
-    field = f"regexp_extract(line_text, r'{_VALID_LINE}', {position})"
-    unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""nullif(IF(startswith({field}, '"'), {unquoted}, {field}), '')"""
+def _field_text(position: int) -> Column:
+    field = F.regexp_extract("line_text", _VALID_LINE, position)
+    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.startswith('"'), unquoted).otherwise(field), F.lit(""))

@@ -2,12 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.functions.clock import month_label
-from flagfall.functions.columns import has_column, named, with_columns
-from flagfall.operators.features import PICKUP_MONTH, kept_trips
+from flagfall.functions.columns import has_column
+from flagfall.operators.features import kept_trips, pickup_month, year_month
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.measures import measures, sum_trips
 from flagfall.stores.versions import VersionedTable
@@ -15,15 +14,12 @@ from flagfall.workspace import materialize
 
 FIRST_EDITION = 0
 
-# A folder name that is safe on any file system. Rows keep their exact ``source_file``, so names may collide.
-_FOLDER_NAME = "coalesce(nullif(left(regexp_replace(source_file, '[^A-Za-z0-9._-]', '_'), 100), ''), 'unnamed')"
-
 
 class DeliveryStore:
     """Rows derived from monthly files, with a ledger of which edition of each file counts.
 
-    Each load writes its rows to a folder of its own and then publishes the ledger. Until that last step
-    readers see the store as it was, and repeating a stopped load simply writes the folder again. So no file is
+    Each load writes its rows to new folders, one per file, and then publishes the ledger. Until that last step
+    readers see the store as it was, and repeating a stopped load simply writes the folders again. So no file is
     ever half replaced or loaded twice, and the rows of other files are never rewritten.
 
     ``prepare`` turns raw records into the rows to store; it must keep ``source_file``.
@@ -34,14 +30,18 @@ class DeliveryStore:
         self._ledger = VersionedTable(spark, f"{path}/ledger")
         self._prepare = prepare
 
+    def last_run(self) -> int:
+        """The number of the last load that changed the store; 0 before the first."""
+        return self._ledger.latest_version()
+
     def ledger(self) -> DataFrame:
-        """One row per loaded file: its ``revision``, ``raw_rows`` and ``loaded_in_run``, counted from 1."""
+        """One row per loaded file: its ``revision``, ``raw_rows``, ``loaded_in_run`` and ``delivery`` folder."""
         return self._ledger.read()
 
     def read(self) -> DataFrame:
         """The rows of the current edition of every file, with its ``revision``."""
-        run = self._ledger.latest_version()
-        current = self._ledger.read(run).selectExpr("loaded_in_run AS version", "delivery", "source_file", "revision")
+        run = self.last_run()
+        current = self._ledger.read(run).withColumnRenamed("loaded_in_run", "version")
         stored = self._rows.read_all(run)
         rows = stored.join(broadcast_if_small(current), ["version", "delivery", "source_file"])
         return rows.select(*stored.columns, "revision").drop("version", "delivery")
@@ -54,32 +54,33 @@ class DeliveryStore:
         """
         if not has_column(raw, "revision"):
             raw = raw.withColumn("revision", F.lit(FIRST_EDITION))
-        run = self._ledger.latest_version() + 1
-        offered = with_columns(_newest_editions(raw), loaded_in_run=str(run), delivery=_FOLDER_NAME)
+        run = self.last_run() + 1
+        offered = _newest_editions(raw).withColumns({"loaded_in_run": F.lit(run), "delivery": _folder_name()})
         loaded = self._ledger.read(run - 1) if run > 1 else offered.limit(0)
-        pending = materialize(
-            offered.join(loaded.selectExpr("source_file", "revision AS stored_revision"), "source_file", "left")
-            .where("stored_revision IS NULL OR revision > stored_revision")
-            .drop("stored_revision")
-        )
-        file_count, first, last = pending.selectExpr("count(*)", "min(source_file)", "max(source_file)").first()
+        pending = materialize(_newer_than(offered, loaded))
+        file_count, first, last = pending.select(F.count("*"), F.min("source_file"), F.max("source_file")).first()
+        if file_count == 0 and run > 1:
+            return 0
 
         # The range of names reaches the scan, which then skips the files that were loaded long ago.
-        records = raw.where(F.col("source_file").between(first, last))
-        wanted = broadcast_if_small(pending)
-        chosen = records.join(wanted, ["source_file", "revision"], "left_semi").select(*raw.columns).drop("revision")
-        rows = self._with_stored_columns(self._prepare(chosen), run)
-        placed = rows.join(wanted.select("source_file", "delivery"), "source_file").select(*rows.columns, "delivery")
-        self._rows.publish(placed, run, ["delivery"])
-        self._ledger.publish(loaded.join(pending, "source_file", "left_anti").unionByName(pending), run)
+        rows = self._rows_of(raw.where(F.col("source_file").between(first, last)), broadcast_if_small(pending))
+        self._rows.publish(self._with_stored_columns(rows, run), run, ["delivery"])
+        ledger = loaded.join(pending, "source_file", "left_anti").unionByName(pending)
+        self._ledger.publish(ledger, run)
         return file_count
 
+    def _rows_of(self, raw: DataFrame, editions: DataFrame) -> DataFrame:
+        """The rows to store for the given editions, each with its folder."""
+        records = raw.join(editions, ["source_file", "revision"], "left_semi").select(*raw.columns).drop("revision")
+        rows = self._prepare(records)
+        return rows.join(editions.select("source_file", "delivery"), "source_file").select(*rows.columns, "delivery")
+
     def _with_stored_columns(self, rows: DataFrame, run: int) -> DataFrame:
         """Add the columns of earlier loads that these rows lack, so that a new layout hides nothing stored."""
         if run == 1:
             return rows
         types = {field.name.lower(): field.dataType for field in rows.schema}
-        stored = [field for field in self._rows.schema(run - 1) if field.name != "delivery"]
+        stored = self._rows.schema(run - 1)
         for field in stored:
             if types.get(field.name.lower(), field.dataType) != field.dataType:
                 raise TypeError(f"{field.name} is stored with another type; conform the layouts before loading")
@@ -90,28 +91,35 @@ class DeliveryStore:
 def load_history(store: DeliveryStore) -> DataFrame:
     """Per file of a store of trips: the run that loaded it, its raw rows, and its stored trips and revenue."""
     stored = sum_trips(store.read(), "source_file")
-    return (
-        store.ledger()
-        .join(stored, "source_file", "left")
-        .select(
-            "source_file",
-            "loaded_in_run",
-            "raw_rows",
-            *named(stored_trips="coalesce(trips, 0)", total_revenue_usd="coalesce(revenue, 0)"),
-        )
-    )
+    figures = measures(stored_trips="trips", total_revenue_usd="revenue")
+    files = store.ledger().join(stored, "source_file", "left")
+    return files.select("source_file", "loaded_in_run", "raw_rows", *figures).fillna(0)
 
 
 def contents_by_month(store: DeliveryStore) -> DataFrame:
     """Per file and pickup month of a store of trips: the edition that counts, and its trips and revenue."""
-    return sum_trips(store.read(), "source_file", "revision", *named(month=PICKUP_MONTH)).select(
-        "source_file",
-        *named(year_month=month_label("month")),
-        "revision",
-        *measures(trip_count="trips", total_revenue_usd="revenue"),
+    return sum_trips(store.read(), "source_file", "revision", pickup_month()).select(
+        "source_file", year_month(), "revision", *measures(trip_count="trips", total_revenue_usd="revenue")
     )
 
 
 def _newest_editions(raw: DataFrame) -> DataFrame:
     editions = raw.groupBy("source_file", "revision").count()
-    return editions.groupBy("source_file").agg(*named(revision="max(revision)", raw_rows="max_by(count, revision)"))
+    return editions.groupBy("source_file").agg(
+        F.max("revision").alias("revision"), F.max_by("count", "revision").alias("raw_rows")
+    )
+
+
+def _newer_than(offered: DataFrame, loaded: DataFrame) -> DataFrame:
+    stored_revisions = loaded.select("source_file", F.col("revision").alias("stored_revision"))
+    return (
+        offered.join(stored_revisions, "source_file", "left")
+        .where("stored_revision IS NULL OR revision > stored_revision")
+        .drop("stored_revision")
+    )
+
+
+def _folder_name() -> Column:
+    """A name that is safe on any file system. Rows keep their exact ``source_file``, so names may collide."""
+    safe_name = F.left(F.regexp_replace("source_file", "[^A-Za-z0-9._-]", "_"), F.lit(100))
+    return F.when(safe_name == "", "unnamed").otherwise(safe_name)

@@ -1,8 +1,9 @@
 """What changed between two editions of a monthly file."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from flagfall.functions.columns import named, quoted
+from flagfall.functions.columns import quoted
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.workspace import materialize
 
@@ -14,29 +15,28 @@ def edition_changes(originals: DataFrame, reissued: DataFrame) -> DataFrame:
     removal and one addition. Every record is tagged with the comparisons that it takes part in, and a single
     aggregation counts both sides. Files that were never reissued do not reach the shuffle.
     """
-    columns = [quoted(name) for name in originals.columns]
-    comparisons = broadcast_if_small(
-        materialize(
-            reissued.select("source_file", "revision")
-            .distinct()
-            .selectExpr("*", "lag(revision) OVER (PARTITION BY source_file ORDER BY revision) AS earlier")
-        )
+    record = [*map(quoted, originals.columns), "revision"]
+    replaced = _replaced_records(originals, reissued).select(*record, F.lit(True).alias("is_before"))
+    copies = (
+        replaced.union(reissued.select(*record, F.lit(False)))
+        .groupBy(*record)
+        .agg(F.count_if("is_before").alias("before"), F.count_if(~F.col("is_before")).alias("after"))
     )
-    as_original = originals.join(comparisons.where("earlier IS NULL"), "source_file")
-    as_earlier = reissued.withColumnRenamed("revision", "earlier").join(comparisons, ["source_file", "earlier"])
-    before = as_original.unionByName(as_earlier).selectExpr(*columns, "revision", "true AS is_before")
-    after = reissued.selectExpr(*columns, "revision", "false AS is_before")
-    records = (
-        before.unionByName(after)
-        .groupBy(*columns, "revision")
-        .agg(*named(before="count_if(is_before)", after="count_if(NOT is_before)"))
-    )
-    return records.groupBy("source_file", "revision").agg(
-        *named(
-            rows_before="sum(before)",
-            rows_after="sum(after)",
-            unchanged_rows="sum(least(before, after))",
-            removed_rows="sum(greatest(before - after, 0))",
-            added_rows="sum(greatest(after - before, 0))",
-        )
+    before, after, unchanged = F.sum("before"), F.sum("after"), F.sum(F.least("before", "after"))
+    return copies.groupBy("source_file", "revision").agg(
+        before.alias("rows_before"),
+        after.alias("rows_after"),
+        unchanged.alias("unchanged_rows"),
+        (before - unchanged).alias("removed_rows"),
+        (after - unchanged).alias("added_rows"),
     )
+
+
+def _replaced_records(originals: DataFrame, reissued: DataFrame) -> DataFrame:
+    """The records of every edition that has a successor, under the ``revision`` of that successor."""
+    earlier = F.lag("revision").over(Window.partitionBy("source_file").orderBy("revision"))
+    editions = reissued.select("source_file", "revision").distinct().withColumn("earlier", earlier)
+    successors = broadcast_if_small(materialize(editions))
+    first_editions = originals.join(successors.where("earlier IS NULL"), "source_file")
+    later_editions = reissued.withColumnRenamed("revision", "earlier").join(successors, ["source_file", "earlier"])
+    return first_editions.unionByName(later_editions)

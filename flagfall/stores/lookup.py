@@ -1,8 +1,8 @@
 """Keeping the stored zone lookup up to date."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flagfall.functions.columns import named
 from flagfall.sources.zones import ZONE_ATTRIBUTES
 from flagfall.stores.versions import VersionedTable
 from flagfall.workspace import materialize
@@ -10,16 +10,19 @@ from flagfall.workspace import materialize
 
 def merge_zones(stored: DataFrame, edition: DataFrame) -> DataFrame:
     """Every zone of either lookup, with the edition's values where it has the id, and the kind of ``change``."""
-    attributes = f"struct({', '.join(ZONE_ATTRIBUTES)})"
-    both = stored.select("locationid", *named(old=attributes)).join(
-        edition.select("locationid", *named(new=attributes)), "locationid", "full"
+    attributes = F.struct(*ZONE_ATTRIBUTES)
+    old, new = F.col("old"), F.col("new")
+    change = (
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull(), "retained")
+        .when(old.eqNullSafe(new), "unchanged")
+        .otherwise("updated")
     )
-    change = """CASE WHEN old IS NULL THEN 'inserted'
-                     WHEN new IS NULL THEN 'retained'
-                     WHEN old <=> new THEN 'unchanged'
-                     ELSE 'updated' END"""
-    return both.select("locationid", *named(zone="coalesce(new, old)", change=change)).select(
-        "locationid", "zone.*", "change"
+    return (
+        stored.select("locationid", attributes.alias("old"))
+        .join(edition.select("locationid", attributes.alias("new")), "locationid", "full")
+        .withColumns({"zone": F.coalesce(new, old), "change": change})
+        .select("locationid", "zone.*", "change")
     )
 
 
@@ -32,5 +35,5 @@ def upsert_zones(lookup: VersionedTable, edition: DataFrame) -> DataFrame:
 
 def with_raw_pickups(zones: DataFrame, raw: DataFrame) -> DataFrame:
     """Add each zone's number of raw pickups: the records whose reports a change to the zone would alter."""
-    pickups = raw.groupBy(*named(locationid="pulocationid")).agg(*named(raw_pickups="count(*)"))
+    pickups = raw.groupBy(F.col("pulocationid").alias("locationid")).agg(F.count("*").alias("raw_pickups"))
     return zones.join(pickups, "locationid", "left").fillna(0, "raw_pickups")

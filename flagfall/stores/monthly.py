@@ -1,8 +1,8 @@
 """Kept trips stored by pickup month, so that a question about one month reads only that month."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flagfall.functions.columns import named
 from flagfall.sources.sinks import read_complete_table, write_table
 
 MONTH_COLUMNS = ("pickup_year", "pickup_month")
@@ -19,26 +19,22 @@ def write_by_month(trips: DataFrame, path: str) -> DataFrame:
 
 def read_month(spark: SparkSession, path: str, year: int, month: int) -> DataFrame:
     """The stored trips of one month. No file of another month is scanned."""
-    return read_complete_table(spark, path).where(f"pickup_year = {year:d} AND pickup_month = {month:d}")
+    return read_complete_table(spark, path).where((F.col("pickup_year") == year) & (F.col("pickup_month") == month))
 
 
 def describe_months(stored: DataFrame) -> DataFrame:
     """Per stored month: trips, revenue, time span, the files they came in and the files they lie in."""
-    files = stored.groupBy(*MONTH_COLUMNS, "source_file", *named(data_file="_metadata.file_name")).agg(
-        *named(
-            trips="count(*)",
-            revenue="sum(total_amount)",
-            first_pickup="min(pickup_datetime)",
-            last_pickup="max(pickup_datetime)",
-        )
+    files = stored.groupBy(*MONTH_COLUMNS, "source_file", "_metadata.file_name").agg(
+        F.count("*").alias("trips"),
+        F.sum("total_amount").alias("revenue"),
+        F.min("pickup_datetime").alias("first_pickup"),
+        F.max("pickup_datetime").alias("last_pickup"),
     )
     return files.groupBy(*MONTH_COLUMNS).agg(
-        *named(
-            trip_count="sum(trips)",
-            total_revenue_usd="sum(revenue)",
-            first_pickup="min(first_pickup)",
-            last_pickup="max(last_pickup)",
-            source_files="count(DISTINCT source_file)",
-            data_files="count(DISTINCT data_file)",
-        )
+        F.sum("trips").alias("trip_count"),
+        F.sum("revenue").alias("total_revenue_usd"),
+        F.min("first_pickup").alias("first_pickup"),
+        F.max("last_pickup").alias("last_pickup"),
+        F.count_distinct("source_file").alias("source_files"),
+        F.count_distinct("file_name").alias("data_files"),
     )

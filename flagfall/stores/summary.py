@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.functions.columns import named
-from flagfall.operators.features import PICKUP_DATE, kept_trips
+from flagfall.operators.features import kept_trips, pickup_date
 from flagfall.operators.measures import measures, merge_sums, sum_columns
 from flagfall.stores.deliveries import DeliveryStore
 from flagfall.stores.versions import VersionedTable
@@ -24,11 +23,14 @@ class DailyZoneSummary:
     def refresh(self, raw: DataFrame) -> None:
         """Take in new files and newer editions. Only their records are cleaned and summed."""
         self._contributions.load(raw)
+        run = self._contributions.last_run()
+        if self._summary.latest_version() == run:
+            return
         sums = merge_sums(self._contributions.read(), "pickup_date", "pulocationid")
         figures = measures(
             trip_count="trips", total_revenue_usd="revenue", avg_fare_usd="fare", avg_tip_usd="finite_tip"
         )
-        self._summary.publish(sums.select("pickup_date", "pulocationid", *figures))
+        self._summary.publish(sums.select("pickup_date", "pulocationid", *figures), run)
 
     def read(self) -> DataFrame:
         return self._summary.read()
@@ -37,7 +39,7 @@ class DailyZoneSummary:
 def _contributions_by_file(raw: DataFrame) -> DataFrame:
     sums = (
         kept_trips(raw)
-        .groupBy("source_file", *named(pickup_date=PICKUP_DATE), "pulocationid")
+        .groupBy("source_file", pickup_date(), "pulocationid")
         .agg(*sum_columns("trips", "revenue", "fares", "finite_tips", "known_finite_tips"))
     )
     return sums.hint("rebalance", "source_file")

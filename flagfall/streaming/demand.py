@@ -1,29 +1,35 @@
 """Live demand: per zone and hour, per borough over a sliding hour, and as unbroken spells of pickups."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flagfall.functions.clock import seconds_between, time_slot
-from flagfall.functions.columns import named, with_columns
+from flagfall.functions.clock import time_slot
+from flagfall.functions.columns import ColumnOrName
 from flagfall.operators.features import kept_trips
 from flagfall.operators.joins import broadcast_if_small, with_pickup_zone
+from flagfall.operators.measures import measures, sum_columns
 from flagfall.streaming.job import StreamJob, latest_per_key, log_changes
 
 SPELL_GAP_SECONDS = 900
 
+_SPELL_COLUMNS = ("pulocationid", "spell_start", "spell_end", "trip_count", "total_revenue_usd")
+
 
 class HourlyZoneDemand(StreamJob):
     """Pickups, passengers and revenue per zone id and clock hour."""
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        figures = {"trip_count": "count(*)", "passengers": "sum(passenger_count)", "total_revenue_usd": "sum(total_amount)"}
         hours = (
             kept_trips(raw)
             .where("pulocationid IS NOT NULL")
             .groupBy(F.window("pickup_datetime", "1 hour"), "pulocationid")
-            .agg(*named(**figures))
-            .selectExpr("window.start AS window_start", "pulocationid", *figures)
+            .agg(*sum_columns("trips", "revenue"), F.sum("passenger_count").alias("passengers"))
+            .select(
+                F.col("window.start").alias("window_start"),
+                "pulocationid",
+                *measures(trip_count="trips", passengers="passengers", total_revenue_usd="revenue"),
+            )
         )
         return {"hours": log_changes(hours, self.table("hours"))}
 
@@ -39,12 +45,16 @@ class SlidingBoroughRevenue(StreamJob):
         self.zones = zones
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        figures = {"trip_count": "count(*)", "total_revenue_usd": "sum(total_amount)"}
         windows = (
             with_pickup_zone(kept_trips(raw), broadcast_if_small(self.zones), "borough")
             .groupBy(F.window("pickup_datetime", "1 hour", "15 minutes"), "borough")
-            .agg(*named(**figures))
-            .selectExpr("window.start AS window_start", "window.end AS window_end", "borough", *figures)
+            .agg(*sum_columns("trips", "revenue"))
+            .select(
+                F.col("window.start").alias("window_start"),
+                F.col("window.end").alias("window_end"),
+                "borough",
+                *measures(trip_count="trips", total_revenue_usd="revenue"),
+            )
         )
         return {"windows": log_changes(windows, self.table("windows"))}
 
@@ -56,51 +66,41 @@ class BusySpells(StreamJob):
     """Runs of pickups in a zone with no pause above ``SPELL_GAP_SECONDS``. A late trip may join two spells.
 
     Pickups in one time slot of that length always share a spell, so a batch is first reduced to one piece per zone
-    and slot. What is merged with the stored spells is thus bounded by the calendar, however busy a zone is.
+    and slot. What is merged with the stored spells is thus bounded by the calendar, however busy a zone is, whereas
+    a session window would send all pickups of a zone to one task.
     """
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
         pickups = kept_trips(raw).where("pulocationid IS NOT NULL")
-        stream = pickups.select("pulocationid", "pickup_datetime", "total_amount").writeStream
-        return {"spells": stream.foreachBatch(self._extend_spells)}
+        single_trips = pickups.select("pulocationid", "pickup_datetime", "pickup_datetime", F.lit(1), "total_amount")
+        return {"spells": single_trips.toDF(*_SPELL_COLUMNS).writeStream.foreachBatch(self._extend_spells)}
 
     def read(self) -> DataFrame:
         return self.table("spells").read()
 
-    def _extend_spells(self, pickups: DataFrame, batch_id: int) -> None:
+    def _extend_spells(self, single_trips: DataFrame, batch_id: int) -> None:
         spells = self.table("spells")
-        pieces = (
-            pickups.groupBy("pulocationid", *named(slot=time_slot("pickup_datetime", SPELL_GAP_SECONDS)))
-            .agg(
-                *named(
-                    spell_start="min(pickup_datetime)",
-                    spell_end="max(pickup_datetime)",
-                    trip_count="count(*)",
-                    total_revenue_usd="sum(total_amount)",
-                )
-            )
-            .drop("slot")
-        )
+        pieces = _combine(single_trips, time_slot("spell_start", SPELL_GAP_SECONDS))
         if batch_id > 0:
             pieces = pieces.unionByName(spells.read(batch_id))
-        spells.publish(_merge_spells(pieces), batch_id + 1)
+        spells.publish(_join_neighbours(pieces), batch_id + 1)
 
 
-def _merge_spells(pieces: DataFrame) -> DataFrame:
+def _join_neighbours(pieces: DataFrame) -> DataFrame:
     """Join the pieces of a zone that overlap or nearly touch. A new piece may lie inside a stored spell."""
-    in_order = "PARTITION BY pulocationid ORDER BY spell_start, spell_end ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    reached = with_columns(pieces, busy_until=f"max(spell_end) OVER ({in_order} 1 PRECEDING)")
-    starts_spell = f"{seconds_between('busy_until', 'spell_start')} > {SPELL_GAP_SECONDS}"
-    return (
-        with_columns(reached, spell=f"count_if({starts_spell}) OVER ({in_order} CURRENT ROW)")
-        .groupBy("pulocationid", "spell")
-        .agg(
-            *named(
-                spell_start="min(spell_start)",
-                spell_end="max(spell_end)",
-                trip_count="sum(trip_count)",
-                total_revenue_usd="sum(total_revenue_usd)",
-            )
-        )
-        .drop("spell")
+    in_order = Window.partitionBy("pulocationid").orderBy("spell_start", "spell_end")
+    busy_until = F.max("spell_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts_spell = F.col("spell_start") > busy_until + F.make_dt_interval(secs=F.lit(SPELL_GAP_SECONDS))
+    spell_number = F.count_if("starts_spell").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return _combine(pieces.withColumn("starts_spell", starts_spell).withColumn("spell", spell_number), "spell")
+
+
+def _combine(pieces: DataFrame, group: ColumnOrName) -> DataFrame:
+    """One piece per zone and group."""
+    combined = pieces.groupBy("pulocationid", group).agg(
+        F.min("spell_start").alias("spell_start"),
+        F.max("spell_end").alias("spell_end"),
+        F.sum("trip_count").alias("trip_count"),
+        F.sum("total_revenue_usd").alias("total_revenue_usd"),
     )
+    return combined.select(*_SPELL_COLUMNS)

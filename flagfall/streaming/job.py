@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flagfall.functions.columns import named, with_columns
 from flagfall.sources import filesystem
 from flagfall.sources.layouts import RAW_SCHEMA
-from flagfall.sources.raw import PARQUET_FILES, with_source_file
+from flagfall.sources.raw import PARQUET_FILES, data_entries, with_source_file
 from flagfall.stores.versions import VersionedTable
 
 MAX_BATCH_BYTES = 256 * 1024**3
@@ -24,15 +24,16 @@ def arriving_trips(
     A backlog is cut into batches of ``MAX_BATCH_BYTES``, or of the given number of files.
     """
     size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    reader = spark.readStream.schema(schema).options(pathGlobFilter=PARQUET_FILES, **size)
     if filesystem.is_file(spark, path):
         # The file source wants a folder or a glob, so a single file is named as a glob of itself.
         folder, slash, name = filesystem.literal_glob(path).rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
-    return with_source_file(spark.readStream.schema(schema).options(pathGlobFilter=PARQUET_FILES, **size).parquet(path))
+        return with_source_file(reader.parquet(f"{folder}{slash}{{{name}}}"))
+    return with_source_file(reader.parquet(data_entries(spark, path)))
 
 
 class StreamJob(ABC):
-    """A job with its tables and checkpoints in one folder. Started again on that folder, it goes on where it stopped."""
+    """A job with its tables and checkpoints in one folder. Started again there, it goes on where it stopped."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -79,8 +80,8 @@ def upsert_into(aggregate: DataFrame, table: VersionedTable, keys: Sequence[str]
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         if batch_id > 0:
-            both = with_columns(table.read(batch_id), version="0").union(with_columns(changed, version="1"))
-            changed = latest_per_key(both, keys)
+            stored = table.read(batch_id).withColumn("version", F.lit(batch_id))
+            changed = latest_per_key(stored.unionByName(changed.withColumn("version", F.lit(batch_id + 1))), keys)
         table.publish(changed, batch_id + 1)
 
     return aggregate.writeStream.outputMode("update").foreachBatch(upsert)
@@ -96,4 +97,4 @@ def log_changes(aggregate: DataFrame, table: VersionedTable) -> DataStreamWriter
 def latest_per_key(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Of each key's rows, the one with the highest ``version``."""
     values = [name for name in versions.columns if name not in (*keys, "version")]
-    return versions.groupBy(*keys).agg(*named(**{name: f"max_by({name}, version)" for name in values}))
+    return versions.groupBy(*keys).agg(*(F.max_by(name, "version").alias(name) for name in values))

@@ -4,14 +4,13 @@ That memory grows with the trips, so it is kept in Parquet tables by pickup mont
 Matching records share their pickup time, so a batch reads only the months in which it has pickups.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flagfall.functions.clock import month_of
-from flagfall.functions.columns import with_columns
 from flagfall.operators.cleaning import clean
-from flagfall.operators.features import WITHIN_SPEED_CAP
+from flagfall.operators.features import within_speed_cap
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.quality.duplicates import TRIP_KEY
 from flagfall.quality.revenue import REVERSAL_KEY, charges_and_reversals
@@ -23,7 +22,7 @@ class TripDeduplication(StreamJob):
     """Passes each valid trip on once, in the columns of the clean table, however late its copies come."""
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        valid = with_columns(clean(raw).where(WITHIN_SPEED_CAP), month=month_of("pickup_datetime"))
+        valid = _with_month(clean(raw).where(within_speed_cap()))
         return {"trips": valid.writeStream.foreachBatch(self._append_unseen)}
 
     def read(self) -> DataFrame:
@@ -31,44 +30,45 @@ class TripDeduplication(StreamJob):
 
     def _append_unseen(self, batch: DataFrame, batch_id: int) -> None:
         passed_on = self.table("trips")
-        unseen = batch.dropDuplicates(["month", *TRIP_KEY])
+        key = [*TRIP_KEY, "month"]
+        unseen = batch.dropDuplicates(key)
         if batch_id > 0:
-            earlier = _same_months(passed_on.read_all(batch_id), _months_of(batch))
-            unseen = unseen.join(earlier, ["month", *TRIP_KEY], "left_anti").select(*batch.columns)
-        passed_on.publish(unseen, batch_id + 1, ["month"])
+            earlier = passed_on.read_all(batch_id).where(_in_months_of(batch))
+            unseen = unseen.join(earlier, key, "left_anti").select(*batch.columns)
+        passed_on.publish(unseen.hint("rebalance", "month"), batch_id + 1, ["month"])
 
 
 class ReversalMatching(StreamJob):
     """Reports a reversed trip once, in the batch that brings the second of the trip and its reversal."""
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        entries = with_columns(charges_and_reversals(raw), month=month_of("pickup_datetime"))
-        return {"matches": entries.where("month IS NOT NULL").writeStream.foreachBatch(self._append_matches)}
+        entries = _with_month(charges_and_reversals(raw).where("pickup_datetime IS NOT NULL"))
+        return {"matches": entries.writeStream.foreachBatch(self._append_matches)}
 
     def read(self) -> DataFrame:
         return self.table("matches").read_all().select(*REVERSAL_KEY)
 
     def _append_matches(self, batch: DataFrame, batch_id: int) -> None:
         seen, matches = self.table("seen"), self.table("matches")
-        seen.publish(batch, batch_id + 1, ["is_reversal", "month"])
-        months = _months_of(seen.read(batch_id + 1))
-        entries = _same_months(seen.read_all(batch_id + 1), months)
+        seen.publish(batch, batch_id + 1, ["month"])
+        is_touched = _in_months_of(seen.read(batch_id + 1))
+        entries = seen.read_all(batch_id + 1).where(is_touched)
 
         # As a struct the key joins null with null.
-        key = f"struct({', '.join(REVERSAL_KEY)}) AS key"
-        open_reversals = entries.where("is_reversal").selectExpr(key).distinct()
+        key = F.struct(*REVERSAL_KEY).alias("key")
+        open_reversals = entries.where("is_reversal").select(key).distinct()
         if batch_id > 0:
-            reported = _same_months(matches.read_all(batch_id), months).selectExpr(key)
+            reported = matches.read_all(batch_id).where(is_touched).select(key)
             open_reversals = open_reversals.join(reported, "key", "left_anti")
-        trips = entries.where("NOT is_reversal").selectExpr(key, "month")
+        trips = entries.where("NOT is_reversal").select(key, "month")
         found = trips.join(broadcast_if_small(materialize(open_reversals)), "key", "left_semi")
-        matches.publish(found.select("key.*", "month").distinct(), batch_id + 1, ["month"])
+        matches.publish(found.select("key.*", "month").distinct(), batch_id + 1)
 
 
-def _months_of(batch: DataFrame) -> list[int]:
-    """The months in which a batch has pickups; the calendar bounds their number."""
-    return [row.month for row in batch.select("month").distinct().collect()]
+def _with_month(records: DataFrame) -> DataFrame:
+    return records.withColumn("month", month_of("pickup_datetime"))
 
 
-def _same_months(table: DataFrame, months: list[int]) -> DataFrame:
-    return table.where(F.col("month").isin(months))
+def _in_months_of(batch: DataFrame) -> Column:
+    """A filter for the months in which a batch has pickups; the calendar bounds their number."""
+    return F.col("month").isin([row.month for row in batch.select("month").distinct().collect()])

@@ -1,13 +1,13 @@
 """Monthly figures under late arrivals: a report that is always corrected, and books that close."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flagfall.functions.clock import month_in_name, month_label
-from flagfall.functions.columns import named, with_columns
-from flagfall.operators.features import PICKUP_MONTH, kept_trips
+from flagfall.functions.clock import month_in_name
+from flagfall.operators.features import kept_trips, pickup_month, with_year_month
 from flagfall.operators.measures import sum_columns
-from flagfall.reports.standard import MONTHLY
+from flagfall.reports.standard import MONTHLY, with_labels
 from flagfall.streaming.job import StreamJob, append_to_files, upsert_into
 
 GRACE_MONTHS = 1
@@ -18,7 +18,7 @@ class LiveMonthlyReport(StreamJob):
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
         sums = kept_trips(raw).groupBy(*MONTHLY.keys).agg(*sum_columns("trips", "revenue", "fares", "miles"))
-        return {"report": upsert_into(MONTHLY.columns_from(sums), self.table("report"), MONTHLY.keys)}
+        return {"report": upsert_into(MONTHLY.publish(with_labels(sums)), self.table("report"), MONTHLY.keys)}
 
     def read(self) -> DataFrame:
         return self.table("report").read().orderBy(*MONTHLY.keys)
@@ -32,23 +32,22 @@ class MonthlyBooks(StreamJob):
     """
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        dated = with_columns(kept_trips(raw), months_late=f"{month_in_name('source_file')} - {PICKUP_MONTH}")
-        on_time = f"months_late BETWEEN 0 AND {GRACE_MONTHS}"
-        figures = {
-            "booked_trips": f"count_if({on_time})",
-            "late_trips": f"count_if(months_late > {GRACE_MONTHS})",
-            "future_trips": "count_if(months_late < 0)",
-            "booked_revenue_usd": f"sum(IF({on_time}, total_amount, 0))",
-        }
+        dated = kept_trips(raw).withColumn("months_late", month_in_name("source_file") - pickup_month())
+        months_late = F.col("months_late")
+        is_booked, is_future = months_late.between(0, GRACE_MONTHS), months_late < 0
         books = (
-            dated.groupBy(*named(month=PICKUP_MONTH))
-            .agg(*named(**figures))
+            dated.groupBy(pickup_month())
+            .agg(
+                F.count_if(is_booked).alias("booked_trips"),
+                F.count_if(months_late > GRACE_MONTHS).alias("late_trips"),
+                F.count_if(is_future).alias("future_trips"),
+                F.sum(F.when(is_booked, F.col("total_amount")).otherwise(0)).alias("booked_revenue_usd"),
+            )
             .where("booked_trips + late_trips + future_trips > 0")
-            .select(*named(year_month=month_label("month")), *figures)
         )
-        set_aside = with_columns(dated.where(f"NOT {on_time}"), reason="IF(months_late < 0, 'future', 'late')")
+        set_aside = dated.where(~is_booked).withColumn("reason", F.when(is_future, "future").otherwise("late"))
         return {
-            "books": upsert_into(books, self.table("books"), ["year_month"]),
+            "books": upsert_into(with_year_month(books), self.table("books"), ["year_month"]),
             "set_aside": append_to_files(set_aside, f"{self.folder}/set_aside"),
         }
 

@@ -1,9 +1,9 @@
 """Cleaning and transforming trip files as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flagfall.functions.columns import named
 from flagfall.operators.features import kept_trips
 from flagfall.quality.rejects import rejected_records
 from flagfall.streaming.job import StreamJob, append_to_files
@@ -26,14 +26,14 @@ class TripStaging(StreamJob):
 
     def read(self) -> DataFrame:
         """Per file: its kept and its rejected rows, and the revenue of the kept ones."""
-        kept = self.trips().selectExpr("source_file", "true AS kept", "total_amount")
-        rejected = self.quarantined().selectExpr("source_file", "false AS kept", "0D AS total_amount")
+        kept = self.trips().select("source_file", F.lit(True).alias("is_kept"), "total_amount")
+        rejected = self.quarantined().select("source_file", F.lit(False), F.lit(0.0))
         return (
             kept.union(rejected)
             .groupBy("source_file")
             .agg(
-                *named(
-                    kept_rows="count_if(kept)", rejected_rows="count_if(NOT kept)", total_revenue_usd="sum(total_amount)"
-                )
+                F.count_if("is_kept").alias("kept_rows"),
+                F.count_if(~F.col("is_kept")).alias("rejected_rows"),
+                F.sum("total_amount").alias("total_revenue_usd"),
             )
         )
