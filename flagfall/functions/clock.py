@@ -21,7 +21,7 @@ HOURS_PER_DAY = 24
 
 _EPOCH = date(1970, 1, 1)
 _SECONDS_FROM_YEAR_1_TO_1970 = int((_EPOCH - date.min).total_seconds())
-_YEAR_AND_MONTH = "([0-9]{4})-(0[1-9]|1[0-2])"
+_YEAR_AND_MONTH = "[0-9]{4}-(0[1-9]|1[0-2])"
 
 
 def midnight_of(day: date) -> Column:
@@ -34,9 +34,9 @@ def epoch_seconds(time: ColumnOrName) -> Column:
 
     ``unix_timestamp`` is by far the cheapest way, but cuts upwards before 1970, where a reset clock can land.
     """
-    from_year_1 = F.timestamp_diff("SECOND", midnight_of(date.min), time)
-    is_before_1970 = as_column(time) < midnight_of(_EPOCH)
-    return F.when(is_before_1970, from_year_1 - _SECONDS_FROM_YEAR_1_TO_1970).otherwise(F.unix_timestamp(time))
+    time = as_column(time)
+    counted_from_year_1 = (time - midnight_of(date.min)).cast("bigint") - _SECONDS_FROM_YEAR_1_TO_1970
+    return F.when(time < midnight_of(_EPOCH), counted_from_year_1).otherwise(F.unix_timestamp(time))
 
 
 def epoch_micros(time: ColumnOrName) -> Column:
@@ -78,5 +78,4 @@ def month_label(number: ColumnOrName) -> Column:
 
 def month_in_name(file_name: ColumnOrName) -> Column:
     """The month number of the first valid ``YYYY-MM`` in a file name; null if there is none."""
-    year, month = (F.regexp_extract(file_name, _YEAR_AND_MONTH, group).try_cast("int") for group in (1, 2))
-    return month_number(year, month)
+    return month_of(F.regexp_extract(file_name, _YEAR_AND_MONTH, 0).try_cast("date"))

@@ -28,7 +28,12 @@ def kept_trips(raw: DataFrame) -> DataFrame:
 
 def transform(clean_trips: DataFrame) -> DataFrame:
     """Add the features to clean trips and drop those with an impossible speed."""
-    return clean_trips.where(within_speed_cap()).withColumns(_features())
+    return clean_trips.where(within_speed_cap()).withColumns(_features()).withColumns(_rounded_ratios())
+
+
+def kept_records(raw: DataFrame) -> DataFrame:
+    """The same rows as ``kept_trips``, in the columns of the clean table."""
+    return clean(raw).where(within_speed_cap())
 
 
 def on_routes(trips: DataFrame) -> DataFrame:
@@ -79,7 +84,6 @@ def with_year_month(months: DataFrame) -> DataFrame:
 @cache
 def _features() -> dict[str, Column]:
     fare = F.col("fare_amount")
-    tip_percentage = F.when(fare > 0, F.try_divide("tip_amount", fare) * 100).otherwise(0)
     return {
         "pickup_hour": F.hour("pickup_datetime"),
         "dropoff_hour": F.hour("dropoff_datetime"),
@@ -88,12 +92,17 @@ def _features() -> dict[str, Column]:
         "pickup_month": F.month("pickup_datetime"),
         "pickup_year": F.year("pickup_datetime"),
         "trip_duration_min": _rounded_minutes(),
-        "trip_speed_mph": two_decimals(_speed()),
-        "tip_percentage": two_decimals(tip_percentage),
+        "trip_speed_mph": _speed(),
+        "tip_percentage": F.when(fare > 0, F.try_divide("tip_amount", fare) * 100).otherwise(0),
         "payment_type_name": name_of_code("payment_type", PAYMENT_NAMES, OTHER_PAYMENT),
     }
 
 
+@cache
+def _rounded_ratios() -> dict[str, Column]:
+    return {name: two_decimals(name) for name in ("trip_speed_mph", "tip_percentage")}
+
+
 def _rounded_minutes() -> Column:
     """Whole seconds never fall on half a hundredth of a minute, so ``rint`` is exact here."""
     return F.rint(F.col("trip_duration_minutes") * 100) / 100

@@ -107,7 +107,7 @@ def _finished_earlier(spark: SparkSession, paths: RunPaths, inputs: dict, stages
         return []
     try:
         progress = json.loads(filesystem.read_text(spark, _progress_file(paths)))
-    except json.JSONDecodeError:
+    except ValueError:
         logger.warning("the record of progress is cut off; starting over")
         return []
     if progress["inputs"] != inputs:

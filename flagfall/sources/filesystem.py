@@ -5,15 +5,22 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as its object."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    """The matches as a Java array, which stays in the JVM however long it is."""
+    files, location = _locate(spark, f"{literal_glob(folder)}/{pattern}")
+    return files.globStatus(location) or []
+
+
 def literal_glob(path: str) -> str:
     """A glob pattern that matches exactly this path."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -40,22 +47,29 @@ def contains(spark: SparkSession, folder: str, path: str) -> bool:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern. Meant for short listings."""
-    files, location = _locate(spark, f"{literal_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in files.globStatus(location) or []]
+    return [status.getPath().toString() for status in _glob(spark, folder, pattern)]
 
 
 def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether any path below a folder matches a glob pattern."""
-    files, location = _locate(spark, f"{literal_glob(folder)}/{pattern}")
-    return bool(files.globStatus(location))
+    return len(_glob(spark, folder, pattern)) > 0
+
+
+def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether every name in a folder matches a glob pattern. True for an empty or absent folder."""
+    return len(_glob(spark, folder, pattern)) == len(_glob(spark, folder, "*"))
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """A small UTF-8 file as text."""
+    """A small UTF-8 file as text. Raises ``ValueError`` if it is damaged."""
     files, location = _locate(spark, path)
     stream = files.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
+    except Py4JJavaError as error:
+        if "ChecksumException" in str(error):
+            raise ValueError(f"{path} does not match its checksum") from error
+        raise
     finally:
         stream.close()
 

@@ -6,12 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flagfall.functions.columns import as_rows, is_missing
 from flagfall.operators.cleaning import normalize_times, time_renames
 from flagfall.operators.frames import union_by_name
 from flagfall.sources import filesystem
-from flagfall.sources.raw import data_entries, parquet_only, with_source_file
+from flagfall.sources.raw import data_entries, parquet_only, read_raw_trips, with_source_file
 from flagfall.workspace import materialize
 
 _LISTING_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
@@ -58,20 +59,13 @@ def schema_drift(layouts: Mapping[str, DataFrame]) -> DataFrame:
 
 def _files_and_records(spark: SparkSession, folder: str) -> DataFrame:
     """A row with the ``length`` of each file, and a row that sums up the records of each delivery."""
-    entries = data_entries(spark, folder)
-    stored = parquet_only(spark).option("mergeSchema", True).parquet(entries).drop("source_file").schema
-    is_named_by_folder = filesystem.has_match(spark, folder, "source_file=*")
-
-    def scan(file_format: str, columns: str) -> DataFrame:
-        if not is_named_by_folder:
-            return with_source_file(parquet_only(spark).load(entries, file_format, columns))
-        # Spark would take the name 007 for a number, and it reads an empty name as null.
-        named = parquet_only(spark).load(entries, file_format, f"{columns}, source_file string")
-        return named.fillna("", "source_file")
-
-    files = scan("binaryFile", _LISTING_COLUMNS).select("source_file", "length")
+    files = _scan_by_delivery(spark, folder, "binaryFile", _LISTING_COLUMNS).select("source_file", "length")
+    if files.isEmpty():
+        stored = StructType.fromDDL("pickup_datetime timestamp_ntz")
+    else:
+        stored = read_raw_trips(spark, folder).drop("source_file").schema
     records = (
-        normalize_times(scan("parquet", stored.toDDL()))
+        normalize_times(_scan_by_delivery(spark, folder, "parquet", stored.toDDL()))
         .groupBy("source_file")
         .agg(
             F.count("*").alias("records"),
@@ -82,6 +76,14 @@ def _files_and_records(spark: SparkSession, folder: str) -> DataFrame:
     return union_by_name([files, records]).withColumn("column_count", F.lit(len(stored)))
 
 
+def _scan_by_delivery(spark: SparkSession, folder: str, file_format: str, columns: str) -> DataFrame:
+    """The given columns of a layout's files, with the name of their delivery in ``source_file``."""
+    if filesystem.has_match(spark, folder, "source_file=*"):
+        # Spark would take the name 007 for a number, and it reads an empty name as null.
+        return parquet_only(spark).load(folder, file_format, f"{columns}, source_file string").fillna("", "source_file")
+    return with_source_file(parquet_only(spark).load(data_entries(spark, folder), file_format, columns))
+
+
 def _columns_by_unified_name(layout: DataFrame) -> dict[str, tuple[str, str]]:
     renames = time_renames(layout)
     return {renames.get(name.lower(), name.lower()): (name, data_type) for name, data_type in layout.dtypes}

@@ -50,8 +50,10 @@ def with_source_file(scan: DataFrame) -> DataFrame:
     file_name = F.col("_metadata.file_name")
     folder_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     is_part = file_name.startswith("part-") & folder_name.endswith(".parquet")
-    own_name = ["source_file"] if has_column(scan, "source_file") else []
-    return scan.withColumn("source_file", F.coalesce(*own_name, F.when(is_part, folder_name), file_name))
+    encoded_name = F.when(is_part, folder_name).otherwise(file_name)
+    # Spark gives names as in a URI, where a plus sign stands for itself and not for a space.
+    name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
+    return scan.withColumn("source_file", F.coalesce("source_file", name) if has_column(scan, "source_file") else name)
 
 
 def folder_size(spark: SparkSession, path: str) -> FolderSize:

@@ -10,6 +10,9 @@ from flagfall.sources import filesystem
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# What Spark puts into a table's folder: part files, partition folders, markers and checksums.
+_OUTPUT_NAMES = "{part-*,*=*,_*,.*.crc}"
+
 # Whatever the cluster's defaults: replace the whole table, and mark it once all of it is there.
 _WRITE_OPTIONS = {
     "maxRecordsPerFile": 20_000_000,
@@ -30,7 +33,13 @@ class StoredTable(NamedTuple):
 
 
 def replace_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a frame as Parquet in place of earlier output. Every task writes its own files."""
+    """Write a frame as Parquet in place of earlier output. Every task writes its own files.
+
+    A path that holds anything but such output, finished or not, is refused, so a slip cannot cost raw files.
+    """
+    spark = frame.sparkSession
+    if filesystem.is_file(spark, path) or not filesystem.holds_only(spark, path, _OUTPUT_NAMES):
+        raise FileExistsError(f"{path} holds something other than an earlier table, and is not replaced")
     frame.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
 
 
@@ -61,8 +70,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
-def read_complete_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a stored table, refusing one whose write never finished."""
+def require_complete(spark: SparkSession, path: str) -> None:
     if not is_complete(spark, path):
         raise FileNotFoundError(f"there is no complete table at {path}")
+
+
+def read_complete_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored table, refusing one whose write never finished."""
+    require_complete(spark, path)
     return spark.read.parquet(path)

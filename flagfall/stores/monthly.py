@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.sources.sinks import read_complete_table, write_table
+from flagfall.sources.sinks import require_complete, write_table
 
 MONTH_COLUMNS = ("pickup_year", "pickup_month")
 
@@ -18,8 +18,9 @@ def write_by_month(trips: DataFrame, path: str) -> DataFrame:
 
 
 def read_month(spark: SparkSession, path: str, year: int, month: int) -> DataFrame:
-    """The stored trips of one month. No file of another month is scanned."""
-    return read_complete_table(spark, path).where((F.col("pickup_year") == year) & (F.col("pickup_month") == month))
+    """The stored trips of one month that has any. No other month's folder is listed or opened."""
+    require_complete(spark, path)
+    return spark.read.option("basePath", path).parquet(f"{path}/pickup_year={year}/pickup_month={month}")
 
 
 def describe_months(stored: DataFrame) -> DataFrame:

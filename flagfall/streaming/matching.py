@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flagfall.functions.clock import month_of
-from flagfall.operators.cleaning import clean
-from flagfall.operators.features import within_speed_cap
+from flagfall.operators.features import kept_records
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.quality.duplicates import TRIP_KEY
 from flagfall.quality.revenue import REVERSAL_KEY, charges_and_reversals
@@ -22,8 +21,7 @@ class TripDeduplication(StreamJob):
     """Passes each valid trip on once, in the columns of the clean table, however late its copies come."""
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        valid = _with_month(clean(raw).where(within_speed_cap()))
-        return {"trips": valid.writeStream.foreachBatch(self._append_unseen)}
+        return {"trips": _with_month(kept_records(raw)).writeStream.foreachBatch(self._append_unseen)}
 
     def read(self) -> DataFrame:
         return self.table("trips").read_all().drop("month", "version")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flagfall.functions.clock import month_in_name
-from flagfall.operators.features import kept_trips, pickup_month, with_year_month
+from flagfall.functions.clock import month_in_name, month_of
+from flagfall.operators.features import kept_records, kept_trips, with_year_month
 from flagfall.operators.measures import sum_columns
 from flagfall.reports.standard import MONTHLY, with_labels
 from flagfall.streaming.job import StreamJob, append_to_files, upsert_into
@@ -32,11 +32,12 @@ class MonthlyBooks(StreamJob):
     """
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        dated = kept_trips(raw).withColumn("months_late", month_in_name("source_file") - pickup_month())
+        month = month_of("pickup_datetime")
+        dated = kept_records(raw).withColumn("months_late", month_in_name("source_file") - month)
         months_late = F.col("months_late")
-        is_booked, is_future = months_late.between(0, GRACE_MONTHS), months_late < 0
+        is_booked, is_future = months_late.isin(*range(GRACE_MONTHS + 1)), months_late < 0
         books = (
-            dated.groupBy(pickup_month())
+            dated.groupBy(month.alias("month"))
             .agg(
                 F.count_if(is_booked).alias("booked_trips"),
                 F.count_if(months_late > GRACE_MONTHS).alias("late_trips"),

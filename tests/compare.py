@@ -31,6 +31,11 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in arrow.columns)))
 
 
+def column_of(table: DataFrame, name: str) -> list:
+    """The values of one column, in the order of the rows."""
+    return table.toArrow()[name].to_pylist()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str, *, slack: float = 1e-9) -> None:
     """The same column names, types and rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
@@ -38,6 +43,11 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str, *, slac
     assert_same_rows(rows_of(actual), rows_of(expected), slack=slack)
 
 
+def assert_same_table(actual: DataFrame, expected: DataFrame) -> None:
+    assert actual.dtypes == expected.dtypes
+    assert_same_rows(rows_of(actual), rows_of(expected))
+
+
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple], *, slack: float = 1e-9) -> None:
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order)):

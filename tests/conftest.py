@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -12,13 +13,19 @@ from tests.records import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> Iterator[SparkSession]:
+def shared_dir(tmp_path_factory) -> Path:
+    """What stands for the cluster's shared folder."""
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(shared_dir, tmp_path_factory) -> Iterator[SparkSession]:
     """A time zone with daylight saving shows up any result that depends on the session's zone."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.checkpoint.dir": str(shared_dir),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = get_spark("local[*]", settings)
@@ -33,6 +40,12 @@ def sample_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Ten times as many, which is enough to make samples and sketches lose detail."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """A few thousand trips that are crowded, tied and odd in every way the tests can think of."""

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from flagfall.operators.cleaning import TIME_COLUMN_NAMES
 from flagfall.operators.features import kept_trips
@@ -98,7 +99,12 @@ def arrow_table(rows: Iterable[dict], table: str = "trips") -> pa.Table:
 
 def frame(spark: SparkSession, rows: Iterable[dict], table: str = "trips") -> DataFrame:
     """The rows in the columns of the named table."""
-    return spark.createDataFrame(arrow_table(rows, table))
+    return from_arrow(spark, arrow_table(rows, table))
+
+
+def from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """Times stay without a zone, as they do when read from a file."""
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
 
 def kept(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
@@ -117,3 +123,8 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     for table in COLUMNS:
         write_file(folder / f"{table}.parquet", tables.get(table, ZONES if table == "zones" else []), table)
     return str(folder)
+
+
+def file_contents(folder: Path) -> dict[Path, bytes]:
+    """Every file below a folder with its bytes, to show later that none was touched."""
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
