@@ -1,11 +1,12 @@
 """What the trips say about the fleet: how many cabs are busy, how soon one is free, and which rides could share.
 
 These are questions about overlapping or nearby times. None is answered by pairing trips. Copies are combined
-before the shuffle, and running sums or maxima are taken within short stretches of time, so a busy zone, route or
-day is spread over many tasks. Windows name the stretch first, because Spark sorts fastest on a varied first key.
+before the shuffle, and running sums or maxima are taken within single minutes or hours, so a busy zone, route or
+day is spread over many tasks. An hour that is still crowded is split further. Windows name the minute or hour
+first, because Spark sorts fastest on a varied first key.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import (
@@ -17,6 +18,7 @@ from flagfall.functions.clock import (
     time_slot,
 )
 from flagfall.functions.columns import as_rows
+from flagfall.operators.crowding import crowded_groups, split_crowded
 from flagfall.operators.features import ROUTE, on_routes
 
 POOLING_SECONDS = 300
@@ -52,15 +54,21 @@ def daily_peak_load(trips: DataFrame) -> DataFrame:
         .agg(F.sum("change").alias("change"))
         .withColumn("minute", time_slot("instant", SECONDS_PER_MINUTE))
         .withColumn("rise", F.sum("change").over(minute_so_far))
+        .withColumn("is_highest", F.col("rise") == F.max("rise").over(Window.partitionBy("minute")))
         .groupBy("minute")
-        .agg(F.sum("change").alias("change"), F.max("rise").alias("rise"), _first_instant_of_max("rise").alias("instant"))
+        .agg(
+            F.sum("change").alias("change"),
+            F.max("rise").alias("rise"),
+            F.min(F.when(F.col("is_highest"), F.col("instant"))).alias("instant"),
+        )
     )
     earlier_minutes = Window.partitionBy("trip_date").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    first_at_peak = F.min_by("instant", F.struct(F.negative("level"), "instant"))
     return (
         minutes.withColumn("trip_date", F.to_date("instant"))
         .withColumn("level", F.zeroifnull(F.sum("change").over(earlier_minutes)) + F.col("rise"))
         .groupBy("trip_date")
-        .agg(F.max("level").alias("peak_trips"), _first_instant_of_max("level").alias("peak_at"))
+        .agg(F.max("level").alias("peak_trips"), first_at_peak.alias("peak_at"))
         .where("peak_trips > 0")
     )
 
@@ -68,23 +76,15 @@ def daily_peak_load(trips: DataFrame) -> DataFrame:
 def gaps_after_dropoff(trips: DataFrame) -> DataFrame:
     """Per zone and pickup hour: the pickups that follow a drop-off in that zone within an hour, and their mean gap.
 
-    This is an as-of join, done one zone and clock hour at a time. Each hour is handed the last drop-off of the
-    hour before, as an event without an instant, which sorts first.
+    This is an as-of join, done one zone and clock hour at a time.
     """
-    nothing, no_pickup = F.lit(None), F.lit(0)
-    events = as_rows(
-        ("zone", "hour", "instant", "pickups", "freed_at"),
-        ("pulocationid", _hour_of(F.col("start")), "start", F.lit(1), nothing),
-        ("dolocationid", _hour_of(F.col("end")), "end", no_pickup, "end"),
-        ("dolocationid", _hour_of(F.col("end")) + 1, nothing, no_pickup, "end"),
-    )
-    hour_so_far = Window.partitionBy("hour", "zone").orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
+    keys = ["hour", "zone"]
+    events = _zone_events(trips)
+    last_dropoff = F.max("freed_at").alias("freed_at")
+    instants = events.groupBy(*keys, "instant").agg(F.sum("pickups").alias("pickups"), last_dropoff)
+    hour_so_far = Window.partitionBy(*keys, "part").orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
     gaps = (
-        trips.withColumns({"start": epoch_micros("pickup_datetime"), "end": epoch_micros("dropoff_datetime")})
-        .select(events)
-        .where("zone IS NOT NULL")
-        .groupBy("hour", "zone", "instant")
-        .agg(F.sum("pickups").alias("pickups"), F.max("freed_at").alias("freed_at"))
+        split_crowded(instants, crowded_groups(events, keys), period=_MICROS_PER_HOUR, summary=[last_dropoff])
         .withColumn("gap", (F.col("instant") - F.max("freed_at").over(hour_so_far)) / MICROS_PER_SECOND)
         .where("pickups > 0")
     )
@@ -101,42 +101,69 @@ def pooling_potential(trips: DataFrame) -> DataFrame:
     """Per pickup zone: its rides, the pairs of rides that could share a cab, and the rides in such a pair.
 
     Two rides could share if they have the same route, start within ``POOLING_SECONDS`` and fit the seats.
-    Pairs are counted, never listed. Each route is cut into hours, which borrow the rides just beyond their edges.
+    Pairs are counted, never listed.
     """
-    start = F.col("start")
-    hours_in_reach = F.sequence(_hour_of(start - _POOLING_MICROS), _hour_of(start + _POOLING_MICROS))
-    rides = (
-        on_routes(trips)
-        .select(*RIDE_KEY)
-        .distinct()
-        .withColumn("start", epoch_micros("pickup_datetime"))
-        .withColumn("hour", F.explode(hours_in_reach))
-        .withColumn("partners", _partners())
-        .where(F.col("hour") == _hour_of(start))
+    keys = ["hour", *ROUTE]
+    records = on_routes(trips).select(*RIDE_KEY)
+    starts = split_crowded(
+        _starts_by_hour(records.distinct()),
+        crowded_groups(_starts_by_hour(records), keys),
+        period=_POOLING_MICROS,
+        summary=[F.sum("rides").alias("rides")],
+        kept_apart=["seats"],
     )
-    zones = rides.groupBy("pulocationid").agg(
-        F.count("*").alias("ride_count"),
-        F.expr("sum(partners) DIV 2").alias("pair_count"),
-        F.count_if(F.col("partners") > 0).alias("poolable_rides"),
+    zones = (
+        starts.withColumn("partners", _partners(Window.partitionBy(*keys, "part").orderBy("instant")))
+        .where((F.col("hour") == _hour_of(F.col("instant"))) & ~F.col("is_stand_in"))
+        .groupBy("pulocationid")
+        .agg(
+            F.count("*").alias("ride_count"),
+            F.expr("sum(partners) DIV 2").alias("pair_count"),
+            F.count_if(F.col("partners") > 0).alias("poolable_rides"),
+        )
     )
     return zones.withColumn("poolable_share", F.col("poolable_rides") / F.col("ride_count"))
 
 
-def _partners() -> Column:
+def _zone_events(trips: DataFrame) -> DataFrame:
+    """Each trip's pickup and drop-off. The drop-off is also handed to the next hour, just before that begins."""
+    next_hour = _hour_of(F.col("end")) + 1
+    events = as_rows(
+        ("zone", "hour", "instant", "pickups", "freed_at"),
+        ("pulocationid", _hour_of(F.col("start")), "start", F.lit(1), F.lit(None)),
+        ("dolocationid", _hour_of(F.col("end")), "end", F.lit(0), "end"),
+        ("dolocationid", next_hour, next_hour * _MICROS_PER_HOUR - 1, F.lit(0), "end"),
+    )
+    times = {"start": epoch_micros("pickup_datetime"), "end": epoch_micros("dropoff_datetime")}
+    return trips.withColumns(times).select(events).where("zone IS NOT NULL")
+
+
+def _starts_by_hour(rides: DataFrame) -> DataFrame:
+    """Each ride in its own hour, and in the neighbouring hour too if it starts within reach of that."""
+    instant = F.col("instant")
+    hours_in_reach = F.sequence(_hour_of(instant - _POOLING_MICROS), _hour_of(instant + _POOLING_MICROS))
+    return rides.select(
+        *ROUTE,
+        epoch_micros("pickup_datetime").alias("instant"),
+        F.ceil("passenger_count").alias("seats"),
+        F.lit(1).alias("rides"),
+    ).withColumn("hour", F.explode(hours_in_reach))
+
+
+def _partners(in_order: WindowSpec) -> Column:
     """How many other rides a ride could share with.
 
     That is the difference of two running counts of the parties small enough to join it. A sliding frame would
     say the same, but Spark would recount it for every ride.
     """
-    in_order = Window.partitionBy("hour", *ROUTE).orderBy("start")
     until_reach_ends = in_order.rangeBetween(Window.unboundedPreceding, _POOLING_MICROS)
     before_reach_begins = in_order.rangeBetween(Window.unboundedPreceding, -_POOLING_MICROS - 1)
-    seats = F.ceil("passenger_count")
+    seats, rides = F.col("seats"), F.col("rides")
     by_seats_taken = []
     for taken in range(1, CAB_SEATS):
-        fitting = F.count_if(seats <= CAB_SEATS - taken)
+        fitting = F.sum(F.when(seats <= CAB_SEATS - taken, rides).otherwise(0))
         itself = int(2 * taken <= CAB_SEATS)
-        others = fitting.over(until_reach_ends) - fitting.over(before_reach_begins) - itself
+        others = fitting.over(until_reach_ends) - F.coalesce(fitting.over(before_reach_begins), F.lit(0)) - itself
         by_seats_taken.append(F.when(seats == taken, others))
     return F.coalesce(*by_seats_taken, F.lit(0))
 
@@ -144,7 +171,3 @@ def _partners() -> Column:
 def _hour_of(micros: Column) -> Column:
     """Hours since 1970, rounded down in exact integer arithmetic."""
     return F.call_function("div", micros - F.pmod(micros, _MICROS_PER_HOUR), F.lit(_MICROS_PER_HOUR))
-
-
-def _first_instant_of_max(column: str) -> Column:
-    return F.min_by("instant", F.struct(F.negative(column), "instant"))

@@ -1,18 +1,24 @@
 """Properties of the plans that cost nothing on small tables and decide everything on large ones."""
 
+import random
 import re
+from datetime import datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from flagfall.catalog import all_queries
-from flagfall.operators import joins
+from flagfall.analytics.queries import pickup_gap_after_dropoff, poolable_trips
+from flagfall.catalog import all_queries, sql_for
+from flagfall.operators import crowding, joins
 from flagfall.plans.interactive import explain_text
 from flagfall.reports.dashboard import trip_facts
 from flagfall.reports.queries import borough_analysis, hourly_analysis
 from flagfall.sources.tables import LAYOUT_TABLES, Tables
 from flagfall.workspace import materialize, new_work_folder, shared_folder
-from tests.compare import assert_same_table
+from tests import awkward
+from tests.compare import assert_matches_sql, assert_same_table
+from tests.records import trip, write_tables
 
 # The JVM never compiles a method of more bytes than this, and runs it several times slower.
 JIT_LIMIT = 8_000
@@ -93,6 +99,33 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, awkward_dir, settin
     assert_same_table(shuffled, broadcast)
 
 
+@pytest.mark.parametrize("crowded_rows", [1, 20])
+@pytest.mark.parametrize("query", [pickup_gap_after_dropoff, poolable_trips])
+def test_splitting_crowded_hours_changes_no_result(spark, tmp_path, monkeypatch, query, crowded_rows):
+    rng = random.Random(2)
+    offsets = [timedelta(seconds=30 * rng.randrange(300), microseconds=rng.randrange(-1, 2)) for _ in range(3_000)]
+    crowd = [
+        trip(datetime(2023, 6, 1, 22) + offset, passenger_count=rng.randint(1, 9), dolocationid=rng.choice([1, 2]))
+        for offset in offsets
+    ]
+    data_dir = write_tables(tmp_path, trips=awkward.tables()["trips"] + crowd)
+    monkeypatch.setattr(crowding, "CROWDED_ROWS", crowded_rows)
+    assert_matches_sql(query(spark, data_dir), data_dir, sql_for(query))
+
+
+def test_a_group_with_a_third_of_all_rows_is_split_evenly_and_the_others_stay_whole(spark):
+    rows = 3 * (crowding.CROWDED_ROWS + 200_000)
+    events = spark.range(rows).selectExpr("IF(id % 3 = 0, -1, id % 1000) AS zone", "id AS instant", "1 AS n")
+    crowded = crowding.crowded_groups(events, ["zone"])
+    parts = crowding.split_crowded(events, crowded, period=rows // 10, summary=[F.sum("n").alias("n")])
+
+    sizes = parts.groupBy("zone", "part").agg(F.count("*").alias("rows"), F.sum("n").alias("n")).collect()
+
+    assert max(size.rows for size in sizes) < rows / 50
+    assert {size.n for size in sizes if size.zone == -1} == {rows // 3}
+    assert {size.part for size in sizes if size.zone != -1} == {0}
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, shared_dir):
     before = set(shared_dir.rglob("rdd-*"))
     numbers = materialize(spark.range(3))
