@@ -54,21 +54,15 @@ def daily_peak_load(trips: DataFrame) -> DataFrame:
         .agg(F.sum("change").alias("change"))
         .withColumn("minute", time_slot("instant", SECONDS_PER_MINUTE))
         .withColumn("rise", F.sum("change").over(minute_so_far))
-        .withColumn("is_highest", F.col("rise") == F.max("rise").over(Window.partitionBy("minute")))
         .groupBy("minute")
-        .agg(
-            F.sum("change").alias("change"),
-            F.max("rise").alias("rise"),
-            F.min(F.when(F.col("is_highest"), F.col("instant"))).alias("instant"),
-        )
+        .agg(F.sum("change").alias("change"), F.max("rise").alias("rise"), _first_at_highest("rise").alias("instant"))
     )
     earlier_minutes = Window.partitionBy("trip_date").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    first_at_peak = F.min_by("instant", F.struct(F.negative("level"), "instant"))
     return (
         minutes.withColumn("trip_date", F.to_date("instant"))
         .withColumn("level", F.zeroifnull(F.sum("change").over(earlier_minutes)) + F.col("rise"))
         .groupBy("trip_date")
-        .agg(F.max("level").alias("peak_trips"), first_at_peak.alias("peak_at"))
+        .agg(F.max("level").alias("peak_trips"), _first_at_highest("level").alias("peak_at"))
         .where("peak_trips > 0")
     )
 
@@ -171,3 +165,8 @@ def _partners(in_order: WindowSpec) -> Column:
 def _hour_of(micros: Column) -> Column:
     """Hours since 1970, rounded down in exact integer arithmetic."""
     return F.call_function("div", micros - F.pmod(micros, _MICROS_PER_HOUR), F.lit(_MICROS_PER_HOUR))
+
+
+def _first_at_highest(column: str) -> Column:
+    """The earliest instant at which the column has its maximum."""
+    return F.min_by("instant", F.struct(F.negative(column), "instant"))

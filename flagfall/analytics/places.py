@@ -1,9 +1,12 @@
 """Work on the older files, which give coordinates in place of zone ids."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.columns import as_rows
+from flagfall.functions.columns import as_rows, has_column
+from flagfall.operators.frames import union_by_name
 from flagfall.operators.geometry import PolygonIndex
 from flagfall.operators.graphs import connected_components
 from flagfall.workspace import materialize
@@ -21,6 +24,18 @@ def with_zone_ids(records: DataFrame, shapes: DataFrame) -> DataFrame:
     return index.locate(records, "dropoff_longitude", "dropoff_latitude", "dolocationid")
 
 
+def with_pickup_ids(layouts: Iterable[DataFrame], shapes: DataFrame) -> DataFrame:
+    """The rows of all layouts as one table for the zone reports. Those without ``pulocationid`` are given it."""
+    index = PolygonIndex(shapes)
+
+    def located(layout: DataFrame) -> DataFrame:
+        if has_column(layout, "pulocationid"):
+            return layout
+        return index.locate(layout, "pickup_longitude", "pickup_latitude", "pulocationid")
+
+    return union_by_name(map(located, layouts))
+
+
 def hotspots(records: DataFrame) -> DataFrame:
     """Groups of dense grid cells that touch at a side or a corner, each named by its least cell."""
     dense = materialize(_dense_cells(records).withColumn("id", F.struct("x", "y")))

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.analytics import demand, fares, fleet, network, places, routes
 from flagfall.operators.features import ROUTE
+from flagfall.reports.standard import BOROUGH
 from flagfall.sources.layouts import COORDINATE_COLUMNS
 from flagfall.sources.sinks import write_table
-from flagfall.sources.tables import Tables
+from flagfall.sources.tables import LAYOUT_TABLES, Tables
 from flagfall.workspace import new_work_folder
 
 
@@ -93,6 +94,13 @@ def assign_zones_from_coordinates(spark: SparkSession, data_dir: str, output: st
     return stored.select("pickup_datetime", "dropoff_datetime", *COORDINATE_COLUMNS, *ROUTE)
 
 
+def borough_analysis_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The borough report over the files of all years, with the older trips placed by their coordinates."""
+    tables = Tables(spark, data_dir)
+    layouts = [tables.kept(name) for name in LAYOUT_TABLES]
+    return BOROUGH.over(places.with_pickup_ids(layouts, tables.read("zone_shapes")), tables.zones())
+
+
 def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The taxi stands and other dense patches among the pickups of the older records."""
     return places.hotspots(Tables(spark, data_dir).raw("trips_legacy"))

@@ -22,6 +22,7 @@ SHARED_SQL = (
     "operators/sql/checked_trips.sql",
     "operators/sql/timed_trips.sql",
     "operators/sql/kept_trips.sql",
+    "analytics/sql/located_records.sql",
     "reports/sql/standard_reports.sql",
     "sources/sql/layout_columns.sql",
     "sources/sql/lookup_edition.sql",

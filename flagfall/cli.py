@@ -58,7 +58,7 @@ def _list_jobs(args: argparse.Namespace) -> None:
 
 
 def _spark(args: argparse.Namespace) -> SparkSession:
-    return SparkSession.getActiveSession() or get_spark(args.master)
+    return SparkSession.getActiveSession() or get_spark(args.master, dict(args.conf))
 
 
 def _present(result: DataFrame, args: argparse.Namespace) -> None:
@@ -70,9 +70,15 @@ def _present(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flagfall", description="Taxi trip analytics on PySpark.")
     parser.add_argument("--master", help="Spark master, such as local[8]; by default that of the deployment")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     zones = argparse.ArgumentParser(add_help=False)

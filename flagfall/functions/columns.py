@@ -1,14 +1,25 @@
 """Finding, addressing and reshaping columns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import lru_cache, wraps
 from itertools import chain
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
 
+def built_once[T](build: Callable[[], T]) -> Callable[[], T]:
+    """Keep the expressions that a function builds for as long as the Spark context lives.
+
+    Each operator on a column is several calls into the JVM, which adds up for what every job uses.
+    """
+    by_context = lru_cache(maxsize=1)(lambda context: build())
+    return wraps(build)(lambda: by_context(SparkContext.getOrCreate()))
+
+
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 

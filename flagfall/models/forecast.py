@@ -1,13 +1,14 @@
 """Forecasting each zone's daily pickups.
 
-A forecast is the zone's weekly level, an exponentially weighted mean of past weeks, times the weekday's share of
-the zone's trips. Quiet zones borrow that pattern from the city. The trips are scanned once; all the rest works on
-one row per zone and day.
+A forecast is the product of three parts: the city's trips per week, the zone's share of them, and the weekday's
+share of the zone's trips. The first moves with the seasons and rests on many trips, so it follows the last weeks
+closely. The shares are steady but noisy, so they have a long memory. The trips are scanned once; all the rest
+works on one row per zone and day.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.analytics.demand import daily_pickups
@@ -15,12 +16,14 @@ from flagfall.functions.clock import midnight_of
 from flagfall.workspace import materialize
 
 HISTORY_WEEKS = 104
-# A week counts half as much towards the level as one this many weeks later.
-LEVEL_HALF_LIFE_WEEKS = 8
+# A week counts half as much as one this many weeks later.
+CITY_HALF_LIFE_WEEKS = 1
+ZONE_HALF_LIFE_WEEKS = 26
 # A zone's own weekday pattern counts as much as the city's once it rests on this many trips.
 PATTERN_PRIOR_TRIPS = 200
-# A past day counts with at most this multiple of the zone's median day, so that a one-off event is not repeated.
-MAX_MEDIAN_DAYS = 4
+# A day was a one-off event if it exceeds this multiple of the zone's median day by this many standard deviations.
+EVENT_MEDIANS = 2
+EVENT_DEVIATIONS = 4
 
 
 def forecast_demand(trips: DataFrame, zones: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -32,44 +35,56 @@ def forecast_demand(trips: DataFrame, zones: DataFrame, start: date, days: int =
         .select("pulocationid", "pickup_date", "trip_count")
         .toDF("locationid", "day", "actual_trips")
     )
-    history = _history(counts, start)
+    history = materialize(_history(counts, start))
     zone_weekdays = history.groupBy("locationid", "weekday").agg(F.sum("trips").alias("weekday_trips"))
-    zone_weeks = history.groupBy("locationid").agg(
-        F.sum("trips").alias("zone_trips"), F.sum(F.col("trips") * F.col("weight")).alias("weighted_trips")
-    )
-    level = F.col("weighted_trips") / _total_weight(history)
     borrowed_trips = PATTERN_PRIOR_TRIPS * F.col("city_share")
-    share = (F.col("weekday_trips") + borrowed_trips) / (F.col("zone_trips") + PATTERN_PRIOR_TRIPS)
+    weekday_share = (F.col("weekday_trips") + borrowed_trips) / (F.col("zone_trips") + PATTERN_PRIOR_TRIPS)
     return (
         zones.select("locationid", F.explode(F.sequence(F.lit(start), F.lit(end - timedelta(days=1)))).alias("day"))
         .withColumn("weekday", F.dayofweek("day"))
-        .join(zone_weeks, "locationid", "left")
+        .join(_zone_levels(history), "locationid", "left")
         .join(zone_weekdays, ["locationid", "weekday"], "left")
         .join(counts, ["locationid", "day"], "left")
-        .join(_city_shares(history), "weekday", "left")
+        .join(_city_pattern(history), "weekday", "left")
         .fillna(0)
-        .select("locationid", "day", "actual_trips", level * share)
+        .select("locationid", "day", "actual_trips", F.col("weekly_trips") * weekday_share)
         .toDF("locationid", "forecast_date", "actual_trips", "forecast_trips")
     )
 
 
 def _history(counts: DataFrame, start: date) -> DataFrame:
-    """The days before ``start`` with their ``weekday``, the ``weight`` of their week and their capped ``trips``."""
-    weeks_ago = F.floor((F.datediff(F.lit(start), "day") - 1) / 7)
-    median_day = F.median("actual_trips").over(Window.partitionBy("locationid"))
-    return counts.where(F.col("day") < start).select(
-        "locationid",
-        F.dayofweek("day").alias("weekday"),
-        F.pow(0.5, weeks_ago / LEVEL_HALF_LIFE_WEEKS).alias("weight"),
-        F.least("actual_trips", median_day * MAX_MEDIAN_DAYS).alias("trips"),
+    """The days before ``start``. A day with an event counts as a median day, so that the event is not repeated."""
+    trips, median_day = F.col("actual_trips"), F.col("median_day")
+    is_event = trips > EVENT_MEDIANS * median_day + EVENT_DEVIATIONS * F.sqrt(median_day)
+    return (
+        counts.where(F.col("day") < start)
+        .withColumn("median_day", F.median(trips).over(Window.partitionBy("locationid")))
+        .select(
+            "locationid",
+            F.dayofweek("day").alias("weekday"),
+            F.floor((F.datediff(F.lit(start), "day") - 1) / 7).alias("weeks_ago"),
+            F.when(is_event, median_day).otherwise(trips).alias("trips"),
+        )
     )
 
 
-def _total_weight(history: DataFrame) -> float:
-    """Only weeks in which the city has records count, so that a short history does not drag levels down."""
-    return history.select(F.sum_distinct("weight")).first()[0] or 1.0
+def _zone_levels(history: DataFrame) -> DataFrame:
+    """Each zone's expected ``weekly_trips``, and the ``zone_trips`` of its whole history."""
+    city_weight = _weight(CITY_HALF_LIFE_WEEKS)
+    remembered_trips = F.sum(F.col("trips") * _weight(ZONE_HALF_LIFE_WEEKS))
+    # Only weeks in which the city has records count, so that a short history does not drag the level down.
+    weeks = history.groupBy("weeks_ago").agg(F.sum("trips").alias("trips"))
+    city_level = F.sum(F.col("trips") * city_weight) / F.sum(city_weight)
+    scale = weeks.select(city_level / remembered_trips).first()[0] or 0.0
+    return history.groupBy("locationid").agg(
+        (remembered_trips * scale).alias("weekly_trips"), F.sum("trips").alias("zone_trips")
+    )
 
 
-def _city_shares(history: DataFrame) -> DataFrame:
+def _city_pattern(history: DataFrame) -> DataFrame:
     weekdays = history.groupBy("weekday").agg(F.sum("trips").alias("trips"))
     return weekdays.select("weekday", (F.col("trips") / F.sum("trips").over(Window.partitionBy())).alias("city_share"))
+
+
+def _weight(half_life_weeks: float) -> Column:
+    return F.pow(0.5, F.col("weeks_ago") / half_life_weeks)

@@ -6,6 +6,9 @@ the trips are scanned once, however many passes the optimiser takes. Categories
 one needs no special care.
 """
 
+import logging
+import math
+
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.clock import HOURS_PER_DAY
 from flagfall.models.tariff import meter_was_stopped
 from flagfall.operators.features import has_recorded_tip, is_weekend
+from flagfall.operators.frames import literal_table, union_by_name
 from flagfall.workspace import materialize
 
 GENEROUS_TIP_PERCENTAGE = 20
@@ -26,18 +30,24 @@ MIN_MINUTES, MAX_MINUTES = 1.0, 1440.0
 _DURATION_CATEGORIES = ["pulocationid", "day_type_hour"]
 _TIP_CATEGORIES = ["pulocationid", "pickup_hour", "vendorid"]
 
+# What each model assumes before it has seen a trip, as log amount and label: five minutes a mile, and even odds.
+_DURATION_PRIOR = [(math.log(miles), math.log(5 * miles)) for miles in (1, 4)]
+_TIP_PRIOR = [(math.log(10), 0.0), (math.log(10), 1.0)]
+
 _BAND_WIDTH = 0.5
 _HASHED_FEATURES = 2**14
 _CELLS_PER_TASK = 50_000
 # The ridge penalty, in trips: an effect that rests on about this many is shrunk by half or more.
 _PENALTY_TRIPS = 2
 
+logger = logging.getLogger(__name__)
+
 
 def train_duration_model(trips: DataFrame) -> PipelineModel:
     """Fit log minutes to log distance, hour, day type and pickup zone."""
     inputs = _duration_inputs(trips.where(meter_was_stopped()))
     cells = _cells(inputs, _DURATION_CATEGORIES, F.avg(F.ln("trip_duration_min")).alias("label"))
-    return _fit(LinearRegression(solver="l-bfgs"), _DURATION_CATEGORIES, cells)
+    return _fit(LinearRegression(solver="l-bfgs"), _DURATION_CATEGORIES, cells, _DURATION_PRIOR)
 
 
 def with_predicted_minutes(trips: DataFrame, model: PipelineModel) -> DataFrame:
@@ -54,7 +64,8 @@ def card_tips(trips: DataFrame) -> DataFrame:
 def train_tip_model(labelled: DataFrame) -> PipelineModel:
     """Fit the odds of ``generous`` to log fare, hour, vendor and pickup zone."""
     inputs = _tip_inputs(labelled).withColumn("label", F.col("generous").cast("double"))
-    return _fit(LogisticRegression(family="binomial"), _TIP_CATEGORIES, _cells(inputs, [*_TIP_CATEGORIES, "label"]))
+    cells = _cells(inputs, [*_TIP_CATEGORIES, "label"])
+    return _fit(LogisticRegression(family="binomial"), _TIP_CATEGORIES, cells, _TIP_PRIOR)
 
 
 def with_generous_probability(trips: DataFrame, model: PipelineModel) -> DataFrame:
@@ -78,10 +89,13 @@ def _cells(inputs: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame
     return materialize(inputs.groupBy(*keys, band).agg(weight, F.avg("log_amount").alias("log_amount"), *aggregates))
 
 
-def _fit(learner: Estimator, categories: list[str], cells: DataFrame) -> PipelineModel:
+def _fit(learner: Estimator, categories: list[str], cells: DataFrame, prior: list[tuple]) -> PipelineModel:
+    """Each row of the prior counts as one more trip. That keeps the fit defined however few real ones there are."""
+    assumed = literal_table(cells.sparkSession, prior, "log_amount double, label double")
+    cells = union_by_name([cells, assumed.withColumn("weight", F.lit(1.0))])
     cell_count, trip_count = cells.select(F.count("*"), F.sum("weight")).first()
-    if cell_count == 0:
-        raise ValueError("there are no trips to learn from")
+    if cell_count == len(prior):
+        logger.warning("there are no trips to learn from; the model is only its prior")
     hasher = FeatureHasher(
         inputCols=[*categories, "log_amount"],
         categoricalCols=categories,

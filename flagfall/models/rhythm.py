@@ -78,7 +78,8 @@ def _mean_profiles(profiles: DataFrame, cluster: Column) -> Centres:
 def _fill_up(profiles: DataFrame, centres: Centres) -> Centres:
     """Replace missing centres by the profiles that the others fit worst, as long as any is fitted badly."""
     while len(centres) < RHYTHMS:
-        squared_distance, profile = profiles.select(F.max(F.struct(F.array_min(_distances(centres)), "profile"))).first()[0]
+        worst_fit = F.max(F.struct(F.array_min(_distances(centres)), "profile"))
+        squared_distance, profile = profiles.select(worst_fit).first()[0]
         if squared_distance < _NEGLIGIBLE**2:
             break
         centres = [*centres, profile]
@@ -92,7 +93,11 @@ def _nearest(centres: Centres) -> Column:
 
 def _distances(centres: Centres) -> Column:
     """The squared distance of a zone's profile from each centre."""
-    return F.transform(F.lit(centres), lambda centre: _total(F.zip_with("profile", centre, lambda a, b: F.pow(a - b, 2))))
+
+    def squared_distance(centre: Column) -> Column:
+        return _total(F.zip_with("profile", centre, lambda share, mean_share: F.pow(share - mean_share, 2)))
+
+    return F.transform(F.lit(centres), squared_distance)
 
 
 def _total(numbers: Column) -> Column:

@@ -1,13 +1,13 @@
 """The validation rules that separate real trips from meter faults and typing errors."""
 
 import operator
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import SECONDS_PER_MINUTE, epoch_seconds
-from flagfall.functions.columns import has_column
+from flagfall.functions.columns import built_once, has_column
 
 # Names of the time columns in newer files, and the names that all later steps use.
 TIME_COLUMN_NAMES = {
@@ -55,13 +55,13 @@ def time_renames(raw: DataFrame) -> dict[str, str]:
     return {old: new for old, new in TIME_COLUMN_NAMES.items() if has_column(raw, old) and not has_column(raw, new)}
 
 
-@cache
+@built_once
 def trip_seconds() -> Column:
     """Drop-off minus pickup, each cut to whole seconds."""
     return epoch_seconds("dropoff_datetime") - epoch_seconds("pickup_datetime")
 
 
-@cache
+@built_once
 def passes_all_rules() -> Column:
     return reduce(operator.and_, map(F.expr, RULES.values()))
 

@@ -1,12 +1,10 @@
 """Time, speed, tip and payment features, and the speed cap. A clean trip within the cap is a *kept trip*."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import WEEKEND_DAYS, month_label, month_number, weekday_name
-from flagfall.functions.columns import name_of_code
+from flagfall.functions.columns import built_once, name_of_code
 from flagfall.functions.numbers import is_finite, two_decimals
 from flagfall.operators.cleaning import clean, passes_all_rules
 
@@ -41,12 +39,12 @@ def on_routes(trips: DataFrame) -> DataFrame:
     return trips.where("pulocationid IS NOT NULL AND dolocationid IS NOT NULL")
 
 
-@cache
+@built_once
 def within_speed_cap() -> Column:
     return _speed() < IMPOSSIBLE_SPEED_MPH
 
 
-@cache
+@built_once
 def is_kept() -> Column:
     """Whether a record of ``with_duration`` is a kept trip; never null."""
     return (passes_all_rules() & within_speed_cap()).eqNullSafe(True)
@@ -65,13 +63,13 @@ def is_weekend() -> Column:
     return F.col("pickup_day_num").isin(*WEEKEND_DAYS).alias("is_weekend")
 
 
-@cache
+@built_once
 def pickup_month() -> Column:
     """A kept trip's month number as ``month``: cheap to group by, and turned into text by ``year_month``."""
     return month_number("pickup_year", "pickup_month").alias("month")
 
 
-@cache
+@built_once
 def year_month() -> Column:
     return month_label("month").alias("year_month")
 
@@ -81,7 +79,7 @@ def with_year_month(months: DataFrame) -> DataFrame:
     return months.select(*(year_month() if name == "month" else name for name in months.columns))
 
 
-@cache
+@built_once
 def _features() -> dict[str, Column]:
     fare = F.col("fare_amount")
     return {
@@ -98,7 +96,7 @@ def _features() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _rounded_ratios() -> dict[str, Column]:
     return {name: two_decimals(name) for name in ("trip_speed_mph", "tip_percentage")}
 

@@ -78,7 +78,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges.where("src <> dst").select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
     )
     stars = _iterate(links, _contract, _are_stars, steps_at_once=2, edge_count=links.count())
-    return nodes.join(stars.toDF("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    members = nodes.join(stars.toDF("id", "component"), "id", "left")
+    return members.withColumn("component", F.coalesce("component", "id"))
 
 
 def _iterate(

@@ -4,12 +4,10 @@
 means. Catalyst drops the sums that a job does not use, and with them the columns they would read.
 """
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.columns import ColumnOrName
+from flagfall.functions.columns import ColumnOrName, built_once
 from flagfall.functions.numbers import cents, finite_or_null
 
 # Each mean as the sum and the count that it divides. Any other measure is a sum itself.
@@ -23,7 +21,7 @@ MEANS = {
 }
 
 
-@cache
+@built_once
 def _sums() -> dict[str, Column]:
     finite_tip = finite_or_null("tip_amount")
     aggregates = {

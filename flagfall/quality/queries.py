@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.operators.cleaning import passing
-from flagfall.quality import coverage, duplicates, profile, rejects, revenue
+from flagfall.quality import coverage, duplicates, health, profile, rejects, revenue
 from flagfall.sources.sinks import write_table
 from flagfall.sources.tables import Tables
 from flagfall.workspace import new_work_folder
@@ -60,6 +60,11 @@ def rule_failures_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.failures_by_file(Tables(spark, data_dir).raw())
 
 
+def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for monthly files that are too small or large, too faulty, misdated or incomplete."""
+    return health.judge_deliveries(Tables(spark, data_dir).raw())
+
+
 def misdated_trips_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many months the pickups in each file lie from the file's own month."""
     return coverage.months_late_by_file(Tables(spark, data_dir).raw())

@@ -66,7 +66,7 @@ class StreamJob(ABC):
         return self
 
     def table(self, name: str) -> VersionedTable:
-        """One of the job's tables. Batch ``n`` writes version ``n + 1``, so a replayed batch replaces its own output."""
+        """One of the job's tables. Batch ``n`` writes version ``n + 1``, so a replay replaces its own output."""
         return VersionedTable(self.spark, f"{self.folder}/{name}")
 
 

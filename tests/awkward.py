@@ -36,6 +36,7 @@ _ODD_VALUES = {
     "tip_amount": [None, -1.0, 0.0, 1e7],
     "total_amount": [None, NAN, 2.49, 2.5, 13.001, 13.005, 1500.0, 1500.01, -13.0],
 }
+_ODD_POINTS = [(0.0, 0.0), (None, 50.01), (10.01, NAN), (NAN, 50.01), (-INF, 50.01), (1e300, 3), (-180, 90)]
 
 _SHAPES = [
     shape(3, [(10, 50), (10.04, 50), (10.04, 50.04), (10.02, 50.01), (10, 50.04), (10, 50)]),
@@ -119,7 +120,7 @@ def _with_repeats(rng: random.Random, records: list[dict]) -> list[dict]:
 def _place(rng: random.Random, end: str) -> dict:
     point = (10 + rng.uniform(-0.005, 0.055), 50 + rng.uniform(-0.015, 0.045))
     if rng.random() < 0.1:
-        point = rng.choice([(0.0, 0.0), (None, 50.01), (10.01, NAN), (NAN, 50.01), (-INF, 50.01), (1e300, 3), (-180, 90)])
+        point = rng.choice(_ODD_POINTS)
     return {f"{end}_longitude": point[0], f"{end}_latitude": point[1]}
 
 

@@ -40,7 +40,8 @@ def test_two_decimals_equals_round_bit_for_bit(apply):
     beside_halves = [math.nextafter(half, direction) for half in halves for direction in (-INF, INF)]
     anything = [rng.uniform(-1, 1) * 10 ** rng.uniform(-6, 20) for _ in range(20_000)]
     values = [*halves, *beside_halves, *anything, 0.0, -0.0, -0.001, 1e308, NAN, INF, -INF, None]
-    assert list(map(repr, apply(numbers.two_decimals, values))) == list(map(repr, apply(lambda x: F.round(x, 2), values)))
+    quick, built_in = apply(numbers.two_decimals, values), apply(lambda value: F.round(value, 2), values)
+    assert list(map(repr, quick)) == list(map(repr, built_in))
 
 
 def test_cents_round_halves_away_from_zero(apply):
@@ -79,7 +80,8 @@ def test_a_file_belongs_to_the_first_valid_month_in_its_name(apply):
 
 
 def test_unlisted_codes_get_the_default_name(apply):
-    names = apply(lambda code: name_of_code(code, {1: "one", 3: "three"}, "?"), [1.0, 3.0, 2.0, 1.5, -1.0, 1e30, NAN, None])
+    codes = [1.0, 3.0, 2.0, 1.5, -1.0, 1e30, NAN, None]
+    names = apply(lambda code: name_of_code(code, {1: "one", 3: "three"}, "?"), codes)
     assert names == ["one", "three", "?", "?", "?", "?", "?", "?"]
 
 

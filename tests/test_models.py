@@ -1,5 +1,6 @@
 """Models beat a plain guess on trips that they have not seen, and see nothing that they should not."""
 
+import math
 import random
 from datetime import date, datetime, timedelta
 
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame
 from flagfall.models import anomalies, predictors, queries, rhythm
 from flagfall.models.forecast import forecast_demand
 from flagfall.models.tariff import monthly_tariffs
-from flagfall.sources.tables import Tables
 from tests.compare import ask, column_of, rows_of
 from tests.records import ZONES, frame, kept, trip
 
@@ -78,9 +78,13 @@ def test_tip_probabilities_rank_well_and_never_look_at_the_tip(spark, sample_dir
     assert untipped == tipped
 
 
-def test_training_without_trips_says_so(spark, empty_dir):
-    with pytest.raises(ValueError, match="no trips to learn from"):
-        predictors.train_duration_model(Tables(spark, empty_dir).kept())
+def test_without_trips_the_models_warn_and_fall_back_on_their_priors(spark, caplog):
+    nothing, two_miles = kept(spark, []), kept(spark, [trip(trip_distance=2.0)])
+    durations = predictors.with_predicted_minutes(two_miles, predictors.train_duration_model(nothing))
+    tips = predictors.with_generous_probability(two_miles, predictors.train_tip_model(predictors.card_tips(nothing)))
+    assert durations.first().predicted_minutes == pytest.approx(10, rel=0.01)
+    assert tips.first().generous_probability == pytest.approx(0.5)
+    assert caplog.text.count("no trips to learn from") == 2
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
@@ -93,7 +97,7 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
     assert len(set(keys)) == len(keys) == 28 * len(ask(sample_dir, "FROM zones"))
     assert list(forecast.actual_trips) == [counts.get(key, 0) for key in keys]
     assert forecast.forecast_trips.min() >= 0
-    assert ((forecast.forecast_trips - forecast.actual_trips) ** 2).sum() < ((forecast.actual_trips - last_week) ** 2).sum()
+    assert math.dist(forecast.forecast_trips, forecast.actual_trips) < math.dist(last_week, forecast.actual_trips)
     assert 0.5 < forecast.forecast_trips.sum() / forecast.actual_trips.sum() < 2
 
 
@@ -107,7 +111,14 @@ def test_the_forecast_neither_sees_the_future_nor_repeats_a_one_off_crowd(spark)
         return column_of(forecast_demand(kept(spark, records), zones, start.date()), "forecast_trips")
 
     assert forecast_for(steady + future) == pytest.approx([2] * 28)
-    assert forecast_for(steady + crowd) == pytest.approx([2] * 28, rel=0.25)
+    assert forecast_for(steady + crowd) == pytest.approx([2] * 28)
+
+
+def test_the_forecast_follows_a_change_of_season_within_weeks(spark):
+    start = datetime(2024, 4, 1)
+    records = [trip(start - timedelta(days=days_ago)) for days_ago in [*range(1, 365)] * 3 + [*range(1, 29)]]
+    forecast = forecast_demand(kept(spark, records), frame(spark, ZONES[:1], "zones"), start.date())
+    assert column_of(forecast, "forecast_trips") == pytest.approx([4] * 28, rel=0.02)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])

@@ -33,7 +33,8 @@ def lay_out(folder: Path) -> RunPaths:
 
 
 def exported_rows(paths: RunPaths) -> dict[str, list[list[str]]]:
-    return {path.name: list(csv.reader(path.read_text().splitlines())) for path in Path(paths.results).glob("csv/*.csv")}
+    files = Path(paths.results).glob("csv/*.csv")
+    return {path.name: list(csv.reader(path.read_text().splitlines())) for path in files}
 
 
 def stop_while_writing(spark, paths, log):
