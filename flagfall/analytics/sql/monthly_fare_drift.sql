@@ -1,7 +1,8 @@
 WITH sides AS (
     SELECT year_month, fare_amount, true AS is_now FROM kept_trips
     UNION ALL
-    SELECT strftime(date_trunc('month', pickup_datetime) + INTERVAL 1 MONTH, '%Y-%m'), fare_amount, false FROM kept_trips
+    SELECT strftime(date_trunc('month', pickup_datetime) + INTERVAL 1 MONTH, '%Y-%m'), fare_amount, false
+    FROM kept_trips
 ),
 shares AS (
     SELECT *, count(*) FILTER (is_now) OVER up_to / count(*) FILTER (is_now) OVER whole

@@ -13,6 +13,7 @@ pairs AS (
       AND abs(epoch_us(a.pickup_datetime) - epoch_us(b.pickup_datetime)) <= 300000000
 )
 SELECT pulocationid, count(DISTINCT ride) AS ride_count, count(*) FILTER (ride < partner) AS pair_count,
-       count(DISTINCT ride) FILTER (partner IS NOT NULL) AS poolable_rides, poolable_rides / ride_count AS poolable_share
+       count(DISTINCT ride) FILTER (partner IS NOT NULL) AS poolable_rides,
+       poolable_rides / ride_count AS poolable_share
 FROM rides LEFT JOIN pairs USING (ride)
 GROUP BY pulocationid

@@ -1,4 +1,4 @@
-"""The command line: the whole run, a single stage, a ready-made job, or SQL over the stored trips."""
+"""The command line. Each command is a few lines that hand its arguments to the library."""
 
 import argparse
 import inspect
@@ -8,55 +8,117 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.catalog import all_queries
-from flagfall.plans.interactive import TRIPS_VIEW, ZONES_VIEW, open_trips
+from flagfall.plans.interactive import open_trips
 from flagfall.plans.run import StageFailed, run_stage, run_stages
 from flagfall.plans.stages import STAGES, RunPaths
 from flagfall.session import get_spark
+from flagfall.sources.inventory import take_inventory
+from flagfall.sources.layouts import conform
+from flagfall.sources.raw import read_raw_trips
+from flagfall.sources.zones import read_zones
+from flagfall.stores.deliveries import DeliveryStore, load_history
+from flagfall.streaming.demand import BusySpells, HourlyZoneDemand, SlidingBoroughRevenue
+from flagfall.streaming.job import arriving_trips
+from flagfall.streaming.matching import ReversalMatching, TripDeduplication
+from flagfall.streaming.months import LiveMonthlyReport, MonthlyBooks
+from flagfall.streaming.staging import TripStaging
+
+STREAM_JOBS = {
+    "staging": TripStaging,
+    "monthly-report": LiveMonthlyReport,
+    "monthly-books": MonthlyBooks,
+    "zone-demand": HourlyZoneDemand,
+    "borough-revenue": SlidingBoroughRevenue,
+    "busy-spells": BusySpells,
+    "deduplication": TripDeduplication,
+    "reversals": ReversalMatching,
+}
 
 logger = logging.getLogger(__name__)
 
 
+class UsageError(Exception):
+    """Arguments that are each valid but do not fit together."""
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Carry out a command. Returns the exit status: 0, or 1 if a stage failed."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command is _job and args.output and "output" not in inspect.signature(all_queries()[args.name]).parameters:
-        parser.error(f"{args.name} stores nothing of its own; use --save to keep its result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("flagfall").setLevel(logging.INFO)
     try:
         args.command(args)
+    except UsageError as error:
+        parser.error(str(error))
     except StageFailed as failure:
         logger.error("%s", failure)
         return 1
     return 0
 
 
-def _run(args: argparse.Namespace) -> None:
+def run(args: argparse.Namespace) -> None:
+    """Run all five stages, from raw files to CSV reports."""
     run_stages(_spark(args), RunPaths(args.raw, args.zones, args.output), resume=args.resume).show()
 
 
-def _stage(args: argparse.Namespace) -> None:
-    stage = next(stage for stage in STAGES if stage.name == args.name)
-    run_stage(_spark(args), RunPaths(args.raw, args.zones, args.output), stage)
-
-
-def _job(args: argparse.Namespace) -> None:
-    options = {"output": args.output} if args.output else {}
-    _present(all_queries()[args.name](_spark(args), args.data, **options), args)
+def stage(args: argparse.Namespace) -> None:
+    """Run one stage."""
+    [chosen] = (candidate for candidate in STAGES if candidate.name == args.name)
+    run_stage(_spark(args), RunPaths(args.raw, args.zones, args.output), chosen)
 
 
-def _sql(args: argparse.Namespace) -> None:
+def sql(args: argparse.Namespace) -> None:
+    """Query the views taxi_trips and taxi_zones."""
     spark = _spark(args)
     open_trips(spark, args.trips, args.zones)
     _present(spark.sql(args.statement), args)
 
 
-def _list_jobs(args: argparse.Namespace) -> None:
+def jobs(args: argparse.Namespace) -> None:
+    """List the ready-made jobs."""
     for name, query in all_queries().items():
         print(f"{name:32}{inspect.getdoc(query)}")
 
 
+def job(args: argparse.Namespace) -> None:
+    """Run a ready-made job on a data folder."""
+    query = all_queries()[args.name]
+    options = {"output": args.output} if args.output else {}
+    if options and "output" not in inspect.signature(query).parameters:
+        raise UsageError(f"{args.name} stores nothing of its own; use --save to keep its result")
+    _present(query(_spark(args), args.data, **options), args)
+
+
+def inventory(args: argparse.Namespace) -> None:
+    """List the deliveries in raw folders with their rows, columns, time span and bytes."""
+    _present(take_inventory(_spark(args), dict(args.folders)).orderBy("layout", "source_file"), args)
+
+
+def load(args: argparse.Namespace) -> None:
+    """Add the trips of those raw files that a store does not hold yet."""
+    spark = _spark(args)
+    store = DeliveryStore(spark, args.output)
+    logger.info("loaded %d files", store.load(conform(read_raw_trips(spark, args.raw, name_files=True))))
+    _present(load_history(store).orderBy("source_file"), args)
+
+
+def stream(args: argparse.Namespace) -> None:
+    """Let a stream job catch up on a raw folder, or keep it running."""
+    job_type = STREAM_JOBS[args.name]
+    needs_zones = job_type is SlidingBoroughRevenue
+    if needs_zones and not args.zones:
+        raise UsageError(f"{args.name} needs --zones")
+    spark = _spark(args)
+    options = {"zones": read_zones(spark, args.zones)} if needs_zones else {}
+    stream_job, raw = job_type(spark, args.output, **options), arriving_trips(spark, args.raw)
+    if args.every:
+        stream_job.start(raw, processingTime=args.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        _present(stream_job.catch_up(raw).read(), args)
+
+
 def _spark(args: argparse.Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or get_spark(args.master, dict(args.conf))
 
@@ -70,7 +132,7 @@ def _present(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
-def _setting(text: str) -> tuple[str, str]:
+def _pair(text: str) -> tuple[str, str]:
     key, value = text.split("=", 1)
     return key, value
 
@@ -78,37 +140,43 @@ def _setting(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flagfall", description="Taxi trip analytics on PySpark.")
     parser.add_argument("--master", help="Spark master, such as local[8]; by default that of the deployment")
-    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="Spark setting")
+    parser.add_argument("--conf", action="append", default=[], type=_pair, metavar="KEY=VALUE", help="Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    zones = argparse.ArgumentParser(add_help=False)
-    zones.add_argument("--zones", help="zone lookup: a Parquet table or a .csv file")
-    paths = argparse.ArgumentParser(add_help=False, parents=[zones])
-    paths.add_argument("--raw", required=True, help="folder of monthly .parquet files")
-    paths.add_argument("--output", required=True, help="folder for the stored tables, reports and logs")
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--rows", type=int, default=30, help="rows to print (default: %(default)s)")
-    result.add_argument("--save", help="write the whole result to this new Parquet folder instead of printing it")
-    result.add_argument("--explain", action="store_true", help="also print the plan of the result")
+    def add(command, *shared_options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(command.__name__, parents=shared_options, help=command.__doc__)
+        added.set_defaults(command=command)
+        return added
 
-    run = commands.add_parser("run", parents=[paths], help="run all five stages, from raw files to CSV reports")
-    run.add_argument("--resume", action="store_true", help="skip the stages that an earlier run finished")
-    run.set_defaults(command=_run)
+    paths, zones, result = _shared_options()
+    add(run, paths, zones).add_argument("--resume", action="store_true", help="skip stages that have finished")
+    add(stage, paths, zones).add_argument("name", choices=[candidate.name for candidate in STAGES])
 
-    stage = commands.add_parser("stage", parents=[paths], help="run one stage")
-    stage.add_argument("name", choices=[stage.name for stage in STAGES])
-    stage.set_defaults(command=_stage)
+    options = add(sql, zones, result)
+    options.add_argument("statement")
+    options.add_argument("--trips", required=True, help="the transformed table of a run")
 
-    job = commands.add_parser("job", parents=[result], help="run a ready-made job on a data folder")
-    job.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the names that 'jobs' lists")
-    job.add_argument("--data", required=True, help="folder with trips.parquet, zones.parquet and the other tables")
-    job.add_argument("--output", help="where the job keeps its tables, model or stream state; by default a new folder")
-    job.set_defaults(command=_job)
+    add(jobs)
+    options = add(job, result)
+    options.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the names that 'jobs' lists")
+    options.add_argument("--data", required=True, help="folder with trips.parquet, zones.parquet and the other tables")
+    options.add_argument("--output", help="where the job keeps its tables, model or state; by default a new folder")
 
-    commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(command=_list_jobs)
+    add(inventory, result).add_argument("folders", nargs="+", type=_pair, metavar="LAYOUT=FOLDER")
+    add(load, paths, result)
 
-    sql = commands.add_parser("sql", parents=[zones, result], help=f"query {TRIPS_VIEW} and {ZONES_VIEW}")
-    sql.add_argument("statement")
-    sql.add_argument("--trips", required=True, help="the transformed table of a run")
-    sql.set_defaults(command=_sql)
+    options = add(stream, paths, zones, result)
+    options.add_argument("name", choices=STREAM_JOBS)
+    options.add_argument("--every", help="keep running, and look for files this often, such as '10 minutes'")
     return parser
+
+
+def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
+    paths, zones, result = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    paths.add_argument("--raw", required=True, help="folder of monthly .parquet files")
+    paths.add_argument("--output", required=True, help="folder for everything that the command stores")
+    zones.add_argument("--zones", help="zone lookup: a Parquet table or a .csv file")
+    result.add_argument("--rows", type=int, default=30, help="rows to print (default: %(default)s)")
+    result.add_argument("--save", help="write the whole result to this new Parquet folder instead of printing it")
+    result.add_argument("--explain", action="store_true", help="also print the plan of the result")
+    return paths, zones, result

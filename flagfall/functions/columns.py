@@ -3,15 +3,17 @@
 from collections.abc import Callable, Mapping, Sequence
 from functools import lru_cache, wraps
 from itertools import chain
+from typing import TypeVar
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+T = TypeVar("T")
 
 
-def built_once[T](build: Callable[[], T]) -> Callable[[], T]:
+def built_once(build: Callable[[], T]) -> Callable[[], T]:
     """Keep the expressions that a function builds for as long as the Spark context lives.
 
     Each operator on a column is several calls into the JVM, which adds up for what every job uses.

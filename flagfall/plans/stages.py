@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.functions.columns import quoted
 from flagfall.operators.cleaning import clean
 from flagfall.operators.features import transform
 from flagfall.plans.interactive import explain_text, partition_count, register_views
@@ -70,7 +71,8 @@ def profile_raw(spark: SparkSession, paths: RunPaths, log: StageLog) -> StageOut
     raw = read_raw_trips(spark, paths.raw)
     log.info(f"{paths.raw}: {size.file_count:,} files, {size.total_bytes:,} bytes, {partition_count(raw):,} partitions")
     log.schema("raw schema", raw)
-    log.table("first raw records", raw, PREVIEW_ROWS)
+    # As text, because a faulty clock can name a year that Python's datetime cannot hold.
+    log.table("first raw records", raw.select([raw[quoted(name)].cast("string") for name in raw.columns]), PREVIEW_ROWS)
 
     zones = _optional_zones(spark, paths, log)
     zone_rows = 0 if zones is None else zones.count()

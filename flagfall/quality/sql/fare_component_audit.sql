@@ -4,7 +4,8 @@ SELECT vendorid, year_month, count(*) AS trip_count,
 FROM (
     SELECT vendorid, year_month,
            list_sum([TRY_CAST(amount::VARCHAR AS DECIMAL(18, 2)) FOR amount IN
-                     [total_amount, -fare_amount, -extra, -mta_tax, -tip_amount, -tolls_amount, -improvement_surcharge]])
+                     [total_amount, -fare_amount, -extra, -mta_tax, -tip_amount, -tolls_amount,
+                      -improvement_surcharge]])
                AS gap
     FROM kept_trips
 )

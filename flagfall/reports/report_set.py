@@ -93,7 +93,7 @@ class ReportSet:
 
 
 def _belongs_to(reports: Iterable[Report]) -> Column:
-    return F.array_contains(F.lit([report.name for report in reports]), F.col("report"))
+    return F.col("report").isin([report.name for report in reports])
 
 
 def _serves(report: Report) -> Column:

@@ -1,5 +1,6 @@
 SELECT chart, series, sort_order, coalesce(zone_name, group_key) AS label,
-       CASE series WHEN 'trip_count' THEN trips WHEN 'total_revenue_usd' THEN revenue ELSE revenue / 1000000 END AS amount
+       CASE series WHEN 'trip_count' THEN trips WHEN 'total_revenue_usd' THEN revenue
+                   ELSE revenue / 1000000 END AS amount
 FROM standard_reports
 JOIN (VALUES ('hourly', 'hourly_trip_distribution', 'trip_count'),
              ('hourly', 'hourly_trip_distribution', 'total_revenue_usd'),

@@ -1,5 +1,6 @@
 WITH memberships AS (
-    SELECT 'hour' AS dimension, pickup_hour AS sequence, pickup_hour::VARCHAR AS period_label, total_amount FROM kept_trips
+    SELECT 'hour' AS dimension, pickup_hour AS sequence, pickup_hour::VARCHAR AS period_label, total_amount
+    FROM kept_trips
     UNION ALL SELECT 'weekday', pickup_day_num, pickup_day_of_week, total_amount FROM kept_trips
     UNION ALL SELECT 'month', pickup_year * 100 + pickup_month, year_month, total_amount FROM kept_trips
 ),

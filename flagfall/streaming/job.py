@@ -14,6 +14,8 @@ from flagfall.sources.raw import PARQUET_FILES, data_entries, with_source_file
 from flagfall.stores.versions import VersionedTable
 
 MAX_BATCH_BYTES = 256 * 1024**3
+# By default Spark passes over a file that is a week older than the newest, as a copied delivery may well be.
+_ANY_FILE_AGE = "36500d"
 
 
 def arriving_trips(
@@ -24,7 +26,7 @@ def arriving_trips(
     A backlog is cut into batches of ``MAX_BATCH_BYTES``, or of the given number of files.
     """
     size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
-    reader = spark.readStream.schema(schema).options(pathGlobFilter=PARQUET_FILES, **size)
+    reader = spark.readStream.schema(schema).options(pathGlobFilter=PARQUET_FILES, maxFileAge=_ANY_FILE_AGE, **size)
     if filesystem.is_file(spark, path):
         # The file source wants a folder or a glob, so a single file is named as a glob of itself.
         folder, slash, name = filesystem.literal_glob(path).rpartition("/")

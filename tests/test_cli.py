@@ -1,10 +1,12 @@
 """The command line, called in this process so that it shares the tests' Spark session."""
 
+from pathlib import Path
+
 import pytest
 
 from flagfall.catalog import all_queries
-from flagfall.cli import main
-from tests.records import trip, write_tables
+from flagfall.cli import STREAM_JOBS, main
+from tests.records import trip, write_file, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -21,6 +23,11 @@ def test_every_job_is_listed_with_a_line_about_it(capsys):
     assert all(description.endswith(".") for description in listed.values())
 
 
+def test_every_job_is_documented():
+    documentation = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in [*all_queries(), *STREAM_JOBS] if f"`{name}`" not in documentation] == []
+
+
 def test_a_job_prints_or_saves_its_result(spark, data_dir, tmp_path, capsys):
     assert main(["job", "payment_share", "--data", data_dir]) == 0
     assert "Credit Card" in capsys.readouterr().out
@@ -47,6 +54,25 @@ def test_stages_run_one_by_one_and_their_table_answers_sql(data_dir, tmp_path, c
     assert "26.0" in capsys.readouterr().out
 
 
+def test_an_inbox_is_inventoried_loaded_and_streamed_file_by_file(spark, tmp_path, capsys):
+    inbox = tmp_path / "inbox"
+    for month in ("2023-05", "2023-06"):
+        write_file(inbox / f"trips_{month}.parquet", [trip(), trip(passenger_count=0)], without=["source_file"])
+        assert main(["load", "--raw", str(inbox), "--output", f"{tmp_path}/store"]) == 0
+        assert main(["stream", "staging", "--raw", str(inbox), "--output", f"{tmp_path}/staged"]) == 0
+    assert main(["inventory", f"main={inbox}"]) == 0
+
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|trips_2023-06.parquet|2|2|1|13.0|" in printed
+    assert "|main|trips_2023-06.parquet|2|17|" in printed
+    assert spark.read.parquet(f"{tmp_path}/staged/trips").count() == 2
+
+
+def test_the_stream_of_borough_revenue_asks_for_a_lookup(tmp_path):
+    with pytest.raises(SystemExit, match="2"):
+        main(["stream", "borough-revenue", "--raw", str(tmp_path), "--output", f"{tmp_path}/job"])
+
+
 def test_a_failed_run_names_the_stage_and_ends_with_a_failure_status(tmp_path, caplog):
     assert main(["run", "--raw", f"{tmp_path}/absent", "--output", f"{tmp_path}/out"]) == 1
     assert "stage 'ingestion' failed" in caplog.text

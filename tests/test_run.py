@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from flagfall.plans import stages
+from flagfall.plans.interactive import explain_text, hourly_summary, open_trips
 from flagfall.plans.run import StageFailed, run_stage, run_stages
 from flagfall.plans.stages import CLEANING, TRANSFORMATION, RunPaths
 from tests.compare import column_of, rows_of
@@ -100,6 +101,14 @@ def test_a_second_run_gives_the_same_and_leaves_the_raw_files_alone(spark, finis
     assert sorted(rows_of(spark.sql(by_zone))) == [("Mill", 1), ("Quay", 2)]
 
 
+def test_the_stored_trips_can_be_cached_for_a_session_of_questions(spark, finished):
+    trips = open_trips(spark, finished[0].transformed, cache=True)
+    summary = hourly_summary(spark)
+    assert "InMemoryTableScan" in explain_text(summary)
+    assert rows_of(summary) == [(8, 2, 26.0, 10.0), (9, 1, 13.0, 10.0)]
+    trips.unpersist()
+
+
 def test_a_failed_stage_is_named_and_ends_the_run(spark, tmp_path):
     paths = RunPaths(f"{tmp_path}/absent", None, f"{tmp_path}/out")
     with pytest.raises(StageFailed) as failure:
