@@ -44,10 +44,14 @@ logger = logging.getLogger(__name__)
 
 
 def train_duration_model(trips: DataFrame) -> PipelineModel:
-    """Fit log minutes to log distance, hour, day type and pickup zone."""
+    """Fit log minutes to log distance, hour, day type and pickup zone.
+
+    A cell weighs only the root of its trips, so that one crowded hour or much-copied record cannot bend the rest.
+    """
     inputs = _duration_inputs(trips.where(meter_was_stopped()))
     cells = _cells(inputs, _DURATION_CATEGORIES, F.avg(F.ln("trip_duration_min")).alias("label"))
-    return _fit(LinearRegression(solver="l-bfgs"), _DURATION_CATEGORIES, cells, _DURATION_PRIOR)
+    damped = cells.withColumn("weight", F.sqrt("weight"))
+    return _fit(LinearRegression(solver="l-bfgs"), _DURATION_CATEGORIES, damped, _DURATION_PRIOR)
 
 
 def with_predicted_minutes(trips: DataFrame, model: PipelineModel) -> DataFrame:
@@ -93,7 +97,7 @@ def _fit(learner: Estimator, categories: list[str], cells: DataFrame, prior: lis
     """Each row of the prior counts as one more trip. That keeps the fit defined however few real ones there are."""
     assumed = literal_table(cells.sparkSession, prior, "log_amount double, label double")
     cells = union_by_name([cells, assumed.withColumn("weight", F.lit(1.0))])
-    cell_count, trip_count = cells.select(F.count("*"), F.sum("weight")).first()
+    cell_count, total_weight = cells.select(F.count("*"), F.sum("weight")).first()
     if cell_count == len(prior):
         logger.warning("there are no trips to learn from; the model is only its prior")
     hasher = FeatureHasher(
@@ -102,6 +106,6 @@ def _fit(learner: Estimator, categories: list[str], cells: DataFrame, prior: lis
         outputCol="features",
         numFeatures=_HASHED_FEATURES,
     )
-    learner.setParams(weightCol="weight", regParam=_PENALTY_TRIPS / trip_count, standardization=False, tol=1e-4)
+    learner.setParams(weightCol="weight", regParam=_PENALTY_TRIPS / total_weight, standardization=False, tol=1e-4)
     features = hasher.transform(cells.coalesce(1 + cell_count // _CELLS_PER_TASK))
     return PipelineModel([hasher, learner.fit(features)])

@@ -23,7 +23,10 @@ def spark(shared_dir, tmp_path_factory) -> Iterator[SparkSession]:
     """A time zone with daylight saving shows up any result that depends on the session's zone."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        # Hundreds of tiny jobs finish sooner with quick compilation and a small, reused heap.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -Xmn256m",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(shared_dir),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
