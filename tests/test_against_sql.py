@@ -1,15 +1,35 @@
 """Every job that has SQL returns what its SQL returns: on realistic, awkward and empty tables."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import SparkSession
 
 from flagfall.catalog import all_queries, sql_for
 from tests.compare import assert_matches_sql
 
 STATED = {name: query for name, query in all_queries().items() if sql_for(query)}
+FOLDERS = ("sample_dir", "awkward_dir", "empty_dir")
+
+
+@pytest.fixture(scope="module")
+def sessions(spark) -> dict[str, SparkSession]:
+    """One session per folder, so that jobs that run side by side do not share temporary views."""
+    return {folder: spark.newSession() for folder in FOLDERS}
+
+
+@pytest.fixture(scope="module", params=list(STATED))
+def comparisons(request, sessions) -> dict[str, Future]:
+    """A job's comparison on each folder. Such small batch jobs leave most cores idle, so they run side by side."""
+    query = STATED[request.param]
+
+    def compare(session: SparkSession, data_dir: str) -> None:
+        assert_matches_sql(query(session, data_dir), data_dir, sql_for(query))
+
+    with ThreadPoolExecutor(1 if request.param.startswith("stream_") else len(FOLDERS)) as pool:
+        return {folder: pool.submit(compare, sessions[folder], request.getfixturevalue(folder)) for folder in FOLDERS}
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(STATED[name](spark, data_dir), data_dir, sql_for(STATED[name]))
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_job_matches_its_sql(comparisons, folder):
+    comparisons[folder].result()
