@@ -36,7 +36,7 @@ def daily_peak_load(trips: DataFrame) -> DataFrame:
 
     A trip runs from its pickup, included, to its drop-off, excluded. Kept trips last at most a day, so one that
     crosses midnight simply starts again there, and every date can be counted from zero. Each minute finds its own
-    highest rise; the level at which the minute began is added afterwards.
+    highest rise, from at most one row per microsecond; the level at which the minute began is added afterwards.
     """
     dropoff_date = F.to_date("dropoff_datetime")
     midnight = F.when(dropoff_date > F.to_date("pickup_datetime"), dropoff_date.cast("timestamp_ntz"))

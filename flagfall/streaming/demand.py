@@ -9,7 +9,7 @@ from flagfall.functions.columns import ColumnOrName
 from flagfall.operators.features import kept_trips
 from flagfall.operators.joins import broadcast_if_small, with_pickup_zone
 from flagfall.operators.measures import measures, sum_columns
-from flagfall.streaming.job import StreamJob, latest_per_key, log_changes
+from flagfall.streaming.job import StreamJob, fold_into, latest_per_key, log_changes
 
 SPELL_GAP_SECONDS = 900
 
@@ -73,17 +73,15 @@ class BusySpells(StreamJob):
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
         pickups = kept_trips(raw).where("pulocationid IS NOT NULL")
         single_trips = pickups.select("pulocationid", "pickup_datetime", "pickup_datetime", F.lit(1), "total_amount")
-        return {"spells": single_trips.toDF(*_SPELL_COLUMNS).writeStream.foreachBatch(self._extend_spells)}
+        pieces = single_trips.toDF(*_SPELL_COLUMNS)
+        return {"spells": fold_into(pieces, self.table("spells"), _combine_by_slot, _join_neighbours)}
 
     def read(self) -> DataFrame:
         return self.table("spells").read()
 
-    def _extend_spells(self, single_trips: DataFrame, batch_id: int) -> None:
-        spells = self.table("spells")
-        pieces = _combine(single_trips, time_slot("spell_start", SPELL_GAP_SECONDS))
-        if batch_id > 0:
-            pieces = pieces.unionByName(spells.read(batch_id))
-        spells.publish(_join_neighbours(pieces), batch_id + 1)
+
+def _combine_by_slot(pieces: DataFrame) -> DataFrame:
+    return _combine(pieces, time_slot("spell_start", SPELL_GAP_SECONDS))
 
 
 def _join_neighbours(pieces: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """What all stream jobs share: the source of arriving files, starting and catching up, and replay-safe sinks."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flagfall.operators.frames import union_by_name
 from flagfall.sources import filesystem
 from flagfall.sources.layouts import RAW_SCHEMA
 from flagfall.sources.raw import PARQUET_FILES, data_entries, with_source_file
@@ -77,16 +78,23 @@ def append_to_files(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", path)
 
 
-def upsert_into(aggregate: DataFrame, table: VersionedTable, keys: Sequence[str]) -> DataStreamWriter:
-    """After each batch, publish a snapshot of a small report with the changed groups updated or inserted."""
+def fold_into(
+    rows: DataFrame,
+    table: VersionedTable,
+    summarize: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+) -> DataStreamWriter:
+    """Keep a small table current: ``summarize`` each batch, and ``merge`` that with the snapshot before it.
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        if batch_id > 0:
-            stored = table.read(batch_id).withColumn("version", F.lit(batch_id))
-            changed = latest_per_key(stored.unionByName(changed.withColumn("version", F.lit(batch_id + 1))), keys)
-        table.publish(changed, batch_id + 1)
+    The table is the only state, so a few dozen groups do not cost a state file per shuffle partition and batch.
+    Spark prunes no columns across this sink, so select the needed ones first.
+    """
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        earlier = [table.read(batch_id)] if batch_id > 0 else []
+        table.publish(merge(union_by_name([summarize(batch), *earlier])), batch_id + 1)
 
-    return aggregate.writeStream.outputMode("update").foreachBatch(upsert)
+    return rows.writeStream.foreachBatch(fold)
 
 
 def log_changes(aggregate: DataFrame, table: VersionedTable) -> DataStreamWriter:

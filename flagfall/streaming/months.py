@@ -1,27 +1,40 @@
 """Monthly figures under late arrivals: a report that is always corrected, and books that close."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flagfall.functions.clock import month_in_name, month_of
-from flagfall.operators.features import kept_records, kept_trips, with_year_month
-from flagfall.operators.measures import sum_columns
+from flagfall.operators.features import kept_records, kept_trips, year_month
+from flagfall.operators.measures import merge_sums, rounded_measure, sum_columns
 from flagfall.reports.standard import MONTHLY, with_labels
-from flagfall.streaming.job import StreamJob, append_to_files, upsert_into
+from flagfall.streaming.job import StreamJob, append_to_files, fold_into
 
 GRACE_MONTHS = 1
 
 
 class LiveMonthlyReport(StreamJob):
-    """The monthly report, corrected for every late trip. The state holds unrounded sums, so no error builds up."""
+    """The monthly report, corrected for every late trip.
+
+    Each batch updates the months that it has trips for and inserts new ones. The stored report keeps its unrounded
+    sums beside the published columns, so no rounding error builds up.
+    """
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        sums = kept_trips(raw).groupBy(*MONTHLY.keys).agg(*sum_columns("trips", "revenue", "fares", "miles"))
-        return {"report": upsert_into(MONTHLY.publish(with_labels(sums)), self.table("report"), MONTHLY.keys)}
+        trips = kept_trips(raw).select(*MONTHLY.keys, "total_amount", "fare_amount", "trip_distance")
+        return {"report": fold_into(trips, self.table("report"), self._sum_months, self._merge_months)}
 
     def read(self) -> DataFrame:
-        return self.table("report").read().orderBy(*MONTHLY.keys)
+        return self.table("report").read().select(*MONTHLY.headings, *MONTHLY.measures).orderBy(*MONTHLY.keys)
+
+    @staticmethod
+    def _sum_months(trips: DataFrame) -> DataFrame:
+        return trips.groupBy(*MONTHLY.keys).agg(*sum_columns("trips", "revenue", "fares", "miles"))
+
+    @staticmethod
+    def _merge_months(sums: DataFrame) -> DataFrame:
+        published = {column: rounded_measure(measure) for column, measure in MONTHLY.measures.items()}
+        return with_labels(merge_sums(sums, *MONTHLY.keys)).withColumns(published)
 
 
 class MonthlyBooks(StreamJob):
@@ -32,23 +45,12 @@ class MonthlyBooks(StreamJob):
     """
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        month = month_of("pickup_datetime")
-        dated = kept_records(raw).withColumn("months_late", month_in_name("source_file") - month)
-        months_late = F.col("months_late")
-        is_booked, is_future = months_late.isin(*range(GRACE_MONTHS + 1)), months_late < 0
-        books = (
-            dated.groupBy(month.alias("month"))
-            .agg(
-                F.count_if(is_booked).alias("booked_trips"),
-                F.count_if(months_late > GRACE_MONTHS).alias("late_trips"),
-                F.count_if(is_future).alias("future_trips"),
-                F.sum(F.when(is_booked, F.col("total_amount")).otherwise(0)).alias("booked_revenue_usd"),
-            )
-            .where("booked_trips + late_trips + future_trips > 0")
-        )
-        set_aside = dated.where(~is_booked).withColumn("reason", F.when(is_future, "future").otherwise("late"))
+        trips = kept_records(raw).withColumn("month", month_of("pickup_datetime"))
+        reason = F.when(F.col("months_late") < 0, "future").otherwise("late")
+        set_aside = _with_months_late(trips).where(~_is_booked()).withColumn("reason", reason).drop("month")
+        amounts = trips.select("source_file", "month", "total_amount")
         return {
-            "books": upsert_into(with_year_month(books), self.table("books"), ["year_month"]),
+            "books": fold_into(amounts, self.table("books"), self._entries, self._add_entries),
             "set_aside": append_to_files(set_aside, f"{self.folder}/set_aside"),
         }
 
@@ -59,3 +61,29 @@ class MonthlyBooks(StreamJob):
     def read(self) -> DataFrame:
         """Per pickup month: its booked, late and future trips, and its booked revenue."""
         return self.table("books").read()
+
+    @staticmethod
+    def _entries(trips: DataFrame) -> DataFrame:
+        """What each file adds to the books of each month."""
+        sums = _with_months_late(trips.groupBy("source_file", "month").agg(*sum_columns("trips", "revenue")))
+        months_late, count = F.col("months_late"), F.col("trips")
+        return sums.where(months_late.isNotNull()).select(
+            year_month(),
+            F.when(_is_booked(), count).otherwise(0).alias("booked_trips"),
+            F.when(months_late > GRACE_MONTHS, count).otherwise(0).alias("late_trips"),
+            F.when(months_late < 0, count).otherwise(0).alias("future_trips"),
+            F.when(_is_booked(), F.col("revenue")).otherwise(0).alias("booked_revenue_usd"),
+        )
+
+    @staticmethod
+    def _add_entries(entries: DataFrame) -> DataFrame:
+        figures = entries.drop("year_month").columns
+        return entries.groupBy("year_month").agg(*(F.sum(name).alias(name) for name in figures))
+
+
+def _with_months_late(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("months_late", month_in_name("source_file") - F.col("month"))
+
+
+def _is_booked() -> Column:
+    return F.col("months_late").isin(*range(GRACE_MONTHS + 1))
