@@ -36,12 +36,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with the scheme of the file system that Spark finds it on."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def contains(spark: SparkSession, folder: str, path: str) -> bool:
     """Whether ``path`` is ``folder`` or lies anywhere below it."""
-    outer, inner = (
-        files.makeQualified(location).toString().rstrip("/") + "/"
-        for files, location in (_locate(spark, folder), _locate(spark, path))
-    )
+    outer, inner = (qualified(spark, name).rstrip("/") + "/" for name in (folder, path))
     return inner.startswith(outer)
 
 
