@@ -9,7 +9,7 @@ read like prose are kept with it.
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +17,17 @@ from pyspark.sql import DataFrame
 from flagfall.llm.tables import text_of
 from flagfall.llm.tasks import with_computed
 
+# Comments, tags and declarations. One that is never closed runs to the end, so a broken page takes linear time.
+MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:-->|\Z))
+      | <(?P<slash>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?
+      | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 # HTML elements by the part they play.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("address caption dd dt figcaption legend li p pre summary".split())
@@ -80,9 +91,7 @@ def extract_articles(pages: DataFrame, html_column: str = "html", output: str =
 
 
 def main_text(html: str) -> str:
-    page = _Page()
-    page.feed(html.removeprefix("﻿"))
-    page.close()
+    page = _Page(OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     _set_furniture_aside(page.elements)
     blocks = _scored_blocks(page)
     _choose_article(page.elements)
@@ -118,20 +127,34 @@ class _Element:
         return self.tag in ("article", "main") or not CONTENT_WORDS.isdisjoint(self.names)
 
 
-class _Page(HTMLParser):
+class _Page:
     """A page's elements, parents before children, and its runs of text between the borders of blocks."""
 
-    def __init__(self):
-        super().__init__()
+    def __init__(self, html: str):
         root = _Element("body")
         root.block = root
         self.elements, self.open, self.depths, self.runs = [root], [root], defaultdict(list), [[]]
-
-    def handle_starttag(self, tag, attrs):
-        if tag in ("html", "head", "body"):
-            return
+        position = 0
+        while markup := MARKUP.search(html, position):
+            self._add_text(html[position : markup.start()])
+            position, tag = markup.end(), (markup["tag"] or "").lower()
+            if markup["slash"]:
+                self._end_tag(tag)
+            elif tag not in ("", "html", "head", "body"):
+                self._start_tag(tag, markup["attributes"])
+                if markup["attributes"].endswith("/") and tag != "a":
+                    self._end_tag(tag)
+                elif tag in RAW_TEXT_ENDS:
+                    position = end.start() if (end := RAW_TEXT_ENDS[tag].search(html, position)) else len(html)
+        self._add_text(html[position:])
+
+    def _add_text(self, text: str) -> None:
+        if text:
+            self.runs[-1].append((self.open[-1], unescape(text)))
+
+    def _start_tag(self, tag: str, attributes: str) -> None:
         if tag == "br":
-            self.handle_data(" ")
+            self._add_text(" ")
         if tag in IMPLIED_ENDS:
             ended, shield = (max(map(self._depth, tags.split()), default=0) for tags in IMPLIED_ENDS[tag])
             if ended > shield:
@@ -142,22 +165,17 @@ class _Page(HTMLParser):
                 self._close_to(self._depth(around))
             self._end_run()
         if tag not in VOID:
-            self._open(tag, dict(attrs))
+            self._open(tag, {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)})
 
-    def handle_endtag(self, tag):
+    def _end_tag(self, tag: str) -> None:
+        """A stray end tag is ignored, and so is that of a mere style, such as bold, around an open block."""
         depth = max(map(self._depth, HEADINGS)) if tag in HEADINGS else self._depth(tag)
-        if depth and (tag in BLOCKS or tag in NEVER_TEXT or tag == "a" or self.open[depth].block is self.open[-1].block):
+        ends_blocks = tag in BLOCKS or tag in NEVER_TEXT or tag == "a"
+        if depth and (ends_blocks or self.open[depth].block is self.open[-1].block):
             self._close_to(depth)
         elif tag == "p":
             self._end_run()
 
-    def handle_data(self, data):
-        self.runs[-1].append((self.open[-1], data))
-
-    def parse_marked_section(self, i, report=1):
-        """Read ``<![...>`` as a comment, as browsers do. The standard parser raises an error on most of them."""
-        return self.parse_bogus_comment(i, report)
-
     def _open(self, tag: str, attributes: dict) -> None:
         parent = self.open[-1]
         element = _Element(tag, parent, in_link=parent.in_link or tag == "a" and "href" in attributes)
