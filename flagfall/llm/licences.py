@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from flagfall.llm.licence_notices import NOTICES, ORDINARY_SENTENCES, OTHER_NOTICES, STOP_WORDS
 from flagfall.llm.tables import store, text_of, unused_name
+from flagfall.operators.frames import union_by_name
 
 NONE, UNKNOWN = "none", "unknown"
 LINE_BREAKS = r"[\r\n]+"
@@ -26,6 +27,7 @@ WORD_BREAK = r"[^\p{L}\p{N}]+"
 LEGAL_WORDING = r"(?i)licen[cs]|copyright|rights reserved|public domain|permission|redistribut|proprietary|\bCC0\b"
 
 VARIANTS = 16
+SCATTERED_COPIES = 4
 HELD_OUT_EVERY = 4
 DROPPED_WORD_EVERY = 10
 REGULARIZATION = 1e-4
@@ -52,7 +54,7 @@ def fit_licence_model(
     max_prose_paragraphs: int = 2000,
     text_column: str = "text",
 ) -> LicenceModel:
-    """Learn from damaged and paired variants of the notices, against ordinary prose.
+    """Learn from whole and damaged notices, against ordinary prose and the notices' words out of context.
 
     The prose is one paragraph each of at most ``max_prose_paragraphs`` documents, drawn by hash, less any with legal
     wording. The n-grams are those of the notices, so the model's size does not depend on the corpus.
@@ -70,7 +72,7 @@ def fit_licence_model(
     vocabulary = sorted({gram for _, words, pairs in listed for gram in words + pairs})
     templates = {family: [pairs for label, _, pairs in listed if classes[label] == family] for family in notices}
 
-    examples = _variants(written).unionByName(_prose(docs, text_column, max_prose_paragraphs))
+    examples = union_by_name([_variants(written), _scattered(written), _prose(docs, text_column, max_prose_paragraphs)])
     grams = examples.select("label", "held_out", _ngrams(F.col("words")).alias("grams"))
     examples = store(grams.repartition(1).sortWithinPartitions("label", "held_out", "grams"))
     counter = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
@@ -193,6 +195,14 @@ def _variants(written: DataFrame) -> DataFrame:
     )
 
 
+def _scattered(written: DataFrame) -> DataFrame:
+    """The everyday words of each wording with gaps between them, as any long paragraph may happen to hold them."""
+    everyday = F.filter("words", lambda word: ~word.rlike(LEGAL_WORDING))
+    spaced = F.flatten(F.transform(everyday, lambda word: F.array(word, F.lit("?"))))
+    copies = F.explode(F.array_repeat(spaced, SCATTERED_COPIES)).alias("words")
+    return written.select(F.lit(0).alias("label"), F.lit(False).alias("held_out"), copies)
+
+
 def _prose(docs: DataFrame, text_column: str, count: int) -> DataFrame:
     texts = docs.select(text_of(text_column).alias("text")).withColumn("lot", F.xxhash64("text"))
     lines = F.split("text", LINE_BREAKS)
