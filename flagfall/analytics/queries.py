@@ -7,8 +7,7 @@ from flagfall.operators.features import ROUTE
 from flagfall.reports.standard import BOROUGH
 from flagfall.sources.layouts import COORDINATE_COLUMNS
 from flagfall.sources.sinks import write_table
-from flagfall.sources.tables import LAYOUT_TABLES, Tables
-from flagfall.workspace import new_work_folder
+from flagfall.sources.tables import LAYOUT_TABLES, Tables, output_folder
 
 
 def zone_rolling_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +89,7 @@ def assign_zones_from_coordinates(spark: SparkSession, data_dir: str, output: st
     """Store the older records with the zones of their coordinates, and return their times and places."""
     tables = Tables(spark, data_dir)
     located = places.with_zone_ids(tables.raw("trips_legacy"), tables.read("zone_shapes"))
-    stored = write_table(located, output or new_work_folder(spark, "located-trips")).frame
+    stored = write_table(located, output_folder(spark, data_dir, output, "located-trips")).frame
     return stored.select("pickup_datetime", "dropoff_datetime", *COORDINATE_COLUMNS, *ROUTE)
 
 

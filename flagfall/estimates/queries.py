@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.estimates import samples, sketches
 from flagfall.sources.sinks import write_table
-from flagfall.sources.tables import Tables
-from flagfall.workspace import new_work_folder
+from flagfall.sources.tables import Tables, output_folder
 
 
 def sample_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +21,7 @@ def stratified_borough_estimates(spark: SparkSession, data_dir: str, output: str
     """Store a weighted sample of a thousand trips per borough, and estimate each borough's revenue from it."""
     tables = Tables(spark, data_dir)
     sample = samples.borough_sample(tables.kept(), tables.zones())
-    stored = write_table(sample, output or new_work_folder(spark, "borough-sample"))
+    stored = write_table(sample, output_folder(spark, data_dir, output, "borough-sample"))
     return samples.borough_revenue_estimates(stored.frame)
 
 
@@ -34,7 +33,7 @@ def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one small sketch per month, and count distinct trips and routes of any period from those."""
     monthly = sketches.distinct_sketches(Tables(spark, data_dir).kept())
-    stored = write_table(monthly, output or new_work_folder(spark, "monthly-sketches"))
+    stored = write_table(monthly, output_folder(spark, data_dir, output, "monthly-sketches"))
     return sketches.distinct_counts(stored.frame)
 
 

@@ -10,8 +10,8 @@ from flagfall.functions.clock import midnight_of
 from flagfall.models import anomalies, forecast, predictors, rhythm, tariff
 from flagfall.operators.features import ROUTE
 from flagfall.sources.sinks import write_table
-from flagfall.sources.tables import Tables
-from flagfall.workspace import materialize, new_work_folder
+from flagfall.sources.tables import Tables, output_folder
+from flagfall.workspace import materialize
 
 HELD_OUT_FROM = date(2024, 1, 1)
 FORECAST_FROM = date(2024, 4, 1)
@@ -27,7 +27,7 @@ def predict_trip_duration(
 ) -> DataFrame:
     """Save a model of the durations of earlier trips, and put its prediction beside each later trip."""
     earlier, later = _split(Tables(spark, data_dir).kept(), held_out_from)
-    model = _saved(predictors.train_duration_model(earlier), output or new_work_folder(spark, "duration-model"))
+    model = _saved(predictors.train_duration_model(earlier), output_folder(spark, data_dir, output, "duration-model"))
     return predictors.with_predicted_minutes(later, model).select(
         "pickup_datetime", *ROUTE, "trip_distance", "trip_duration_min", "predicted_minutes"
     )
@@ -38,7 +38,7 @@ def predict_generous_tip(
 ) -> DataFrame:
     """Save a model of who tipped 20% or more by card, and give each later card trip its probability."""
     earlier, later = _split(predictors.card_tips(Tables(spark, data_dir).kept()), held_out_from)
-    model = _saved(predictors.train_tip_model(earlier), output or new_work_folder(spark, "tip-model"))
+    model = _saved(predictors.train_tip_model(earlier), output_folder(spark, data_dir, output, "tip-model"))
     return predictors.with_generous_probability(later, model).select(
         "pickup_datetime", "vendorid", "pulocationid", "fare_amount", "generous", "generous_probability"
     )
@@ -54,7 +54,7 @@ def cluster_zones_by_rhythm(spark: SparkSession, data_dir: str, output: str | No
     """Sort the zones into four daily rhythms, and store the mean profile of each."""
     tables = Tables(spark, data_dir)
     clustered = materialize(rhythm.cluster_profiles(rhythm.hourly_profiles(tables.kept(), tables.zones())))
-    write_table(rhythm.describe_clusters(clustered), output or new_work_folder(spark, "rhythm-profiles"))
+    write_table(rhythm.describe_clusters(clustered), output_folder(spark, data_dir, output, "rhythm-profiles"))
     return clustered.select("locationid", "trip_count", "cluster_id")
 
 

@@ -1,5 +1,6 @@
 """Putting DataFrames together."""
 
+import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -15,5 +16,6 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of rows as part of the plan. Unlike ``createDataFrame`` it starts no Python on the executors."""
-    values = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return spark.tvf.inline(values.cast(ArrayType(StructType.fromDDL(schema))))
+    struct = StructType.fromDDL(schema).toNullable()
+    records = json.dumps([dict(zip(struct.names, row)) for row in rows])
+    return spark.tvf.inline(F.from_json(F.lit(records), ArrayType(struct), {"mode": "FAILFAST"}))

@@ -7,10 +7,11 @@ picks the strategy. Jobs that must join every trip measure the other side with `
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.columns import ColumnOrName
+from flagfall.functions.columns import ColumnOrName, quoted
 from flagfall.operators.features import ROUTE
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_LISTED_VALUES = 10_000
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
@@ -23,6 +24,18 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     return F.broadcast(side) if size <= MAX_BROADCAST_BYTES else side
 
 
+def only_listed(rows: DataFrame, listed: DataFrame, column: str) -> DataFrame:
+    """The rows whose value in a column is among the listed ones.
+
+    A short list becomes a filter, which reaches the scan and skips whole files. A longer one is joined.
+    """
+    values = listed.select(column).distinct()
+    short_list = [value for (value,) in values.head(MAX_LISTED_VALUES + 1)]
+    if len(short_list) > MAX_LISTED_VALUES:
+        return rows.join(values, column, "left_semi").select(*map(quoted, rows.columns))
+    return rows.where(F.col(column).isin(short_list))
+
+
 def zone_lookup(zones: DataFrame, id_column: str, *attributes: ColumnOrName) -> DataFrame:
     """The lookup with its id renamed to ``id_column``, ready to be joined on that name."""
     return zones.select("locationid", *attributes).withColumnRenamed("locationid", id_column)

@@ -63,12 +63,34 @@ def holds_only(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_glob(spark, folder, pattern)) == len(_glob(spark, folder, "*"))
 
 
+def stamp(spark: SparkSession, path: str) -> list[list]:
+    """Name, size and time of a file, or of the files in a small folder: what changes if they are edited or lost."""
+    files, location = _locate(spark, path)
+    statuses = files.listStatus(location) if files.exists(location) else []
+    return sorted([status.getPath().getName(), status.getLen(), status.getModificationTime()] for status in statuses)
+
+
+def parquet_summary(spark: SparkSession, path: str) -> tuple[str, int]:
+    """The columns, as text, and the number of rows that a Parquet file's footer states."""
+    files, location = _locate(spark, path)
+    source = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(location, files.getConf())
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(source)
+    try:
+        return reader.getFileMetaData().getSchema().getFields().toString(), reader.getRecordCount()
+    finally:
+        reader.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """A small UTF-8 file as text. Raises ``ValueError`` if it is damaged."""
+    return read_bytes(spark, path).decode()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     files, location = _locate(spark, path)
     stream = files.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     except Py4JJavaError as error:
         if "ChecksumException" in str(error):
             raise ValueError(f"{path} does not match its checksum") from error
@@ -79,10 +101,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small UTF-8 file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     files, location = _locate(spark, path)
     stream = files.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 

@@ -6,16 +6,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from flagfall.functions.columns import as_rows, is_missing
+from flagfall.functions.columns import as_rows, has_column, is_missing
 from flagfall.operators.cleaning import normalize_times, time_renames
-from flagfall.operators.frames import union_by_name
-from flagfall.sources import filesystem
-from flagfall.sources.raw import data_entries, parquet_only, read_raw_trips, with_source_file
+from flagfall.operators.frames import literal_table, union_by_name
+from flagfall.sources.footers import files_by_layout, read_footers
+from flagfall.sources.raw import data_files, delivery_name
 from flagfall.workspace import materialize
 
-_LISTING_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY_COLUMNS = (
+    "layout string, source_file string, records bigint, column_count int, first_pickup timestamp_ntz, "
+    "last_pickup timestamp_ntz, length bigint"
+)
 
 logger = logging.getLogger(__name__)
 
@@ -23,12 +25,15 @@ logger = logging.getLogger(__name__)
 def take_inventory(spark: SparkSession, layout_folders: Mapping[str, str]) -> DataFrame:
     """One row per delivery with its rows, stored columns, pickup time span and bytes. Empty ones are listed too.
 
-    Each folder holds the deliveries of one layout: ``.parquet`` files, or ``source_file=<name>`` folders of part
-    files. Other files are ignored. The total of files and bytes is logged.
+    A delivery is a ``.parquet`` file, or a ``<name>.parquet`` or ``source_file=<name>`` folder of part files, and is
+    described by its own columns. Other files are ignored. The total of files and bytes is logged.
     """
-    entries = union_by_name(
-        _files_and_records(spark, folder).withColumn("layout", F.lit(name)) for name, folder in layout_folders.items()
+    described = (
+        _files_and_records(spark, files).withColumn("layout", F.lit(name))
+        for name, folder in layout_folders.items()
+        for files in files_by_layout(read_footers(spark, data_files(spark, folder)))
     )
+    entries = union_by_name([literal_table(spark, [], _ENTRY_COLUMNS), *described])
     deliveries = materialize(
         entries.groupBy("layout", "source_file").agg(
             F.coalesce(F.sum("records"), F.lit(0)).alias("row_count"),
@@ -57,31 +62,16 @@ def schema_drift(layouts: Mapping[str, DataFrame]) -> DataFrame:
     return union_by_name(_describe_columns(name, layout, conflicts) for name, layout in layouts.items())
 
 
-def _files_and_records(spark: SparkSession, folder: str) -> DataFrame:
-    """A row with the ``length`` of each file, and a row that sums up the records of each delivery."""
-    files = _scan_by_delivery(spark, folder, "binaryFile", _LISTING_COLUMNS).select("source_file", "length")
-    if files.isEmpty():
-        stored = StructType.fromDDL("pickup_datetime timestamp_ntz")
-    else:
-        stored = read_raw_trips(spark, folder).drop("source_file").schema
-    records = (
-        normalize_times(_scan_by_delivery(spark, folder, "parquet", stored.toDDL()))
-        .groupBy("source_file")
-        .agg(
-            F.count("*").alias("records"),
-            F.min("pickup_datetime").alias("first_pickup"),
-            F.max("pickup_datetime").alias("last_pickup"),
-        )
+def _files_and_records(spark: SparkSession, files: list[str]) -> DataFrame:
+    """For files with equal columns: a row with the ``length`` of each, and one that sums up each delivery's records."""
+    delivery = delivery_name(F.col("_metadata.file_path")).alias("source_file")
+    scan = normalize_times(spark.read.parquet(*files))
+    pickup = F.col("pickup_datetime") if has_column(scan, "pickup_datetime") else F.lit(None).cast("timestamp_ntz")
+    records = scan.groupBy(delivery).agg(
+        F.count("*").alias("records"), F.min(pickup).alias("first_pickup"), F.max(pickup).alias("last_pickup")
     )
-    return union_by_name([files, records]).withColumn("column_count", F.lit(len(stored)))
-
-
-def _scan_by_delivery(spark: SparkSession, folder: str, file_format: str, columns: str) -> DataFrame:
-    """The given columns of a layout's files, with the name of their delivery in ``source_file``."""
-    if filesystem.has_match(spark, folder, "source_file=*"):
-        # Spark would take the name 007 for a number, and it reads an empty name as null.
-        return parquet_only(spark).load(folder, file_format, f"{columns}, source_file string").fillna("", "source_file")
-    return with_source_file(parquet_only(spark).load(data_entries(spark, folder), file_format, columns))
+    lengths = spark.read.load(files, "binaryFile").select(delivery, "length")
+    return union_by_name([lengths, records]).withColumn("column_count", F.lit(len(scan.drop("source_file").columns)))
 
 
 def _columns_by_unified_name(layout: DataFrame) -> dict[str, tuple[str, str]]:

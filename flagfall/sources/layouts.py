@@ -1,11 +1,12 @@
 """One schema for the file layouts of all years, which rename, add, drop and retype columns."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.columns import has_column
+from flagfall.functions.columns import has_column, quoted
 from flagfall.functions.numbers import whole_or_null
 from flagfall.operators.cleaning import TIME_COLUMN_NAMES, normalize_times
 from flagfall.operators.frames import union_by_name
@@ -38,31 +39,63 @@ RAW_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in RAW_COLUMNS.
 SURCHARGE_COLUMNS = ("congestion_surcharge", "airport_fee")
 COORDINATE_COLUMNS = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
 
+# The columns that a stream needs in order to read each published layout.
+LAYOUTS = {
+    "legacy": RAW_COLUMNS | dict.fromkeys(COORDINATE_COLUMNS, "double"),
+    "main": RAW_COLUMNS,
+    "recent": RAW_COLUMNS | dict.fromkeys(("passenger_count", "ratecodeid", *SURCHARGE_COLUMNS), "double"),
+}
+
 UNIFIED_COLUMNS = {
     **{TIME_COLUMN_NAMES.get(name, name): data_type for name, data_type in RAW_COLUMNS.items()},
     **dict.fromkeys(SURCHARGE_COLUMNS + COORDINATE_COLUMNS, "double"),
 }
+# Types that hold the values of every layout. Newer files can have a fraction of a passenger, and that is a valid trip.
+WIDEST_COLUMNS = UNIFIED_COLUMNS | {"passenger_count": "double", "ratecodeid": "double"}
+
+WHOLE_TYPES = {"tinyint", "smallint", "int", "bigint"}
+_FRACTIONAL_TYPES = ("double", "float", "decimal")
+
+
+def widest_type(types: set[str]) -> str:
+    """The type that holds values of all these: the one type, else a 64-bit integer, else a double, else text."""
+    types = types - {"void"} or types
+    if len(types) == 1:
+        return next(iter(types))
+    if types <= WHOLE_TYPES:
+        return "bigint"
+    return "double" if all(kind.startswith(_FRACTIONAL_TYPES) for kind in types - WHOLE_TYPES) else "string"
+
+
+def combine(layouts: Sequence[DataFrame]) -> DataFrame:
+    """All records with unified time names, and each column in the widest type that any of these layouts gives it."""
+    renamed, types = [normalize_times(layout) for layout in layouts], defaultdict(set)
+    for name, data_type in (column for layout in renamed for column in layout.dtypes):
+        types[name.lower()].add(data_type)
+    widest = {name: widest_type(kinds) for name, kinds in types.items()}
+    return union_by_name(conform(layout, widest) for layout in renamed)
 
 
-def conform(layout: DataFrame) -> DataFrame:
-    """Give the known columns of one layout their unified names and types. Other columns pass through.
+def conform(layout: DataFrame, columns: Mapping[str, str] = WIDEST_COLUMNS) -> DataFrame:
+    """Give one layout the unified time names and these types, by default such as lose no trip. Others pass through.
 
-    A count or code that is no whole number becomes null instead of stopping the job.
+    Where a whole number is asked for, any other value becomes null instead of stopping the job.
     """
     renamed = normalize_times(layout)
     casts = {}
     for name, data_type in renamed.dtypes:
-        wanted = UNIFIED_COLUMNS.get(name.lower(), data_type)
-        if wanted == "bigint" and data_type.startswith(("double", "float", "decimal")):
-            casts[name] = whole_or_null(name)
+        wanted = columns.get(name.lower(), data_type)
+        if wanted == "bigint" and data_type.startswith(_FRACTIONAL_TYPES):
+            casts[name] = whole_or_null(quoted(name))
         elif wanted != data_type:
-            casts[name] = F.col(name).try_cast(wanted)
+            casts[name] = F.col(quoted(name)).try_cast(wanted)
     return renamed.withColumns(casts) if casts else renamed
 
 
 def unify_layouts(layouts: Mapping[str, DataFrame]) -> DataFrame:
     """Every raw record of every layout in ``UNIFIED_COLUMNS``, with the layout's name in ``layout``."""
-    return union_by_name(_widen(conform(layout)).withColumn("layout", F.lit(name)) for name, layout in layouts.items())
+    unified = {name: _widen(conform(layout, UNIFIED_COLUMNS)) for name, layout in layouts.items()}
+    return union_by_name(layout.withColumn("layout", F.lit(name)) for name, layout in unified.items())
 
 
 def write_unified(layouts: Mapping[str, DataFrame], path: str) -> DataFrame:

@@ -6,9 +6,8 @@ from flagfall.operators.cleaning import normalize_times
 from flagfall.sources.inventory import schema_drift
 from flagfall.sources.layouts import UNIFIED_COLUMNS, write_unified
 from flagfall.sources.raw import read_raw_trips
-from flagfall.sources.tables import LAYOUT_TABLES, Tables
+from flagfall.sources.tables import LAYOUT_TABLES, Tables, output_folder
 from flagfall.sources.zones import load_lookup
-from flagfall.workspace import new_work_folder
 
 
 def scan_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,11 +32,11 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unify_trip_layouts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the raw records of all years as one table with one schema."""
-    return write_unified(Tables(spark, data_dir).layouts(), output or new_work_folder(spark, "unified-trips"))
+    return write_unified(Tables(spark, data_dir).layouts(), output_folder(spark, data_dir, output, "unified-trips"))
 
 
 def load_zone_lookup_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the zone lookup from its raw CSV lines, setting bad lines aside."""
-    folder = output or new_work_folder(spark, "zone-lookup")
+    folder = output_folder(spark, data_dir, output, "zone-lookup")
     lines = Tables(spark, data_dir).read("zone_lookup_lines")
     return load_lookup(lines, f"{folder}/zones", f"{folder}/invalid_lines")

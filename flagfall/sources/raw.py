@@ -1,20 +1,24 @@
 """Reading a folder of monthly trip files as one table."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.columns import has_column
 from flagfall.operators.cleaning import TIME_COLUMN_NAMES
-from flagfall.operators.frames import union_by_name
+from flagfall.operators.frames import literal_table
 from flagfall.sources import filesystem
-from flagfall.sources.layouts import conform
+from flagfall.sources.footers import files_by_layout, read_footers
+from flagfall.sources.layouts import combine
 
 PARQUET_FILES = "*.parquet"
+_PARTITION_PREFIX = "source_file="
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class FolderSize(NamedTuple):
@@ -28,34 +32,53 @@ class FolderSize(NamedTuple):
 def read_raw_trips(spark: SparkSession, *paths: str, name_files: bool = False) -> DataFrame:
     """The ``.parquet`` files of one or more paths as one table; other files are ignored.
 
-    Files that only add or drop columns are read as they are. If they disagree on a type or on the names of
-    the time columns, each run of agreeing files is read on its own and conformed to the unified schema.
-    With ``name_files``, records without a ``source_file`` column get the name of their file in it.
+    Files that only add or drop columns are read as they are. If they disagree on a type or on the names of the
+    time columns, each layout gets one scan and the widest type wins. No value changes, so a record is judged the
+    same whatever else the folder holds. With ``name_files``, records without a ``source_file`` get their delivery's.
     """
-    entries = [data_entries(spark, path) for path in paths]
-    whole = _read_if_uniform(spark, entries)
-    if whole is not None:
-        return with_source_file(whole) if name_files else whole
-    files = sorted(parquet_only(spark).format("binaryFile").load(entries).inputFiles())
-    layouts = _split_by_layout(spark, [filesystem.literal_glob(unquote(file)) for file in files])
-    return union_by_name(conform(with_source_file(layout) if name_files else layout) for layout in layouts)
+    whole = _read_if_uniform(spark, [data_entries(spark, path) for path in paths])
+    layouts = [whole] if whole is not None else [layout for path in paths for layout in scan_layouts(spark, path)]
+    named = [with_source_file(layout) if name_files else layout for layout in layouts]
+    return combine(named) if whole is None else named[0]
 
 
-def with_source_file(scan: DataFrame) -> DataFrame:
-    """Name the delivery of each record of a file scan.
+def scan_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
+    """One scan for each set of columns and types among a path's files, in whatever order those files come."""
+    options = {"basePath": path} if filesystem.has_match(spark, path, "*=*") else {}
+    layouts = files_by_layout(read_footers(spark, data_files(spark, path)))
+    return [spark.read.options(**options).parquet(*files) for files in layouts]
 
-    That is the record's own ``source_file``, or else its file's name. A part file takes the name of the
-    ``.parquet`` folder around it.
-    """
-    file_name = F.col("_metadata.file_name")
-    folder_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    is_part = file_name.startswith("part-") & folder_name.endswith(".parquet")
-    encoded_name = F.when(is_part, folder_name).otherwise(file_name)
-    # Spark gives names as in a URI, where a plus sign stands for itself and not for a space.
-    name = F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B")))
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that ``read_raw_trips`` reads."""
+    return sorted(map(unquote, parquet_only(spark).format("binaryFile").load(data_entries(spark, path)).inputFiles()))
+
+
+def with_source_file(scan: DataFrame) -> DataFrame:
+    """Name the delivery of each record of a file scan: its own ``source_file``, or else that of its file."""
+    name = delivery_name(F.col("_metadata.file_path"))
     return scan.withColumn("source_file", F.coalesce("source_file", name) if has_column(scan, "source_file") else name)
 
 
+def file_table(spark: SparkSession, files: Iterable[tuple], columns: str) -> DataFrame:
+    """Rows that begin with a path and go on with these columns, as ``source_file``, ``file`` and those."""
+    rows = [(quote(row[0]), *row) for row in files]
+    listed = literal_table(spark, rows, f"source_file string, file string, {columns}")
+    return listed.withColumn("source_file", delivery_name(F.col("source_file")))
+
+
+def delivery_name(file_uri: Column) -> Column:
+    """A file's own name, or that of the ``<name>.parquet`` or ``source_file=<name>`` folder that it is a part of."""
+    file_name = _decoded(F.substring_index(file_uri, "/", -1))
+    folder_name = _decoded(F.substring_index(F.substring_index(file_uri, "/", -2), "/", 1))
+    return (
+        F.when(folder_name == _PARTITION_PREFIX + _EMPTY_PARTITION, "")
+        .when(folder_name.startswith(_PARTITION_PREFIX), _decoded(F.substring_index(folder_name, "=", -1)))
+        .when(file_name.startswith("part-") & folder_name.endswith(".parquet"), folder_name)
+        .otherwise(file_name)
+    )
+
+
 def folder_size(spark: SparkSession, path: str) -> FolderSize:
     """Count the files that ``read_raw_trips`` reads, and their bytes. No content is read."""
     files = parquet_only(spark).format("binaryFile").load(data_entries(spark, path))
@@ -88,11 +111,6 @@ def _read_if_uniform(spark: SparkSession, paths: list[str]) -> DataFrame | None:
     return None if mixed_names and len(scan.inputFiles()) > 1 else scan
 
 
-def _split_by_layout(spark: SparkSession, files: list[str]) -> list[DataFrame]:
-    """Halve conflicting files until each part agrees. Layouts change rarely, so few parts result."""
-    middle = len(files) // 2
-    scans = []
-    for half in (files[:middle], files[middle:]):
-        scan = _read_if_uniform(spark, half)
-        scans += _split_by_layout(spark, half) if scan is None else [scan]
-    return scans
+def _decoded(name: Column) -> Column:
+    """Undo the escapes of a URI or a partition folder, where a plus sign stands for itself and not for a space."""
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)

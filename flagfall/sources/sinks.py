@@ -1,6 +1,7 @@
 """Writing Parquet tables that are checked after the write."""
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,10 +33,18 @@ class StoredTable(NamedTuple):
     rows: int
 
 
+def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
+    """Refuse an output that is, holds or lies in an input, where writing would replace or pollute raw files."""
+    for source in inputs:
+        if filesystem.contains(spark, output, source) or filesystem.contains(spark, source, output):
+            raise ValueError(f"the output {output} overlaps the input {source}")
+
+
 def replace_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a frame as Parquet in place of earlier output. Every task writes its own files.
 
-    A path that holds anything but such output, finished or not, is refused, so a slip cannot cost raw files.
+    A path that holds anything but such output, finished or not, is refused. Raw part files look just like
+    output, so jobs also keep their inputs safe with ``require_apart``.
     """
     spark = frame.sparkSession
     if filesystem.is_file(spark, path) or not filesystem.holds_only(spark, path, _OUTPUT_NAMES):
@@ -65,6 +74,16 @@ def write_table(
     return StoredTable(stored, stored_rows)
 
 
+def reuse_or_write(spark: SparkSession, path: str, inputs: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """A derived table, which is computed anew only if it was not stored under the same description of its inputs."""
+    schema_file = f"{path}/_from_{hashlib.sha256(inputs.encode()).hexdigest()}"
+    if not filesystem.exists(spark, schema_file):
+        frame = compute()
+        replace_table(frame, path)
+        filesystem.publish_text(spark, schema_file, frame.schema.toDDL())
+    return spark.read.schema(filesystem.read_text(spark, schema_file)).parquet(path)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the write of a table ran to its end."""
     return filesystem.exists(spark, f"{path}/{SUCCESS_MARKER}")

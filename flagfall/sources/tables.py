@@ -5,8 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.operators.features import kept_trips
-from flagfall.sources.raw import read_raw_trips
+from flagfall.sources import filesystem
+from flagfall.sources.raw import PARQUET_FILES, read_raw_trips
+from flagfall.sources.sinks import require_apart
 from flagfall.sources.zones import read_zones
+from flagfall.workspace import new_work_folder
 
 LAYOUT_TABLES = ("trips_legacy", "trips", "trips_recent")
 
@@ -38,3 +41,11 @@ class Tables:
 
     def zones(self) -> DataFrame:
         return read_zones(self.spark, self.path("zones"))
+
+
+def output_folder(spark: SparkSession, data_dir: str, output: str | None, label: str) -> str:
+    """Where a job stores its tables: a new work folder, or ``output`` if that overlaps no table of the data folder."""
+    if output is None:
+        return new_work_folder(spark, label)
+    require_apart(spark, output, *filesystem.find(spark, data_dir, PARQUET_FILES))
+    return output

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -9,14 +10,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from flagfall.catalog import with_shared_sql
-from tests.records import COLUMNS
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a whole statement with the tables of a data folder as views."""
     with duckdb.connect() as database:
-        for table in COLUMNS:
-            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(statement).to_arrow_table()
 
 

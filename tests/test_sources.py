@@ -1,16 +1,20 @@
 """Reading folders as publishers lay them out, and writing tables that are checked."""
 
+import inspect
 from datetime import datetime
 
 import pytest
 
+from flagfall.catalog import all_queries
+from flagfall.operators.features import kept_trips
+from flagfall.plans.interactive import explain_text
 from flagfall.quality.profile import missing_values
 from flagfall.sources.inventory import take_inventory
 from flagfall.sources.raw import folder_size, read_raw_trips
 from flagfall.sources.sinks import RowCountMismatch, read_complete_table, write_table
 from flagfall.sources.zones import load_lookup, read_zones, read_zones_if_present
 from tests.compare import column_of, rows_of
-from tests.records import frame, lines, trip, write_file
+from tests.records import NAN, file_contents, frame, lines, trip, write_file, write_tables
 
 AS_PUBLISHED = ["source_file"]
 
@@ -44,12 +48,23 @@ def test_files_that_disagree_on_names_and_types_are_read_as_one_table(spark, tmp
 
     raw = read_raw_trips(spark, str(tmp_path), name_files=True)
 
-    assert dict(raw.dtypes)["passenger_count"] == "bigint"
+    assert dict(raw.dtypes)["passenger_count"] == "double"
     assert sorted(rows_of(raw.select("source_file", "passenger_count", "pickup_datetime"))) == [
         (name, passengers, datetime(2023, 5, 10, 8)) for name, (_, passengers) in files.items()
     ]
 
 
+def test_a_mixed_folder_keeps_exactly_the_trips_that_its_files_keep_alone(spark, tmp_path):
+    counts = {"trips_legacy": [0, 2], "trips": [1, 10], "trips_recent": [1.5, 0.5, 9.5, NAN]}
+    for number, layout in enumerate([*counts] * 3):
+        write_file(tmp_path / f"{number}.parquet", [trip(passenger_count=count) for count in counts[layout]], layout)
+
+    together = kept_trips(read_raw_trips(spark, str(tmp_path)))
+
+    assert sorted(column_of(together, "passenger_count")) == [1] * 3 + [1.5] * 3 + [2] * 3
+    assert explain_text(together, "simple").count("FileScan") == len(counts)
+
+
 def test_a_month_may_come_as_a_folder_of_part_files(spark, tmp_path):
     for name in ("2023-01.parquet/part-0.parquet", "2023-01.parquet/part-1.parquet", "2023-02.parquet"):
         write_file(tmp_path / name, [trip()], without=AS_PUBLISHED)
@@ -74,6 +89,17 @@ def test_the_inventory_lists_every_delivery_even_an_empty_one(spark, tmp_path, c
     assert f"2 data files with {sum(size.values())} bytes" in caplog.text
 
 
+def test_the_inventory_describes_each_file_of_a_mixed_folder_by_its_own_columns(spark, tmp_path):
+    years = {"trips_legacy": 2021, "trips": 2022, "trips_recent": 2024}
+    pickups = {layout: datetime(year, 1, 1) for layout, year in years.items()}
+    for layout, pickup in pickups.items():
+        write_file(tmp_path / f"{layout}.parquet", [trip(pickup)], layout, AS_PUBLISHED)
+    assert sorted(rows_of(take_inventory(spark, {"all": str(tmp_path)}).drop("layout", "size_bytes"))) == [
+        (f"{layout}.parquet", 1, width, pickups[layout], pickups[layout])
+        for layout, width in (("trips", 17), ("trips_legacy", 18), ("trips_recent", 19))
+    ]
+
+
 def test_columns_with_dots_and_backticks_can_be_profiled(spark):
     raw = frame(spark, [trip(tip_amount=None), trip()]).select("tip_amount", "vendorid").toDF("tip.usd", "it`s")
     assert rows_of(missing_values(raw)) == [("tip.usd", "double", 1, 50.0, 2), ("it`s", "bigint", 0, 0.0, 2)]
@@ -114,6 +140,19 @@ def test_nothing_but_an_earlier_table_is_ever_replaced(spark, tmp_path, target):
     assert raw_file.is_file()
 
 
+@pytest.mark.parametrize("output", ["data/trips.parquet", "data/trips.parquet/out", "."])
+def test_no_job_accepts_an_output_that_overlaps_its_input(spark, tmp_path, output):
+    data_dir = write_tables(tmp_path / "data")
+    (tmp_path / "data" / "trips.parquet").unlink()
+    write_file(tmp_path / "data" / "trips.parquet" / "part-00000.parquet", [trip()] * 2)
+    files = file_contents(tmp_path)
+    for job in all_queries().values():
+        if "output" in inspect.signature(job).parameters:
+            with pytest.raises(ValueError, match="overlaps the input"):
+                job(spark, data_dir, output=str(tmp_path / output))
+    assert file_contents(tmp_path) == files
+
+
 def test_an_unfinished_table_is_not_read(spark, tmp_path):
     write_file(tmp_path / "part-0.parquet", [trip()])
     with pytest.raises(FileNotFoundError):
