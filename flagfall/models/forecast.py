@@ -15,7 +15,6 @@ from flagfall.analytics.demand import daily_pickups
 from flagfall.functions.clock import midnight_of
 from flagfall.workspace import materialize
 
-HISTORY_WEEKS = 104
 # A week counts half as much as one this many weeks later.
 CITY_HALF_LIFE_WEEKS = 1
 ZONE_HALF_LIFE_WEEKS = 26
@@ -28,10 +27,9 @@ EVENT_DEVIATIONS = 4
 
 def forecast_demand(trips: DataFrame, zones: DataFrame, start: date, days: int = 28) -> DataFrame:
     """One row per zone and day from ``start``, with the pickups that did happen and a forecast from earlier days."""
-    first_day, end = start - timedelta(weeks=HISTORY_WEEKS), start + timedelta(days=days)
-    pickup = F.col("pickup_datetime")
+    end = start + timedelta(days=days)
     counts = materialize(
-        daily_pickups(trips.where((pickup >= midnight_of(first_day)) & (pickup < midnight_of(end))))
+        daily_pickups(trips.where(F.col("pickup_datetime") < midnight_of(end)))
         .select("pulocationid", "pickup_date", "trip_count")
         .toDF("locationid", "day", "actual_trips")
     )
@@ -53,18 +51,19 @@ def forecast_demand(trips: DataFrame, zones: DataFrame, start: date, days: int =
 
 
 def _history(counts: DataFrame, start: date) -> DataFrame:
-    """The days before ``start``. A day with an event counts as a median day, so that the event is not repeated."""
+    """All days before ``start``. A day with an event counts as a median day, so that the event is not repeated.
+
+    Weeks are counted back from the newest that has records, so that a history keeps its weight however old it is.
+    """
+    earlier, week = counts.where(F.col("day") < start), F.floor((F.datediff(F.lit(start), "day") - 1) / 7)
+    newest_week = earlier.select(F.min(week)).first()[0] or 0
     trips, median_day = F.col("actual_trips"), F.col("median_day")
     is_event = trips > EVENT_MEDIANS * median_day + EVENT_DEVIATIONS * F.sqrt(median_day)
-    return (
-        counts.where(F.col("day") < start)
-        .withColumn("median_day", F.median(trips).over(Window.partitionBy("locationid")))
-        .select(
-            "locationid",
-            F.dayofweek("day").alias("weekday"),
-            F.floor((F.datediff(F.lit(start), "day") - 1) / 7).alias("weeks_ago"),
-            F.when(is_event, median_day).otherwise(trips).alias("trips"),
-        )
+    return earlier.withColumn("median_day", F.median(trips).over(Window.partitionBy("locationid"))).select(
+        "locationid",
+        F.dayofweek("day").alias("weekday"),
+        (week - newest_week).alias("weeks_ago"),
+        F.when(is_event, median_day).otherwise(trips).alias("trips"),
     )
 
 

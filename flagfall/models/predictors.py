@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import HOURS_PER_DAY
-from flagfall.models.tariff import meter_was_stopped
 from flagfall.operators.features import has_recorded_tip, is_weekend
 from flagfall.operators.frames import literal_table, union_by_name
 from flagfall.workspace import materialize
@@ -26,6 +25,8 @@ from flagfall.workspace import materialize
 GENEROUS_TIP_PERCENTAGE = 20
 # The range that a valid trip can last.
 MIN_MINUTES, MAX_MINUTES = 1.0, 1440.0
+# No ride is slower than an hour's wait and a walk. Beyond that the meter was left running.
+LONGEST_WAIT_MINUTES, WALKING_MINUTES_PER_MILE = 60, 20
 
 _DURATION_CATEGORIES = ["pulocationid", "day_type_hour"]
 _TIP_CATEGORIES = ["pulocationid", "pickup_hour", "vendorid"]
@@ -46,10 +47,12 @@ logger = logging.getLogger(__name__)
 def train_duration_model(trips: DataFrame) -> PipelineModel:
     """Fit log minutes to log distance, hour, day type and pickup zone.
 
-    A cell weighs only the root of its trips, so that one crowded hour or much-copied record cannot bend the rest.
+    Every trip takes part, but one whose meter was left running counts as no longer than the slowest real ride. A
+    cell weighs only the root of its trips, so that one crowded hour or much-copied record cannot bend the rest.
     """
-    inputs = _duration_inputs(trips.where(meter_was_stopped()))
-    cells = _cells(inputs, _DURATION_CATEGORIES, F.avg(F.ln("trip_duration_min")).alias("label"))
+    slowest = LONGEST_WAIT_MINUTES + WALKING_MINUTES_PER_MILE * F.col("trip_distance")
+    label = F.avg(F.ln(F.least("trip_duration_min", slowest))).alias("label")
+    cells = _cells(_duration_inputs(trips), _DURATION_CATEGORIES, label)
     damped = cells.withColumn("weight", F.sqrt("weight"))
     return _fit(LinearRegression(solver="l-bfgs"), _DURATION_CATEGORIES, damped, _DURATION_PRIOR)
 

@@ -114,6 +114,20 @@ def test_the_forecast_neither_sees_the_future_nor_repeats_a_one_off_crowd(spark)
     assert forecast_for(steady + crowd) == pytest.approx([2] * 28)
 
 
+@pytest.mark.parametrize("weeks_ago", [110, 3_000])
+def test_a_history_of_any_age_gives_a_forecast(spark, weeks_ago):
+    start = datetime(2024, 4, 1)
+    records = [trip(start - timedelta(weeks=weeks_ago, days=days)) for days in range(1, 29)] * 2
+    forecast = forecast_demand(kept(spark, records), frame(spark, ZONES[:1], "zones"), start.date())
+    assert column_of(forecast, "forecast_trips") == pytest.approx([2] * 28)
+
+
+def test_trips_of_any_duration_teach_the_duration_model(spark):
+    long_rides = kept(spark, [trip(seconds=6 * 3600, trip_distance=20.0)] * 2_000)
+    predicted = predictors.with_predicted_minutes(long_rides.limit(1), predictors.train_duration_model(long_rides))
+    assert column_of(predicted, "predicted_minutes") == [pytest.approx(360, rel=0.1)]
+
+
 def test_the_forecast_follows_a_change_of_season_within_weeks(spark):
     start = datetime(2024, 4, 1)
     records = [trip(start - timedelta(days=days_ago)) for days_ago in [*range(1, 365)] * 3 + [*range(1, 29)]]
