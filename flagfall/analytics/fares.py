@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flagfall.functions.columns import as_rows
 from flagfall.operators.features import ROUTE, has_recorded_tip, on_routes, pickup_month, with_year_month
 from flagfall.operators.joins import broadcast_if_small, with_pickup_zone
-from flagfall.operators.quantiles import ONE_CENT, distribution, group_size, percentile, running_totals
+from flagfall.operators.quantiles import AMOUNT_BUCKET, distribution, group_size, percentile, running_totals
 from flagfall.workspace import materialize
 
 TIP_BAND_WIDTH = 5
@@ -45,7 +45,7 @@ def deciles(trips: DataFrame) -> DataFrame:
     The trips with one total fill a run of positions. That run is cut at the decile borders that it crosses.
     """
     parts = (
-        distribution(trips, [], "total_amount", ONE_CENT)
+        distribution(trips, [], "total_amount", AMOUNT_BUCKET)
         .selectExpr("value", "n_total", "n_so_far - n AS run_start", "n_so_far AS run_end")
         .withColumn("tenth", F.expr("explode(sequence(10 * run_start DIV n_total, 10 * (run_end - 1) DIV n_total))"))
         .withColumn("part_start", F.expr("greatest(run_start, (tenth * n_total + 9) DIV 10)"))
@@ -70,7 +70,7 @@ def fare_outliers(trips: DataFrame) -> DataFrame:
     """
     routed = on_routes(trips)
     quartiles = (
-        distribution(routed, ROUTE, "fare_amount", ONE_CENT)
+        distribution(routed, ROUTE, "fare_amount", AMOUNT_BUCKET)
         .groupBy(*ROUTE)
         .agg(group_size().alias("route_trips"), percentile(25).alias("q1_fare"), percentile(75).alias("q3_fare"))
         .where(F.col("route_trips") >= OUTLIER_MIN_ROUTE_TRIPS)
@@ -100,7 +100,7 @@ def fare_drift(trips: DataFrame) -> DataFrame:
         .fillna(0, ["now", "earlier"])
     )
     months = (
-        running_totals(frequencies, ["month"], ["now", "earlier"], ONE_CENT)
+        running_totals(frequencies, ["month"], ["now", "earlier"], AMOUNT_BUCKET)
         .where("now_total > 0 AND earlier_total > 0")
         .groupBy("month")
         .agg(

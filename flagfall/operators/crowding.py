@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.operators.frames import union_by_name
+from flagfall.operators.joins import broadcast_if_small
 from flagfall.workspace import materialize
 
 CROWDED_ROWS = 500_000
-# A group that is not among this many largest holds too small a share of all rows to keep a cluster waiting.
-MAX_CROWDED_GROUPS = 10_000
 
 _SAMPLED_ROWS_PER_CROWD = 500
 # Stand-ins grow with the square of the parts. With sqrt(rows / this) parts they stay a small share of the rows.
@@ -29,9 +28,8 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / CROWDED_ROWS)
     sizes = rows.sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("size"))
-    largest = sizes.where(F.col("size") > CROWDED_ROWS).orderBy(F.desc("size")).limit(MAX_CROWDED_GROUPS)
     parts = F.ceil(F.sqrt(F.col("size") / _ROWS_PER_PAIR_OF_PARTS)) + 1
-    return materialize(largest.select(*keys, parts.alias("parts")))
+    return materialize(sizes.where(F.col("size") > CROWDED_ROWS).select(*keys, parts.alias("parts")))
 
 
 def split_crowded(
@@ -52,7 +50,7 @@ def split_crowded(
 
     keys = crowded.drop("parts").columns
     phase = F.pmod("instant", period)
-    dealt = own_events.join(F.broadcast(crowded), keys, "left").withColumn(
+    dealt = own_events.join(broadcast_if_small(crowded), keys, "left").withColumn(
         "part", F.zeroifnull(F.floor(phase / period * F.col("parts")))
     )
     other_parts = F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part"))

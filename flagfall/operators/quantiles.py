@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from flagfall.functions.columns import ColumnOrName, as_column
 from flagfall.workspace import materialize
 
-# A ``bucket_width`` for validated amounts, whose range then gives a group at most 150,000 buckets.
-ONE_CENT = 0.01
+# A ``bucket_width`` for validated dollars or miles: at most 300 buckets to a group, each of some 500 whole cents.
+AMOUNT_BUCKET = 5.0
 
 
 def distribution(
