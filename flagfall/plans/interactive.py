@@ -19,7 +19,9 @@ logger = logging.getLogger(__name__)
 def register_views(trips: DataFrame, zones: DataFrame | None) -> None:
     """Offer trips and zones to ``spark.sql``. A zone's name answers to ``zone_name`` and to the published ``Zone``."""
     trips.createOrReplaceTempView(TRIPS_VIEW)
-    if zones is not None:
+    if zones is None:
+        trips.sparkSession.catalog.dropTempView(ZONES_VIEW)
+    else:
         zones.selectExpr("*", "zone_name AS zone").createOrReplaceTempView(ZONES_VIEW)
 
 

@@ -7,8 +7,7 @@ from flagfall.plans.run import run_stage, run_stages
 from flagfall.plans.stages import RunPaths
 from flagfall.reports.export import common_figures
 from flagfall.sources.sinks import write_table
-from flagfall.sources.tables import Tables
-from flagfall.workspace import new_work_folder
+from flagfall.sources.tables import Tables, output_folder
 
 
 def ingest_and_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,7 +44,7 @@ def run_all_stages(spark: SparkSession, data_dir: str, output: str | None = None
 
 def run_without_zones(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All five stages on the older files, which have no zone ids. Returns the six reports from their files."""
-    paths = RunPaths(Tables(spark, data_dir).path("trips_legacy"), None, output or new_work_folder(spark, "run"))
+    paths = RunPaths(Tables(spark, data_dir).path("trips_legacy"), None, output_folder(spark, data_dir, output, "run"))
     run_stages(spark, paths)
     return common_figures(stages.exported_reports(spark, paths))
 
@@ -58,7 +57,7 @@ def notebook_hourly_summary(spark: SparkSession, data_dir: str, output: str | No
 
 def _run_paths(spark: SparkSession, data_dir: str, output: str | None) -> RunPaths:
     tables = Tables(spark, data_dir)
-    return RunPaths(tables.path("trips"), tables.path("zones"), output or new_work_folder(spark, "run"))
+    return RunPaths(tables.path("trips"), tables.path("zones"), output_folder(spark, data_dir, output, "run"))
 
 
 def _paths_with_stored_trips(spark: SparkSession, data_dir: str, output: str | None) -> RunPaths:

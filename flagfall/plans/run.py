@@ -3,18 +3,17 @@
 import json
 import logging
 import time
-from collections.abc import Sequence
-from itertools import takewhile
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.operators.frames import literal_table
 from flagfall.plans.stage_log import StageLog
-from flagfall.plans.stages import STAGES, RunPaths, Stage, StageOutput
+from flagfall.plans.stages import STAGES, Run, RunPaths, Stage, StageOutput
 from flagfall.sources import filesystem
-from flagfall.sources.raw import folder_size
-from flagfall.sources.sinks import is_complete
+from flagfall.sources.sinks import require_apart
 
 SUMMARY_SCHEMA = (
     "stage_no int, stage string, status string, trips_read bigint, rows_written bigint, elapsed_seconds double"
@@ -44,18 +43,7 @@ class StageRecord(NamedTuple):
 
 def run_stage(spark: SparkSession, paths: RunPaths, stage: Stage) -> StageOutput:
     """Run one stage and write its log, also if it fails."""
-    _protect_inputs(spark, paths)
-    log = StageLog(stage.name)
-    started = time.monotonic()
-    try:
-        output = stage.work(spark, paths, log)
-        log.info(f"{stage.name} finished in {time.monotonic() - started:.2f} seconds")
-        return output
-    except Exception as error:
-        log.error(f"{stage.name} failed after {time.monotonic() - started:.2f} seconds: {error}")
-        raise StageFailed(stage.name, error) from error
-    finally:
-        log.save(spark, f"{paths.logs}/{stage.name}.log")
+    return _carry_out(_checked_run(spark, paths), stage)
 
 
 def run_stages(
@@ -63,60 +51,70 @@ def run_stages(
 ) -> DataFrame:
     """Take raw files to exported reports, stopping at the first failure. Returns one row per stage.
 
-    With ``resume``, the stages that an earlier run finished on the same raw files are skipped. The first
-    unfinished stage replaces whatever it had left behind.
+    With ``resume``, a stage that an earlier run finished is skipped if all that it read and wrote is still as that
+    run left it. Any other stage replaces whatever it had left behind.
     """
-    _protect_inputs(spark, paths)
-    inputs = _describe_inputs(spark, paths)
-    records = _finished_earlier(spark, paths, inputs, stages) if resume else []
-    _save_progress(spark, paths, inputs, records)
-    for stage in stages[len(records) :]:
-        started = time.monotonic()
-        output = run_stage(spark, paths, stage)
-        elapsed = time.monotonic() - started
-        records.append(StageRecord(len(records) + 1, stage.name, "ok", output.trips_read, output.rows_written, elapsed))
-        _save_progress(spark, paths, inputs, records)
+    run, records = _checked_run(spark, paths), []
+    progress = _read_progress(run) if resume else {}
+    with _logged(run, "run") as log:
+        for number, stage in enumerate(stages, 1):
+            done = progress.pop(stage.name, None)
+            is_current = done is not None and done["files"] == run.stamp(*stage.reads, *stage.writes)
+            if not is_current:
+                _save_progress(run, progress)
+                started = time.monotonic()
+                output = _carry_out(run, stage)
+                figures = output.trips_read, output.rows_written, time.monotonic() - started
+                done = {"figures": figures, "files": run.stamp(*stage.reads, *stage.writes)}
+            progress[stage.name] = done
+            _save_progress(run, progress)
+            records.append(StageRecord(number, stage.name, "skipped" if is_current else "ok", *done["figures"]))
+            log.info(f"{stage.name}: {records[-1].status}, {records[-1].elapsed_seconds:.2f} seconds")
     return literal_table(spark, records, SUMMARY_SCHEMA)
 
 
-def _protect_inputs(spark: SparkSession, paths: RunPaths) -> None:
-    for source in filter(None, (paths.raw, paths.zones)):
-        for target in (paths.clean, paths.transformed, paths.results):
-            if filesystem.contains(spark, target, source):
-                raise ValueError(f"the input {source} lies in {target}, which the run replaces")
+def _checked_run(spark: SparkSession, paths: RunPaths) -> Run:
+    for target in (paths.clean, paths.transformed, paths.report_sums, paths.results, paths.logs):
+        require_apart(spark, target, *filter(None, (paths.raw, paths.zones)))
+    return Run(spark, paths)
+
+
+def _carry_out(run: Run, stage: Stage) -> StageOutput:
+    try:
+        with _logged(run, stage.name) as log:
+            return stage.work(run, log)
+    except Exception as error:
+        raise StageFailed(stage.name, error) from error
 
 
-def _describe_inputs(spark: SparkSession, paths: RunPaths) -> dict:
-    """What must be unchanged for earlier work to count. A missing input is left for the first stage to report."""
-    size = folder_size(spark, paths.raw)._asdict() if filesystem.exists(spark, paths.raw) else {}
-    return {"raw": paths.raw, "zones": paths.zones, **size}
+@contextmanager
+def _logged(run: Run, name: str) -> Iterator[StageLog]:
+    """A log that is saved with the elapsed time, however the work ends."""
+    log, started = StageLog(name), time.monotonic()
+    try:
+        yield log
+        log.finished(time.monotonic() - started)
+    except Exception as error:
+        log.error(f"{name} failed after {time.monotonic() - started:.2f} seconds: {error}")
+        raise
+    finally:
+        log.save(run.spark, run.paths.logs)
 
 
-def _progress_file(paths: RunPaths) -> str:
-    return f"{paths.logs}/progress.json"
+def _progress_file(run: Run) -> str:
+    return f"{run.paths.logs}/progress.json"
 
 
-def _save_progress(spark: SparkSession, paths: RunPaths, inputs: dict, records: list[StageRecord]) -> None:
-    progress = {"inputs": inputs, "finished": [record._asdict() for record in records]}
-    filesystem.write_text(spark, _progress_file(paths), json.dumps(progress, indent=2))
+def _save_progress(run: Run, progress: dict) -> None:
+    filesystem.write_text(run.spark, _progress_file(run), json.dumps(progress, indent=2))
 
 
-def _finished_earlier(spark: SparkSession, paths: RunPaths, inputs: dict, stages: Sequence[Stage]) -> list[StageRecord]:
-    """The leading stages that are recorded as finished and whose stored tables are still complete."""
-    if not filesystem.exists(spark, _progress_file(paths)):
-        return []
+def _read_progress(run: Run) -> dict:
+    """Each finished stage's figures, and the stamp of its files when it finished."""
+    if not filesystem.exists(run.spark, _progress_file(run)):
+        return {}
     try:
-        progress = json.loads(filesystem.read_text(spark, _progress_file(paths)))
+        return json.loads(filesystem.read_text(run.spark, _progress_file(run)))
     except ValueError:
         logger.warning("the record of progress is cut off; starting over")
-        return []
-    if progress["inputs"] != inputs:
-        logger.warning("the inputs have changed since the earlier run; starting over")
-        return []
-
-    def still_holds(stage: Stage, record: dict) -> bool:
-        stored = stage.stored_table is None or is_complete(spark, stage.stored_table(paths))
-        return stored and record["stage"] == stage.name
-
-    finished = takewhile(lambda pair: still_holds(*pair), zip(stages, progress["finished"]))
-    return [StageRecord(**record)._replace(status="skipped") for _, record in finished]
+        return {}

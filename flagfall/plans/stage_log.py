@@ -1,21 +1,30 @@
-"""The log of one stage: sent to Python logging as it happens, and kept as a file beside the stage's output."""
+"""The log of one stage: sent to Python logging as it happens, and kept as files beside the stage's output."""
 
+import json
 import logging
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from flagfall.sources import filesystem
 
-MAX_LOGGED_ROWS = 1_000
+TRAIL_SCHEMA = (
+    "stage string, entry string, trip_count bigint, location_id bigint, borough string, zone_name string, detail string"
+)
 
 
 class StageLog:
-    """Collects a stage's messages. ``save`` writes them in one piece, since object stores cannot append."""
+    """Collects a stage's messages for people, and its key figures as entries of the audit trail for programs.
+
+    ``save`` writes each in one piece, since object stores cannot append.
+    """
 
     def __init__(self, stage: str):
+        self._stage = stage
         self._logger = logging.getLogger(f"flagfall.{stage}")
         self._lines: list[str] = []
+        self._entries: list[dict] = []
 
     def info(self, message: str) -> None:
         self._record(logging.INFO, message)
@@ -26,21 +35,44 @@ class StageLog:
     def error(self, message: str) -> None:
         self._record(logging.ERROR, message)
 
+    def entry(self, name: str, **cells: int | str | None) -> None:
+        """Add a row with these cells of ``TRAIL_SCHEMA`` to the audit trail."""
+        self._entries.append({"stage": self._stage, "entry": name, **cells})
+
+    def detail(self, name: str, title: str, text: str) -> None:
+        """Log a text, and add it to the audit trail."""
+        self.info(f"{title}: {text}")
+        self.entry(name, detail=text)
+
+    def finished(self, seconds: float) -> None:
+        self.info(f"{self._stage} finished in {seconds:.2f} seconds")
+        self.entry("seconds", detail=f"{seconds:.2f}")
+
     def schema(self, title: str, frame: DataFrame) -> None:
         self.info(f"{title}:\n{frame.schema.treeString().rstrip()}")
 
-    def table(self, title: str, frame: DataFrame, max_rows: int = MAX_LOGGED_ROWS) -> list[Row]:
-        """Log the first rows of a frame as aligned text, and return them."""
-        rows = frame.head(max_rows)
-        texts = [frame.columns, *(["" if value is None else str(value) for value in row] for row in rows)]
+    def table(self, title: str, summary: DataFrame) -> list[Row]:
+        """Log all rows of a small frame, and return them."""
+        rows = summary.collect()
+        self.rows(title, summary.columns, rows)
+        return rows
+
+    def rows(self, title: str, header: Sequence[str], rows: Iterable[Sequence]) -> None:
+        """Log rows as aligned text."""
+        texts = [header, *(["" if value is None else str(value) for value in row] for row in rows)]
         widths = [max(map(len, column)) for column in zip(*texts)]
         lines = ("  ".join(cell.ljust(width) for cell, width in zip(line, widths)).rstrip() for line in texts)
         self.info("\n".join([f"{title}:", *lines]))
-        return rows
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        filesystem.write_text(spark, path, "\n".join(self._lines) + "\n")
+    def save(self, spark: SparkSession, folder: str) -> None:
+        filesystem.write_text(spark, f"{folder}/{self._stage}.log", "\n".join(self._lines) + "\n")
+        filesystem.write_text(spark, f"{folder}/trail/{self._stage}.json", "\n".join(map(json.dumps, self._entries)))
 
     def _record(self, level: int, message: str) -> None:
         self._logger.log(level, message)
         self._lines.append(f"{datetime.now():%Y-%m-%d %H:%M:%S} {logging.getLevelName(level)} {message}")
+
+
+def read_trail(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries that each stage, and the run as a whole, left in a log folder when it last ran."""
+    return spark.read.schema(TRAIL_SCHEMA).json(f"{folder}/trail")

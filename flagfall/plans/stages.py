@@ -1,7 +1,9 @@
 """What each of the five stages does. Stages hand over through stored tables, so each can also run alone."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +12,16 @@ from pyspark.sql import functions as F
 from flagfall.functions.columns import quoted
 from flagfall.operators.cleaning import clean
 from flagfall.operators.features import transform
+from flagfall.operators.frames import literal_table
 from flagfall.plans.interactive import explain_text, partition_count, register_views
 from flagfall.plans.stage_log import StageLog
 from flagfall.quality.profile import raw_profile
 from flagfall.reports import export, standard
-from flagfall.reports.report_set import ReportSet
+from flagfall.reports.report_set import ReportSet, report_groups
 from flagfall.sources import filesystem
-from flagfall.sources.raw import folder_size, read_raw_trips
-from flagfall.sources.sinks import read_complete_table, write_table
+from flagfall.sources.raw import FolderSize, folder_size, read_raw_trips
+from flagfall.sources.sinks import SUCCESS_MARKER, read_complete_table, reuse_or_write, write_table
 from flagfall.sources.zones import read_zones_if_present
-from flagfall.workspace import materialize
 
 PREVIEW_ROWS = 5
 
@@ -40,6 +42,10 @@ class RunPaths:
     def transformed(self) -> str:
         return f"{self.output}/transformed_trips"
 
+    @property
+    def report_sums(self) -> str:
+        return f"{self.output}/report_sums"
+
     @property
     def results(self) -> str:
         return f"{self.output}/results"
@@ -49,6 +55,40 @@ class RunPaths:
         return f"{self.output}/logs"
 
 
+@dataclass(frozen=True)
+class Run:
+    """What the stages of one run share, so that the inputs are listed and their footers read only once."""
+
+    spark: SparkSession
+    paths: RunPaths
+
+    @cached_property
+    def raw(self) -> DataFrame:
+        return read_raw_trips(self.spark, self.paths.raw)
+
+    @cached_property
+    def raw_size(self) -> FolderSize:
+        return folder_size(self.spark, self.paths.raw)
+
+    @cached_property
+    def zones(self) -> DataFrame | None:
+        return read_zones_if_present(self.spark, self.paths.zones)
+
+    def stamp(self, *things: str) -> str:
+        """A text that changes whenever one of the named inputs or outputs is edited, rewritten or lost."""
+        spark, paths = self.spark, self.paths
+        files = {
+            "zones": [paths.zones] if paths.zones else [],
+            "clean": [f"{paths.clean}/{SUCCESS_MARKER}"],
+            "transformed": [f"{paths.transformed}/{SUCCESS_MARKER}"],
+            "results": [f"{paths.results}/{name}" for name in (export.REPORT_FOLDER, export.CHART_FILE)],
+        }
+        stamps = {path: filesystem.stamp(spark, path) for thing in things if thing != "raw" for path in files[thing]}
+        if "raw" in things and filesystem.exists(spark, paths.raw):
+            stamps[paths.raw] = self.raw_size
+        return json.dumps(stamps)
+
+
 class StageOutput(NamedTuple):
     """How many trips a stage read and rows it wrote, and its main result."""
 
@@ -58,79 +98,93 @@ class StageOutput(NamedTuple):
 
 
 class Stage(NamedTuple):
-    """A named step of the run. ``stored_table`` gives the path of the table that later stages need from it."""
+    """A named step of the run, with what it ``reads`` and ``writes`` by the names that ``Run.stamp`` knows."""
 
     name: str
-    work: Callable[[SparkSession, RunPaths, StageLog], StageOutput]
-    stored_table: Callable[[RunPaths], str] | None = None
+    work: Callable[[Run, StageLog], StageOutput]
+    reads: tuple[str, ...]
+    writes: tuple[str, ...] = ()
 
 
-def profile_raw(spark: SparkSession, paths: RunPaths, log: StageLog) -> StageOutput:
+def profile_raw(run: Run, log: StageLog) -> StageOutput:
     """Report the size, schema, missing values and exact duplicate rate of the raw files, and the lookup."""
-    size = folder_size(spark, paths.raw)
-    raw = read_raw_trips(spark, paths.raw)
-    log.info(f"{paths.raw}: {size.file_count:,} files, {size.total_bytes:,} bytes, {partition_count(raw):,} partitions")
+    raw, size = run.raw, run.raw_size
+    log.info(f"{run.paths.raw}: {size.file_count:,} files, {size.total_bytes:,} bytes")
+    log.detail("partitions", "partitions of the raw files", str(partition_count(raw)))
     log.schema("raw schema", raw)
     # As text, because a faulty clock can name a year that Python's datetime cannot hold.
-    log.table("first raw records", raw.select([raw[quoted(name)].cast("string") for name in raw.columns]), PREVIEW_ROWS)
+    texts = raw.selectExpr(*(f"CAST({quoted(name)} AS STRING)" for name in raw.columns))
+    log.table("first raw records", texts.limit(PREVIEW_ROWS))
 
-    zones = _optional_zones(spark, paths, log)
+    zones = _optional_zones(run, log)
     zone_rows = 0 if zones is None else zones.count()
     if zones is not None:
         log.schema(f"zone lookup of {zone_rows:,} rows", zones)
 
-    profile = materialize(raw_profile(raw).withColumn("zone_rows", F.lit(zone_rows).cast("bigint")))
+    profile = raw_profile(raw).withColumn("zone_rows", F.lit(zone_rows).cast("bigint"))
     columns = log.table("profile of the raw records", profile)
-    return StageOutput(columns[0].total_rows, 0, profile)
+    log.entry("rows", trip_count=columns[0].total_rows)
+    return StageOutput(columns[0].total_rows, 0, literal_table(run.spark, columns, profile.schema.toDDL()))
 
 
-def store_clean(spark: SparkSession, paths: RunPaths, log: StageLog) -> StageOutput:
+def store_clean(run: Run, log: StageLog) -> StageOutput:
     """Store the raw records that pass the validation rules."""
-    raw = read_raw_trips(spark, paths.raw)
-    raw_rows = raw.count()
-    stored = write_table(clean(raw), paths.clean)
-    log.info(f"stored and verified {stored.rows:,} of {raw_rows:,} records in {paths.clean}")
+    raw_rows = run.raw.count()
+    stored = write_table(clean(run.raw), run.paths.clean)
+    log.info(f"stored and verified {stored.rows:,} of {raw_rows:,} records in {run.paths.clean}")
+    log.entry("rows", trip_count=stored.rows)
     return StageOutput(raw_rows, stored.rows, stored.frame)
 
 
-def store_transformed(spark: SparkSession, paths: RunPaths, log: StageLog) -> StageOutput:
+def store_transformed(run: Run, log: StageLog) -> StageOutput:
     """Store the clean trips with their features, less those with an impossible speed."""
-    clean_trips = read_complete_table(spark, paths.clean)
+    clean_trips = read_complete_table(run.spark, run.paths.clean)
     clean_rows = clean_trips.count()
-    stored = write_table(transform(clean_trips), paths.transformed)
+    stored = write_table(transform(clean_trips), run.paths.transformed)
     log.schema("transformed schema", stored.frame)
-    log.info(f"stored and verified {stored.rows:,} of {clean_rows:,} trips in {paths.transformed}")
+    log.info(f"stored and verified {stored.rows:,} of {clean_rows:,} trips in {run.paths.transformed}")
+    log.entry("rows", trip_count=stored.rows)
     return StageOutput(clean_rows, stored.rows, stored.frame)
 
 
-def analyze(spark: SparkSession, paths: RunPaths, log: StageLog) -> StageOutput:
+def analyze(run: Run, log: StageLog) -> StageOutput:
     """Offer the stored trips to SQL users, and answer and log the standard reports."""
-    trips, zones, trip_rows = _report_inputs(spark, paths, log)
-    register_views(trips, zones)
-    answers = ReportSet(standard.available_reports(trips, zones, standard.ANALYSIS_TOP_ZONES), trips, zones).stacked()
-    log.table("reports", answers)
-    log.info(f"plan of the hourly report on its own:\n{explain_text(standard.HOURLY.over(trips))}")
-    return StageOutput(trip_rows, 0, answers)
-
-
-def export_csv(spark: SparkSession, paths: RunPaths, log: StageLog) -> StageOutput:
-    """Write the standard reports and the chart data as CSV files, and list what the report files hold."""
-    trips, zones, trip_rows = _report_inputs(spark, paths, log)
-    answers = ReportSet(standard.available_reports(trips, zones), trips, zones)
-    manifest = materialize(export.export_manifest(export.export_reports(spark, answers, paths.results)))
-    files = log.table(f"exported to {paths.results}/{export.REPORT_FOLDER}", manifest)
-    log.info(f"chart data in {paths.results}/{export.CHART_FILE}")
-    borough_file = f"{paths.results}/{export.export_name(standard.BOROUGH)}"
+    trips, all_answers = _answers(run, log)
+    register_views(trips, run.zones)
+    answers = all_answers.cut_to(standard.available_reports(trips, run.zones, standard.ANALYSIS_TOP_ZONES))
+    reports = answers.rows()
+    trip_rows = _log_trips_read(run, log, reports[standard.OVERALL][0][0])
+    log.detail("partitions", "partitions of the stored trips", str(partition_count(trips)))
+    for report, rows in reports.items():
+        log.rows(f"{report.name} report", [*report.headings, *report.measures], rows)
+        if report.name == standard.TOP_ZONES.name:
+            for rank, (zone_id, borough, name, count, *_) in enumerate(rows, 1):
+                log.entry(f"top_zone_{rank}", location_id=zone_id, borough=borough, zone_name=name, trip_count=count)
+    log.detail("plans", "plans of the hourly report on its own", explain_text(standard.HOURLY.over(trips), "extended"))
+    return StageOutput(trip_rows, 0, answers.stacked())
+
+
+def export_csv(run: Run, log: StageLog) -> StageOutput:
+    """Write the standard reports and the chart data as CSV files, and a manifest of the reports that are current."""
+    spark, folder, (_, answers) = run.spark, run.paths.results, _answers(run, log)
+    manifest = export.export_manifest(export.export_reports(spark, answers, folder))
+    files = log.table(f"exported to {folder}/{export.REPORT_FOLDER}", manifest)
+    filesystem.write_text(spark, f"{folder}/{export.MANIFEST_FILE}", json.dumps([file.asDict() for file in files]))
+    log.info(f"chart data in {folder}/{export.CHART_FILE}")
+    borough_file = f"{folder}/{export.export_name(standard.BOROUGH)}"
     if standard.BOROUGH not in answers.reports and filesystem.exists(spark, borough_file):
-        log.warning("the two zone reports in the export folder are from an earlier run")
-    return StageOutput(trip_rows, sum(file.data_rows for file in files), manifest)
-
-
-INGESTION = Stage("ingestion", profile_raw)
-CLEANING = Stage("cleaning", store_clean, lambda paths: paths.clean)
-TRANSFORMATION = Stage("transformation", store_transformed, lambda paths: paths.transformed)
-ANALYSIS = Stage("analysis", analyze)
-EXPORT = Stage("export", export_csv)
+        log.warning("the two zone reports in the export folder are from an earlier run, and not in the manifest")
+    [trip_rows] = (file.trip_count for file in files if file.file_name == standard.OVERALL.file_name)
+    records = sum(file.data_rows for file in files)
+    listing = literal_table(spark, files, manifest.schema.toDDL())
+    return StageOutput(_log_trips_read(run, log, trip_rows), records, listing)
+
+
+INGESTION = Stage("ingestion", profile_raw, reads=("raw", "zones"))
+CLEANING = Stage("cleaning", store_clean, reads=("raw",), writes=("clean",))
+TRANSFORMATION = Stage("transformation", store_transformed, reads=("clean",), writes=("transformed",))
+ANALYSIS = Stage("analysis", analyze, reads=("transformed", "zones"))
+EXPORT = Stage("export", export_csv, reads=("transformed", "zones"), writes=("results",))
 STAGES = (INGESTION, CLEANING, TRANSFORMATION, ANALYSIS, EXPORT)
 
 
@@ -144,18 +198,24 @@ def exported_reports(spark: SparkSession, paths: RunPaths) -> dict[standard.Repo
     }
 
 
-def _optional_zones(spark: SparkSession, paths: RunPaths, log: StageLog) -> DataFrame | None:
-    zones = read_zones_if_present(spark, paths.zones)
-    if zones is None:
-        log.warning(f"the zone lookup is absent ({paths.zones or 'no path given'}); going on without it")
-    return zones
+def _optional_zones(run: Run, log: StageLog) -> DataFrame | None:
+    if run.zones is None:
+        log.warning(f"the zone lookup is absent ({run.paths.zones or 'no path given'}); going on without it")
+    return run.zones
 
 
-def _report_inputs(spark: SparkSession, paths: RunPaths, log: StageLog) -> tuple[DataFrame, DataFrame | None, int]:
-    trips = read_complete_table(spark, paths.transformed)
-    trip_rows = trips.count()
-    log.info(f"read {trip_rows:,} trips from {paths.transformed}")
-    zones = _optional_zones(spark, paths, log)
-    if standard.BOROUGH not in standard.available_reports(trips, zones):
+def _answers(run: Run, log: StageLog) -> tuple[DataFrame, ReportSet]:
+    """The stored trips and their reports, whose sums are kept so that an unchanged table is aggregated only once."""
+    trips, zones = read_complete_table(run.spark, run.paths.transformed), _optional_zones(run, log)
+    reports = standard.available_reports(trips, zones)
+    if standard.BOROUGH not in reports:
         log.warning("skipping the two zone reports, which need the lookup and a pickup zone column")
-    return trips, zones, trip_rows
+    inputs = run.stamp("transformed", "zones")
+    groups = reuse_or_write(run.spark, run.paths.report_sums, inputs, lambda: report_groups(reports, trips, zones))
+    return trips, ReportSet(reports, groups)
+
+
+def _log_trips_read(run: Run, log: StageLog, trip_rows: int) -> int:
+    log.info(f"the reports cover the {trip_rows:,} trips in {run.paths.transformed}")
+    log.entry("rows", trip_count=trip_rows)
+    return trip_rows

@@ -36,7 +36,8 @@ SERIES = (
 
 def charted_reports(trips: DataFrame, zones: DataFrame) -> ReportSet:
     """Just the reports and sums that the charts show."""
-    return ReportSet(list(dict.fromkeys(series.report for series in SERIES)), trips, zones, ("trips", "revenue"))
+    reports = list(dict.fromkeys(series.report for series in SERIES))
+    return ReportSet.over(reports, trips, zones, ("trips", "revenue"))
 
 
 def chart_points(answers: ReportSet) -> DataFrame:

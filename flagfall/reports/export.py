@@ -14,6 +14,7 @@ from flagfall.sources.csv_files import read_csv_file, write_csv_files
 
 REPORT_FOLDER = "csv"
 CHART_FILE = "charts/chart_series.csv"
+MANIFEST_FILE = f"{REPORT_FOLDER}/manifest.json"
 
 
 def export_reports(spark: SparkSession, answers: ReportSet, folder: str) -> dict[Report, DataFrame]:

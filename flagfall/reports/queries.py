@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.reports import charts, dashboard, shares, standard
-from flagfall.sources.tables import LAYOUT_TABLES, Tables
-from flagfall.workspace import new_work_folder
+from flagfall.reports import charts, dashboard, revenue_change, shares, standard
+from flagfall.sources.tables import LAYOUT_TABLES, Tables, output_folder
 
 
 def overall_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +87,16 @@ def monthly_growth_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.monthly_growth(tables.kept(name) for name in LAYOUT_TABLES)
 
 
+def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue on the year before, split into volume, price and the mix of routes."""
+    return revenue_change.revenue_factors(Tables(spark, data_dir).kept())
+
+
 def trip_fact_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one row per kept trip with the zone names of both ends."""
     tables = Tables(spark, data_dir)
-    return dashboard.publish_trip_facts(tables.kept(), tables.zones(), output or new_work_folder(spark, "trip-facts"))
+    path = output_folder(spark, data_dir, output, "trip-facts")
+    return dashboard.publish_trip_facts(tables.kept(), tables.zones(), path)
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ would have too many cells for tasks to combine before the shuffle. Each report i
 """
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,17 +33,42 @@ STACKED_MEASURES = {
 _CALENDAR_KEYS = ("pickup_year", "pickup_month", "pickup_day_num", "pickup_hour")
 
 
+@dataclass(frozen=True)
 class ReportSet:
-    """The answers to several reports, computed once when the set is made.
+    """The answers to several reports.
 
-    ``groups`` has one row per ``report`` and group: its ``sort_order`` from 1, its headings and the given ``sums``.
+    ``groups`` has one row per ``report`` and group: its ``sort_order`` from 1, its headings and its sums.
     """
 
-    def __init__(
-        self, reports: Sequence[Report], trips: DataFrame, zones: DataFrame | None, sums: Sequence[str] = PUBLISHED_SUMS
-    ):
-        self.reports = list(reports)
-        self.groups = materialize(with_labels(self._ranked(self._add_up(self._cells(trips, zones, sums)))))
+    reports: Sequence[Report]
+    groups: DataFrame
+
+    @classmethod
+    def over(
+        cls, reports: Sequence[Report], trips: DataFrame, zones: DataFrame | None, sums: Sequence[str] = PUBLISHED_SUMS
+    ) -> Self:
+        """Compute the answers once."""
+        return cls(reports, materialize(report_groups(reports, trips, zones, sums)))
+
+    def cut_to(self, reports: Sequence[Report]) -> Self:
+        """The answers to the same reports with lower limits."""
+        return type(self)(reports, _within_limits(reports, self.groups))
+
+    def rows(self) -> dict[Report, list[tuple]]:
+        """Every report whole, in its published columns and row order, fetched together."""
+        headings = dict.fromkeys(heading for report in self.reports for heading in report.headings)
+        names = (name for report in self.reports for name in report.measures.values())
+        figures = {name: rounded_measure(name).alias(name) for name in dict.fromkeys(names)}
+        fetched = self.groups.select("report", "sort_order", *headings, *figures.values()).collect()
+        in_order = sorted(fetched, key=lambda row: row.sort_order)
+        return {
+            report: [
+                tuple(row[name] for name in (*report.headings, *report.measures.values()))
+                for row in in_order
+                if row.report == report.name
+            ]
+            for report in self.reports
+        }
 
     def table(self, report: Report) -> DataFrame:
         """One report in its published columns and row order. Its few rows fit one partition."""
@@ -56,40 +83,55 @@ class ReportSet:
             figures.append(F.when(is_published, rounded_measure(measure)).alias(column))
         return self.groups.select("report", group_key.alias("group_key"), "sort_order", *figures)
 
-    def _cells(self, trips: DataFrame, zones: DataFrame | None, sums: Sequence[str]) -> DataFrame:
-        """The sums of both groupings, told apart by ``by_calendar``."""
-        other_keys = sorted({key for report in self.reports for key in report.trip_keys} - set(_CALENDAR_KEYS))
-        cells = trips.groupingSets([_CALENDAR_KEYS, other_keys], *_CALENDAR_KEYS, *other_keys).agg(
-            (F.grouping("pickup_hour") == 0).alias("by_calendar"), *sum_columns(*sums)
-        )
-        if any(report.needs_zones for report in self.reports):
-            return with_pickup_zone(cells, zones, *ZONE_KEYS, F.lit(True).alias("in_lookup"), how="left")
-        return cells
-
-    def _add_up(self, cells: DataFrame) -> DataFrame:
-        """Count each cell in every report that it serves, under that report's keys alone."""
-        served = F.array_compact(F.array(*(F.when(_serves(report), report.name) for report in self.reports)))
-        shares = cells.withColumn("report", F.explode(served))
-        if OVERALL in self.reports:
-            no_trips = literal_table(cells.sparkSession, [(OVERALL.name, 0)], "report string, trips bigint")
-            shares = union_by_name([shares, no_trips])
-        keys = []
-        for key in self._keys():
-            is_used = _belongs_to(report for report in self.reports if key in report.keys)
-            keys.append(F.when(is_used, F.col(key)).alias(key))
-        return merge_sums(shares, "report", *keys)
-
-    def _ranked(self, groups: DataFrame) -> DataFrame:
-        trips_if_ranked = F.when(_belongs_to(report for report in self.reports if report.busiest_first), F.col("trips"))
-        in_order = Window.partitionBy("report").orderBy(F.desc(trips_if_ranked), *self._keys())
-        ranked = groups.withColumn("sort_order", F.row_number().over(in_order))
-        for report in self.reports:
-            if report.limit is not None:
-                ranked = ranked.where(~_belongs_to([report]) | (F.col("sort_order") <= report.limit))
-        return ranked
-
-    def _keys(self) -> list[str]:
-        return list(dict.fromkeys(key for report in self.reports for key in report.keys))
+
+def report_groups(
+    reports: Sequence[Report], trips: DataFrame, zones: DataFrame | None, sums: Sequence[str] = PUBLISHED_SUMS
+) -> DataFrame:
+    """The ``groups`` of a ``ReportSet``."""
+    groups = _add_up(reports, _cells(reports, trips, zones, sums))
+    return with_labels(_within_limits(reports, _ranked(reports, groups)))
+
+
+def _cells(reports: Sequence[Report], trips: DataFrame, zones: DataFrame | None, sums: Sequence[str]) -> DataFrame:
+    """The sums of both groupings, told apart by ``by_calendar``."""
+    other_keys = sorted({key for report in reports for key in report.trip_keys} - set(_CALENDAR_KEYS))
+    cells = trips.groupingSets([_CALENDAR_KEYS, other_keys], *_CALENDAR_KEYS, *other_keys).agg(
+        (F.grouping("pickup_hour") == 0).alias("by_calendar"), *sum_columns(*sums)
+    )
+    if any(report.needs_zones for report in reports):
+        return with_pickup_zone(cells, zones, *ZONE_KEYS, F.lit(True).alias("in_lookup"), how="left")
+    return cells
+
+
+def _add_up(reports: Sequence[Report], cells: DataFrame) -> DataFrame:
+    """Count each cell in every report that it serves, under that report's keys alone."""
+    served = F.array_compact(F.array(*(F.when(_serves(report), report.name) for report in reports)))
+    shares = cells.withColumn("report", F.explode(served))
+    if OVERALL in reports:
+        no_trips = literal_table(cells.sparkSession, [(OVERALL.name, 0)], "report string, trips bigint")
+        shares = union_by_name([shares, no_trips])
+    keys = []
+    for key in _keys(reports):
+        is_used = _belongs_to(report for report in reports if key in report.keys)
+        keys.append(F.when(is_used, F.col(key)).alias(key))
+    return merge_sums(shares, "report", *keys)
+
+
+def _ranked(reports: Sequence[Report], groups: DataFrame) -> DataFrame:
+    trips_if_ranked = F.when(_belongs_to(report for report in reports if report.busiest_first), F.col("trips"))
+    in_order = Window.partitionBy("report").orderBy(F.desc(trips_if_ranked), *_keys(reports))
+    return groups.withColumn("sort_order", F.row_number().over(in_order))
+
+
+def _within_limits(reports: Sequence[Report], ranked: DataFrame) -> DataFrame:
+    for report in reports:
+        if report.limit is not None:
+            ranked = ranked.where(~_belongs_to([report]) | (F.col("sort_order") <= report.limit))
+    return ranked
+
+
+def _keys(reports: Sequence[Report]) -> list[str]:
+    return list(dict.fromkeys(key for report in reports for key in report.keys))
 
 
 def _belongs_to(reports: Iterable[Report]) -> Column:

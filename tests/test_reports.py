@@ -20,7 +20,7 @@ def zones(spark):
 def test_reports_answered_together_equal_those_answered_alone_row_for_row(spark, sample_dir):
     tables = Tables(spark, sample_dir)
     trips, zones = tables.kept(), tables.zones()
-    answers = ReportSet(standard.available_reports(trips, zones), trips, zones)
+    answers = ReportSet.over(standard.available_reports(trips, zones), trips, zones)
     assert len(answers.reports) == 8
     for report in answers.reports:
         together, alone = answers.table(report), report.over(trips, zones)
@@ -65,7 +65,7 @@ def test_zone_reports_need_both_the_lookup_and_a_pickup_zone(spark, zones):
 def test_exported_files_are_plain_csv_that_reads_back_unchanged(spark, zones, tmp_path):
     dear_trips = [trip(pulocationid=3, total_amount=1500.0)] * 7_000
     trips = kept(spark, [*dear_trips, *(trip(pulocationid=zone) for zone in (4, 5, 6, 7))])
-    answers = ReportSet(standard.available_reports(trips, zones), trips, zones)
+    answers = ReportSet.over(standard.available_reports(trips, zones), trips, zones)
 
     exported = export_reports(spark, answers, str(tmp_path))
 

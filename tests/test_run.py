@@ -1,6 +1,10 @@
 """The five stages together: what they store and log, how they fail, and how a stopped run goes on."""
 
 import csv
+import json
+import re
+from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,9 +13,11 @@ import pytest
 from flagfall.plans import stages
 from flagfall.plans.interactive import explain_text, hourly_summary, open_trips
 from flagfall.plans.run import StageFailed, run_stage, run_stages
+from flagfall.plans.stage_log import read_trail
 from flagfall.plans.stages import CLEANING, TRANSFORMATION, RunPaths
 from tests.compare import column_of, rows_of
 from tests.records import arrow_table, file_contents, trip, write_file
+from tests.work import recorded
 
 RECORDS = [
     trip("2023-01-02 08:00:00"),
@@ -38,10 +44,10 @@ def exported_rows(paths: RunPaths) -> dict[str, list[list[str]]]:
     return {path.name: list(csv.reader(path.read_text().splitlines())) for path in files}
 
 
-def stop_while_writing(spark, paths, log):
+def stop_while_writing(run, log):
     """Leaves a file that is cut off on purpose."""
-    Path(paths.transformed).mkdir()
-    Path(paths.transformed, "part-00000.parquet").write_text("PAR1")
+    Path(run.paths.transformed).mkdir()
+    Path(run.paths.transformed, "part-00000.parquet").write_text("PAR1")
     raise OSError("the cluster is gone")
 
 
@@ -88,6 +94,62 @@ def test_every_stage_leaves_a_log_with_its_figures(finished):
     assert all(name in logs["export"] for name in exported_rows(finished[0]))
 
 
+def test_the_audit_trail_has_counts_named_zones_partitions_plans_and_times(spark, finished):
+    trail = {(row.stage, row.entry): row for row in read_trail(spark, finished[0].logs).collect()}
+    names = [stage.name for stage in stages.STAGES]
+    assert [trail[name, "rows"].trip_count for name in names] == [5, 4, 3, 3, 3]
+    assert trail["analysis", "top_zone_1"][2:] == (2, 1, "Harbour", "Quay", None)
+    assert trail["analysis", "top_zone_2"][2:] == (1, 2, "N/A", "Mill", None)
+    assert trail["ingestion", "partitions"].detail == trail["analysis", "partitions"].detail == "1"
+    assert re.search("(?s)Logical Plan.*pickup_hour.*Physical Plan", trail["analysis", "plans"].detail)
+    assert float(trail["run", "seconds"].detail) > sum(float(trail[name, "seconds"].detail) for name in names) - 0.05
+    assert len(trail) == 16
+
+
+def test_all_eight_reports_are_logged_whole_and_in_order_however_many_months_there_are(spark, paths):
+    months = [datetime(1930 + number // 12, 1 + number % 12, 1) for number in range(1_100)]
+    write_file(Path(paths.raw, "trips_2023-01.parquet"), map(trip, months))
+    run_stages(spark, paths, stages=(*STORING_STAGES, stages.ANALYSIS))
+
+    log = Path(paths.logs, "analysis.log").read_text()
+
+    names = ["overall", "hourly", "daily", "monthly", "payment", "passenger", "top_zones", "borough"]
+    assert re.findall(r"INFO (\w+) report:", log) == names
+    assert re.findall(r"  (\d{4}-\d\d)  ", log) == [f"{month:%Y-%m}" for month in months]
+    assert re.search(r"1 +Harbour +Quay +1100", log)
+
+
+def test_a_run_aggregates_the_stored_trips_once(spark, paths, tmp_path):
+    run_stages(spark, paths, stages=STORING_STAGES)
+    with recorded(spark, tmp_path) as work:
+        run_stages(spark, paths, stages=(stages.ANALYSIS, stages.EXPORT))
+    assert work.rows_read("transformed_trips") == 3
+
+
+def test_an_edited_lookup_or_a_lost_report_reruns_just_the_stages_that_it_concerns(spark, paths):
+    def resumed() -> list[str]:
+        return column_of(run_stages(spark, paths, resume=True).where("status = 'ok'"), "stage")
+
+    run_stages(spark, paths)
+    assert resumed() == []
+    Path(paths.zones).write_text(Path(paths.zones).read_text().replace("Harbour", "Seaside"))
+    assert resumed() == ["ingestion", "analysis", "export"]
+    Path(paths.results, "csv", "borough_analysis.csv").unlink()
+    assert resumed() == ["export"]
+    assert exported_rows(paths)["borough_analysis.csv"][1][0] == "Seaside"
+
+
+def test_without_a_lookup_earlier_zone_reports_leave_the_manifest_and_the_view_goes(spark, paths):
+    def listed() -> set[str]:
+        return {file["file_name"] for file in json.loads(Path(paths.results, "csv", "manifest.json").read_text())}
+
+    run_stages(spark, paths, stages=stages.STAGES[1:])
+    assert listed() == set(exported_rows(paths))
+    run_stages(spark, replace(paths, zones=None), stages=(stages.ANALYSIS, stages.EXPORT))
+    assert listed() == set(exported_rows(paths)) - {"borough_analysis.csv", "top_pickup_zones.csv"}
+    assert not spark.catalog.tableExists("taxi_zones")
+
+
 def test_a_second_run_gives_the_same_and_leaves_the_raw_files_alone(spark, finished):
     paths, summary = finished
     raw_files, reports = file_contents(Path(paths.raw)), exported_rows(paths)
@@ -114,7 +176,7 @@ def test_a_failed_stage_is_named_and_ends_the_run(spark, tmp_path):
     with pytest.raises(StageFailed) as failure:
         run_stages(spark, paths)
     assert failure.value.stage == "ingestion"
-    assert [path.name for path in Path(paths.logs).glob("*.log")] == ["ingestion.log"]
+    assert sorted(path.name for path in Path(paths.logs).glob("*.log")) == ["ingestion.log", "run.log"]
     assert "ingestion failed" in Path(paths.logs, "ingestion.log").read_text()
 
 
@@ -151,5 +213,5 @@ def test_nothing_is_skipped_on_the_word_of_a_cut_off_record(spark, paths):
 
 def test_a_run_refuses_to_replace_its_own_input(spark, tmp_path):
     raw = write_file(tmp_path / "clean_trips" / "part-0.parquet", [trip()])
-    with pytest.raises(ValueError, match="which the run replaces"):
+    with pytest.raises(ValueError, match="overlaps the input"):
         run_stages(spark, RunPaths(raw, None, str(tmp_path)))
