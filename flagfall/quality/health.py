@@ -1,52 +1,116 @@
 """A verdict on each delivery as a whole, to look at before its figures are published.
 
-The validation rules judge single records. They cannot see that a file is cut short, holds the wrong month, or
-comes from a month in which the meters went wrong.
+The validation rules judge single records. They cannot see that a file is cut short, holds the wrong month, comes
+from a month in which one vendor's meters went wrong, or never came at all.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import month_in_name, month_of
+from flagfall.functions.columns import quoted
 from flagfall.functions.numbers import percentage
 from flagfall.operators.cleaning import with_duration
-from flagfall.operators.features import is_kept, pickup_date
+from flagfall.operators.features import is_kept, pickup_date, year_month
+from flagfall.sources import filesystem
+from flagfall.sources.footers import read_footers
+from flagfall.sources.raw import data_files, file_table, read_raw_trips
 from flagfall.workspace import materialize
 
 # A file may be this many times larger or smaller than the median file, and keep this many percentage points less.
 MAX_VOLUME_FACTOR = 2
 MAX_KEPT_SHORTFALL_PCT = 5
 MIN_IN_MONTH_PCT = 95
+# A vendor with this share of all records belongs in every file.
+MAIN_VENDOR_PCT = 10
+# A vendor's amounts are in cents if it has this many records and most are at least the lowest total in cents.
+MIN_VENDOR_RECORDS = 10
+LOWEST_TOTAL_CENTS = 250
 
 
-def judge_deliveries(raw: DataFrame) -> DataFrame:
-    """Per file: its size, its share of kept trips, how well those cover its month, and its ``alerts``.
+def judge_folder(spark: SparkSession, path: str) -> DataFrame:
+    """``judge_deliveries`` for a raw folder, whose files without any record are deliveries too."""
+    files = [] if filesystem.is_file(spark, path) else data_files(spark, path)
+    sizes = file_table(spark, [(footer.path, footer.rows) for footer in read_footers(spark, files)], "rows bigint")
+    empty = sizes.groupBy("source_file").agg(F.sum("rows").alias("rows")).where("rows = 0")
+    return judge_deliveries(read_raw_trips(spark, path, name_files=True), empty)
 
-    Alerts are ``volume``, ``rejects``, ``misdated`` and ``missing_days``, joined by commas; empty text if all is well.
+
+def judge_deliveries(raw: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
+    """Per file: its month, its size, its share of kept trips, how well those cover its month, and its ``alerts``.
+
+    ``arrivals`` has a ``source_file`` for each time that a file came, and so shows empty and repeated ones. A month
+    without a file between the first and the last gets a row with no name. The alerts are joined by commas:
+
+    - ``missing_month``, ``empty``, ``resent``: no file came, it has no records, or it came more than once.
+    - ``undated``, ``misdated``, ``missing_days``: its name has no month, or its trips lie outside or do not fill that.
+    - ``volume``, ``rejects``: it is much larger, smaller or faultier than the median file with records.
+    - ``doubled``: every record is in it twice.
+    - ``vendor_missing``, ``vendor_in_cents``: a main vendor has no record, or a vendor's totals are a hundredfold.
     """
-    files = materialize(_figures_by_file(raw))
+    cells = materialize(_cells(raw))
+    files = materialize(_figures_by_file(cells).join(_vendor_checks(cells), "source_file"))
+    names = (files if arrivals is None else arrivals).groupBy("source_file").agg(F.count("*").alias("arrivals"))
+    delivered = files.join(names, "source_file", "full").withColumn("month", month_in_name("source_file"))
+    calendar = delivered.select(F.explode(F.sequence(F.min("month"), F.max("month"))).alias("month"))
+
     rows, usual_rows = F.col("raw_rows"), files.select(F.median("raw_rows")).scalar()
+    has_come, is_dated = F.isnotnull("source_file"), F.isnotnull("month")
     alerts = {
+        "missing_month": ~has_come,
+        "empty": has_come & rows.isNull(),
+        "resent": F.col("arrivals") > 1,
+        "undated": ~is_dated,
         "volume": ~rows.between(usual_rows / MAX_VOLUME_FACTOR, usual_rows * MAX_VOLUME_FACTOR),
         "rejects": F.col("kept_pct") < files.select(F.median("kept_pct")).scalar() - MAX_KEPT_SHORTFALL_PCT,
-        "misdated": F.col("in_month_pct") < MIN_IN_MONTH_PCT,
-        "missing_days": ~F.col("days_covered").eqNullSafe(F.col("days_in_month")),
+        "misdated": is_dated & (F.col("in_month_pct") < MIN_IN_MONTH_PCT),
+        "missing_days": is_dated & ~F.col("days_covered").eqNullSafe(F.col("days_in_month")),
+        **{name: F.col(name) for name in ("doubled", "vendor_missing", "vendor_in_cents")},
     }
-    raised = F.concat_ws(",", *(F.when(condition, name) for name, condition in alerts.items()))
-    return files.withColumn("alerts", raised).drop("days_in_month")
+    raised = F.concat_ws(",", *(F.when(condition, name) for name, condition in alerts.items())).alias("alerts")
+    figures = ("raw_rows", "kept_pct", "in_month_pct", "days_covered")
+    judged = delivered.join(calendar, "month", "full").select("source_file", year_month(), *figures, raised)
+    return judged.fillna(0, ["raw_rows", "days_covered"])
 
 
-def _figures_by_file(raw: DataFrame) -> DataFrame:
-    days = (
-        with_duration(raw)
-        .groupBy("source_file", pickup_date())
-        .agg(F.count("*").alias("records"), F.count_if(is_kept()).alias("trips"))
+def _cells(raw: DataFrame) -> DataFrame:
+    """One scan's sums. The hashes of records that come in pairs cancel out, so no record needs to be shuffled."""
+    return (
+        with_duration(raw.withColumn("record_hash", F.xxhash64(*map(quoted, raw.columns))))
+        .groupBy("source_file", "vendorid", pickup_date())
+        .agg(
+            F.count("*").alias("records"),
+            F.count_if(is_kept()).alias("trips"),
+            F.count_if(F.col("total_amount") >= LOWEST_TOTAL_CENTS).alias("dear_records"),
+            F.bit_xor("record_hash").alias("unpaired"),
+        )
     )
+
+
+def _figures_by_file(cells: DataFrame) -> DataFrame:
     covers_day = (month_of("pickup_date") == month_in_name("source_file")) & (F.col("trips") > 0)
-    return days.groupBy("source_file").agg(
+    return cells.groupBy("source_file").agg(
         F.sum("records").alias("raw_rows"),
         percentage(F.sum("trips"), F.sum("records")).alias("kept_pct"),
         percentage(F.sum(F.when(covers_day, F.col("trips")).otherwise(0)), F.sum("trips")).alias("in_month_pct"),
-        F.count_if(covers_day).alias("days_covered"),
+        F.count_distinct(F.when(covers_day, F.col("pickup_date"))).alias("days_covered"),
         F.max(F.when(covers_day, F.dayofmonth(F.last_day("pickup_date")))).alias("days_in_month"),
+        F.every(F.col("unpaired") == 0).alias("doubled"),
+    )
+
+
+def _vendor_checks(cells: DataFrame) -> DataFrame:
+    records, dear = F.sum("records"), F.sum("dear_records")
+    in_cents = ((records >= MIN_VENDOR_RECORDS) & (2 * dear > records)).alias("in_cents")
+    vendors = cells.groupBy("source_file", "vendorid").agg(records.alias("records"), in_cents)
+    everything = Window.partitionBy()
+    is_main = 100 * records.over(Window.partitionBy("vendorid")) >= MAIN_VENDOR_PCT * records.over(everything)
+    return (
+        vendors.withColumn("main_vendor", F.when(is_main, F.col("vendorid")))
+        .withColumn("main_vendors", F.size(F.collect_set("main_vendor").over(everything)))
+        .groupBy("source_file")
+        .agg(
+            (F.count("main_vendor") < F.max("main_vendors")).alias("vendor_missing"),
+            F.some("in_cents").alias("vendor_in_cents"),
+        )
     )

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.operators.cleaning import passing
-from flagfall.quality import coverage, duplicates, health, profile, rejects, revenue
+from flagfall.operators.features import ROUTE
+from flagfall.quality import coverage, duplicates, health, profile, rejects, repair, revenue
+from flagfall.sources.layouts import combine
 from flagfall.sources.sinks import write_table
-from flagfall.sources.tables import Tables
-from flagfall.workspace import new_work_folder
+from flagfall.sources.tables import Tables, output_folder
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicate_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the latest version of every raw record as a new table."""
     survivors = duplicates.latest_versions(Tables(spark, data_dir).raw())
-    return write_table(survivors, output or new_work_folder(spark, "deduplicated-trips")).frame
+    return write_table(survivors, output_folder(spark, data_dir, output, "deduplicated-trips")).frame
 
 
 def rule_duration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,15 @@ def rule_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each record that is not kept, with the reasons."""
-    return rejects.quarantine(Tables(spark, data_dir).raw(), output or new_work_folder(spark, "quarantine"))
+    return rejects.quarantine(Tables(spark, data_dir).raw(), output_folder(spark, data_dir, output, "quarantine"))
+
+
+def repair_rejected_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the trips that pass once an unrecorded passenger count or distance is that usual on their route."""
+    path = output_folder(spark, data_dir, output, "repaired-trips")
+    stored = write_table(repair.repaired_trips(Tables(spark, data_dir).raw()), path).frame
+    times, amounts = ("pickup_datetime", "dropoff_datetime"), ("fare_amount", "total_amount")
+    return stored.select("vendorid", *times, *ROUTE, *repair.REPAIRABLE, *amounts, "source_file", "repaired_fields")
 
 
 def rule_failures_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +70,16 @@ def rule_failures_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts for monthly files that are too small or large, too faulty, misdated or incomplete."""
-    return health.judge_deliveries(Tables(spark, data_dir).raw())
+    """Alerts for monthly files that are absent, empty, too small or large, too faulty, misdated or incomplete."""
+    return health.judge_folder(spark, Tables(spark, data_dir).path("trips"))
+
+
+def incoming_delivery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on each file and month that is not yet accepted, judged against all files and the log of arrivals."""
+    tables = Tables(spark, data_dir)
+    accepted = combine(list(tables.layouts().values()))
+    verdicts = health.judge_deliveries(combine([accepted, tables.raw("trips_incoming")]), tables.read("deliveries"))
+    return verdicts.join(accepted.select("source_file").distinct(), "source_file", "left_anti")
 
 
 def misdated_trips_by_file(spark: SparkSession, data_dir: str) -> DataFrame:

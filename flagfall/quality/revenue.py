@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.clock import month_of
 from flagfall.functions.columns import has_column
-from flagfall.functions.numbers import cents, finite_or_null
+from flagfall.functions.numbers import finite_or_null, two_decimals
+from flagfall.operators.bloom import with_may_match
 from flagfall.operators.cleaning import with_duration
 from flagfall.operators.features import is_kept, pickup_month, with_year_month
 from flagfall.operators.frames import literal_table
@@ -33,16 +34,23 @@ def component_gaps(trips: DataFrame) -> DataFrame:
     """Per vendor and month: how often and by how many cents totals differ from the sum of their components.
 
     A null or non-finite component counts as 0. The surcharges of newer layouts count where they are present.
+    Tips, tolls and extras are not validated, so a gap can be too large for a 64-bit number of cents. Such a trip
+    still counts as over or under, and the sums of its group are null.
     """
     amounts = {name: F.coalesce(finite_or_null(name), F.lit(0)) for name in FARE_COMPONENTS if has_column(trips, name)}
-    gaps = trips.withColumns(amounts).withColumn("gap", cents("total_amount") - sum(map(cents, amounts)))
+    total, *components = (F.rint(two_decimals(name) * 100) for name in ("total_amount", *amounts))
+    gaps = trips.withColumns(amounts).withColumn("gap", total - sum(components))
     gap = F.col("gap")
+
+    def in_cents(amount: Column) -> Column:
+        return F.when(F.max(F.abs(gap)) < 2.0**63, F.try_sum(amount.try_cast("bigint")))
+
     audit = gaps.groupBy("vendorid", pickup_month()).agg(
         F.count("*").alias("trip_count"),
         F.count_if(gap > 0).alias("over_trips"),
         F.count_if(gap < 0).alias("under_trips"),
-        F.sum(gap).alias("net_gap_cents"),
-        F.sum(F.abs(gap)).alias("abs_gap_cents"),
+        in_cents(gap).alias("net_gap_cents"),
+        in_cents(F.abs(gap)).alias("abs_gap_cents"),
     )
     return with_year_month(audit)
 
@@ -61,20 +69,28 @@ def charges_and_reversals(raw: DataFrame) -> DataFrame:
 def net_revenue(raw: DataFrame) -> DataFrame:
     """Monthly revenue before and after reversals. Each reversal cancels at most one matching trip.
 
-    Trips and reversals are counted per key in one aggregation, so copies are never paired up.
+    Reversals are rare, so a first scan puts their keys into a Bloom filter. Only the trips that pass it are shuffled
+    by key, to be counted with the reversals and never paired up; all others are summed per month where they lie.
     """
-    keys = (
-        charges_and_reversals(raw)
-        .groupBy(*REVERSAL_KEY)
-        .agg(F.count_if(~F.col("is_reversal")).alias("trips"), F.count_if("is_reversal").alias("reversals"))
+    entries, is_trip = charges_and_reversals(raw), ~F.col("is_reversal")
+    reversals = charges_and_reversals(raw.where("total_amount < 0"))
+    key = F.when(F.col("may_match"), F.struct(*REVERSAL_KEY)).alias("key")
+    groups = (
+        with_may_match(entries, reversals, REVERSAL_KEY)
+        .groupBy(month_of("pickup_datetime").alias("month"), key)
+        .agg(
+            F.count_if(is_trip).alias("trips"),
+            F.count_if("is_reversal").alias("reversals"),
+            F.sum(F.when(is_trip, F.col("total_amount"))).alias("revenue"),
+        )
         .where("trips > 0")
     )
-    total, trips, cancelled = F.col("total_amount"), F.col("trips"), F.least("trips", "reversals")
-    months = keys.groupBy(month_of("pickup_datetime").alias("month")).agg(
+    trips, cancelled = F.col("trips"), F.least("trips", "reversals")
+    months = groups.groupBy("month").agg(
         F.sum(trips).alias("trip_count"),
         F.sum(cancelled).alias("reversed_trips"),
-        F.sum(total * trips).alias("gross_revenue_usd"),
-        F.sum(total * (trips - cancelled)).alias("net_revenue_usd"),
+        F.sum("revenue").alias("gross_revenue_usd"),
+        F.sum(F.coalesce(F.col("key.total_amount") * (trips - cancelled), "revenue")).alias("net_revenue_usd"),
     )
     return with_year_month(months)
 
@@ -86,7 +102,7 @@ def reconcile(trips: DataFrame, zones: DataFrame) -> DataFrame:
     changes a digit.
     """
     sums = ("trips", "revenue_cents")
-    answers = ReportSet([OVERALL, *BREAKDOWNS], trips, zones, sums)
+    answers = ReportSet.over([OVERALL, *BREAKDOWNS], trips, zones, sums)
     # One empty group per report keeps its row in the result when it has no trips.
     empty_groups = literal_table(
         trips.sparkSession,

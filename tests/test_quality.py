@@ -3,9 +3,10 @@
 from datetime import datetime
 from decimal import Decimal
 
-from flagfall.quality import coverage, duplicates, health, revenue
+from flagfall.operators.frames import literal_table
+from flagfall.quality import coverage, duplicates, health, queries, revenue
 from tests.compare import column_of, rows_of
-from tests.records import NAN, ZONES, frame, kept, trip
+from tests.records import NAN, ZONES, frame, kept, trip, write_file
 
 
 def month_of_trips(month: int, days: int = 31, **values) -> list[dict]:
@@ -20,9 +21,34 @@ def test_each_kind_of_bad_delivery_raises_its_own_alert(spark):
         *month_of_trips(5) + month_of_trips(5, days=10, passenger_count=0),
         *month_of_trips(7) + month_of_trips(6, days=5, source_file="trips_2023-07.parquet"),
         *month_of_trips(8, days=30),
+        *month_of_trips(9, days=30) * 2,
+        *month_of_trips(10, vendorid=2),
+        *month_of_trips(11, days=30, total_amount=1300.0),
+        *month_of_trips(12, source_file="latest"),
     ]
-    verdicts = health.judge_deliveries(frame(spark, records)).orderBy("source_file")
-    assert column_of(verdicts, "alerts") == ["", "", "volume", "rejects", "misdated", "missing_days"]
+    names = ["trips_2023-02.parquet", "trips_2023-02.parquet", "trips_2023-04.parquet"]
+    verdicts = health.judge_deliveries(frame(spark, records), literal_table(spark, zip(names), "source_file string"))
+    assert column_of(verdicts.orderBy("year_month"), "alerts") == [
+        *("undated", "", "resent", "volume", "empty", "rejects", "missing_month", "misdated", "missing_days"),
+        *("doubled", "vendor_missing", "vendor_in_cents"),
+    ]
+
+
+def test_an_empty_and_an_absent_file_of_a_folder_raise_alerts(spark, tmp_path):
+    for month, days in ((1, 31), (2, 0), (4, 30)):
+        path = tmp_path / "trips.parquet" / f"trips_2023-0{month}.parquet"
+        write_file(path, month_of_trips(month, days), without=["source_file"])
+    verdicts = queries.delivery_health(spark, str(tmp_path)).orderBy("year_month")
+    assert rows_of(verdicts.select("raw_rows", "alerts")) == [(31, ""), (0, "empty"), (0, "missing_month"), (30, "")]
+
+
+def test_the_faulty_incoming_files_are_told_from_the_sound_ones(spark, large_dir):
+    alerts = column_of(queries.incoming_delivery_alerts(spark, large_dir), "alerts")
+    assert alerts.count("") >= 2
+    assert set(",".join(alerts).split(",")) >= {
+        *("missing_month", "empty", "undated", "volume", "misdated", "missing_days", "doubled"),
+        *("vendor_missing", "vendor_in_cents"),
+    }
 
 
 def test_the_latest_version_is_one_whole_record_from_the_last_file(spark):
