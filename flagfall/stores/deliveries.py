@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.columns import has_column
 from flagfall.operators.features import kept_trips, pickup_month, year_month
-from flagfall.operators.joins import broadcast_if_small
+from flagfall.operators.joins import broadcast_if_small, only_listed
 from flagfall.operators.measures import measures, sum_trips
+from flagfall.sources.damage import check_deliveries
+from flagfall.sources.sinks import require_apart, write_table
 from flagfall.stores.versions import VersionedTable
 from flagfall.workspace import materialize
 
 FIRST_EDITION = 0
+MAX_SKIPPED_EDITIONS = 2_000
+# Spark hands an exclusion to the Parquet reader only if it lists no more values than this.
+_NAMES_PER_FILTER = 10
 
 
 class DeliveryStore:
@@ -38,11 +43,14 @@ class DeliveryStore:
         """One row per loaded file: its ``revision``, ``raw_rows``, ``loaded_in_run`` and ``delivery`` folder."""
         return self._ledger.read()
 
-    def read(self) -> DataFrame:
-        """The rows of the current edition of every file, with its ``revision``."""
-        run = self.last_run()
+    def read(self, files: DataFrame | None = None, run: int | None = None) -> DataFrame:
+        """The rows of the edition that counts, with its ``revision``: of all or the given files, now or after a run."""
+        run = run or self.last_run()
         current = self._ledger.read(run).withColumnRenamed("loaded_in_run", "version")
         stored = self._rows.read_all(run)
+        if files is not None:
+            current = current.join(files, "source_file", "left_semi")
+            stored = only_listed(stored, current, "delivery")
         rows = stored.join(broadcast_if_small(current), ["version", "delivery", "source_file"])
         return rows.select(*stored.columns, "revision").drop("version", "delivery")
 
@@ -55,16 +63,17 @@ class DeliveryStore:
         if not has_column(raw, "revision"):
             raw = raw.withColumn("revision", F.lit(FIRST_EDITION))
         run = self.last_run() + 1
+        if run > 1:
+            raw = _without_loaded(raw, self._ledger.read(run - 1))
         offered = _newest_editions(raw).withColumns({"loaded_in_run": F.lit(run), "delivery": _folder_name()})
         loaded = self._ledger.read(run - 1) if run > 1 else offered.limit(0)
         pending = materialize(_newer_than(offered, loaded))
-        file_count, first, last = pending.select(F.count("*"), F.min("source_file"), F.max("source_file")).first()
+        file_count = pending.count()
         if file_count == 0 and run > 1:
             return 0
 
-        # The range of names reaches the scan, which then skips the files that were loaded long ago.
-        rows = self._rows_of(raw.where(F.col("source_file").between(first, last)), broadcast_if_small(pending))
-        self._rows.publish(self._with_stored_columns(rows, run), run, ["delivery"])
+        rows = self._rows_of(only_listed(raw, pending, "source_file"), broadcast_if_small(pending))
+        self._rows.publish(self._rows.with_stored_columns(rows, run - 1), run, ["delivery"])
         ledger = loaded.join(pending, "source_file", "left_anti").unionByName(pending)
         self._ledger.publish(ledger, run)
         return file_count
@@ -75,18 +84,6 @@ class DeliveryStore:
         rows = self._prepare(records)
         return rows.join(editions.select("source_file", "delivery"), "source_file").select(*rows.columns, "delivery")
 
-    def _with_stored_columns(self, rows: DataFrame, run: int) -> DataFrame:
-        """Add the columns of earlier loads that these rows lack, so that a new layout hides nothing stored."""
-        if run == 1:
-            return rows
-        types = {field.name.lower(): field.dataType for field in rows.schema}
-        stored = self._rows.schema(run - 1)
-        for field in stored:
-            if types.get(field.name.lower(), field.dataType) != field.dataType:
-                raise TypeError(f"{field.name} is stored with another type; conform the layouts before loading")
-        lacking = [field for field in stored if field.name.lower() not in types]
-        return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in lacking})
-
 
 def load_history(store: DeliveryStore) -> DataFrame:
     """Per file of a store of trips: the run that loaded it, its raw rows, and its stored trips and revenue."""
@@ -96,6 +93,21 @@ def load_history(store: DeliveryStore) -> DataFrame:
     return files.select("source_file", "loaded_in_run", "raw_rows", *figures).fillna(0)
 
 
+def load_sound_deliveries(spark: SparkSession, raw_folder: str, path: str) -> DataFrame:
+    """Load a raw folder into the store of trips at ``path``, leaving out whole any delivery with a damaged file.
+
+    Those files are listed with their reasons in ``path/damaged_files``, and a later load takes their deliveries once
+    they are mended. Returns each delivery's status, ``loaded`` or ``damaged``, and its stored trips and revenue.
+    """
+    require_apart(spark, path, raw_folder)
+    checked, store = check_deliveries(spark, raw_folder), DeliveryStore(spark, path)
+    damaged = write_table(checked.damaged_files, f"{path}/damaged_files").frame.select("source_file").distinct()
+    store.load(checked.records)
+    status = F.when(F.isnull("loaded_in_run"), "damaged").otherwise("loaded").alias("status")
+    deliveries = load_history(store).join(damaged, "source_file", "full")
+    return deliveries.select("source_file", status, "stored_trips", "total_revenue_usd").fillna(0)
+
+
 def contents_by_month(store: DeliveryStore) -> DataFrame:
     """Per file and pickup month of a store of trips: the edition that counts, and its trips and revenue."""
     return sum_trips(store.read(), "source_file", "revision", pickup_month()).select(
@@ -103,6 +115,17 @@ def contents_by_month(store: DeliveryStore) -> DataFrame:
     )
 
 
+def _without_loaded(raw: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Have the scan skip the editions in the ledger. Those beyond a long list are read, and only then passed over."""
+    largest = loaded.orderBy(F.desc("raw_rows")).head(MAX_SKIPPED_EDITIONS)
+    for revision in {edition.revision for edition in largest}:
+        names = [edition.source_file for edition in largest if edition.revision == revision]
+        for first in range(0, len(names), _NAMES_PER_FILTER):
+            is_listed = F.col("source_file").isin(names[first : first + _NAMES_PER_FILTER])
+            raw = raw.where(~is_listed | (F.col("revision") > revision))
+    return raw
+
+
 def _newest_editions(raw: DataFrame) -> DataFrame:
     editions = raw.groupBy("source_file", "revision").count()
     return editions.groupBy("source_file").agg(

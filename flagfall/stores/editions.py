@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.columns import quoted
-from flagfall.operators.joins import broadcast_if_small
+from flagfall.operators.joins import broadcast_if_small, only_listed
 from flagfall.workspace import materialize
 
 
@@ -13,7 +13,7 @@ def edition_changes(originals: DataFrame, reissued: DataFrame) -> DataFrame:
 
     Records have no id, so editions are compared as multisets of whole rows, and a correction shows as one
     removal and one addition. Every record is tagged with the comparisons that it takes part in, and a single
-    aggregation counts both sides. Files that were never reissued do not reach the shuffle.
+    aggregation counts both sides. Files that were never reissued are skipped by the scan.
     """
     record = [*map(quoted, originals.columns), "revision"]
     replaced = _replaced_records(originals, reissued).select(*record, F.lit(True).alias("is_before"))
@@ -35,8 +35,8 @@ def edition_changes(originals: DataFrame, reissued: DataFrame) -> DataFrame:
 def _replaced_records(originals: DataFrame, reissued: DataFrame) -> DataFrame:
     """The records of every edition that has a successor, under the ``revision`` of that successor."""
     earlier = F.lag("revision").over(Window.partitionBy("source_file").orderBy("revision"))
-    editions = reissued.select("source_file", "revision").distinct().withColumn("earlier", earlier)
-    successors = broadcast_if_small(materialize(editions))
-    first_editions = originals.join(successors.where("earlier IS NULL"), "source_file")
+    editions = materialize(reissued.select("source_file", "revision").distinct().withColumn("earlier", earlier))
+    successors, superseded = broadcast_if_small(editions), only_listed(originals, editions, "source_file")
+    first_editions = superseded.join(successors.where("earlier IS NULL"), "source_file")
     later_editions = reissued.withColumnRenamed("revision", "earlier").join(successors, ["source_file", "earlier"])
     return first_editions.unionByName(later_editions)

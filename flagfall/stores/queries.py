@@ -2,24 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.sources.tables import Tables
+from flagfall.sources.tables import Tables, output_folder
 from flagfall.sources.zones import parse_lookup_lines
 from flagfall.stores import deliveries, editions, lookup, monthly
 from flagfall.stores.summary import DailyZoneSummary
 from flagfall.stores.versions import VersionedTable
-from flagfall.workspace import new_work_folder
 
 
 def partitioned_trip_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the kept trips in one folder per pickup month, and describe each month from the store."""
-    path = output or new_work_folder(spark, "trips-by-month")
+    path = output_folder(spark, data_dir, output, "trips-by-month")
     return monthly.describe_months(monthly.write_by_month(Tables(spark, data_dir).kept(), path))
 
 
 def replace_reissued_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the kept trips, swap in the newest edition of each republished file, and list what the store holds."""
     tables = Tables(spark, data_dir)
-    store = deliveries.DeliveryStore(spark, output or new_work_folder(spark, "trip-store"))
+    store = deliveries.DeliveryStore(spark, output_folder(spark, data_dir, output, "trip-store"))
     store.load(tables.raw())
     store.load(tables.raw("trips_reissued"))
     return deliveries.contents_by_month(store)
@@ -34,7 +33,7 @@ def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_summary_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the day-by-zone summary, then bring it up to date from the republished files alone."""
     tables = Tables(spark, data_dir)
-    summary = DailyZoneSummary(spark, output or new_work_folder(spark, "daily-zone-summary"))
+    summary = DailyZoneSummary(spark, output_folder(spark, data_dir, output, "daily-zone-summary"))
     summary.refresh(tables.raw())
     summary.refresh(tables.raw("trips_reissued"))
     return summary.read()
@@ -43,7 +42,7 @@ def refresh_summary_table(spark: SparkSession, data_dir: str, output: str | None
 def upsert_zone_lookup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the lookup, merge its new CSV edition in, and count the raw pickups behind each zone."""
     tables = Tables(spark, data_dir)
-    stored = VersionedTable(spark, output or new_work_folder(spark, "zone-lookup"))
+    stored = VersionedTable(spark, output_folder(spark, data_dir, output, "zone-lookup"))
     if stored.latest_version() == 0:
         stored.publish(tables.zones())
     merged = lookup.upsert_zones(stored, parse_lookup_lines(tables.read("zone_lookup_lines")).zones)

@@ -1,45 +1,55 @@
 """A stored day-by-zone summary that follows republished files without going back to all trips."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flagfall.operators.features import kept_trips, pickup_date
-from flagfall.operators.measures import measures, merge_sums, sum_columns
+from flagfall.operators.features import kept_trips, pickup_date, pickup_month
+from flagfall.operators.measures import measures, merged_columns, sum_columns
 from flagfall.stores.deliveries import DeliveryStore
-from flagfall.stores.versions import VersionedTable
+from flagfall.stores.versions import MonthlyTable, months_of
+
+GROUP = ("month", "pickup_date", "pulocationid")
+SUMS = ("trips", "revenue", "fares", "finite_tips", "known_finite_tips")
 
 
 class DailyZoneSummary:
-    """Trips, revenue, mean fare and mean tip per pickup date and zone.
+    """Trips, revenue, mean fare and mean tip per pickup date and zone, stored by month.
 
-    Beside the summary lie the sums that each file contributes to it. A new edition swaps the contribution of
-    its file and nothing else. Since nothing is subtracted, no error builds up, and a group that loses its last
-    trip is simply gone.
+    Each group keeps the shares that single files have in its sums. A new edition swaps the shares of its file, in
+    the months that it or the old edition has trips in; no other month is read or written. Since nothing is
+    subtracted, no error builds up, and a group that loses its last trip is simply gone.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._contributions = DeliveryStore(spark, f"{path}/contributions", _contributions_by_file)
-        self._summary = VersionedTable(spark, f"{path}/summary")
+        self._summary = MonthlyTable(spark, f"{path}/summary")
 
     def refresh(self, raw: DataFrame) -> None:
         """Take in new files and newer editions. Only their records are cleaned and summed."""
         self._contributions.load(raw)
-        run = self._contributions.last_run()
-        if self._summary.latest_version() == run:
+        versions, run = self._summary.versions, self._contributions.last_run()
+        applied = versions.notes(versions.latest_version()).get("run", 0)
+        if applied == run:
             return
-        sums = merge_sums(self._contributions.read(), "pickup_date", "pulocationid")
+        files = self._contributions.ledger().where(F.col("loaded_in_run") > applied).select("source_file")
+        shares = self._contributions.read(files)
+        months = months_of(shares)
+        if applied:
+            months |= months_of(self._contributions.read(files, applied))
+            stored = self._summary.read(months).select(*GROUP, F.inline("shares"))
+            shares = stored.join(files, "source_file", "left_anti").unionByName(shares.drop("revision"))
+        kept_apart = F.collect_list(F.struct("source_file", *SUMS)).alias("shares")
+        groups = shares.groupBy(*GROUP).agg(*merged_columns(shares), kept_apart)
+        self._summary.change(groups.hint("rebalance", "month"), months, notes=lambda: {"run": run})
+
+    def read(self) -> DataFrame:
         figures = measures(
             trip_count="trips", total_revenue_usd="revenue", avg_fare_usd="fare", avg_tip_usd="finite_tip"
         )
-        self._summary.publish(sums.select("pickup_date", "pulocationid", *figures), run)
-
-    def read(self) -> DataFrame:
-        return self._summary.read()
+        return self._summary.read().select("pickup_date", "pulocationid", *figures)
 
 
 def _contributions_by_file(raw: DataFrame) -> DataFrame:
-    sums = (
-        kept_trips(raw)
-        .groupBy("source_file", pickup_date(), "pulocationid")
-        .agg(*sum_columns("trips", "revenue", "fares", "finite_tips", "known_finite_tips"))
-    )
+    groups = kept_trips(raw).groupBy("source_file", pickup_month(), pickup_date(), "pulocationid")
+    sums = groups.agg(*sum_columns(*SUMS))
     return sums.hint("rebalance", "source_file")

@@ -1,46 +1,68 @@
 """Tables that change in numbered steps, each of which happens entirely or not at all."""
 
 import json
-import re
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flagfall.operators.frames import literal_table
 from flagfall.sources import filesystem
 from flagfall.sources.sinks import replace_table
 
 _SCHEMA_FILE = "_schema.json"
+_NOTES_FILE = "_notes.json"
+_FOLDER_COLUMNS = ("of_month", "part")
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Parquet folders ``version=1``, ``version=2`` and so on, with one writer at a time.
+    """Parquet folders ``version=1``, ``version=2`` and so on without a gap, with one writer at a time.
 
     A version is either a whole snapshot of a small table, which ``read`` returns, or an addition to a large one,
     which ``read_all`` puts together. It is written beside the earlier ones, so it can be computed from them, and
     it counts only once its schema file follows its rows. A writer that stops therefore does no harm, and simply
-    publishes the same version again. Old versions stay until their owner expires them.
+    publishes the same version again. Old versions stay until their owner expires their data files.
     """
 
     spark: SparkSession
     path: str
 
     def latest_version(self) -> int:
-        """The highest complete version; 0 if there is none."""
-        markers = filesystem.find(self.spark, self.path, f"version=*/{_SCHEMA_FILE}")
-        return max((int(re.findall(r"version=(\d+)", marker)[-1]) for marker in markers), default=0)
+        """The highest complete version; 0 if there is none. It is found by bisection, without listing them."""
 
-    def publish(self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()) -> None:
-        """Write the next version, or the given one."""
-        folder = self._folder(version or self.latest_version() + 1)
+        def is_absent(version: int) -> bool:
+            return not filesystem.exists(self.spark, f"{self.folder(version)}/{_SCHEMA_FILE}")
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_absent)
+
+    def publish(
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        partition_by: Sequence[str] = (),
+        notes: Callable[[], dict] | None = None,
+    ) -> None:
+        """Write the next version, or the given one. ``notes`` is called once the rows are written, and may object."""
+        folder = self.folder(version or self.latest_version() + 1)
         replace_table(rows, folder, partition_by)
+        if notes:
+            filesystem.write_text(self.spark, f"{folder}/{_NOTES_FILE}", json.dumps(notes()))
         filesystem.publish_text(self.spark, f"{folder}/{_SCHEMA_FILE}", rows.schema.json())
 
+    def notes(self, version: int) -> dict:
+        """What was noted with a version. Version 0 has nothing."""
+        return json.loads(filesystem.read_text(self.spark, f"{self.folder(version)}/{_NOTES_FILE}")) if version else {}
+
     def schema(self, version: int) -> StructType:
         """The columns of a version, known even if it has no rows."""
-        schema_file = f"{self._folder(version)}/{_SCHEMA_FILE}"
+        schema_file = f"{self.folder(version)}/{_SCHEMA_FILE}"
         if not filesystem.exists(self.spark, schema_file):
             raise FileNotFoundError(f"{self.path} has no complete version {version}")
         return StructType.fromJson(json.loads(filesystem.read_text(self.spark, schema_file)))
@@ -48,13 +70,84 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the latest version, or of the given one."""
         version = version or self.latest_version()
-        return self.spark.read.schema(self.schema(version)).parquet(self._folder(version))
+        return self.spark.read.schema(self.schema(version)).parquet(self.folder(version))
 
-    def read_all(self, through: int | None = None) -> DataFrame:
-        """The rows of all versions through the latest or the given one, in that one's columns and with ``version``."""
+    def read_all(self, through: int | None = None, partitions: str | None = None) -> DataFrame:
+        """The rows of all versions through the latest or the given one, in that one's columns and with ``version``.
+
+        With ``partitions``, a glob pattern within each version, no other partition's files are even listed.
+        """
         through = through or self.latest_version()
-        schema = self.schema(through).add("version", "long")
-        return self.spark.read.schema(schema).parquet(self.path).where(f"version <= {through}")
+        schema, path = self.schema(through).add("version", "long"), self.path
+        if partitions:
+            if not filesystem.has_match(self.spark, path, f"version=*/{partitions}"):
+                return literal_table(self.spark, [], schema.toDDL())
+            path = f"{filesystem.literal_glob(path)}/version=*/{partitions}"
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(path).where(f"version <= {through}")
+
+    def with_stored_columns(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Add the columns of the latest or the given version that rows lack, so that a new layout hides none."""
+        version = self.latest_version() if version is None else version
+        types = {field.name.lower(): field.dataType for field in rows.schema}
+        stored = self.schema(version) if version else []
+        for field in stored:
+            if types.get(field.name.lower(), field.dataType) != field.dataType:
+                raise TypeError(f"{field.name} is stored with another type; conform the layouts before loading")
+        lacking = {field.name: F.lit(None).cast(field.dataType) for field in stored if field.name.lower() not in types}
+        return rows.withColumns(lacking) if lacking else rows
 
-    def _folder(self, version: int) -> str:
+    def folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
+
+
+class MonthlyTable:
+    """A table with a ``month`` number, of which each version writes only the months that change.
+
+    A version notes in which versions each month's rows now lie. So readers open only current files, however many
+    changes there have been, and files that drop out of use are left for their owner to expire.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.versions = VersionedTable(spark, path)
+
+    def folders(self, version: int | None = None) -> dict[int, list[str]]:
+        """The folders that hold each month, as of the latest version or the given one."""
+        places = self._places(self.versions.latest_version() if version is None else version)
+        return {month: [f"{self.versions.folder(held)}/of_month={month}" for held in places[month]] for month in places}
+
+    def read(self, months: Collection[int] | None = None, version: int | None = None) -> DataFrame:
+        """All rows or those of some months, as of the latest version or the given one."""
+        version, spark = version or self.versions.latest_version(), self.versions.spark
+        schema = StructType([field for field in self.versions.schema(version) if field.name not in _FOLDER_COLUMNS])
+        wanted = (paths for month, paths in self.folders(version).items() if months is None or month in months)
+        folders = [filesystem.literal_glob(path) for paths in wanted for path in paths]
+        if not folders:
+            return literal_table(spark, [], schema.toDDL())
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+
+    def change(
+        self,
+        rows: DataFrame,
+        replaced: Collection[int],
+        version: int | None = None,
+        notes: Callable[[], dict] = dict,
+    ) -> None:
+        """Drop the ``replaced`` months and add the rows. Those that differ in ``part``, if any, get different files."""
+        version = version or self.versions.latest_version() + 1
+
+        def with_places() -> dict:
+            places = {month: held for month, held in self._places(version - 1).items() if month not in replaced}
+            for folder in filesystem.find(self.versions.spark, self.versions.folder(version), "of_month=*"):
+                places.setdefault(int(folder.rpartition("=")[2]), []).append(version)
+            return notes() | {"places": places}
+
+        filed = rows.withColumn("of_month", F.col("month"))
+        self.versions.publish(filed, version, [name for name in _FOLDER_COLUMNS if name in filed.columns], with_places)
+
+    def _places(self, version: int) -> dict[int, list[int]]:
+        return {int(month): held for month, held in self.versions.notes(version).get("places", {}).items()}
+
+
+def months_of(rows: DataFrame) -> set[int]:
+    """The values of ``month``, whose number the calendar bounds."""
+    return {row.month for row in rows.select("month").distinct().collect()}

@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagfall.sources.layouts import conform
-from flagfall.stores.deliveries import DeliveryStore
+from flagfall.sources.raw import read_raw_trips
+from flagfall.stores.deliveries import DeliveryStore, load_sound_deliveries
 from flagfall.stores.lookup import upsert_zones
 from flagfall.stores.monthly import read_month, write_by_month
 from flagfall.stores.summary import DailyZoneSummary
 from flagfall.stores.versions import VersionedTable
 from tests.compare import column_of, rows_of
-from tests.records import file_contents, frame, kept, trip, zone
+from tests.records import file_contents, frame, kept, trip, write_file, zone
+from tests.work import recorded
 
 
 def edition(spark, name: str, revision: int, *totals: float):
@@ -78,13 +80,67 @@ def test_a_stopped_load_is_invisible_and_its_repeat_adds_nothing_twice(spark, tm
 
 def test_a_new_layout_must_be_conformed_and_then_hides_no_stored_column(spark, tmp_path):
     store = DeliveryStore(spark, str(tmp_path))
-    store.load(frame(spark, [trip(source_file="a")]).withColumn("note", F.lit("kept")))
-    recent = frame(spark, [trip(source_file="b", airport_fee=1.75)], "trips_recent")
+    store.load(conform(frame(spark, [trip(source_file="a")]).withColumn("note", F.lit("kept"))))
     with pytest.raises(TypeError, match="passenger_count"):
-        store.load(recent)
-    store.load(conform(recent))
-    stored = store.read().select("source_file", "note", "airport_fee")
-    assert sorted(rows_of(stored)) == [("a", "kept", None), ("b", None, 1.75)]
+        store.load(frame(spark, [trip(source_file="c")], "trips_legacy"))
+    store.load(conform(frame(spark, [trip(source_file="b", passenger_count=1.5, airport_fee=1.75)], "trips_recent")))
+    stored = store.read().select("source_file", "passenger_count", "note", "airport_fee")
+    assert sorted(rows_of(stored)) == [("a", 1, "kept", None), ("b", 1.5, None, 1.75)]
+
+
+@pytest.mark.parametrize("without", [[], ["source_file"]])
+def test_no_row_is_read_from_files_that_are_already_loaded(spark, tmp_path, without):
+    def deliver(*months: int):
+        for month in months:
+            name = f"trips_{month:02}.parquet"
+            records = [trip(source_file=name)] * (1 if month == 13 else 100)
+            write_file(tmp_path / "inbox" / name, records, without=without)
+        return read_raw_trips(spark, f"{tmp_path}/inbox", name_files=bool(without))
+
+    store = DeliveryStore(spark, f"{tmp_path}/store")
+    store.load(deliver(*range(1, 13), 14))
+    with recorded(spark, tmp_path) as work:
+        assert store.load(deliver(13)) == 1
+    assert work.rows_read("inbox") == 2
+
+
+def test_a_delivery_with_a_damaged_file_adds_no_row_until_it_is_mended(spark, tmp_path):
+    inbox, store = tmp_path / "in box", f"{tmp_path}/store"
+    names = ["cut.parquet", "empty.parquet", "parts+1.parquet/part-0.parquet", "parts+1.parquet/part-1.parquet"]
+    for name in names:
+        write_file(inbox / name, [trip()], without=["source_file"])
+    write_file(inbox / "no rows.parquet", [], without=["source_file"])
+    write_file(inbox / "sound.parquet", [trip(passenger_count=1.5), trip(seconds=0)], "trips_recent", ["source_file"])
+    # The files are corrupted on purpose; the last only in the first column's page header.
+    whole = (inbox / names[0]).read_bytes()
+    for name, content in zip(names, (whole[: len(whole) // 2], b"", whole[:4] + bytes(12) + whole[16:])):
+        (inbox / name).write_bytes(content)
+    files = file_contents(inbox)
+
+    statuses = load_sound_deliveries(spark, str(inbox), store)
+
+    damaged = [(name.partition("/")[0], "damaged", 0, 0.0) for name in names[:3]]
+    assert sorted(rows_of(statuses)) == [*damaged, ("sound.parquet", "loaded", 1, 13.0)]
+    listed = spark.read.parquet(f"{store}/damaged_files").orderBy("file").collect()
+    assert [row.file.partition("in box/")[2] for row in listed if row.reason] == names[:3]
+    assert file_contents(inbox) == files
+    (inbox / names[2]).write_bytes(whole)
+    assert ("parts+1.parquet", "loaded", 2, 26.0) in rows_of(load_sound_deliveries(spark, str(inbox), store))
+
+
+def test_a_refresh_reads_and_writes_only_the_months_of_the_old_and_the_new_edition(spark, tmp_path):
+    january, february, march = (f"2023-0{month}-05 10:00:00" for month in (1, 2, 3))
+    summary = DailyZoneSummary(spark, str(tmp_path))
+    summary.refresh(frame(spark, [trip(january), trip(february), trip(february, source_file="other", tip_amount=1e18)]))
+    [stored_january] = tmp_path.glob(f"summary/*/of_month={2023 * 12}/*.parquet")
+    content = stored_january.read_bytes()
+    stored_january.write_text("spoilt on purpose")
+
+    summary.refresh(frame(spark, [trip(march, source_file="other", revision=1)], "trips_reissued"))
+
+    stored_january.write_bytes(content)
+    assert len(list(tmp_path.glob("summary/version=2/of_month=*"))) == 2
+    assert rows_of(summary.read().select("trip_count", "avg_tip_usd")) == [(1, 2.0)] * 3
 
 
 def test_the_summary_drops_emptied_groups_and_catches_up_after_a_stop(spark, tmp_path, stop_before):
