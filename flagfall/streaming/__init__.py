@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current as trip files arrive.
 
 None uses a watermark. Files hold trips from months ago and clocks that are decades ahead, so a watermark would
-drop valid trips. State is kept small in other ways: aggregates grow with zones and the calendar, not with the
-trips, and what must be remembered per trip lives in Parquet tables by month, of which a batch reads only the
-months that it touches.
+drop valid trips. A batch's cost follows what it holds in other ways: aggregates grow with zones and the calendar
+and are rewritten only for the months that it touches, and what must be remembered per trip lives in Parquet tables
+of which it reads only the days that it touches.
 """

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flagfall.functions.clock import time_slot
+from flagfall.functions.clock import month_of, time_slot
 from flagfall.functions.columns import ColumnOrName
 from flagfall.operators.features import kept_trips
 from flagfall.operators.joins import broadcast_if_small, with_pickup_zone
 from flagfall.operators.measures import measures, sum_columns
-from flagfall.streaming.job import StreamJob, fold_into, latest_per_key, log_changes
+from flagfall.streaming.job import StreamJob, merge_by_month, upsert_windows
 
 SPELL_GAP_SECONDS = 900
 
@@ -31,10 +31,10 @@ class HourlyZoneDemand(StreamJob):
                 *measures(trip_count="trips", passengers="passengers", total_revenue_usd="revenue"),
             )
         )
-        return {"hours": log_changes(hours, self.table("hours"))}
+        return {"hours": upsert_windows(hours, self.monthly_table("hours"), ["window_start", "pulocationid"])}
 
     def read(self) -> DataFrame:
-        return latest_per_key(self.table("hours").read_all(), ["window_start", "pulocationid"])
+        return self.monthly_table("hours").read().drop("month")
 
 
 class SlidingBoroughRevenue(StreamJob):
@@ -56,10 +56,10 @@ class SlidingBoroughRevenue(StreamJob):
                 *measures(trip_count="trips", total_revenue_usd="revenue"),
             )
         )
-        return {"windows": log_changes(windows, self.table("windows"))}
+        return {"windows": upsert_windows(windows, self.monthly_table("windows"), ["window_start", "borough"])}
 
     def read(self) -> DataFrame:
-        return latest_per_key(self.table("windows").read_all(), ["window_start", "window_end", "borough"])
+        return self.monthly_table("windows").read().drop("month")
 
 
 class BusySpells(StreamJob):
@@ -67,38 +67,42 @@ class BusySpells(StreamJob):
 
     Pickups in one time slot of that length always share a spell, so a batch is first reduced to one piece per zone
     and slot. What is merged with the stored spells is thus bounded by the calendar, however busy a zone is, whereas
-    a session window would send all pickups of a zone to one task.
+    a session window would send all pickups of a zone to one task. Spells are stored cut at the turn of each month,
+    so that a batch merges only with its own months, and the cut ones are put together when they are read.
     """
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
         pickups = kept_trips(raw).where("pulocationid IS NOT NULL")
         single_trips = pickups.select("pulocationid", "pickup_datetime", "pickup_datetime", F.lit(1), "total_amount")
-        pieces = single_trips.toDF(*_SPELL_COLUMNS)
-        return {"spells": fold_into(pieces, self.table("spells"), _combine_by_slot, _join_neighbours)}
+        pieces = single_trips.toDF(*_SPELL_COLUMNS).withColumn("month", month_of("spell_start"))
+        return {"spells": pieces.writeStream.foreachBatch(self._merge)}
 
     def read(self) -> DataFrame:
-        return self.table("spells").read()
+        pieces, gap = self.monthly_table("spells").read(), F.make_dt_interval(secs=F.lit(SPELL_GAP_SECONDS))
+        may_be_cut = month_of(F.col("spell_start") - gap) != month_of(F.col("spell_end") + gap)
+        return _join_neighbours(pieces.where(may_be_cut)).unionByName(pieces.where(~may_be_cut).drop("month"))
 
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        slots = _combine(batch, time_slot("spell_start", SPELL_GAP_SECONDS), "month")
+        spells = self.monthly_table("spells")
+        merge_by_month(slots, spells, batch_id, lambda stored, new: _join_neighbours(stored.unionByName(new), "month"))
 
-def _combine_by_slot(pieces: DataFrame) -> DataFrame:
-    return _combine(pieces, time_slot("spell_start", SPELL_GAP_SECONDS))
 
-
-def _join_neighbours(pieces: DataFrame) -> DataFrame:
+def _join_neighbours(pieces: DataFrame, *within: str) -> DataFrame:
     """Join the pieces of a zone that overlap or nearly touch. A new piece may lie inside a stored spell."""
-    in_order = Window.partitionBy("pulocationid").orderBy("spell_start", "spell_end")
+    in_order = Window.partitionBy("pulocationid", *within).orderBy("spell_start", "spell_end")
     busy_until = F.max("spell_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts_spell = F.col("spell_start") > busy_until + F.make_dt_interval(secs=F.lit(SPELL_GAP_SECONDS))
     spell_number = F.count_if("starts_spell").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return _combine(pieces.withColumn("starts_spell", starts_spell).withColumn("spell", spell_number), "spell")
+    return _combine(pieces.withColumn("starts_spell", starts_spell).withColumn("spell", spell_number), "spell", *within)
 
 
-def _combine(pieces: DataFrame, group: ColumnOrName) -> DataFrame:
+def _combine(pieces: DataFrame, group: ColumnOrName, *within: str) -> DataFrame:
     """One piece per zone and group."""
-    combined = pieces.groupBy("pulocationid", group).agg(
+    combined = pieces.groupBy("pulocationid", *within, group).agg(
         F.min("spell_start").alias("spell_start"),
         F.max("spell_end").alias("spell_end"),
         F.sum("trip_count").alias("trip_count"),
         F.sum("total_revenue_usd").alias("total_revenue_usd"),
     )
-    return combined.select(*_SPELL_COLUMNS)
+    return combined.select(*_SPELL_COLUMNS, *within)

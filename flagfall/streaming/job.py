@@ -1,43 +1,25 @@
-"""What all stream jobs share: the source of arriving files, starting and catching up, and replay-safe sinks."""
+"""What all stream jobs share: starting and catching up, and sinks that a replayed batch does no harm to."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flagfall.functions.clock import month_of
 from flagfall.operators.frames import union_by_name
-from flagfall.sources import filesystem
-from flagfall.sources.layouts import RAW_SCHEMA
-from flagfall.sources.raw import PARQUET_FILES, data_entries, with_source_file
-from flagfall.stores.versions import VersionedTable
-
-MAX_BATCH_BYTES = 256 * 1024**3
-# By default Spark passes over a file that is a week older than the newest, as a copied delivery may well be.
-_ANY_FILE_AGE = "36500d"
-
-
-def arriving_trips(
-    spark: SparkSession, path: str, *, schema: str = RAW_SCHEMA, files_per_batch: int | None = None
-) -> DataFrame:
-    """The raw records of the Parquet files that are at a path or arrive there, oldest file first.
-
-    A backlog is cut into batches of ``MAX_BATCH_BYTES``, or of the given number of files.
-    """
-    size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
-    reader = spark.readStream.schema(schema).options(pathGlobFilter=PARQUET_FILES, maxFileAge=_ANY_FILE_AGE, **size)
-    if filesystem.is_file(spark, path):
-        # The file source wants a folder or a glob, so a single file is named as a glob of itself.
-        folder, slash, name = filesystem.literal_glob(path).rpartition("/")
-        return with_source_file(reader.parquet(f"{folder}{slash}{{{name}}}"))
-    return with_source_file(reader.parquet(data_entries(spark, path)))
+from flagfall.sources.sinks import require_apart
+from flagfall.stores.versions import MonthlyTable, VersionedTable, months_of
+from flagfall.streaming.inbox import MAX_BATCH_BYTES, arriving_trips
 
 
 class StreamJob(ABC):
     """A job with its tables and checkpoints in one folder. Started again there, it goes on where it stopped."""
 
+    bytes_per_batch: int | None = MAX_BATCH_BYTES
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -50,6 +32,11 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as stored so far."""
 
+    def inbox(self, path: str, **options) -> DataFrame:
+        """The ``arriving_trips`` of a folder, in batches that suit the job. Its own folder must lie elsewhere."""
+        require_apart(self.spark, self.folder, path)
+        return arriving_trips(self.spark, path, bytes_per_batch=self.bytes_per_batch, **options)
+
     def start(self, raw: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start on a stream of raw records, for example with ``processingTime="10 minutes"``."""
         return [
@@ -72,6 +59,18 @@ class StreamJob(ABC):
         """One of the job's tables. Batch ``n`` writes version ``n + 1``, so a replay replaces its own output."""
         return VersionedTable(self.spark, f"{self.folder}/{name}")
 
+    def monthly_table(self, name: str) -> MonthlyTable:
+        return MonthlyTable(self.spark, f"{self.folder}/{name}")
+
+
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache a batch's rows for the steps that use them. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
 
 def append_to_files(rows: DataFrame, path: str) -> DataStreamWriter:
     """Append exactly once to a Parquet table, which ``spark.read.parquet`` sees up to the last finished batch."""
@@ -97,14 +96,21 @@ def fold_into(
     return rows.writeStream.foreachBatch(fold)
 
 
-def log_changes(aggregate: DataFrame, table: VersionedTable) -> DataStreamWriter:
-    """After each batch, add the changed groups of a large aggregate to a log. Read it with ``latest_per_key``."""
-    return aggregate.writeStream.outputMode("update").foreachBatch(
-        lambda changed, batch_id: table.publish(changed, batch_id + 1)
-    )
+def merge_by_month(
+    changes: DataFrame, table: MonthlyTable, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """Replace the months that a batch's changes lie in by ``merge(stored, changes)``. No other is read or written."""
+    with computed_once(changes):
+        months = months_of(changes)
+        stored = table.read(months, batch_id) if batch_id > 0 else changes.limit(0)
+        table.change(merge(stored, changes).hint("rebalance", "month"), months, batch_id + 1)
+
+
+def upsert_windows(windows: DataFrame, table: MonthlyTable, keys: Sequence[str]) -> DataStreamWriter:
+    """After each batch, put the changed groups of a windowed aggregate into a table by month of ``window_start``."""
 
+    def upsert(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return changed.unionByName(stored.join(changed, list(keys), "left_anti"))
 
-def latest_per_key(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Of each key's rows, the one with the highest ``version``."""
-    values = [name for name in versions.columns if name not in (*keys, "version")]
-    return versions.groupBy(*keys).agg(*(F.max_by(name, "version").alias(name) for name in values))
+    updates = windows.withColumn("month", month_of("window_start")).writeStream.outputMode("update")
+    return updates.foreachBatch(lambda changed, batch_id: merge_by_month(changed, table, batch_id, upsert))

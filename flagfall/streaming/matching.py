@@ -1,7 +1,8 @@
 """Jobs that must remember single trips for ever: dropping repeats, and pairing trips with their reversals.
 
-That memory grows with the trips, so it is kept in Parquet tables by pickup month and not in the state store.
-Matching records share their pickup time, so a batch reads only the months in which it has pickups.
+That memory grows with the trips, so it is kept in Parquet tables and not in the state store. Matching records share
+their pickup time, so a batch reads only the stored days that it has pickups on, and narrows those to the keys of its
+own late records where they lie. History is never shuffled while those keys are few enough to broadcast.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from flagfall.functions.clock import month_of
 from flagfall.operators.features import kept_records
+from flagfall.operators.frames import union_by_name
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.quality.duplicates import TRIP_KEY
 from flagfall.quality.revenue import REVERSAL_KEY, charges_and_reversals
-from flagfall.streaming.job import StreamJob
+from flagfall.stores.versions import VersionedTable
+from flagfall.streaming.job import StreamJob, computed_once
 from flagfall.workspace import materialize
 
 
@@ -21,52 +24,81 @@ class TripDeduplication(StreamJob):
     """Passes each valid trip on once, in the columns of the clean table, however late its copies come."""
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"trips": _with_month(kept_records(raw)).writeStream.foreachBatch(self._append_unseen)}
+        return {"trips": _with_day(kept_records(raw)).writeStream.foreachBatch(self._append_unseen)}
 
     def read(self) -> DataFrame:
-        return self.table("trips").read_all().drop("month", "version")
+        return self.table("trips").read_all().drop("month", "day", "version")
 
     def _append_unseen(self, batch: DataFrame, batch_id: int) -> None:
-        passed_on = self.table("trips")
-        key = [*TRIP_KEY, "month"]
-        unseen = batch.dropDuplicates(key)
-        if batch_id > 0:
-            earlier = passed_on.read_all(batch_id).where(_in_months_of(batch))
-            unseen = unseen.join(earlier, key, "left_anti").select(*batch.columns)
-        passed_on.publish(unseen.hint("rebalance", "month"), batch_id + 1, ["month"])
+        passed_on = _History(self.table("trips"), batch_id, F.struct(*TRIP_KEY))
+        with computed_once(batch.dropDuplicates(list(TRIP_KEY))) as distinct:
+            passed_on.append(passed_on.unknown(distinct), _days_of(distinct))
 
 
 class ReversalMatching(StreamJob):
     """Reports a reversed trip once, in the batch that brings the second of the trip and its reversal."""
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        entries = _with_month(charges_and_reversals(raw).where("pickup_datetime IS NOT NULL"))
+        entries = _with_day(charges_and_reversals(raw).where("pickup_datetime IS NOT NULL"))
         return {"matches": entries.writeStream.foreachBatch(self._append_matches)}
 
     def read(self) -> DataFrame:
         return self.table("matches").read_all().select(*REVERSAL_KEY)
 
     def _append_matches(self, batch: DataFrame, batch_id: int) -> None:
-        seen, matches = self.table("seen"), self.table("matches")
-        seen.publish(batch, batch_id + 1, ["month"])
-        is_touched = _in_months_of(seen.read(batch_id + 1))
-        entries = seen.read_all(batch_id + 1).where(is_touched)
-
-        # As a struct the key joins null with null.
-        key = F.struct(*REVERSAL_KEY).alias("key")
-        open_reversals = entries.where("is_reversal").select(key).distinct()
-        if batch_id > 0:
-            reported = matches.read_all(batch_id).where(is_touched).select(key)
-            open_reversals = open_reversals.join(reported, "key", "left_anti")
-        trips = entries.where("NOT is_reversal").select(key, "month")
-        found = trips.join(broadcast_if_small(materialize(open_reversals)), "key", "left_semi")
-        matches.publish(found.select("key.*", "month").distinct(), batch_id + 1)
-
-
-def _with_month(records: DataFrame) -> DataFrame:
-    return records.withColumn("month", month_of("pickup_datetime"))
-
-
-def _in_months_of(batch: DataFrame) -> Column:
-    """A filter for the months in which a batch has pickups; the calendar bounds their number."""
-    return F.col("month").isin([row.month for row in batch.select("month").distinct().collect()])
+        key = F.struct(*REVERSAL_KEY)
+        tables = map(self.table, ("trips", "reversals", "matches"))
+        trips, reversals, matches = (_History(table, batch_id, key) for table in tables)
+        with computed_once(batch):
+            new_trips = batch.where("NOT is_reversal").drop("is_reversal")
+            new_reversals = batch.where("is_reversal").drop("is_reversal")
+            both_new = _matching(new_trips, key, new_reversals, "left_semi")
+            one_stored = reversals.known(new_trips), trips.known(new_reversals)
+            found = materialize(union_by_name([both_new, *one_stored]).distinct())
+            matches.append(matches.unknown(found), _days_of(found))
+            reversals.append(new_reversals, _days_of(new_reversals))
+            trips.append(new_trips, _days_of(new_trips))
+
+
+class _History:
+    """The records of the batches before this one: by month, sorted by day within files, with a note of their days."""
+
+    def __init__(self, table: VersionedTable, batch_id: int, key: Column):
+        self._table, self._version, self._key = table, batch_id, key
+        self._days = {(month, day) for month, day in table.notes(batch_id).get("days", [])}
+
+    def known(self, records: DataFrame) -> DataFrame:
+        """The stored records whose key is that of one of these."""
+        days = self._days and self._days & _days_of(records)
+        if not days:
+            return records.limit(0)
+        months, numbers = zip(*days)
+        on_those_days = F.col("day").isin(*numbers)
+        stored = self._table.read_all(self._version, "month={" + ",".join(map(str, set(months))) + "}")
+        found = _matching(stored.where(on_those_days), self._key, records.where(on_those_days), "left_semi")
+        return found.drop("version")
+
+    def unknown(self, records: DataFrame) -> DataFrame:
+        """Those of the records whose key is not stored."""
+        if not self._days:
+            return records
+        return _matching(records, self._key, materialize(self.known(records)), "left_anti")
+
+    def append(self, records: DataFrame, days: set[tuple[int, int]]) -> None:
+        in_order = records.hint("rebalance", "month").sortWithinPartitions("month", "day")
+        self._table.publish(in_order, self._version + 1, ["month"], lambda: {"days": sorted(self._days | days)})
+
+
+def _matching(records: DataFrame, key: Column, others: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on a key that, being a struct, joins null with null."""
+    keys = broadcast_if_small(others.select(key.alias("other_key")))
+    return records.join(keys, key == F.col("other_key"), how)
+
+
+def _with_day(records: DataFrame) -> DataFrame:
+    return records.withColumns({"day": F.unix_date(F.to_date("pickup_datetime")), "month": month_of("pickup_datetime")})
+
+
+def _days_of(records: DataFrame) -> set[tuple[int, int]]:
+    """The months and days with pickups; the calendar bounds their number."""
+    return set(map(tuple, records.select("month", "day").distinct().collect()))

@@ -1,14 +1,17 @@
 """Monthly figures under late arrivals: a report that is always corrected, and books that close."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from flagfall.functions.clock import month_in_name, month_of
-from flagfall.operators.features import kept_records, kept_trips, year_month
+from flagfall.operators.cleaning import with_duration
+from flagfall.operators.features import is_kept, kept_trips, year_month
+from flagfall.operators.frames import union_by_name
 from flagfall.operators.measures import merge_sums, rounded_measure, sum_columns
 from flagfall.reports.standard import MONTHLY, with_labels
-from flagfall.streaming.job import StreamJob, append_to_files, fold_into
+from flagfall.streaming.job import StreamJob, fold_into
+from flagfall.workspace import materialize
 
 GRACE_MONTHS = 1
 
@@ -40,50 +43,62 @@ class LiveMonthlyReport(StreamJob):
 class MonthlyBooks(StreamJob):
     """Books a trip if it comes in the file of its own month or of the next, and sets it aside otherwise.
 
-    Time is told by the month in a file's name, never by a meter's clock. With files arriving in order, a month's
-    booked figures are therefore final once the next month's file is in. Files without a month are ignored.
+    Time is told by the month in a file's name, never by a meter's clock, and files without a month are ignored. A
+    month is closed once the next month's file is in. Its figures then never change: if a file turns up out of name
+    order, its trips of closed months count as late. ``inbox`` takes all waiting files in one batch, which books them
+    as if they had come in name order, whatever their modification times.
     """
 
+    bytes_per_batch = None
+
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
-        trips = kept_records(raw).withColumn("month", month_of("pickup_datetime"))
-        reason = F.when(F.col("months_late") < 0, "future").otherwise("late")
-        set_aside = _with_months_late(trips).where(~_is_booked()).withColumn("reason", reason).drop("month")
-        amounts = trips.select("source_file", "month", "total_amount")
-        return {
-            "books": fold_into(amounts, self.table("books"), self._entries, self._add_entries),
-            "set_aside": append_to_files(set_aside, f"{self.folder}/set_aside"),
-        }
+        records = with_duration(raw).withColumn("month", F.when(is_kept(), month_of("pickup_datetime")))
+        return {"books": records.writeStream.foreachBatch(self._book)}
 
     def set_aside(self) -> DataFrame:
-        """The trips that were not booked, with ``months_late`` and the ``reason``: ``late`` or ``future``."""
-        return self.spark.read.parquet(f"{self.folder}/set_aside")
+        """The trips not booked, with ``months_late`` and the ``reason``: ``late``, ``closed`` or ``future``."""
+        return self.table("set_aside").read_all(self.table("books").latest_version()).drop("version")
 
     def read(self) -> DataFrame:
         """Per pickup month: its booked, late and future trips, and its booked revenue."""
         return self.table("books").read()
 
-    @staticmethod
-    def _entries(trips: DataFrame) -> DataFrame:
-        """What each file adds to the books of each month."""
-        sums = _with_months_late(trips.groupBy("source_file", "month").agg(*sum_columns("trips", "revenue")))
-        months_late, count = F.col("months_late"), F.col("trips")
-        return sums.where(months_late.isNotNull()).select(
-            year_month(),
-            F.when(_is_booked(), count).otherwise(0).alias("booked_trips"),
-            F.when(months_late > GRACE_MONTHS, count).otherwise(0).alias("late_trips"),
-            F.when(months_late < 0, count).otherwise(0).alias("future_trips"),
-            F.when(_is_booked(), F.col("revenue")).otherwise(0).alias("booked_revenue_usd"),
+    def _book(self, batch: DataFrame, batch_id: int) -> None:
+        """A record without a ``month`` is no kept trip, but still shows that its file has come."""
+        books = self.table("books")
+        seen = books.notes(batch_id)
+        sums = batch.groupBy("source_file", "month").agg(*sum_columns("trips", "revenue"))
+        dated = materialize(sums.where(month_in_name("source_file").isNotNull()))
+        newest = dated.select(
+            F.greatest(F.max("source_file"), F.lit(seen.get("last_name"))).alias("last_name"),
+            F.greatest(F.max(month_in_name("source_file")), F.lit(seen.get("last_month"))).alias("last_month"),
         )
-
-    @staticmethod
-    def _add_entries(entries: DataFrame) -> DataFrame:
-        figures = entries.drop("year_month").columns
-        return entries.groupBy("year_month").agg(*(F.sum(name).alias(name) for name in figures))
-
-
-def _with_months_late(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("months_late", month_in_name("source_file") - F.col("month"))
-
-
-def _is_booked() -> Column:
-    return F.col("months_late").isin(*range(GRACE_MONTHS + 1))
+        self.table("set_aside").publish(_judged(batch, seen).where("reason IS NOT NULL").drop("month"), batch_id + 1)
+        entries = union_by_name([_entries(_judged(dated, seen)), *([books.read(batch_id)] if batch_id > 0 else [])])
+        totals = entries.groupBy("year_month").agg(*(F.sum(name).alias(name) for name in entries.columns[1:]))
+        books.publish(totals, batch_id + 1, notes=newest.first().asDict)
+
+
+def _judged(rows: DataFrame, seen: dict) -> DataFrame:
+    """The rows of kept trips with ``months_late`` and, unless they are booked, a ``reason``."""
+    months_late = month_in_name("source_file") - F.col("month")
+    is_closed = F.col("month") + GRACE_MONTHS <= F.lit(seen.get("last_month"))
+    is_out_of_order = F.col("source_file") <= F.lit(seen.get("last_name"))
+    reason = (
+        F.when(F.col("months_late") < 0, "future")
+        .when(F.col("months_late") > GRACE_MONTHS, "late")
+        .when(is_closed & is_out_of_order, "closed")
+    )
+    return rows.withColumn("months_late", months_late).where("months_late IS NOT NULL").withColumn("reason", reason)
+
+
+def _entries(sums: DataFrame) -> DataFrame:
+    """What each file adds to the books of each month."""
+    reason, count = F.col("reason"), F.col("trips")
+    return sums.select(
+        year_month(),
+        F.when(reason.isNull(), count).otherwise(0).alias("booked_trips"),
+        F.when(reason.isin("late", "closed"), count).otherwise(0).alias("late_trips"),
+        F.when(reason == "future", count).otherwise(0).alias("future_trips"),
+        F.when(reason.isNull(), F.col("revenue")).otherwise(0).alias("booked_revenue_usd"),
+    )

@@ -3,45 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.quality.duplicates import TRIP_KEY
-from flagfall.sources.tables import Tables
+from flagfall.sources.tables import Tables, output_folder
 from flagfall.streaming.demand import BusySpells, HourlyZoneDemand, SlidingBoroughRevenue
-from flagfall.streaming.job import StreamJob, arriving_trips
+from flagfall.streaming.job import StreamJob
 from flagfall.streaming.matching import ReversalMatching, TripDeduplication
 from flagfall.streaming.months import LiveMonthlyReport
-from flagfall.workspace import new_work_folder
 
 
 def stream_monthly_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The monthly report as a stream maintains it."""
-    return _catch_up(LiveMonthlyReport(spark, output or new_work_folder(spark, "live-months")), data_dir)
+    return _catch_up(LiveMonthlyReport(spark, output_folder(spark, data_dir, output, "live-months")), data_dir)
 
 
 def stream_zone_hourly_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each zone's pickups, passengers and revenue in every clock hour."""
-    return _catch_up(HourlyZoneDemand(spark, output or new_work_folder(spark, "live-demand")), data_dir)
+    return _catch_up(HourlyZoneDemand(spark, output_folder(spark, data_dir, output, "live-demand")), data_dir)
 
 
 def stream_sliding_borough_revenue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each borough's trips and revenue over an hour that slides by quarters."""
     zones = Tables(spark, data_dir).zones()
-    return _catch_up(SlidingBoroughRevenue(spark, output or new_work_folder(spark, "live-revenue"), zones), data_dir)
+    folder = output_folder(spark, data_dir, output, "live-revenue")
+    return _catch_up(SlidingBoroughRevenue(spark, folder, zones), data_dir)
 
 
 def stream_zone_busy_spells(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each zone's runs of pickups that no pause of over a quarter of an hour breaks."""
-    return _catch_up(BusySpells(spark, output or new_work_folder(spark, "busy-spells")), data_dir)
+    return _catch_up(BusySpells(spark, output_folder(spark, data_dir, output, "busy-spells")), data_dir)
 
 
 def stream_deduplicate_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One copy of every valid trip, with the file that it was taken from."""
-    trips = _catch_up(TripDeduplication(spark, output or new_work_folder(spark, "unique-trips")), data_dir)
+    trips = _catch_up(TripDeduplication(spark, output_folder(spark, data_dir, output, "unique-trips")), data_dir)
     return trips.select(*TRIP_KEY, "dropoff_datetime", "pulocationid", "total_amount", "source_file")
 
 
 def stream_match_reversals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The kept trips for which a reversal has arrived."""
-    return _catch_up(ReversalMatching(spark, output or new_work_folder(spark, "reversed-trips")), data_dir)
+    return _catch_up(ReversalMatching(spark, output_folder(spark, data_dir, output, "reversed-trips")), data_dir)
 
 
 def _catch_up(job: StreamJob, data_dir: str) -> DataFrame:
-    return job.catch_up(arriving_trips(job.spark, Tables(job.spark, data_dir).path("trips"))).read()
+    return job.catch_up(job.inbox(Tables(job.spark, data_dir).path("trips"))).read()
