@@ -8,17 +8,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.catalog import all_queries
+from flagfall.operators.features import kept_trips
 from flagfall.plans.interactive import open_trips
 from flagfall.plans.run import StageFailed, run_stage, run_stages
+from flagfall.plans.stage_log import read_trail
 from flagfall.plans.stages import STAGES, RunPaths
+from flagfall.quality.health import judge_folder
 from flagfall.session import get_spark
 from flagfall.sources.inventory import take_inventory
-from flagfall.sources.layouts import conform
+from flagfall.sources.layouts import LAYOUTS, conform
 from flagfall.sources.raw import read_raw_trips
+from flagfall.sources.sinks import require_apart
 from flagfall.sources.zones import read_zones
-from flagfall.stores.deliveries import DeliveryStore, load_history
+from flagfall.stores.compaction import TripStore, compact_and_report
+from flagfall.stores.deliveries import DeliveryStore, load_history, load_sound_deliveries
 from flagfall.streaming.demand import BusySpells, HourlyZoneDemand, SlidingBoroughRevenue
-from flagfall.streaming.job import arriving_trips
 from flagfall.streaming.matching import ReversalMatching, TripDeduplication
 from flagfall.streaming.months import LiveMonthlyReport, MonthlyBooks
 from flagfall.streaming.staging import TripStaging
@@ -68,6 +72,11 @@ def stage(args: argparse.Namespace) -> None:
     run_stage(_spark(args), RunPaths(args.raw, args.zones, args.output), chosen)
 
 
+def trail(args: argparse.Namespace) -> None:
+    """Show the audit trail of a run: row counts, top zones, partitions, plans and times."""
+    _present(read_trail(_spark(args), f"{args.output}/logs"), args)
+
+
 def sql(args: argparse.Namespace) -> None:
     """Query the views taxi_trips and taxi_zones."""
     spark = _spark(args)
@@ -95,12 +104,34 @@ def inventory(args: argparse.Namespace) -> None:
     _present(take_inventory(_spark(args), dict(args.folders)).orderBy("layout", "source_file"), args)
 
 
+def health(args: argparse.Namespace) -> None:
+    """Alert on deliveries in a raw folder that are absent, empty or wrong as a whole."""
+    _present(judge_folder(_spark(args), args.raw).orderBy("year_month", "source_file"), args)
+
+
 def load(args: argparse.Namespace) -> None:
     """Add the trips of those raw files that a store does not hold yet."""
     spark = _spark(args)
-    store = DeliveryStore(spark, args.output)
-    logger.info("loaded %d files", store.load(conform(read_raw_trips(spark, args.raw, name_files=True))))
-    _present(load_history(store).orderBy("source_file"), args)
+    if args.skip_damaged:
+        deliveries = load_sound_deliveries(spark, args.raw, args.output)
+    else:
+        require_apart(spark, args.output, args.raw)
+        store = DeliveryStore(spark, args.output)
+        logger.info("loaded %d files", store.load(conform(read_raw_trips(spark, args.raw, name_files=True))))
+        deliveries = load_history(store)
+    _present(deliveries.orderBy("source_file"), args)
+
+
+def append(args: argparse.Namespace) -> None:
+    """Add the trips of raw files to a store by pickup month."""
+    spark = _spark(args)
+    require_apart(spark, args.output, args.raw)
+    TripStore(spark, args.output).append(kept_trips(conform(read_raw_trips(spark, args.raw, name_files=True))))
+
+
+def compact(args: argparse.Namespace) -> None:
+    """Merge the small files of a store by pickup month."""
+    _present(compact_and_report(TripStore(_spark(args), args.store)).orderBy("pickup_year", "pickup_month"), args)
 
 
 def stream(args: argparse.Namespace) -> None:
@@ -111,7 +142,8 @@ def stream(args: argparse.Namespace) -> None:
         raise UsageError(f"{args.name} needs --zones")
     spark = _spark(args)
     options = {"zones": read_zones(spark, args.zones)} if needs_zones else {}
-    stream_job, raw = job_type(spark, args.output, **options), arriving_trips(spark, args.raw)
+    stream_job = job_type(spark, args.output, **options)
+    raw = stream_job.inbox(args.raw, layout=LAYOUTS.get(args.layout))
     if args.every:
         stream_job.start(raw, processingTime=args.every)
         spark.streams.awaitAnyTermination()
@@ -151,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     paths, zones, result = _shared_options()
     add(run, paths, zones).add_argument("--resume", action="store_true", help="skip stages that have finished")
     add(stage, paths, zones).add_argument("name", choices=[candidate.name for candidate in STAGES])
+    add(trail, result).add_argument("output", help="the output folder of a run")
 
     options = add(sql, zones, result)
     options.add_argument("statement")
@@ -163,10 +196,14 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--output", help="where the job keeps its tables, model or state; by default a new folder")
 
     add(inventory, result).add_argument("folders", nargs="+", type=_pair, metavar="LAYOUT=FOLDER")
-    add(load, paths, result)
+    add(health, result).add_argument("--raw", required=True, help="folder of monthly .parquet files")
+    add(load, paths, result).add_argument("--skip-damaged", action="store_true", help="list unreadable files and go on")
+    add(append, paths)
+    add(compact, result).add_argument("store", help="the output folder of 'append'")
 
     options = add(stream, paths, zones, result)
     options.add_argument("name", choices=STREAM_JOBS)
+    options.add_argument("--layout", choices=LAYOUTS, help="of the files; by default that of those already there")
     options.add_argument("--every", help="keep running, and look for files this often, such as '10 minutes'")
     return parser
 

@@ -52,6 +52,8 @@ def test_stages_run_one_by_one_and_their_table_answers_sql(data_dir, tmp_path, c
     statement = "SELECT sum(total_amount) FROM taxi_trips"
     assert main(["sql", statement, "--trips", f"{tmp_path}/out/transformed_trips"]) == 0
     assert "26.0" in capsys.readouterr().out
+    assert main(["trail", f"{tmp_path}/out"]) == 0
+    assert "|cleaning|rows|2|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_an_inbox_is_inventoried_loaded_and_streamed_file_by_file(spark, tmp_path, capsys):
@@ -68,6 +70,28 @@ def test_an_inbox_is_inventoried_loaded_and_streamed_file_by_file(spark, tmp_pat
     assert spark.read.parquet(f"{tmp_path}/staged/trips").count() == 2
 
 
+def test_files_of_two_layouts_are_judged_loaded_appended_and_compacted(tmp_path, capsys):
+    for month, layout, passengers in (("2023-05", "trips", 1), ("2023-07", "trips_recent", 1.5)):
+        path = tmp_path / "inbox" / f"trips_{month}.parquet"
+        write_file(path, [trip(passenger_count=passengers)], layout, without=["source_file"])
+        assert main(["append", "--raw", str(path), "--output", f"{tmp_path}/months"]) == 0
+    assert main(["compact", f"{tmp_path}/months"]) == 0
+    assert main(["health", "--raw", f"{tmp_path}/inbox"]) == 0
+    assert main(["load", "--raw", f"{tmp_path}/inbox", "--output", f"{tmp_path}/store"]) == 0
+
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|2023|5|2|26.0|2|2|1|" in printed
+    assert "|NULL|2023-06|0|NULL|NULL|0|missing_month|" in printed
+    assert "|trips_2023-07.parquet|1|1|1|13.0|" in printed
+
+
+@pytest.mark.parametrize("command", [["load"], ["load", "--skip-damaged"], ["append"], ["stream", "staging"], ["run"]])
+def test_no_command_writes_into_the_raw_folder(tmp_path, command):
+    write_file(tmp_path / "part-00000.parquet", [trip()])
+    with pytest.raises(ValueError, match="overlaps the input"):
+        main([*command, "--raw", str(tmp_path), "--output", str(tmp_path)])
+
+
 def test_the_stream_of_borough_revenue_asks_for_a_lookup(tmp_path):
     with pytest.raises(SystemExit, match="2"):
         main(["stream", "borough-revenue", "--raw", str(tmp_path), "--output", f"{tmp_path}/job"])
