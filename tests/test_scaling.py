@@ -19,6 +19,7 @@ from flagfall.workspace import materialize, new_work_folder, shared_folder
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_same_table
 from tests.records import trip, write_tables
+from tests.work import recorded
 
 # The JVM never compiles a method of more bytes than this, and runs it several times slower.
 JIT_LIMIT = 8_000
@@ -30,7 +31,6 @@ SINGLE_SCAN_JOBS = [
     "peak_periods",
     "dashboard_cube",
     "duplicate_profile",
-    "net_revenue_after_reversals",
     "unmatched_zone_ids",
     "origin_destination_matrix",
     "airport_traffic",
@@ -38,9 +38,10 @@ SINGLE_SCAN_JOBS = [
     "borough_hour_speeds",
     "route_travel_times",
     "peak_concurrent_trips",
-    "pickup_gap_after_dropoff",
-    "poolable_trips",
+    "revenue_change_drivers",
 ]
+# These first look for the reversals, or for crowded hours.
+DOUBLE_SCAN_JOBS = ["net_revenue_after_reversals", "pickup_gap_after_dropoff", "poolable_trips"]
 
 
 @pytest.fixture
@@ -57,15 +58,41 @@ def setting(spark):
         spark.conf.unset(name)
 
 
-@pytest.mark.parametrize("name", SINGLE_SCAN_JOBS)
-def test_trips_are_scanned_once_and_combined_before_the_first_shuffle(spark, sample_dir, name):
-    plan = explain_text(all_queries()[name](spark, sample_dir), "simple")
+@pytest.fixture(scope="module")
+def raw_rows(spark, sample_dir) -> int:
+    return Tables(spark, sample_dir).raw().count()
+
+
+@pytest.mark.parametrize("name", SINGLE_SCAN_JOBS + DOUBLE_SCAN_JOBS)
+def test_trips_are_scanned_sparingly_and_combined_before_a_shuffle(spark, sample_dir, raw_rows, tmp_path, name):
+    with recorded(spark, tmp_path) as work:
+        result = all_queries()[name](spark, sample_dir)
+        plan = explain_text(result, "simple")
+        result.write.format("noop").mode("overwrite").save()
+    assert work.rows_read("trips.parquet") == raw_rows * (2 if name in DOUBLE_SCAN_JOBS else 1)
     [scan] = re.findall(r"FileScan .*trips\.parquet", plan)
     above_scan = plan[: plan.index(scan)]
     assert "HashAggregate" in above_scan[above_scan.rindex("Exchange") :]
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
 
 
+def test_only_reversals_and_their_candidates_are_shuffled(spark, sample_dir, raw_rows, tmp_path):
+    with recorded(spark, tmp_path) as work:
+        all_queries()["net_revenue_after_reversals"](spark, sample_dir).collect()
+    assert work.shuffled_rows < raw_rows / 50
+
+
+def test_the_names_of_reissued_files_reach_the_scan(spark, sample_dir):
+    plan = explain_text(all_queries()["reissue_diff"](spark, sample_dir))
+    assert re.search(r"PushedFilters: .*In\(source_file", plan)
+
+
+def test_a_long_list_of_files_is_joined_with_the_same_result(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_LISTED_VALUES", 1)
+    query = all_queries()["reissue_diff"]
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql_for(query))
+
+
 def test_a_report_reads_only_its_columns_and_hands_the_limits_to_the_scan(spark, sample_dir):
     plan = explain_text(hourly_analysis(spark, sample_dir))
     read_columns = re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1])
