@@ -13,8 +13,9 @@ counts as empty, repeated rows and other columns pass through, and a column name
 import base64
 import re
 from array import array
-from collections.abc import Callable
-from itertools import accumulate, pairwise
+from collections.abc import Callable, Sequence
+from itertools import accumulate, pairwise, repeat
+from operator import add
 from os.path import commonprefix
 from pathlib import Path
 
@@ -33,10 +34,15 @@ Ranks = dict[bytes, int]
 # The pieces that byte-level vocabularies of this family were trained on.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A piece always starts at a space before a byte that cannot begin white space, whatever lies on either side.
-WORD_START = re.compile(rb"(?= [^\x00-\x20\xc2\xe1-\xe3])")
-MAX_REMEMBERED = 500_000
+WORD_START = re.compile(rb" (?=[^\x00-\x20\xc2\xe1-\xe3])")
+# Most words are ASCII letters, perhaps with a stop or comma, and so fall into these pieces without the pattern.
+PLAIN_WORD = re.compile(rb"( [A-Za-z]+)([.,])?")
+
+PAIR_BYTES = 2 * array("i").itemsize
+MAX_REMEMBERED = 650_000
 MAX_REMEMBERED_BYTES = 64
-NO_TOKEN = -1
+UNRANKED = 2**30 - 1
+TAIL_BYTES = 4
 
 
 def read_ranks(path: str) -> Ranks:
@@ -97,7 +103,7 @@ def _token_list(name: str) -> Column:
     return F.coalesce(column(name), F.array()).cast("array<int>")
 
 
-def _with_tokens(docs: DataFrame, output: str, ranks: Ranks, method: Callable[..., array], *inputs: Column) -> DataFrame:
+def _with_tokens(docs: DataFrame, output: str, ranks: Ranks, method: Callable, *inputs: Column) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def start():
@@ -129,32 +135,37 @@ class _Memo(dict):
 
 
 class PrefixEncoder:
-    """What one task knows of a vocabulary, and of the words and token pairs that it has met."""
+    """What one task knows of a vocabulary, and of the words, prefixes and token pairs that it has met.
+
+    Ids are handled as packed bytes, which are compact and quick to join. Words share their prefixes, so a new word
+    mostly needs a single new entry on top of those already stored.
+    """
 
     def __init__(self, ranks: Ranks):
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()} | {NO_TOKEN: b""}
-        self.longest = max(map(len, ranks))
-        self.beginnings = {token[:end] for token in ranks for end in range(1, len(token) + 1)}
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.ids = {token: array("i", [rank]).tobytes() for token, rank in ranks.items()}
+        self.longest_by_tail = {token[-TAIL_BYTES:]: len(token) for token in sorted(ranks, key=len)}
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.endings = _Memo(lambda data: [(ranks[data[-n:]], n) for n in range(len(data), 0, -1) if data[-n:] in ranks])
         self.fits = _Memo(self._encodes_itself)
-        self.words = _Memo(lambda word: self.read_back(self.table(word)).tobytes())
+        self.prefixes = _Memo(self._encode_prefix)
+        self.words = _Memo(self._encode_word)
 
     def encode(self, text: bytes) -> array:
-        return array("i", b"".join(map(self.words.__getitem__, WORD_START.split(text))))
+        first, *rest = WORD_START.split(text)
+        return array("i", b"".join([self._encode_word(first, b""), *map(self.words.__getitem__, rest)]))
 
     def table(self, text: bytes) -> array:
         table = array("i")
         for piece in self._pieces(text):
-            table.fromlist(self._extend([], piece))
+            table += self._extend([], piece)
         return table
 
-    def read_back(self, table) -> array:
-        ids, end, tokens = array("i"), len(table), self.tokens
+    def read_back(self, table: Sequence[int]) -> array:
+        ids, end = array("i"), len(table)
         while end > 0:
-            ids.append(token := table[end - 1])
-            end -= len(tokens[token])
+            ids.append(table[end - 1])
+            end -= len(self.tokens[ids[-1]])
         ids.reverse()
         return ids
 
@@ -178,29 +189,53 @@ class PrefixEncoder:
             revised += self._extend(table[at:reusable], piece)
         return array("i", revised + table[old_end:])
 
-    def _pieces(self, text: bytes) -> list[bytes]:
+    def _pieces(self, text: bytes) -> Sequence[bytes]:
+        if plain := PLAIN_WORD.fullmatch(text):
+            return plain.groups()[: plain.lastindex]
         pieces = self.pattern.findall(text.decode("utf-8", "surrogateescape"))
         return [piece.encode("utf-8", "surrogateescape") for piece in pieces]
 
-    def _extend(self, known: list[int], piece: bytes) -> list[int]:
-        """The last token of each prefix of a piece, given those of the first ones."""
-        last, start = [NO_TOKEN, *known], max(len(known) - self.longest, 0)
-        beginnings, endings, fits = self.beginnings, self.endings, self.fits
+    def _extend(self, known: list[int], piece: bytes) -> array:
+        """The last token of each prefix of a piece of any length, given those of the first ones."""
+        last = [b"", *(self.ids[self.tokens[rank]] for rank in known)]
         for end in range(len(last), len(piece) + 1):
-            while (tail := piece[start:end]) not in beginnings:
-                start += 1
-            for token, length in endings[tail]:
-                if fits[last[end - length], token]:
+            longest = self.longest_by_tail.get(piece[max(end - TAIL_BYTES, 0) : end], TAIL_BYTES - 1)
+            for start in range(max(end - longest, 0), end):
+                if (token := self.ids.get(piece[start:end])) and self.fits[last[start] + token]:
                     last.append(token)
                     break
-        last[-1] = self.ranks.get(piece, last[-1])
-        return last[1:]
-
-    def _encodes_itself(self, pair: tuple[int, int]) -> bool:
-        """Whether merging the bytes of two tokens, lowest rank and leftmost first, ends in those two tokens."""
-        left, right = self.tokens[pair[0]], self.tokens[pair[1]]
-        parts, ranks = [bytes([byte]) for byte in left + right], self.ranks
-        while merges := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
-            at = min(merges)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
+        last[-1] = self.ids.get(piece, last[-1])
+        return array("i", b"".join(last))
+
+    def _encode_prefix(self, data: bytes) -> bytes:
+        """One step of ``_extend`` on the stored prefixes: the ids of a shorter one, and the token that fits behind."""
+        for start in range(-self.longest_by_tail.get(data[-TAIL_BYTES:], TAIL_BYTES - 1), 0):
+            if token := self.ids.get(data[start:]):
+                ids = self.prefixes[data[:start]] + token
+                if self.fits[ids[-PAIR_BYTES:]]:
+                    return ids
+        return b""
+
+    def _encode_word(self, word: bytes, before: bytes = b" ") -> bytes:
+        ids = []
+        for piece in self._pieces(before + word):
+            if len(piece) <= MAX_REMEMBERED_BYTES:
+                ids.append(self.ids.get(piece) or self.prefixes[piece])
+            else:
+                ids.append(self.read_back(self._extend([], piece)))
+        return b"".join(ids)
+
+    def _encodes_itself(self, ids: bytes) -> bool:
+        """Whether merging the bytes of one or two tokens, lowest rank and leftmost first, ends in those tokens."""
+        tokens, rank_of = [self.tokens[rank] for rank in array("i", ids)], self.ranks.get
+        parts = [token[at : at + 1] for token in tokens for at in range(len(token))]
+        ranks = [*map(rank_of, map(add, parts, parts[1:]), repeat(UNRANKED)), UNRANKED]
+        while (lowest := min(ranks)) < UNRANKED:
+            at = ranks.index(lowest)
+            parts[at] += parts.pop(at + 1)
+            del ranks[at]
+            if at + 1 < len(parts):
+                ranks[at] = rank_of(parts[at] + parts[at + 1], UNRANKED)
+            if at:
+                ranks[at - 1] = rank_of(parts[at - 1] + parts[at], UNRANKED)
+        return parts == tokens
