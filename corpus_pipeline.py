@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.llm import exact_copies, quality, queries, simhash
 from flagfall.llm.tables import store
+from flagfall.sources.filesystem import staging_folder
 from flagfall.sources.tables import Tables
+from flagfall.workspace import shared_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of ``doc_id`` and ``token_ids`` for each row of the mix, repeats included, with their count and digests."""
+    """For each row of the mix, repeats included: ``doc_id`` and ``token_ids``, with their count and digests."""
     return queries.tokenized(docs)
 
 
@@ -49,8 +51,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written to the shared folder and read by the next."""
+    """Apply the stages to ``documents``. Each writes to the shared folder, where only the last one's result stays."""
     docs = Tables(spark, sf_dir).read("documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with staging_folder(spark, shared_folder(spark)) as scratch:
+        for stage in earlier:
+            docs = store(stage(spark, docs, sf_dir), scratch)
+        return store(last(spark, docs, sf_dir))

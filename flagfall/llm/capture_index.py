@@ -30,7 +30,8 @@ URL_PARTS = r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#]*@)?([^/?#:]*)(:[^/?#
 def url_key(url: Column) -> Column:
     """``com,example,blog)/a?b`` for ``https://www.blog.example.com/a?b#c``. Null counts as the empty URL."""
     port, rest = (F.regexp_extract(_valid(url), URL_PARTS, part) for part in (2, 3))
-    key = F.concat(host_key(url), F.regexp_replace(port, "^:(80|443)?$", ""), F.lit(")"), F.regexp_replace(rest, "^/?", "/"))
+    unusual_port = F.regexp_replace(port, "^:(80|443)?$", "")
+    key = F.concat(host_key(url), unusual_port, F.lit(")"), F.regexp_replace(rest, "^/?", "/"))
     return F.regexp_replace(key, r"[\x00-\x20]", "%20")
 
 
@@ -41,7 +42,7 @@ def host_key(url: Column) -> Column:
 
 
 def write_index(lines: DataFrame, count: int, folder: str, block_lines: int) -> None:
-    """Sort and store ``count`` index lines (``line``). The captures of one key spread over as many shards as they need."""
+    """Sort and store ``count`` index lines (``line``). One key's captures spread over as many shards as they need."""
     spark = lines.sparkSession
     shards = min(max(math.ceil(count / LINES_PER_SHARD), spark.sparkContext.defaultParallelism), MAX_SHARDS)
 
@@ -50,9 +51,9 @@ def write_index(lines: DataFrame, count: int, folder: str, block_lines: int) ->
             yield "".join(f"{line}\n" for line in block).encode(), (_range_key(block[0]), _range_key(block[-1]))
 
     def write_shard(rows: Iterator[tuple]) -> Iterator[tuple]:
-        if directory := list(write_members(folder, ".cdxj.gz", blocks(rows), max_bytes=math.inf)):
+        if directory := list(write_members(folder, ".cdxj.gz", blocks(rows))):
             entry = json.dumps(directory).encode(), (directory[0][0], directory[-1][1])
-            yield from write_members(folder, ".blocks.json.gz", [entry], max_bytes=math.inf)
+            yield from write_members(folder, ".blocks.json.gz", [entry])
 
     ordered = lines.repartitionByRange(shards, "line").sortWithinPartitions("line")
     written = map_rows(ordered, write_shard, "first string, last string, file string, offset long, length long")
@@ -86,7 +87,8 @@ def search_index(ranges: DataFrame, folder: str) -> DataFrame:
 
     ordered = ranges.select("low", "high").distinct().orderBy("low")
     located = map_rows(ordered, locate, "file string, offset long, length long, low string, high string")
-    by_block = located.repartition(max(len(shards.value), 1), "file", "offset").sortWithinPartitions("file", "offset", "low")
+    dealt = located.repartition(max(len(shards.value), 1), "file", "offset")
+    by_block = dealt.sortWithinPartitions("file", "offset", "low")
     return map_rows(by_block, fetch, "line string")
 
 

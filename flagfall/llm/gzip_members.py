@@ -1,6 +1,7 @@
 """Files of concatenated gzip members, written and read inside tasks. Any member can be read alone by its byte range."""
 
 import gzip
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -11,7 +12,11 @@ COMPRESSION_LEVEL = 4
 
 
 def write_members(
-    folder: str, suffix: str, members: Iterable[tuple[bytes, tuple]], *, max_bytes: float, preamble: Callable | None = None
+    folder: str,
+    suffix: str,
+    members: Iterable[tuple[bytes, tuple]],
+    max_bytes: float = math.inf,
+    preamble: Callable[[str], bytes] | None = None,
 ) -> Iterator[tuple]:
     """Write each (content, details) as a member and yield the details followed by its file, offset and length.
 

@@ -133,4 +133,6 @@ ORDINARY_SENTENCES = (
 )
 
 # Words too common to say anything about a licence.
-STOP_WORDS = "a an and any are as at be by can for from has have if in is it of on one or that the this to was with".split()
+STOP_WORDS = (
+    "a an and any are as at be by can for from has have if in is it of on one or that the this to was with"
+).split()

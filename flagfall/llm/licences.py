@@ -126,7 +126,7 @@ def scan_licences(
         return finding.withField("family", F.when(is_confirmed, finding["predicted"]).otherwise(UNKNOWN))
 
     paragraphs = F.split(text_of(text_column), paragraph_break)
-    judgements = F.transform(paragraphs, lambda text, number: _let(_words(text), lambda words: classified(words, number)))
+    judgements = F.transform(paragraphs, lambda text, at: _let(_words(text), lambda words: classified(words, at)))
     findings = unused_name(docs, "found")
     scanned = docs.withColumn(findings, F.transform(F.filter(judgements, lambda one: one["predicted"] != NONE), named))
     families = F.array_sort(F.array_distinct(F.col(findings)["family"]))
@@ -157,7 +157,8 @@ def _ngrams(words: Column) -> Column:
 
 def _closest(pairs: Column, templates: Column) -> Column:
     """The largest share of a template's word pairs that are among the given ones."""
-    return F.array_max(F.transform(templates, lambda own: F.try_divide(F.size(F.array_intersect(own, pairs)), F.size(own))))
+    shares = F.transform(templates, lambda own: F.try_divide(F.size(F.array_intersect(own, pairs)), F.size(own)))
+    return F.array_max(shares)
 
 
 def _log_odds(model: LicenceModel, grams: Column) -> Column:
@@ -166,7 +167,11 @@ def _log_odds(model: LicenceModel, grams: Column) -> Column:
     for gram, weights in model.weights.items():
         buckets[zlib.crc32(gram.encode()) % LOOKUP_BUCKETS][gram] = weights
     table = _constant(buckets, "array<map<string, array<double>>>")
-    rows = F.transform(grams, lambda gram: F.try_element_at(F.get(table, (F.crc32(gram) % LOOKUP_BUCKETS).cast("int")), gram))
+
+    def weights_of(gram: Column) -> Column:
+        return F.try_element_at(F.get(table, (F.crc32(gram) % LOOKUP_BUCKETS).cast("int")), gram)
+
+    rows = F.transform(grams, weights_of)
     start = _constant(model.intercepts, "array<double>")
     return F.aggregate(F.array_compact(rows), start, lambda total, row: F.zip_with(total, row, lambda a, b: a + b))
 
@@ -207,20 +212,22 @@ def _prose(docs: DataFrame, text_column: str, count: int) -> DataFrame:
     texts = docs.select(text_of(text_column).alias("text")).withColumn("lot", F.xxhash64("text"))
     lines = F.split("text", LINE_BREAKS)
     line = _let(lines, lambda all_lines: F.get(all_lines, F.pmod("lot", F.size(all_lines)).cast("int")))
-    drawn = texts.select("lot", line.alias("text")).orderBy("lot").limit(count).where(~F.col("text").rlike(LEGAL_WORDING))
+    sample = texts.select("lot", line.alias("text")).orderBy("lot").limit(count)
+    drawn = sample.where(~F.col("text").rlike(LEGAL_WORDING))
     is_held_out = F.xxhash64("lot") % HELD_OUT_EVERY == 0
     return drawn.select(F.lit(0).alias("label"), is_held_out.alias("held_out"), _words(F.col("text")).alias("words"))
 
 
 def _calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
-    """The model with the temperature and the offset of ``unknown`` that give the held-out examples the least log loss."""
+    """The model with the temperature and the offset of ``unknown`` that give held-out examples the least log loss."""
     unknown = model.classes.index(UNKNOWN)
     trials = (
         held_out.select("label", _log_odds(model, F.col("grams")).alias("log_odds"))
         .withColumn("temperature", F.explode(F.lit(list(TEMPERATURES))))
         .withColumn("offset", F.explode(F.lit(list(UNKNOWN_OFFSETS))))
     )
-    scaled = F.transform("log_odds", lambda value, at: (value + (at == unknown).cast("int") * F.col("offset")) / F.col("temperature"))
+    shifted = F.transform("log_odds", lambda value, at: value + (at == unknown).cast("int") * F.col("offset"))
+    scaled = F.transform(shifted, lambda value: value / F.col("temperature"))
     loss = F.log(F.aggregate(scaled, F.lit(0.0), lambda total, value: total + F.exp(value))) - F.get(scaled, "label")
     losses = trials.groupBy("temperature", "offset").agg(F.avg(loss).alias("loss"))
     temperature, offset, _ = losses.orderBy("loss", "temperature", "offset").first()

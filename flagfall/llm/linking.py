@@ -96,4 +96,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _downhill(links: DataFrame, one: Column, other: Column, *more: Column) -> DataFrame:
-    return links.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"), *more)
+    high, low = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
+    return links.where(one != other).select(high, low, *more)

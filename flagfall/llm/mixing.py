@@ -80,7 +80,8 @@ class Mix:
         passes over the source from 0. Slot numbers have gaps.
         """
         named = self._spans().withColumn(self._id_column, F.col("key.id"))
-        return named.select("slot", "offset", "source", "block", column(self._id_column), "epoch", "first_word", "words")
+        stretch = column(self._id_column), "epoch", "first_word", "words"
+        return named.select("slot", "offset", "source", "block", *stretch)
 
     def usage(self) -> DataFrame:
         """One row per input row: its id, ``size``, ``source_size``, ``target``, the words ``taken``, and ``source``."""
@@ -156,8 +157,9 @@ def _with_targets(sources: DataFrame, weight: Column, volume: float, max_passes:
     filling, everything = Window.orderBy(F.try_divide("limit", "weight"), "source"), Window.partitionBy()
     full = F.sum("limit").over(filling) - F.col("limit")
     open_weight = F.sum("weight").over(Window.orderBy(F.try_divide("limit", "weight").desc(), F.desc("source")))
-    levels = weighted.withColumn("level", F.try_divide(F.sum("source_size").over(everything) * volume - full, open_weight))
-    return levels.withColumn("target", F.least("limit", F.col("weight") * F.max("level").over(everything))).drop("level")
+    left_over = F.sum("source_size").over(everything) * volume - full
+    levels = weighted.withColumn("level", F.try_divide(left_over, open_weight))
+    return levels.withColumn("target", F.least("limit", F.col("weight") * F.max("level").over(everything)))
 
 
 def _with_blocks(sources: DataFrame, block_words: int) -> DataFrame:
@@ -169,7 +171,9 @@ def _with_blocks(sources: DataFrame, block_words: int) -> DataFrame:
     )
 
 
-def _with_total_before(rows: DataFrame, group: list[str], bucket: Column, order: list[str], amount: Column) -> DataFrame:
+def _with_total_before(
+    rows: DataFrame, group: list[str], bucket: Column, order: list[str], amount: Column
+) -> DataFrame:
     """Add ``before``, the sum over a group's earlier rows, without sorting a whole group in one task.
 
     ``bucket`` must rise with the order. Rows are sorted within buckets, and only the buckets' totals within groups.

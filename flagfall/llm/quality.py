@@ -78,14 +78,15 @@ def fit_quality_model(
     text_column: str = "text",
     label_column: str = "quality",
 ) -> QualityModel:
-    """Learn from at most ``max_rows`` labelled documents, drawn by a hash of their ids. Only their measures are collected.
+    """Learn from the measures of at most ``max_rows`` labelled documents, drawn by a hash of their ids.
 
     Labels other than 0 and 1, null ids and labels without a document are ignored, and several labels of one id are
     averaged. Without any label the model gives every text 0.5.
     """
     texts = docs.select(column(id_column).alias("id"), text_of(text_column).cast("binary").alias("text"))
     marks = labels.select(column(id_column).alias("id"), column(label_column).cast("double").alias("label"))
-    usable = marks.where("label IN (0, 1)").groupBy("id").agg(F.avg("label").alias("label")).join(texts, "id", "left_semi")
+    by_id = marks.where("label IN (0, 1)").groupBy("id").agg(F.avg("label").alias("label"))
+    usable = by_id.join(texts, "id", "left_semi")
     drawn = lookup(usable.orderBy(F.xxhash64("id"), "id").limit(max_rows))
 
     def measure_all(batch: pa.Array) -> pa.Array:
@@ -194,7 +195,8 @@ def _tree(pull: np.ndarray, weight: np.ndarray, depth: int) -> np.ndarray:
     """The Newton step of a greedy tree for each cell, from the cells' summed gradients and curvatures."""
     options = []
     for axis in range(pull.ndim if depth else 0):
-        pulls, weights = (np.moveaxis(sums, axis, 0).reshape(pull.shape[axis], -1).sum(1).cumsum() for sums in (pull, weight))
+        across = tuple(other for other in range(pull.ndim) if other != axis)
+        pulls, weights = pull.sum(across).cumsum(), weight.sum(across).cumsum()
         gains = pulls**2 / (weights + LEAF_PENALTY) + (pulls[-1] - pulls) ** 2 / (weights[-1] - weights + LEAF_PENALTY)
         if len(gains) > 1:
             options.append((gains[:-1].max(), axis, gains[:-1].argmax() + 1))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from flagfall.llm import articles, bpe, embeddings, exact_copies, licences, mixing, quality, simhash, urls
 from flagfall.llm.warc import WebArchive
 from flagfall.operators.frames import literal_table
-from flagfall.sources.tables import Tables
-from flagfall.workspace import new_work_folder
+from flagfall.sources.tables import Tables, output_folder
 
 MIN_COSINE = 0.95
 MIN_QUALITY = 0.3
@@ -62,7 +61,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     docs = tables.read("documents")
     return quality.score_quality(docs, quality_model(docs, tables.read("labels"))).select(
-        "doc_id", _is_held_out().alias("held_out"), "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"),
     )
 
 
@@ -80,7 +82,7 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive all pages, look each URL up in the index, and describe the records that are read back."""
     pages = Tables(spark, data_dir).read("pages")
-    archive = WebArchive(spark, output or new_work_folder(spark, "archive"))
+    archive = WebArchive(spark, output_folder(spark, data_dir, output, "archive"))
     archive.write(pages)
     return archive.read(archive.find(pages)).select(
         "page_id", F.length("payload").cast("long").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"

@@ -85,7 +85,8 @@ def block_masks(max_distance: int, shared_blocks: int) -> list[int]:
 
 def link_fingerprints(nodes: DataFrame, max_distance: int, shared_blocks: int, slice_rows: int) -> DataFrame:
     """Links (``node``, ``root``) that connect the same distinct fingerprints (``node``) as all close pairs would."""
-    keys = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in block_masks(max_distance, shared_blocks)]
+    masks = block_masks(max_distance, shared_blocks)
+    keys = [F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks]
     members = nodes.select(F.explode(F.array(*keys)).alias("group"), "node", F.lit(True).alias("resident"))
     sides = (F.collect_list(F.when(F.col("leading") == leads, F.col("node"))) for leads in (True, False))
     tiles = split_into_tiles(members, slice_rows).groupBy(*TILE).agg(*sides).drop("group")

@@ -136,7 +136,8 @@ def _with_levels(hosts: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     def last(count: Column) -> Column:
         return F.call_function("substring_index", site, F.lit("."), -count)
 
-    return hosts.withColumn("site", F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:\d*)?$", "")).withColumns(
+    bare_name = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:\d*)?$", "")
+    return hosts.withColumn("site", bare_name).withColumns(
         {
             "domain": F.when(is_address, site).otherwise(last(labels + 1)),
             "suffix": F.when(is_address, "[address]").otherwise(last(labels)),
@@ -176,6 +177,6 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     rule = F.struct(F.length(name).alias("length"), "verdict", name.alias("name"), "path")
     listed = lookup(rules.select("host", "path", "verdict").dropna().select(ending.alias("ending"), rule.alias("rule")))
     most_labels = listed.select(F.max(F.size(F.split("ending", r"\.")))).first()[0] or 1
-    endings = F.array_distinct(F.array(*(F.substring_index("host", ".", -count) for count in range(1, most_labels + 1))))
+    endings = F.array_distinct(F.array(*(F.substring_index("host", ".", start) for start in range(-most_labels, 0))))
     fitting = hosts.withColumn("ending", F.explode(endings)).join(listed, "ending")
     return fitting.groupBy("host").agg(F.collect_set("rule").alias("rules"))

@@ -71,12 +71,13 @@ class WebArchive:
                 (_page_record(page, original, payload, date), (twins, original is None, page["url"], page["page_id"]))
                 for page, original, payload, twins in rows
             )
-            return write_members(folder, ".warc.gz", records, max_bytes=file_bytes, preamble=lambda name: _info(name, date))
+            return write_members(folder, ".warc.gz", records, file_bytes, lambda name: _info(name, date))
 
         url = F.make_valid_utf8(column(url_column).cast("string"))
         page = F.struct(column(id_column).cast("long").alias("page_id"), url.alias("url"))
         rows = pages.select(page.alias("page"), text_of(html_column).cast("binary").alias("payload"))
-        written = map_rows(_with_originals(rows, min_revisit_bytes), write_files, f"twins binary, whole boolean, {CAPTURE}")
+        planned = _with_originals(rows, min_revisit_bytes)
+        written = map_rows(planned, write_files, f"twins binary, whole boolean, {CAPTURE}")
         captures, count = store_measured(written, F.count("*"))
         write_index(_index_lines(captures, f"{moment:%Y%m%d%H%M%S}"), count, f"{self.folder}/index", block_lines)
 
@@ -111,10 +112,12 @@ class WebArchive:
                 if fields["WARC-Payload-Digest"] != f"sha1:{digest}":
                     raise ValueError(f"the payload of {record_id} in {place[0]} does not match its digest")
                 refers_to = source and _page_id(source)
-                yield _page_id(fields), url, fields["WARC-Type"], refers_to, digest, payload, record_id, fields["WARC-Date"]
+                kind, date = fields["WARC-Type"], fields["WARC-Date"]
+                yield _page_id(fields), url, kind, refers_to, digest, payload, record_id, date
 
         # A fixed number of tasks, because adaptive execution would size them by these short rows, not by the payloads.
-        tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), self.spark.sparkContext.defaultParallelism)
+        shuffle_width = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(shuffle_width, self.spark.sparkContext.defaultParallelism)
         stretch = F.expr(f"offset DIV {READ_TOGETHER_BYTES}")
         ordered = captures.repartition(tasks, "filename", stretch).sortWithinPartitions("filename", "offset")
         return map_rows(ordered.select("url", "original", *PLACE), read_records, RECORDS)

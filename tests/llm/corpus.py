@@ -1,4 +1,4 @@
-"""Small hand-built corpora and plain ways to check results. All texts, pages and addresses are made up for the tests."""
+"""Small hand-built corpora and plain ways to check results. All texts and addresses are made up for the tests."""
 
 import random
 from collections.abc import Callable, Iterable, Sequence

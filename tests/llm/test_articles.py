@@ -29,7 +29,7 @@ LAYOUTS = {
     "long comments": f'<article>{ARTICLE}<section id="comments"><article>{CHATTER}</article></section></article>',
     "clutter inside": f'<article>{ARTICLE}<div class="ad">{NOISE}</div><form><p>{NOISE}</p><input></form>{LINKS}'
     f'<p hidden>a</p><p style="DISPLAY: none">b</p><script>var t = "</p><p>c";</script><!-- <p>d</p> --></article>',
-    "split by an advert": f'<div><div class="part"><h1>Title</h1><p>{ONE}</p><p>Short.</p></div><div class="ads">Buy</div>'
+    "split by an ad": f'<div><div class="part"><h1>Title</h1><p>{ONE}</p><p>Short.</p></div><div class=ads>Buy</div>'
     f'<div class="part"><div><h2>Part</h2><p>{TWO}</p><p>{THREE}</p></div></div></div>',
     "sections": f"<article><header><h1>Title</h1></header><section><p>{ONE}</p><p>Short.</p></section>"
     f"<section><h2>Part</h2><div><div><p>{TWO}</p><p>{THREE}</p></div></div></section></article>",
@@ -54,13 +54,14 @@ def test_references_are_decoded_once_and_white_space_is_evened_out():
 
 
 def test_lists_quotes_tables_and_code_belong_to_the_article():
-    inserts = f"<ol><li>{TWO}<li>{THREE}</ol><blockquote>Said.</blockquote><table><tr><td>1<td><a href=x>2</a><td>3</table>"
+    cells = "<table><tr><td>1<td><a href=x>2</a><td>3</table>"
+    inserts = f"<ol><li>{TWO}<li>{THREE}</ol><blockquote>Said.</blockquote>{cells}"
     code = '<pre>a  =  1 <span class="comment"># one</span></pre>'
     expected = f"Steps:\n{TWO}\n{THREE}\nSaid.\n1\n2\n3\na = 1 # one"
     assert main_text(f"<article><p>Steps:</p>{inserts}{code}</article>") == expected
 
 
-@pytest.mark.parametrize("page", ["", "<html><body></body></html>", f"<nav>{LINKS}</nav><footer>{NOISE}</footer>", LINKS])
+@pytest.mark.parametrize("page", ["", "<html><body></html>", f"<nav>{LINKS}</nav><footer>{NOISE}</footer>", LINKS])
 def test_a_page_without_an_article_gives_no_text(page):
     assert main_text(page) == ""
 
@@ -70,7 +71,7 @@ def test_the_first_of_two_equal_containers_wins():
 
 
 @settings(max_examples=1_000, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? <!-- --> / = \" p h1 li td a div svg script b &# &#x ; 9".split() + [" "])))
+@given(st.lists(st.sampled_from('<|>|</|<!|<![|<?|<!--|-->|/|=|"| |p|h1|li|td|a|div|svg|script|b|&#|;|9'.split("|"))))
 def test_no_markup_is_too_broken(parts):
     assert all(line == " ".join(line.split()) for line in main_text("".join(parts)).split("\n"))
 

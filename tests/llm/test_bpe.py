@@ -34,7 +34,8 @@ def merged(ranks):
 
 
 def merging(ranks: bpe.Ranks):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @settings(max_examples=1_500, deadline=None, database=None, derandomize=True)

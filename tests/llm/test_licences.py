@@ -22,7 +22,7 @@ UNSEEN_WORDINGS = {
     " * Redistribution and use in source and binary forms, with or without modification, are permitted.": ["BSD"],
     "Photo licensed under CC BY-SA 4.0": ["CC-BY-SA"],
     "Photo licensed under CC BY 4.0": ["CC-BY"],
-    "These slides are licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": ["CC-BY-NC"],
+    "Slides are licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": ["CC-BY-NC"],
     "Licensed under the Harbour Community License, edition 7.": ["unknown"],
     "Released under the Lighthouse license.": ["unknown"],
     "SPDX-License-Identifier: Quay-1.1": ["unknown"],
@@ -79,11 +79,12 @@ def test_a_model_can_be_learnt_without_any_documents(spark):
     empty = table(spark, [])
     model = fit_licence_model(empty)
     assert rows_of(scan_licences(empty, model)) == []
-    assert families(spark, model, ["All rights reserved.", prose(1)]) == {"All rights reserved.": ["proprietary"], prose(1): []}
+    expected = {"All rights reserved.": ["proprietary"], prose(1): []}
+    assert families(spark, model, expected) == expected
 
 
 def test_the_query_finds_exactly_the_sample_notices_without_python_or_a_shuffle(spark, large_dir):
-    names = {"Apache": "Apache", "BY-NC": "CC-BY-NC", "GNU General": "GPL", "MIT License": "MIT", "reserved": "proprietary"}
+    names = {"Apache": "Apache", "BY-NC": "CC-BY-NC", "GNU General": "GPL", "MIT Lic": "MIT", "reserved": "proprietary"}
     docs = rows_of(spark.read.parquet(f"{large_dir}/documents.parquet").select("doc_id", "text"))
     found = queries.licence_findings(spark, large_dir)
 

@@ -15,7 +15,7 @@ from tests.llm.corpus import components, table
 
 def test_each_pair_with_a_resident_meets_in_exactly_one_small_tile(spark):
     sizes = {1: (70, 45), 2: (3, 40), 3: (40, 0), 4: (1, 0), 5: (0, 9), 6: (1, 1)}
-    members = [(group, node, node < homes) for group, (homes, visits) in sizes.items() for node in range(homes + visits)]
+    members = [(group, node, node < size[0]) for group, size in sizes.items() for node in range(sum(size))]
     tiles = defaultdict(lambda: ([], []))
     dealt = split_into_tiles(table(spark, members, "group long, node long, resident boolean"), slice_rows=10)
     for *tile, node, leading in rows_of(dealt.select(*TILE, "node", "leading")):

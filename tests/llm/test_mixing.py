@@ -26,7 +26,8 @@ def reshared(sizes: dict, weights: dict, total: float, max_passes: float) -> dic
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    return table(spark, [(n, "word " * (n * 7 % 90), ["web", "web", "books", "code"][n % 4]) for n in range(400)], SOURCED)
+    sources = cycle(["web", "web", "books", "code"])
+    return table(spark, [(n, "word " * (n * 7 % 90), next(sources)) for n in range(400)], SOURCED)
 
 
 @pytest.fixture(scope="module")

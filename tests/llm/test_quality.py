@@ -19,7 +19,8 @@ def shouted(seed: int) -> str:
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    return table(spark, [(n, prose(n) if n % 4 else shouted(n)) for n in range(200)] + [(None, "nameless"), (200, None)])
+    rows = [(n, prose(n) if n % 4 else shouted(n)) for n in range(200)]
+    return table(spark, [*rows, (None, "nameless"), (200, None)])
 
 
 @pytest.fixture(scope="module")

@@ -12,6 +12,8 @@ from flagfall.llm.linking import connected_components
 from tests.compare import assert_same_rows, column_of, rows_of
 from tests.llm.corpus import components, prose, table, with_clashes
 
+TEXTS = ["", " \t\n", "One", "one TWO", "a b c", "a b c d", "ÉÀ\xa0b\x1cc d\ve", prose(1, 900)]
+
 
 def plain_fingerprint(text: str | None, shingle_words: int = 3) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
@@ -20,7 +22,7 @@ def plain_fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
-@pytest.mark.parametrize("text", ["", " \t\n", "One", "one TWO", "a b c", "a b c d", "ÉÀ\xa0b\x1cc d\ve", prose(1, 900)])
+@pytest.mark.parametrize("text", TEXTS, ids=range(len(TEXTS)))
 @pytest.mark.parametrize("shingle_words", [1, 3])
 def test_fingerprints_follow_the_definition(text, shingle_words, monkeypatch):
     monkeypatch.setattr(simhash, "SHINGLES_AT_ONCE", 100)
@@ -62,7 +64,8 @@ def test_the_query_equals_brute_force(spark, sample_dir):
 def odd_docs(spark):
     long = prose(5, 30_000)
     rows = [(9, long), (4, long + " more"), (None, long), (7, None), (3, ""), (3, " "), (5, "twice"), (5, "twice")]
-    return with_clashes(table(spark, [*rows, (None, "nameless"), (4, prose(6))]), "fingerprint", "component_id", "first")
+    rows += [(None, "nameless"), (4, prose(6))]
+    return with_clashes(table(spark, rows), "fingerprint", "component_id", "first")
 
 
 def test_odd_rows_are_marked(odd_docs):

@@ -93,7 +93,7 @@ def test_keys_have_the_host_reversed(spark):
 
 
 def test_captures_are_found_by_url_and_by_domain(spark, archive):
-    wanted = ["http://EXAMPLE.test/a", "example.test/a", "https://hot.test", LONG_URL + "b", "http://absent.test/", "zz"]
+    wanted = ["http://EXAMPLE.test/a", "example.test/a", "https://hot.test", LONG_URL + "b", "absent.test/", "zz"]
     assert ids(archive.find(table(spark, zip(wanted), "url string"))) == [1, 9, *range(100, 160)]
     domains = table(spark, zip(["example.test", "blog.example.test"]), "domain string")
     assert ids(archive.find_domains(domains)) == [None, 1, 3]
@@ -126,7 +126,8 @@ def test_a_search_reads_only_the_blocks_and_records_that_it_needs(spark, archive
 def test_small_payloads_are_stored_whole_and_files_of_lost_tasks_are_ignored(spark, folder, tmp_path):
     shutil.copytree(folder / "warc", tmp_path / "warc")
     archive = WebArchive(spark, str(tmp_path))
-    archive.write(table(spark, [(n, "http://a.test/", "é" * (n // 2)) for n in range(2, 6)], PAGES), min_revisit_bytes=4)
+    pages = table(spark, [(n, "http://a.test/", "é" * (n // 2)) for n in range(2, 6)], PAGES)
+    archive.write(pages, min_revisit_bytes=4)
     records = archive.read(archive.captures())
     assert sorted(rows_of(records.select("page_id", "refers_to"))) == [(2, None), (3, None), (4, 5), (5, None)]
 
