@@ -14,6 +14,7 @@ import base64
 import re
 from array import array
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import accumulate, pairwise, repeat
 from operator import add
 from os.path import commonprefix
@@ -26,7 +27,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.tables import column, text_of
+from flagfall.llm.tables import column, text_of, unused_name
 from flagfall.llm.tasks import with_computed
 
 Ranks = dict[bytes, int]
@@ -61,20 +62,26 @@ def encode(docs: DataFrame, ranks: Ranks, text_column: str = "text", output: str
 
 def decode(docs: DataFrame, ranks: Ranks, ids_column: str = "token_ids", output: str = "decoded") -> DataFrame:
     """Add the bytes that token ids stand for: none for a null list, and null if an id is null or unknown."""
-    by_id = {rank: token for token, rank in ranks.items()}
-    shared = docs.sparkSession.sparkContext.broadcast([by_id.get(rank) for rank in range(max(by_id) + 1)])
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    return with_computed(docs, output, "binary", lambda: _decoder(shared.value), _token_list(ids_column))
+
+
+def round_trip(docs: DataFrame, ranks: Ranks, text_column: str = "text") -> DataFrame:
+    """Add ``token_ids`` and ``decoded`` as ``encode`` and then ``decode`` would, with one Python worker, not two."""
+    shared, both = docs.sparkSession.sparkContext.broadcast(ranks), unused_name(docs, "both")
 
     def start():
-        tokens = pa.array(shared.value, pa.binary())
+        to_ids, to_bytes = _by_batch(PrefixEncoder(shared.value).encode), _decoder(shared.value)
 
-        def join_tokens(lists: pa.ListArray) -> pa.Array:
-            ids = lists.values
-            known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-            return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens.take(known)), b"")
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = to_ids(texts)
+            return pa.StructArray.from_arrays([ids, to_bytes(ids)], ["token_ids", "decoded"])
 
-        return join_tokens
+        return there_and_back
 
-    return with_computed(docs, output, "binary", start, _token_list(ids_column))
+    text = text_of(text_column).cast("binary")
+    coded = with_computed(docs, both, "struct<token_ids: array<int>, decoded: binary>", start, text)
+    return coded.withColumns({name: F.col(both)[name] for name in ("token_ids", "decoded")}).drop(both)
 
 
 def prefix_tables(docs: DataFrame, ranks: Ranks, text_column: str = "text", output: str = "last_tokens") -> DataFrame:
@@ -105,18 +112,30 @@ def _token_list(name: str) -> Column:
 
 def _with_tokens(docs: DataFrame, output: str, ranks: Ranks, method: Callable, *inputs: Column) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    return with_computed(
+        docs, output, "array<int>", lambda: _by_batch(partial(method, PrefixEncoder(shared.value))), *inputs
+    )
 
-    def start():
-        encoder = PrefixEncoder(shared.value)
 
-        def apply(*columns: pa.Array) -> pa.Array:
-            lists = [method(encoder, *row) for row in zip(*(values.to_pylist() for values in columns))]
-            offsets = pa.array(accumulate(map(len, lists), initial=0), pa.int32())
-            return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(lists), np.int32))
+def _by_batch(to_ids: Callable[..., array]) -> Callable[..., pa.ListArray]:
+    def apply(*columns: pa.Array) -> pa.ListArray:
+        lists = list(map(to_ids, *(values.to_pylist() for values in columns)))
+        offsets = pa.array(accumulate(map(len, lists), initial=0), pa.int32())
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(lists), np.int32))
+
+    return apply
+
+
+def _decoder(ranks: Ranks) -> Callable[[pa.ListArray], pa.Array]:
+    by_id = {rank: token for token, rank in ranks.items()}
+    tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
-        return apply
+    def join_tokens(lists: pa.ListArray) -> pa.Array:
+        ids = lists.values
+        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens.take(known)), b"")
 
-    return with_computed(docs, output, "array<int>", start, *inputs)
+    return join_tokens
 
 
 class _Memo(dict):

@@ -111,7 +111,7 @@ def training_mix(docs: DataFrame) -> mixing.Mix:
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's token ids with their number and digests. The vocabulary's folder defaults to ``$TOKENIZER_DIR``."""
     ranks = bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY))
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), ranks), ranks).select(
+    return bpe.round_trip(docs.select("doc_id", "text"), ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -95,6 +95,7 @@ def test_odd_rows_make_the_round_trip(spark, ranks, merged):
     assert result.columns == docs.columns
     expected = [(name, merged(text or ""), (text or "").encode()) for name, text in rows]
     assert rows_of(result.select("doc_id", "token_ids", "decoded")) == expected
+    assert rows_of(bpe.round_trip(docs, ranks)) == rows_of(result)
     assert rows_of(bpe.decode(bpe.encode(table(spark, []), ranks), ranks)) == []
 
 
