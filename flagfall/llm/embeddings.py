@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.linking import TILE, connected_components, link_tile, split_into_tiles
-from flagfall.llm.tables import column, lookup, store, store_measured
+from flagfall.llm.tables import column, draw, lookup, store, store_measured
 from flagfall.llm.tasks import with_computed
 
 MAX_PIVOTS = 2048
@@ -54,7 +54,9 @@ def near_duplicate_vectors(
         F.count("*"),
         F.coalesce(F.max(F.size("vector")), F.lit(1)),
     )
-    pivots = _draw_pivots(classes, min(math.ceil(count / cell_rows), MAX_PIVOTS, 1 + MAX_PIVOT_VALUES // width), width)
+    cells = min(math.ceil(count / cell_rows), MAX_PIVOTS, 1 + MAX_PIVOT_VALUES // width)
+    drawn = draw(classes.select("vector"), "vector", cells, count)
+    pivots = _unit_rows(drawn.toArrow()["vector"].combine_chunks(), width)
     members = _cell_members(classes.drop("first_id"), pivots, math.sqrt(2 - 2 * min_cosine))
     tiles = split_into_tiles(members, max(1, slice_values // width)).groupBy(*TILE)
     links = store(tiles.applyInArrow(lambda tile: _join_tile(tile, min_cosine), "node long, root long, degree long"))
@@ -83,11 +85,6 @@ def _has_direction(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
-def _draw_pivots(classes: DataFrame, count: int, width: int) -> np.ndarray:
-    drawn = classes.select("vector").orderBy(F.xxhash64("vector")).limit(count)
-    return _unit_rows(drawn.toArrow()["vector"].combine_chunks(), width)
-
-
 def _unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
     """Vectors as rows of length 1, short ones padded with zeros."""
     matrix = np.zeros((len(vectors), width))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.licence_notices import NOTICES, ORDINARY_SENTENCES, OTHER_NOTICES, STOP_WORDS
-from flagfall.llm.tables import store, text_of, unused_name
+from flagfall.llm.tables import draw, store, text_of, unused_name
 from flagfall.operators.frames import union_by_name
 
 NONE, UNKNOWN = "none", "unknown"
@@ -96,7 +96,8 @@ def scan_licences(
 
     A finding has its ``paragraph`` number from 0, the ``predicted`` class with its ``probability``, the
     ``similarity`` to that family's closest template, and the ``family``: the prediction if both figures are high
-    enough, and else ``unknown``. Each line is a paragraph unless ``paragraph_break`` says otherwise.
+    enough, and else ``unknown``. Each line is a paragraph unless ``paragraph_break`` says otherwise, and a paragraph
+    that holds several notices gets the likeliest.
 
     Every paragraph of a text of any length is classified, without a shuffle; null and empty texts have no findings.
     Of tied classes the first wins. Repeated rows and other columns pass through, columns named like the new ones are
@@ -209,11 +210,10 @@ def _scattered(written: DataFrame) -> DataFrame:
 
 
 def _prose(docs: DataFrame, text_column: str, count: int) -> DataFrame:
-    texts = docs.select(text_of(text_column).alias("text")).withColumn("lot", F.xxhash64("text"))
+    texts = draw(docs.select(text_of(text_column).alias("text")), "text", count, docs.count())
     lines = F.split("text", LINE_BREAKS)
     line = _let(lines, lambda all_lines: F.get(all_lines, F.pmod("lot", F.size(all_lines)).cast("int")))
-    sample = texts.select("lot", line.alias("text")).orderBy("lot").limit(count)
-    drawn = sample.where(~F.col("text").rlike(LEGAL_WORDING))
+    drawn = texts.withColumn("text", line).where(~F.col("text").rlike(LEGAL_WORDING))
     is_held_out = F.xxhash64("lot") % HELD_OUT_EVERY == 0
     return drawn.select(F.lit(0).alias("label"), is_held_out.alias("held_out"), _words(F.col("text")).alias("words"))
 

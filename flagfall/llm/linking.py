@@ -35,12 +35,14 @@ def split_into_tiles(members: DataFrame, slice_rows: int) -> DataFrame:
     )
     # The first slice of visitors joins the tiles in which residents meet their own slice; further ones get new tiles.
     second = F.when(resident, F.greatest(own, other)).when(own == 0, other).otherwise(homes + own - 1)
-    return copies.select(
+    tiles = copies.select(
         *members.drop("resident").columns,
         F.when(resident, F.least(own, other)).otherwise(other).alias("first_slice"),
         second.alias("second_slice"),
         (resident & (own <= other)).alias("leading"),
     )
+    # After a join through a shuffle, Spark would be content to leave all tiles of a group in that group's task.
+    return tiles.repartition(*TILE)
 
 
 def link_tile(

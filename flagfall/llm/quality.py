@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.tables import column, lookup, text_of, unused_name
+from flagfall.llm.tables import column, draw, lookup, store_measured, text_of, unused_name
 from flagfall.llm.tasks import with_computed
 
 BYTE_CLASSES = {
@@ -86,14 +86,14 @@ def fit_quality_model(
     texts = docs.select(column(id_column).alias("id"), text_of(text_column).cast("binary").alias("text"))
     marks = labels.select(column(id_column).alias("id"), column(label_column).cast("double").alias("label"))
     by_id = marks.where("label IN (0, 1)").groupBy("id").agg(F.avg("label").alias("label"))
-    usable = by_id.join(texts, "id", "left_semi")
-    drawn = lookup(usable.orderBy(F.xxhash64("id"), "id").limit(max_rows))
+    usable, total = store_measured(by_id.join(texts, "id", "left_semi"), F.count("*"))
+    drawn = lookup(draw(usable, "id", max_rows, total))
 
     def measure_all(batch: pa.Array) -> pa.Array:
         return pa.array(list(_measured(batch)), pa.list_(pa.float64()))
 
     measured = with_computed(texts.join(drawn, "id"), "measures", "array<double>", lambda: measure_all, F.col("text"))
-    sample = measured.drop("text").orderBy(F.xxhash64("id"), "id", "measures").limit(max_rows).toArrow()
+    sample = measured.drop("text").distinct().orderBy("lot", "measures").limit(max_rows).toArrow()
     measures = sample["measures"].combine_chunks().flatten().to_numpy().reshape(-1, len(MEASURES))
     return boost(measures, sample["label"].to_numpy(), pairs, cycles)
 

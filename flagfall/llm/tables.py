@@ -53,6 +53,16 @@ def lookup(frame: DataFrame, folder: str | None = None) -> DataFrame:
     return F.broadcast(table) if (size or 0) <= MAX_BROADCAST_BYTES else table
 
 
+def draw(rows: DataFrame, by: str, count: int, total: int) -> DataFrame:
+    """Of ``total`` rows, at most ``count`` with distinct values in a column, chosen by its hash, which is ``lot``.
+
+    A plain top-k would gather ``count`` rows from every partition in one task. Here only about twice as many meet.
+    """
+    share = (2 * count + 50) / max(total, 1)
+    lots = rows.withColumn("lot", F.xxhash64(by)).where(F.col("lot") / 2.0**64 + 0.5 <= share)
+    return lots.dropDuplicates(["lot"]).orderBy("lot").limit(count)
+
+
 def row_key(id_column: str, *content: Column) -> Column:
     """A short key that tells rows apart even where ids are null or repeated, unless their content is equal too."""
     return F.struct(column(id_column).alias("id"), F.xxhash64(*content).alias("content"))

@@ -4,10 +4,17 @@ import pytest
 
 from flagfall.llm import tables
 
+LARGE_TABLE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture
 def without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", -1)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for name, value in LARGE_TABLE_SETTINGS.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for name in LARGE_TABLE_SETTINGS:
+        spark.conf.unset(name)

@@ -31,6 +31,20 @@ def test_each_pair_with_a_resident_meets_in_exactly_one_small_tile(spark):
     assert max(len(leading + others) for leading, others in tiles.values()) <= 35
 
 
+def test_the_tiles_of_a_hot_group_spread_over_all_tasks_even_where_nothing_is_broadcast(spark, without_broadcasts):
+    members = spark.range(3_000).selectExpr("IF(id % 3 = 0, -1, id DIV 3) AS group", "id AS node", "true AS resident")
+    tiles = split_into_tiles(members, slice_rows=50).groupBy(*TILE).count()
+    loads = column_of(tiles.groupBy(F.spark_partition_id()).agg(F.sum("count").alias("rows")), "rows")
+    assert max(loads) < sum(loads) / 4
+
+
+def test_a_draw_is_bounded_distinct_and_independent_of_partitioning(spark):
+    rows = spark.range(9_000).selectExpr("greatest(id, 3000) AS id")
+    drawn = column_of(tables.draw(rows, "id", count=100, total=9_000), "id")
+    assert len(set(drawn)) == 100
+    assert column_of(tables.draw(rows.repartition(3), "id", count=100, total=9_000), "id") == drawn
+
+
 def test_components_of_a_shuffled_chain_a_hub_and_random_links(spark):
     rng = random.Random(1)
     chain = rng.sample(range(120), 120)
