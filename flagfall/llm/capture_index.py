@@ -21,8 +21,9 @@ from flagfall.llm.tasks import map_rows
 
 MAX_SHARDS = 20_000
 LINES_PER_SHARD = 2_000_000
-# Key ranges are kept to this many characters, so the table of shards stays below 45 MB whatever the URLs are.
-RANGE_CHARS = 256
+# Beyond this many characters, more than any host name has, a key ends in a digest. That keeps the table of shards
+# below 60 MB whatever the URLs are.
+KEY_CHARS = 300
 LAST_CHARACTER = "\U0010ffff"
 URL_PARTS = r"(?s)^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#]*@)?([^/?#:]*)(:[^/?#]*)?([^#]*)"
 
@@ -32,7 +33,8 @@ def url_key(url: Column) -> Column:
     port, rest = (F.regexp_extract(_valid(url), URL_PARTS, part) for part in (2, 3))
     unusual_port = F.regexp_replace(port, "^:(80|443)?$", "")
     key = F.concat(host_key(url), unusual_port, F.lit(")"), F.regexp_replace(rest, "^/?", "/"))
-    return F.regexp_replace(key, r"[\x00-\x20]", "%20")
+    plain = F.regexp_replace(key, r"[\x00-\x20]", "%20")
+    return F.when(F.length(plain) > KEY_CHARS, F.concat(plain.substr(1, KEY_CHARS), F.sha1(plain))).otherwise(plain)
 
 
 def host_key(url: Column) -> Column:
@@ -48,7 +50,7 @@ def write_index(lines: DataFrame, count: int, folder: str, block_lines: int) ->
 
     def blocks(rows: Iterator[tuple]) -> Iterator[tuple[bytes, tuple]]:
         while block := [line for (line,) in islice(rows, block_lines)]:
-            yield "".join(f"{line}\n" for line in block).encode(), (_range_key(block[0]), _range_key(block[-1]))
+            yield "".join(f"{line}\n" for line in block).encode(), (_key_of(block[0]), _key_of(block[-1]))
 
     def write_shard(rows: Iterator[tuple]) -> Iterator[tuple]:
         if directory := list(write_members(folder, ".cdxj.gz", blocks(rows))):
@@ -80,7 +82,7 @@ def search_index(ranges: DataFrame, folder: str) -> DataFrame:
         read = member_reader(folder)
         for place, wanted in groupby(rows, itemgetter(0, 1, 2)):
             lines, done = read(*place).decode().split("\n")[:-1], 0
-            keys = [line.partition(" ")[0] for line in lines]
+            keys = list(map(_key_of, lines))
             for *_, low, high in wanted:
                 start, done = bisect_left(keys, low, done), bisect_right(keys, high, done)
                 yield from ((line,) for line in lines[start:done])
@@ -96,11 +98,11 @@ def _valid(url: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(url, F.lit("")))
 
 
-def _range_key(line: str) -> str:
-    return line[:RANGE_CHARS].partition(" ")[0]
+def _key_of(line: str) -> str:
+    return line.partition(" ")[0]
 
 
 def _overlapping(entries: Sequence[Sequence], low: str, high: str) -> Sequence[Sequence]:
     """Of sorted entries that begin with their first and last key, those that can hold a key of the range."""
-    start = bisect_left(entries, low[:RANGE_CHARS], key=itemgetter(1))
-    return entries[start : bisect_right(entries, high[:RANGE_CHARS], start, key=itemgetter(0))]
+    start = bisect_left(entries, low, key=itemgetter(1))
+    return entries[start : bisect_right(entries, high, start, key=itemgetter(0))]
