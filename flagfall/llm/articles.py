@@ -100,7 +100,11 @@ def main_text(html: str) -> str:
 
 @dataclass(eq=False)
 class _Element:
-    """An element with the characters and points of all text below it, and the ``score`` that was passed up to it."""
+    """An element with the characters and points of all text below it, and the ``score`` that was passed up to it.
+
+    ``peak`` is the most points that one container within it has from blocks of its own. That tells a stretch of an
+    article from a row of comments or teasers, each in its own box.
+    """
 
     tag: str
     parent: "_Element | None" = None
@@ -116,7 +120,9 @@ class _Element:
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
+    peak: float = 0.0
     score: float = 0.0
+    own_tags: frozenset = frozenset()
 
     @property
     def link_density(self) -> float:
@@ -124,7 +130,8 @@ class _Element:
 
     @property
     def is_content(self) -> bool:
-        return self.tag in ("article", "main") or not CONTENT_WORDS.isdisjoint(self.names)
+        is_titled = self.own_tags >= {"h1", "p"}
+        return self.tag in ("article", "main") or is_titled or not CONTENT_WORDS.isdisjoint(self.names)
 
 
 class _Page:
@@ -217,7 +224,8 @@ def _set_furniture_aside(elements: list[_Element]) -> None:
             parent.holds_main |= element.holds_main or is_main
     for element in elements[1:]:
         parent = element.parent
-        is_furniture = element.tag in FURNITURE or not FURNITURE_WORDS.isdisjoint(element.names)
+        names = element.names - {"header"} if element.tag in HEADINGS or _is_cell(element) else element.names
+        is_furniture = element.tag in FURNITURE or not FURNITURE_WORDS.isdisjoint(names)
         is_wrapper = element.holds_main or element.tag == "main"
         is_title = element.in_content and (element.holds_title or element.tag == "h1")
         is_comment = not COMMENT_WORDS.isdisjoint(element.names) and element.block.tag != "pre"
@@ -239,6 +247,8 @@ def _scored_blocks(page: _Page) -> list[tuple[_Element, str]]:
         owner.link_chars += link_chars
         owner.points += points
         container = owner.parent if owner.tag in PARAGRAPHS else owner
+        container.peak += points
+        container.own_tags |= {owner.tag}
         for share in ANCESTOR_SHARES:
             if container:
                 container.score += share * points
@@ -248,6 +258,7 @@ def _scored_blocks(page: _Page) -> list[tuple[_Element, str]]:
         element.parent.chars += element.chars
         element.parent.link_chars += element.link_chars
         element.parent.points += element.points
+        element.parent.peak = max(element.parent.peak, element.peak)
     return blocks
 
 
@@ -277,7 +288,7 @@ def _continues(sibling: _Element, best: _Element) -> bool:
     """Whether a sibling of the best container is more of the same article."""
     if sibling.link_density > PROSE_LINK_DENSITY:
         return False
-    is_weighty = sibling.points >= max(SIBLING_POINTS, SIBLING_SHARE * best.points)
+    is_weighty = sibling.peak >= max(SIBLING_POINTS, SIBLING_SHARE * best.points, sibling.points * 2 / 3)
     is_alike = (sibling.tag, sibling.names) == (best.tag, best.names)
     if best.tag in ("article", "main"):
         return is_weighty and (is_alike or sibling.is_content or sibling.tag == "p")
