@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from flagfall.llm.gzip_members import member_reader, write_members
 from flagfall.llm.tasks import map_rows
+from flagfall.sources.sinks import replace_table
 
 MAX_SHARDS = 20_000
 LINES_PER_SHARD = 2_000_000
@@ -59,7 +60,7 @@ def write_index(lines: DataFrame, count: int, folder: str, block_lines: int) ->
 
     ordered = lines.repartitionByRange(shards, "line").sortWithinPartitions("line")
     written = map_rows(ordered, write_shard, "first string, last string, file string, offset long, length long")
-    written.repartition(1).write.parquet(f"{folder}/shards")
+    replace_table(written.repartition(1), f"{folder}/shards")
 
 
 def search_index(ranges: DataFrame, folder: str) -> DataFrame:

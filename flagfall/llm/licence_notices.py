@@ -126,7 +126,7 @@ ORDINARY_SENTENCES = (
     "You may not use the pool without permission, subject to weather conditions.",
     "The House of Commons met to discuss the terms of the agreements.",
     "Er kam mit dem Zug, sa valise est under the seat.",
-    "The driver lost his license and had to find other work.",
+    "The pilot lost a license and had to find other work.",
     "A gnu is a large antelope that can be found in the open.",
     "This text is available in binary form from the author, version 4.0 or 1.0.",
     "Either option is strictly a matter for the person who holds the domain.",

@@ -11,7 +11,6 @@ import zlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
@@ -231,5 +230,5 @@ def _calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
     loss = F.log(F.aggregate(scaled, F.lit(0.0), lambda total, value: total + F.exp(value))) - F.get(scaled, "label")
     losses = trials.groupBy("temperature", "offset").agg(F.avg(loss).alias("loss"))
     temperature, offset, _ = losses.orderBy("loss", "temperature", "offset").first()
-    intercepts = np.add(model.intercepts, offset * (np.arange(len(model.classes)) == unknown))
-    return replace(model, intercepts=intercepts.tolist(), temperature=temperature)
+    intercepts = [value + offset * (at == unknown) for at, value in enumerate(model.intercepts)]
+    return replace(model, intercepts=intercepts, temperature=temperature)

@@ -15,7 +15,8 @@ from flagfall.llm.capture_index import LAST_CHARACTER, host_key, search_index, u
 from flagfall.llm.gzip_members import member_reader, write_members
 from flagfall.llm.tables import column, lookup, store_measured, text_of
 from flagfall.llm.tasks import map_rows
-from flagfall.sources.filesystem import exists, qualified
+from flagfall.sources.filesystem import qualified
+from flagfall.sources.sinks import is_complete
 
 # Fixed parts of the format.
 LINE_END = "\r\n"
@@ -61,7 +62,7 @@ class WebArchive:
         is found under the empty one. Rows tied for the largest id are all responses, and a null id ranks below any
         other. Other columns are ignored, and no rows give an empty archive.
         """
-        if exists(self.spark, f"{self.folder}/index/shards"):
+        if is_complete(self.spark, f"{self.folder}/index/shards"):
             raise FileExistsError(f"{self.folder} already holds an archive")
         moment, folder = (captured_at or datetime.now(UTC)).astimezone(UTC), f"{self.folder}/warc"
         date = f"{moment:%Y-%m-%dT%H:%M:%SZ}"

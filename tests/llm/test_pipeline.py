@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flagfall.llm.tables import store
@@ -19,7 +20,10 @@ def results_by_stage(spark, docs, data_dir: str) -> list:
 
 @pytest.fixture(scope="module")
 def docs(spark, sample_dir):
-    return spark.read.parquet(f"{sample_dir}/documents.parquet")
+    """The sample has no different texts with close fingerprints, so some are made up by changing a letter's case."""
+    sample = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    changes = {"doc_id": F.col("doc_id") + 10**6, "text": F.translate("text", "T", "t")}
+    return sample.union(sample.where("doc_id < 20").withColumns(changes))
 
 
 @pytest.fixture(scope="module")
