@@ -12,9 +12,10 @@ from flagfall.functions.columns import quoted
 from flagfall.functions.numbers import percentage
 from flagfall.operators.cleaning import with_duration
 from flagfall.operators.features import is_kept, pickup_date, year_month
+from flagfall.operators.frames import literal_table
 from flagfall.sources import filesystem
 from flagfall.sources.footers import read_footers
-from flagfall.sources.raw import data_files, file_table, read_raw_trips
+from flagfall.sources.raw import deliveries_by_file, read_raw_trips
 from flagfall.workspace import materialize
 
 # A file may be this many times larger or smaller than the median file, and keep this many percentage points less.
@@ -30,9 +31,9 @@ LOWEST_TOTAL_CENTS = 250
 
 def judge_folder(spark: SparkSession, path: str) -> DataFrame:
     """``judge_deliveries`` for a raw folder, whose files without any record are deliveries too."""
-    files = [] if filesystem.is_file(spark, path) else data_files(spark, path)
-    sizes = file_table(spark, [(footer.path, footer.rows) for footer in read_footers(spark, files)], "rows bigint")
-    empty = sizes.groupBy("source_file").agg(F.sum("rows").alias("rows")).where("rows = 0")
+    deliveries = {} if filesystem.is_file(spark, path) else deliveries_by_file(spark, path)
+    filled = {deliveries[footer.path] for footer in read_footers(spark, deliveries) if footer.rows}
+    empty = literal_table(spark, zip(set(deliveries.values()) - filled), "source_file string")
     return judge_deliveries(read_raw_trips(spark, path, name_files=True), empty)
 
 

@@ -1,5 +1,6 @@
 """Telling sound deliveries from those with a file that a broken download left unreadable."""
 
+from collections.abc import Container
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -11,7 +12,7 @@ from flagfall.operators.frames import literal_table, union_by_name
 from flagfall.sources import filesystem
 from flagfall.sources.footers import Footer, files_by_layout, read_footers
 from flagfall.sources.layouts import RAW_SCHEMA, conform
-from flagfall.sources.raw import data_files, delivery_name, file_table, with_source_file
+from flagfall.sources.raw import deliveries_by_file, with_source_file
 
 
 class CheckedFolder(NamedTuple):
@@ -21,20 +22,22 @@ class CheckedFolder(NamedTuple):
     damaged_files: DataFrame
 
 
-def check_deliveries(spark: SparkSession, folder: str) -> CheckedFolder:
-    """Decode every column of every file. A delivery with any file that ends early gives no records at all."""
-    footers = read_footers(spark, data_files(spark, folder))
+def check_deliveries(spark: SparkSession, folder: str, skipped: Container[str] = ()) -> CheckedFolder:
+    """Decode all deliveries but the ``skipped`` ones. One with any file that ends early gives no records at all."""
+    deliveries = deliveries_by_file(spark, folder)
+    footers = read_footers(spark, (file for file, name in deliveries.items() if name not in skipped))
     reasons = {footer.path: footer.error for footer in footers if footer.error}
     decoded = _decodable_rows(spark, [footer for footer in footers if not footer.error])
     for footer in footers:
         if (rows := decoded.get(filesystem.qualified(spark, footer.path), 0)) < footer.rows:
             reasons[footer.path] = f"only {rows:,} of its {footer.rows:,} rows can be decoded"
 
-    damaged = file_table(spark, reasons.items(), "reason string")
-    is_sound = ~delivery_name(F.col("_metadata.file_path")).isin([row.source_file for row in damaged.collect()])
-    layouts = files_by_layout(footer for footer in footers if footer.path not in reasons)
-    scans = [with_source_file(spark.read.parquet(*files).where(is_sound)) for files in layouts]
-    return CheckedFolder(union_by_name(map(conform, scans or [literal_table(spark, [], RAW_SCHEMA)])), damaged)
+    damaged = {deliveries[file] for file in reasons}
+    layouts = files_by_layout(footer for footer in footers if deliveries[footer.path] not in damaged)
+    scans = [with_source_file(spark.read.parquet(*files)) for files in layouts]
+    records = union_by_name(map(conform, scans or [literal_table(spark, [], RAW_SCHEMA)]))
+    listed = [(deliveries[file], file, reason) for file, reason in reasons.items()]
+    return CheckedFolder(records, literal_table(spark, listed, "source_file string, file string, reason string"))
 
 
 def _decodable_rows(spark: SparkSession, footers: list[Footer]) -> dict[str, int]:

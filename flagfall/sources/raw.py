@@ -1,6 +1,5 @@
 """Reading a folder of monthly trip files as one table."""
 
-from collections.abc import Iterable
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -60,11 +59,10 @@ def with_source_file(scan: DataFrame) -> DataFrame:
     return scan.withColumn("source_file", F.coalesce("source_file", name) if has_column(scan, "source_file") else name)
 
 
-def file_table(spark: SparkSession, files: Iterable[tuple], columns: str) -> DataFrame:
-    """Rows that begin with a path and go on with these columns, as ``source_file``, ``file`` and those."""
-    rows = [(quote(row[0]), *row) for row in files]
-    listed = literal_table(spark, rows, f"source_file string, file string, {columns}")
-    return listed.withColumn("source_file", delivery_name(F.col("source_file")))
+def deliveries_by_file(spark: SparkSession, path: str) -> dict[str, str]:
+    """The name of the delivery that each of the ``data_files`` belongs to."""
+    files = literal_table(spark, [(file, quote(file)) for file in data_files(spark, path)], "file string, uri string")
+    return dict(files.select("file", delivery_name(F.col("uri"))).collect())
 
 
 def delivery_name(file_uri: Column) -> Column:

@@ -100,7 +100,9 @@ def load_sound_deliveries(spark: SparkSession, raw_folder: str, path: str) -> Da
     they are mended. Returns each delivery's status, ``loaded`` or ``damaged``, and its stored trips and revenue.
     """
     require_apart(spark, path, raw_folder)
-    checked, store = check_deliveries(spark, raw_folder), DeliveryStore(spark, path)
+    store = DeliveryStore(spark, path)
+    loaded = {edition.source_file for edition in store.ledger().collect()} if store.last_run() else set()
+    checked = check_deliveries(spark, raw_folder, skipped=loaded)
     damaged = write_table(checked.damaged_files, f"{path}/damaged_files").frame.select("source_file").distinct()
     store.load(checked.records)
     status = F.when(F.isnull("loaded_in_run"), "damaged").otherwise("loaded").alias("status")
