@@ -20,7 +20,7 @@ from flagfall.reports import export, standard
 from flagfall.reports.report_set import ReportSet, report_groups
 from flagfall.sources import filesystem
 from flagfall.sources.raw import FolderSize, folder_size, read_raw_trips
-from flagfall.sources.sinks import SUCCESS_MARKER, read_complete_table, reuse_or_write, write_table
+from flagfall.sources.sinks import SUCCESS_MARKER, read_complete_table, reuse_or_write, rows_per_file, write_table
 from flagfall.sources.zones import read_zones_if_present
 
 PREVIEW_ROWS = 5
@@ -130,7 +130,7 @@ def profile_raw(run: Run, log: StageLog) -> StageOutput:
 def store_clean(run: Run, log: StageLog) -> StageOutput:
     """Store the raw records that pass the validation rules."""
     raw_rows = run.raw.count()
-    stored = write_table(clean(run.raw), run.paths.clean)
+    stored = write_table(clean(run.raw), run.paths.clean, file_rows=rows_per_file(run.spark, raw_rows))
     log.info(f"stored and verified {stored.rows:,} of {raw_rows:,} records in {run.paths.clean}")
     log.entry("rows", trip_count=stored.rows)
     return StageOutput(raw_rows, stored.rows, stored.frame)

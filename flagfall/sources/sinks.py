@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from flagfall.sources import filesystem
 
 SUCCESS_MARKER = "_SUCCESS"
+MIN_FILE_ROWS, MAX_FILE_ROWS = 100_000, 20_000_000
 
 # What Spark puts into a table's folder: part files, partition folders, markers and checksums.
 _OUTPUT_NAMES = "{part-*,*=*,_*,.*.crc}"
 
 # Whatever the cluster's defaults: replace the whole table, and mark it once all of it is there.
 _WRITE_OPTIONS = {
-    "maxRecordsPerFile": 20_000_000,
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": True,
 }
@@ -40,7 +40,14 @@ def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
             raise ValueError(f"the output {output} overlaps the input {source}")
 
 
-def replace_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def rows_per_file(spark: SparkSession, rows: int) -> int:
+    """A file size at which a table of so many rows keeps all cores of its readers busy, even if one task writes it."""
+    return min(max(rows // spark.sparkContext.defaultParallelism, MIN_FILE_ROWS), MAX_FILE_ROWS)
+
+
+def replace_table(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), file_rows: int = MAX_FILE_ROWS
+) -> None:
     """Write a frame as Parquet in place of earlier output. Every task writes its own files.
 
     A path that holds anything but such output, finished or not, is refused. Raw part files look just like
@@ -49,11 +56,17 @@ def replace_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ())
     spark = frame.sparkSession
     if filesystem.is_file(spark, path) or not filesystem.holds_only(spark, path, _OUTPUT_NAMES):
         raise FileExistsError(f"{path} holds something other than an earlier table, and is not replaced")
-    frame.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
+    writer = frame.write.mode("overwrite").options(**_WRITE_OPTIONS, maxRecordsPerFile=file_rows)
+    writer.partitionBy(*partition_by).parquet(path)
 
 
 def write_table(
-    frame: DataFrame, path: str, *, partition_by: Sequence[str] = (), expected_rows: int | None = None
+    frame: DataFrame,
+    path: str,
+    *,
+    partition_by: Sequence[str] = (),
+    expected_rows: int | None = None,
+    file_rows: int = MAX_FILE_ROWS,
 ) -> StoredTable:
     """Replace a table, read it back and verify its row count.
 
@@ -63,7 +76,7 @@ def write_table(
     if expected_rows is None:
         written = Observation()
         frame = frame.observe(written, F.count("*").alias("rows"))
-    replace_table(frame, path, partition_by)
+    replace_table(frame, path, partition_by, file_rows)
     if expected_rows is None:
         expected_rows = written.get["rows"]
 
