@@ -54,7 +54,8 @@ IMPLIED_ENDS = {
 }
 
 # Words in a class, id or role that tell what an element is for.
-CONTENT_WORDS = frozenset("article body content entry main post story".split())
+ARTICLE_WORDS = frozenset("article entry post story".split())
+CONTENT_WORDS = ARTICLE_WORDS | frozenset("body content main".split())
 COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond responses".split())
 FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary "
@@ -193,7 +194,7 @@ class _Page:
             element.names = frozenset(map(str.lower, NAME_WORD.findall(DESCRIPTIVE_CLASS.sub("", label))))
             is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
             element.aside |= is_hidden or bool(HIDING_STYLE.search(attributes.get("style") or ""))
-        element.in_content = parent.in_content or tag in ("article", "main")
+        element.in_content = parent.in_content or tag in ("article", "main") or bool(ARTICLE_WORDS & element.names)
         self.depths[tag].append(len(self.open))
         self.open.append(element)
         self.elements.append(element)

@@ -20,7 +20,10 @@ from flagfall.llm.licence_notices import NOTICES, ORDINARY_SENTENCES, OTHER_NOTI
 from flagfall.llm.tables import draw, store, text_of, unused_name
 from flagfall.operators.frames import union_by_name
 
+# The first two classes, and their labels.
 NONE, UNKNOWN = "none", "unknown"
+NONE_LABEL, UNKNOWN_LABEL = 0, 1
+
 LINE_BREAKS = r"[\r\n]+"
 WORD_BREAK = r"[^\p{L}\p{N}]+"
 LEGAL_WORDING = r"(?i)licen[cs]|copyright|rights reserved|public domain|permission|redistribut|proprietary|\bCC0\b"
@@ -67,7 +70,7 @@ def fit_licence_model(
     ]
     written = docs.sparkSession.tvf.inline(_constant(rows, "array<struct<label: int, number: int, text: string>>"))
     written = written.withColumn("words", _words(F.col("text")))
-    listed = written.where("label > 0").select("label", "words", _pairs(F.col("words"))).collect()
+    listed = written.where(F.col("label") != NONE_LABEL).select("label", "words", _pairs(F.col("words"))).collect()
     vocabulary = sorted({gram for _, words, pairs in listed for gram in words + pairs})
     templates = {family: [pairs for label, _, pairs in listed if classes[label] == family] for family in notices}
 
@@ -192,7 +195,7 @@ def _variants(written: DataFrame) -> DataFrame:
         is_lost = (variant % 2 == 1) & (F.xxhash64("text", variant, at) % DROPPED_WORD_EVERY == 0)
         return F.when(is_lost, "?").otherwise(word)
 
-    is_unseen = (F.col("label") == 1) & (number % HELD_OUT_EVERY == HELD_OUT_EVERY - 1)
+    is_unseen = (F.col("label") == UNKNOWN_LABEL) & (number % HELD_OUT_EVERY == HELD_OUT_EVERY - 1)
     return written.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS - 1)))).select(
         "label",
         (is_unseen | (variant >= VARIANTS - VARIANTS // HELD_OUT_EVERY)).alias("held_out"),
@@ -205,7 +208,7 @@ def _scattered(written: DataFrame) -> DataFrame:
     everyday = F.filter("words", lambda word: ~word.rlike(LEGAL_WORDING))
     spaced = F.flatten(F.transform(everyday, lambda word: F.array(word, F.lit("?"))))
     copies = F.explode(F.array_repeat(spaced, SCATTERED_COPIES)).alias("words")
-    return written.select(F.lit(0).alias("label"), F.lit(False).alias("held_out"), copies)
+    return written.select(F.lit(NONE_LABEL).alias("label"), F.lit(False).alias("held_out"), copies)
 
 
 def _prose(docs: DataFrame, text_column: str, count: int) -> DataFrame:
@@ -213,22 +216,21 @@ def _prose(docs: DataFrame, text_column: str, count: int) -> DataFrame:
     lines = F.split("text", LINE_BREAKS)
     line = _let(lines, lambda all_lines: F.get(all_lines, F.pmod("lot", F.size(all_lines)).cast("int")))
     drawn = texts.withColumn("text", line).where(~F.col("text").rlike(LEGAL_WORDING))
-    is_held_out = F.xxhash64("lot") % HELD_OUT_EVERY == 0
-    return drawn.select(F.lit(0).alias("label"), is_held_out.alias("held_out"), _words(F.col("text")).alias("words"))
+    held_out = (F.xxhash64("lot") % HELD_OUT_EVERY == 0).alias("held_out")
+    return drawn.select(F.lit(NONE_LABEL).alias("label"), held_out, _words(F.col("text")).alias("words"))
 
 
 def _calibrated(model: LicenceModel, held_out: DataFrame) -> LicenceModel:
     """The model with the temperature and the offset of ``unknown`` that give held-out examples the least log loss."""
-    unknown = model.classes.index(UNKNOWN)
     trials = (
         held_out.select("label", _log_odds(model, F.col("grams")).alias("log_odds"))
         .withColumn("temperature", F.explode(F.lit(list(TEMPERATURES))))
         .withColumn("offset", F.explode(F.lit(list(UNKNOWN_OFFSETS))))
     )
-    shifted = F.transform("log_odds", lambda value, at: value + (at == unknown).cast("int") * F.col("offset"))
+    shifted = F.transform("log_odds", lambda value, at: value + (at == UNKNOWN_LABEL).cast("int") * F.col("offset"))
     scaled = F.transform(shifted, lambda value: value / F.col("temperature"))
     loss = F.log(F.aggregate(scaled, F.lit(0.0), lambda total, value: total + F.exp(value))) - F.get(scaled, "label")
     losses = trials.groupBy("temperature", "offset").agg(F.avg(loss).alias("loss"))
     temperature, offset, _ = losses.orderBy("loss", "temperature", "offset").first()
-    intercepts = [value + offset * (at == unknown) for at, value in enumerate(model.intercepts)]
+    intercepts = [value + offset * (at == UNKNOWN_LABEL) for at, value in enumerate(model.intercepts)]
     return replace(model, intercepts=intercepts, temperature=temperature)

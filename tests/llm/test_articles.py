@@ -29,6 +29,7 @@ LAYOUTS = {
     "long comments": f'<article>{ARTICLE}<section id="comments"><article>{CHATTER}</article></section></article>',
     "nameless comments": f"<div><div>{ARTICLE}</div><div>{f'<div><b>Ann</b><p>{NOISE}</p></div>' * 8}</div></div>",
     "named headings": f"<div>{ARTICLE.replace('<h2>', '<h2 class=section-header>')}</div>",
+    "title in a header": f"<div class=post><header>{ARTICLE.replace('</h1>', '</h1></header>')}</div>",
     "clutter inside": f'<article>{ARTICLE}<div class="ad">{NOISE}</div><form><p>{NOISE}</p><input></form>{LINKS}'
     f'<p hidden>a</p><p style="DISPLAY: none">b</p><script>var t = "</p><p>c";</script><!-- <p>d</p> --></article>',
     "split by an ad": f'<div><div class="part"><h1>Title</h1><p>{ONE}</p><p>Short.</p></div><div class=ads>Buy</div>'
