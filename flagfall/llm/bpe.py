@@ -40,7 +40,9 @@ WORD_START = re.compile(rb" (?=[^\x00-\x20\xc2\xe1-\xe3])")
 PLAIN_WORD = re.compile(rb"( [A-Za-z]+)([.,])?")
 
 PAIR_BYTES = 2 * array("i").itemsize
+# What a task remembers, about 120 MB in all. A forgotten word is quickly put together again from its prefixes.
 MAX_REMEMBERED = 650_000
+MAX_REMEMBERED_WORDS = 170_000
 MAX_REMEMBERED_BYTES = 64
 UNRANKED = 2**30 - 1
 TAIL_BYTES = 4
@@ -141,11 +143,11 @@ def _decoder(ranks: Ranks) -> Callable[[pa.ListArray], pa.Array]:
 class _Memo(dict):
     """The results of a function. Long keys are not remembered, and a full memo starts afresh."""
 
-    def __init__(self, function: Callable):
-        self.function = function
+    def __init__(self, function: Callable, capacity: int):
+        self.function, self.capacity = function, capacity
 
     def __missing__(self, key):
-        if len(self) >= MAX_REMEMBERED:
+        if len(self) >= self.capacity:
             self.clear()
         value = self.function(key)
         if len(key) <= MAX_REMEMBERED_BYTES:
@@ -166,9 +168,9 @@ class PrefixEncoder:
         self.ids = {token: array("i", [rank]).tobytes() for token, rank in ranks.items()}
         self.longest_by_tail = {token[-TAIL_BYTES:]: len(token) for token in sorted(ranks, key=len)}
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.fits = _Memo(self._encodes_itself)
-        self.prefixes = _Memo(self._encode_prefix)
-        self.words = _Memo(self._encode_word)
+        self.fits = _Memo(self._encodes_itself, MAX_REMEMBERED)
+        self.prefixes = _Memo(self._encode_prefix, MAX_REMEMBERED)
+        self.words = _Memo(self._encode_word, MAX_REMEMBERED_WORDS)
 
     def encode(self, text: bytes) -> array:
         first, *rest = WORD_START.split(text)

@@ -81,9 +81,10 @@ def test_an_edit_or_an_append_works_out_only_the_entries_near_it(encoder, monkey
 
 def test_a_full_memo_starts_afresh(ranks, merged, monkeypatch):
     monkeypatch.setattr(bpe, "MAX_REMEMBERED", 20)
+    monkeypatch.setattr(bpe, "MAX_REMEMBERED_WORDS", 20)
     encoder = bpe.PrefixEncoder(ranks)
     assert list(encoder.encode(prose(2).encode())) == merged(prose(2))
-    assert len(encoder.words) <= 20
+    assert max(map(len, (encoder.words, encoder.prefixes, encoder.fits))) <= 20
 
 
 def test_odd_rows_make_the_round_trip(spark, ranks, merged):

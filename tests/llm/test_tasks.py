@@ -12,13 +12,13 @@ from flagfall.llm.gzip_members import member_reader, write_members
 from tests.compare import column_of
 
 
-def test_long_texts_arrive_a_few_megabytes_at_a_time(spark):
+def test_long_texts_arrive_about_a_megabyte_at_a_time(spark):
     def batch_sizes(texts: pa.Array) -> pa.Array:
         return pa.array([texts.nbytes] * len(texts))
 
     texts = spark.range(300, numPartitions=1).selectExpr("repeat(string(id), 40000) AS text")
     sizes = tasks.with_computed(texts, "size", "long", lambda: batch_sizes, F.col("text")).select("size")
-    assert max(column_of(sizes, "size")) < 1.1 * tasks.BATCH_BYTES
+    assert max(column_of(sizes, "size")) < tasks.BATCH_BYTES + 121_000
 
 
 def test_task_code_loads_where_the_library_cannot_be_imported():
