@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.linking import TILE, connected_components, link_tile, split_into_tiles
-from flagfall.llm.tables import column, draw, lookup, store, store_measured
+from flagfall.llm.tables import Facts, column, draw, lookup, store, store_measured
 from flagfall.llm.tasks import with_computed
 
 MAX_PIVOTS = 2048
@@ -69,12 +69,13 @@ def near_duplicate_vectors(
         .join(connected_components(links), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
-    names = lookup(linked.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    outcomes = lookup(linked.join(names, "root").select("vector", "n_links", "component_id"))
-    component = F.coalesce("component_id", "id")
-    return rows.join(outcomes, "vector", "left").select(
+    names = linked.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("nodes"))
+    named = Facts(names, F.col("nodes")).attach(linked, F.col("root"), "component")
+    outcomes = Facts(named.select("vector", "copies", "n_links", "component.component_id"), F.col("copies"))
+    component = F.coalesce("outcome.component_id", "id")
+    return outcomes.attach(rows, F.col("vector"), "outcome").select(
         F.col("id").alias(id_column),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("outcome.n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("id")).alias("kept"),
     )

@@ -14,7 +14,16 @@ from operator import add, and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.tables import column, first_row_per_key, lookup, store, store_measured, text_of, unused_name
+from flagfall.llm.tables import (
+    Facts,
+    column,
+    evaluated_once,
+    first_row_per_key,
+    store,
+    store_measured,
+    text_of,
+    unused_name,
+)
 
 LANES = 4
 COUNTERS_PER_LANE = 15
@@ -44,7 +53,8 @@ def mark_copies(
     unique, suspects = split_by_filter(rows, F.col("text_sha256"), count, max_blocks)
     groups = suspects.groupBy("text_sha256").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
     alone = unique.withColumns({"keep_id": F.col("id"), "group_size": F.lit(1).cast("long")})
-    return alone.unionByName(suspects.join(lookup(groups), "text_sha256")).select(
+    grouped = Facts(groups, F.col("group_size")).attach(suspects, F.col("text_sha256"), "equals")
+    return alone.unionByName(grouped.select("id", "equals.*")).select(
         F.col("id").alias(id_column),
         "keep_id",
         "group_size",
@@ -73,8 +83,7 @@ def text_digest(text_column: str) -> Column:
 def split_by_filter(rows: DataFrame, value: Column, count: int, max_blocks: int) -> tuple[DataFrame, DataFrame]:
     """Of ``count`` rows, those whose value certainly occurs once, and the rest. Neither part is shuffled."""
     hashed, block, repeated = (unused_name(rows, stem) for stem in ("hash", "block", "repeated"))
-    # A generator is evaluated once per row, whereas a plain column would be copied into each condition on it.
-    probes = rows.withColumn(hashed, F.explode(F.array(F.xxhash64(value))))
+    probes = rows.withColumn(hashed, evaluated_once(F.xxhash64(value)))
     own_block, own_bits = F.pmod(hashed, F.lit(1 + count // ROWS_PER_BLOCK)), _counter_bits(F.col(hashed))
 
     counted = _counted_twice(probes.select(own_block.alias("block"), own_bits.alias("bits")))

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.tables import lookup, store, store_measured
+from flagfall.llm.tables import Facts, lookup, store, store_measured
 from flagfall.sources.filesystem import staging_folder
 from flagfall.workspace import shared_folder
 
@@ -24,11 +24,10 @@ def split_into_tiles(members: DataFrame, slice_rows: int) -> DataFrame:
     """
     resident = F.col("resident")
     sizes = members.groupBy("group").agg(F.count_if(resident).alias("homes"), F.count_if(~resident).alias("visits"))
-    slice_counts = sizes.where("homes > 0 AND homes + visits > 1").select(
-        "group", *(F.greatest(F.ceil(F.col(name) / slice_rows), F.lit(1)).alias(name) for name in ("homes", "visits"))
-    )
-    homes, visits, own, other = map(F.col, ("homes", "visits", "own", "other"))
-    copies = members.join(lookup(slice_counts), "group").select(
+    paired = Facts(sizes.where("homes > 0 AND homes + visits > 1"), F.expr("homes + visits"))
+    homes, visits = (F.greatest(F.ceil(F.col("sizes")[name] / slice_rows), F.lit(1)) for name in ("homes", "visits"))
+    own, other = F.col("own"), F.col("other")
+    copies = paired.attach(members, F.col("group"), "sizes").where("sizes IS NOT NULL").select(
         "*",
         F.pmod(F.xxhash64("node"), F.when(resident, homes).otherwise(visits)).alias("own"),
         F.explode(F.sequence(F.lit(0), F.when(resident, homes + visits - 2).otherwise(homes - 1))).alias("other"),
@@ -41,7 +40,6 @@ def split_into_tiles(members: DataFrame, slice_rows: int) -> DataFrame:
         second.alias("second_slice"),
         (resident & (own <= other)).alias("leading"),
     )
-    # After a join through a shuffle, Spark would be content to leave all tiles of a group in that group's task.
     return tiles.repartition(*TILE)
 
 
@@ -80,21 +78,22 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots themselves are not listed. In each step a node takes its lowest neighbour as its parent, skips on to its
     grandparent, and hands its other links to the parent (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for
-    Connected Components", 2019). Links never multiply, and a hub is only ever aggregated or joined, never gathered.
+    Connected Components", 2019). Links never multiply, and a hub's are pre-aggregated or salted, never gathered.
     """
     spark = links.sparkSession
     with staging_folder(spark, shared_folder(spark)) as scratch:
         edges = store(_downhill(links, F.col("node"), F.col("root")).distinct(), scratch)
         while True:
-            parents = lookup(edges.groupBy("high").agg(F.min("low").alias("parent")), scratch)
-            known = edges.join(parents, "high").join(parents.toDF("low", "beyond"), "low", "left")
+            parents = Facts(edges.groupBy("high").agg(F.min("low").alias("parent")), folder=scratch)
+            ends = parents.attach(parents.attach(edges, F.col("high"), "upper"), F.col("low"), "lower")
+            known = ends.selectExpr("high", "low", "upper.parent", "lower.parent AS beyond")
             to_parent = F.col("low") == F.col("parent")
             moved = (~to_parent | F.col("beyond").isNotNull()).alias("moved")
             start = F.when(to_parent, F.col("high")).otherwise(F.col("parent"))
             stepped = _downhill(known, start, F.coalesce("beyond", "low"), moved)
             edges, moves = store_measured(stepped, F.count_if("moved"), folder=scratch)
             if not moves:
-                return lookup(parents.toDF("node", "root"))
+                return lookup(parents.table.toDF("node", "root"))
 
 
 def _downhill(links: DataFrame, one: Column, other: Column, *more: Column) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.linking import TILE, connected_components, link_tile, split_into_tiles
-from flagfall.llm.tables import lookup, repeat_rows, row_key, store, text_of
+from flagfall.llm.tables import Facts, repeat_rows, row_key, store, text_of
 from flagfall.llm.tasks import map_rows, with_computed
 
 BITS = 64
@@ -55,7 +55,7 @@ def drop_near_duplicates(
     grouped = _grouped(docs, id_column, text_column, **options).where("group_size > 1")
     stays = (F.col("key") == F.col("first")).cast("long")
     counts = grouped.groupBy("key").agg(F.count("*").alias("now"), F.max(stays).alias("wanted"))
-    return repeat_rows(docs, row_key(id_column, text_of(text_column)), counts)
+    return repeat_rows(docs, row_key(id_column, text_of(text_column)), counts.where("wanted <> now"))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -131,8 +131,11 @@ def _grouped(
 
     roots = connected_components(link_fingerprints(classes, max_distance, shared_blocks, slice_rows))
     placed = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    groups = placed.groupBy("root").agg(F.min("order")["key"].alias("first"), F.sum("copies").alias("group_size"))
-    outcomes = placed.join(lookup(groups.where("group_size > 1")), "root").select("node", "first", "group_size")
-    return rows.join(lookup(outcomes), "node", "left").withColumns(
-        {"first": F.coalesce("first", "key"), "group_size": F.coalesce("group_size", F.lit(1))}
+    groups = placed.groupBy("root").agg(
+        F.min("order")["key"].alias("first"), F.sum("copies").alias("size"), F.count("*").alias("nodes")
     )
+    members = Facts(groups.where("size > 1"), F.col("nodes")).attach(placed, F.col("root"), "near")
+    outcomes = members.where("near IS NOT NULL").select("node", "copies", "near.first", "near.size")
+    known = Facts(outcomes, F.col("copies")).attach(rows, F.col("node"), "near")
+    first, size = F.coalesce("near.first", "key"), F.coalesce("near.size", F.lit(1))
+    return known.select("key", "node", first.alias("first"), size.alias("group_size"))

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flagfall.functions.columns import has_column, quoted
+from flagfall.operators.bloom import with_may_match
 from flagfall.workspace import shared_folder
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+# Fewer keys than this can be hot, so their list is broadcast in at most a megabyte.
+SLICES = 1 << 16
 
 
 def column(name: str) -> Column:
@@ -28,6 +31,11 @@ def unused_name(frame: DataFrame, stem: str) -> str:
     return stem
 
 
+def evaluated_once(value: Column) -> Column:
+    """A costly value as a generator. As a plain column it would be copied into each condition on it."""
+    return F.explode(F.array(value))
+
+
 def store(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute a frame once into a new Parquet table below the shared folder, where it outlives any executor."""
     spark = frame.sparkSession
@@ -44,13 +52,58 @@ def store_measured(frame: DataFrame, *measures: Column, folder: str | None = Non
 
 
 def lookup(frame: DataFrame, folder: str | None = None) -> DataFrame:
-    """Store a join side, marked for broadcast only if it measures at most ``MAX_BROADCAST_BYTES`` as JSON.
+    """Store a join side, marked for broadcast only if it is small. Where a key can be hot, use ``Facts.attach``."""
+    facts = Facts(frame, folder=folder)
+    return F.broadcast(facts.table) if facts.is_small else facts.table
+
+
+class Facts:
+    """A stored table with one row for each value of its first column, to be brought to the rows that it is about.
 
-    A larger side joins through a shuffle. Because it is a plain table and no longer an aggregate, adaptive
-    execution can then split the other side's hot keys.
+    It is broadcast if it measures at most ``MAX_BROADCAST_BYTES`` as JSON. A larger one joins through a shuffle in
+    which the rows of a hot key are dealt to many tasks. ``uses`` is the number of rows that a fact applies to. It only
+    tells which keys are hot; without it, those are found by counting the rows.
     """
-    table, size = store_measured(frame, F.sum(F.octet_length(F.to_json(F.struct("*")))), folder=folder)
-    return F.broadcast(table) if (size or 0) <= MAX_BROADCAST_BYTES else table
+
+    def __init__(self, frame: DataFrame, uses: Column | None = None, folder: str | None = None):
+        self.table, size = store_measured(frame, F.sum(F.octet_length(F.to_json(F.struct("*")))), folder=folder)
+        self.is_small = (size or 0) <= MAX_BROADCAST_BYTES
+        self._key, self._uses, self._folder = frame.columns[0], uses, folder
+
+    def attach(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
+        """Add the struct ``name``: the fact with a row's key, or null. A null key has none."""
+        side, fact_key = self.table.select(F.struct("*").alias(name)), F.col(name)[self._key]
+        if self.is_small:
+            return rows.join(F.broadcast(side), key == fact_key, "left")
+        hashed, slices, own, copy = (unused_name(rows, f"{name}_{stem}") for stem in ("hash", "slices", "own", "copy"))
+        hot, count = F.broadcast(self._hot_keys(rows, key).toDF(hashed, slices)), F.coalesce(slices, F.lit(1))
+        # A partition's number parts even identical rows, and unlike a random salt it is the same when a task is rerun.
+        dealt = rows.join(hot, F.xxhash64(key) == F.col(hashed), "left").withColumn(own, F.spark_partition_id() % count)
+        copies = side.join(hot, F.xxhash64(fact_key) == F.col(hashed), "left").select(
+            name, F.explode(F.sequence(F.lit(0), count - 1)).alias(copy)
+        )
+        joined = dealt.join(copies, (key == fact_key) & (F.col(own) == F.col(copy)), "left")
+        return joined.drop(hashed, slices, own, copy)
+
+    def attach_to_few(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
+        """``attach`` for wide rows of which most have no fact: those that a Bloom filter rules out are not shuffled."""
+        if self.is_small:
+            return self.attach(rows, key, name)
+        keyed = rows.select(F.struct(*map(column, rows.columns)).alias("row"), evaluated_once(key).alias("key"))
+        tested = with_may_match(keyed, self.table.select(column(self._key).alias("key")), ["key"])
+        joined = self.attach(tested.where("may_match"), F.col("key"), "fact")
+        everything = joined.unionByName(tested.where("NOT may_match"), allowMissingColumns=True)
+        return everything.select("row.*", F.col("fact").alias(name))
+
+    def _hot_keys(self, rows: DataFrame, key: Column) -> DataFrame:
+        """The hash of each key that fills more than one of ``SLICES`` equal slices of the rows, and how many."""
+        if self._uses is None:
+            uses = rows.select(F.xxhash64(key).alias("hash"), F.lit(1).alias("uses"))
+        else:
+            uses = self.table.select(F.xxhash64(column(self._key)).alias("hash"), self._uses.alias("uses"))
+        slice_rows = 1 + (uses.select(F.sum("uses")).first()[0] or 0) // SLICES
+        slices = uses.groupBy("hash").agg(F.ceil(F.sum("uses") / slice_rows).alias("slices"))
+        return store(slices.where("slices > 1"), self._folder)
 
 
 def draw(rows: DataFrame, by: str, count: int, total: int) -> DataFrame:
@@ -75,22 +128,21 @@ def first_row_per_key(rows: DataFrame, key: Column, *order: Column) -> DataFrame
     return rows.groupBy(key.alias("key")).agg(first.alias("row")).select("row.*")
 
 
-def repeat_rows(rows: DataFrame, key: Column, counts: DataFrame) -> DataFrame:
+def repeat_rows(rows: DataFrame, key: Column, counts: DataFrame, otherwise: Column | int = 1) -> DataFrame:
     """Drop and repeat whole rows. ``counts`` has ``key``, how many rows it has ``now`` and how many are ``wanted``.
 
-    Keys that are not listed stay as they are.
+    A row whose key is not listed comes ``otherwise`` times.
     """
-    key_name, change = unused_name(rows, "key"), unused_name(rows, "change")
-    listed = counts.where("wanted <> now").select("key", F.struct("now", "wanted"))
-    changes = lookup(listed.toDF(key_name, change))
-    now, wanted = (F.coalesce(F.col(change)[name], F.lit(1)) for name in ("now", "wanted"))
-    joined = rows.join(changes, key == F.col(key_name), "left")
+    change, copy = unused_name(rows, "change"), unused_name(rows, "copy")
+    changes = Facts(counts.select("key", "now", "wanted"), F.col("now"))
+    joined = changes.attach_to_few(rows, key, change)
+    now, wanted = F.coalesce(F.col(change)["now"], F.lit(1)), F.coalesce(F.col(change)["wanted"], F.lit(otherwise))
 
     def repeated(frame: DataFrame, times: Column) -> DataFrame:
-        return frame.withColumn(key_name, F.explode(F.array_repeat(F.lit(0), times.cast("int")))).drop(key_name, change)
+        return frame.withColumn(copy, F.explode(F.array_repeat(F.lit(0), times.cast("int")))).drop(copy, change)
 
-    divides = wanted % now == 0
-    if changes.where(~divides).isEmpty():
+    if changes.table.where("wanted % now <> 0").isEmpty():
         return repeated(joined, wanted / now)
-    collapsed = first_row_per_key(joined.where(~divides), F.col(key_name))
+    divides = wanted % now == 0
+    collapsed = first_row_per_key(joined.where(~divides), F.col(change)["key"])
     return repeated(joined.where(divides), wanted / now).union(repeated(collapsed, wanted))

@@ -14,7 +14,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.tables import column, lookup, store, text_of, unused_name
+from flagfall.llm.tables import Facts, column, lookup, store, text_of, unused_name
 
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 LEVELS = ("suffix", "domain", "site")
@@ -31,7 +31,7 @@ MIN_STRENGTH, MAX_STRENGTH, DEFAULT_STRENGTH = 2.0, 1000.0, 10.0
 class Reputation:
     """Beta posteriors of the share of bad pages: a table for each of the ``LEVELS``, and what they started from."""
 
-    posteriors: dict[str, DataFrame]
+    posteriors: dict[str, Facts]
     strengths: dict[str, float]
     overall_rate: float
     suffixes: Sequence[str]
@@ -70,12 +70,12 @@ def fit_reputation(
     posteriors, parent = {}, None
     for level in LEVELS:
         if parent:
-            known = counts[level].join(posteriors[parent], parent)
+            known = _with_beta(counts[level], posteriors[parent], parent)
         else:
             known = counts[level].withColumns({"alpha": F.lit(all_bad + 1), "total": F.lit(all_pages + 2)})
         prior_rate = (F.col("alpha") - F.col("bad_up")) / (F.col("total") - F.col("pages_up"))
         alpha, total = F.col("bad") + strengths[level] * prior_rate, F.col("pages") + strengths[level]
-        posteriors[level], parent = lookup(known.select(level, alpha.alias("alpha"), total.alias("total"))), level
+        posteriors[level], parent = Facts(known.select(level, alpha.alias("alpha"), total.alias("total"))), level
     return Reputation(posteriors, strengths, (all_bad + 1) / (all_pages + 2), suffixes)
 
 
@@ -99,10 +99,10 @@ def judge_urls(
     new ones are replaced, and no rows give none.
     """
     url, known = text_of(url_column), unused_name(pages, "known")
-    hosts = store(pages.select(host_of(url).alias("host")).distinct())
+    hosts = store(pages.groupBy(host_of(url).alias("host")).agg(F.count("*").alias("urls")))
     facts = _with_posterior(hosts, reputation).join(lookup(_rules_by_host(hosts, rules)), "host", "left")
     bound = lower_bound(F.col("rate"), F.col("total"), confidence).alias("bound")
-    by_host, fact = lookup(facts.select(F.struct("host", "rules", "rate", bound).alias(known))), F.col(known)
+    by_host, fact = Facts(facts.select("host", "urls", "rules", "rate", bound), F.col("urls")), F.col(known)
     rule = F.array_max(F.filter(fact["rules"], lambda candidate: path_of(url).startswith(candidate["path"])))
     by_reputation = F.when(fact["bound"] > max_bad_rate, "block").otherwise("allow")
     added = {
@@ -113,7 +113,7 @@ def judge_urls(
         "bad_rate": fact["rate"],
         "bad_rate_bound": fact["bound"],
     }
-    return pages.join(by_host, host_of(url) == fact["host"], "left").withColumns(added).drop(known)
+    return by_host.attach(pages, host_of(url), known).withColumns(added).drop(known)
 
 
 def lower_bound(rate: Column, total: Column, confidence: float) -> Column:
@@ -159,6 +159,11 @@ def _prior_strength(counts: DataFrame, parent: Sequence[str]) -> float:
     return MAX_STRENGTH if excess <= 0 else min(max(most / excess - 1, MIN_STRENGTH), MAX_STRENGTH)
 
 
+def _with_beta(names: DataFrame, posteriors: Facts, level: str) -> DataFrame:
+    """Add ``alpha`` and ``total`` of the posterior at one level, null for a name that it lacks."""
+    return posteriors.attach(names, F.col(level), "beta").select(*names.columns, "beta.alpha", "beta.total")
+
+
 def _with_posterior(hosts: DataFrame, reputation: Reputation) -> DataFrame:
     """Each host's posterior as ``rate`` and ``total``. An unseen one has the prior of its nearest known level."""
     known = _with_levels(hosts, reputation.suffixes).withColumns(
@@ -167,8 +172,8 @@ def _with_posterior(hosts: DataFrame, reputation: Reputation) -> DataFrame:
     for level in LEVELS:
         inherited = 1 / (1 / F.col("pages") + 1 / reputation.strengths[level])
         updates = {"rate": F.coalesce(F.col("alpha") / F.col("total"), "rate"), "pages": F.coalesce("total", inherited)}
-        known = known.join(reputation.posteriors[level], level, "left").withColumns(updates).drop("alpha", "total")
-    return known.selectExpr("host", "rate", "pages AS total")
+        known = _with_beta(known, reputation.posteriors[level], level).withColumns(updates).drop("alpha", "total")
+    return known.selectExpr(*hosts.columns, "rate", "pages AS total")
 
 
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:

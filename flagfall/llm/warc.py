@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flagfall.llm.capture_index import LAST_CHARACTER, host_key, search_index, url_key, write_index
 from flagfall.llm.gzip_members import member_reader, write_members
-from flagfall.llm.tables import column, lookup, store_measured, text_of
+from flagfall.llm.tables import Facts, column, store_measured, text_of
 from flagfall.llm.tasks import map_rows
 from flagfall.sources.filesystem import qualified
 from flagfall.sources.sinks import is_complete
@@ -137,15 +137,17 @@ def _with_originals(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
     hashed = rows.withColumn("hash", F.unhex(F.sha2("payload", 256)))
     groups = hashed.where(F.length("payload") >= min_revisit_bytes).groupBy(F.col("hash").alias("twins"))
     repeated = groups.agg(F.max("page").alias("original"), F.count("*").alias("copies")).where("copies > 1")
-    joined = hashed.join(lookup(repeated.drop("copies")), F.col("hash") == F.col("twins"), "left")
+    joined = Facts(repeated, F.col("copies")).attach_to_few(hashed, F.col("hash"), "equals").select("*", "equals.*")
     revisits = ~F.col("page.page_id").eqNullSafe(F.col("original.page_id"))
     return joined.select("page", F.when(revisits, F.col("original")).alias("original"), "payload", "twins")
 
 
 def _index_lines(captures: DataFrame, timestamp: str) -> DataFrame:
-    responses = captures.where("whole AND twins IS NOT NULL").groupBy("twins")
-    located = captures.join(lookup(responses.agg(F.min(F.struct(*PLACE)).alias("original"))), "twins", "left")
-    details = F.struct("url", "page_id", *PLACE, F.when(~F.col("whole"), F.col("original")).alias("original"))
+    response = F.min(F.when(F.col("whole"), F.struct(*PLACE))).alias("original")
+    repeated = captures.where("twins IS NOT NULL").groupBy("twins").agg(response, F.count("*").alias("copies"))
+    revisits = Facts(repeated, F.col("copies")).attach(captures.where("NOT whole"), F.col("twins"), "equals")
+    located = revisits.unionByName(captures.where("whole"), allowMissingColumns=True)
+    details = F.struct("url", "page_id", *PLACE, "equals.original")
     return located.select(F.concat_ws(" ", url_key(F.col("url")), F.lit(timestamp), F.to_json(details)).alias("line"))
 
 

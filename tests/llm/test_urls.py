@@ -82,7 +82,7 @@ def test_the_strength_of_the_prior_is_recovered_and_shrinking_beats_raw_shares(s
 
     fitted = urls.fit_reputation(outcomes(spark, counts))
 
-    shrunk = {site: alpha / total for site, alpha, total in rows_of(fitted.posteriors["site"])}
+    shrunk = {site: alpha / total for site, alpha, total in rows_of(fitted.posteriors["site"].table)}
     errors = [[(guess - rates[host]) ** 2 for guess in (shrunk[host], bad / 12)] for host, (bad, _) in counts.items()]
     assert fitted.strengths["site"] == pytest.approx(20, rel=0.3)
     assert np.mean(errors, axis=0)[0] < 0.5 * np.mean(errors, axis=0)[1]

@@ -62,6 +62,15 @@ def test_every_page_comes_back_with_its_full_payload(spark, archive):
     assert_same_rows(rows_of(records.select("page_id", "url", "record_type", "refers_to", "payload")), expected)
 
 
+def test_the_records_are_the_same_where_nothing_can_be_broadcast(spark, archive, without_broadcasts, tmp_path):
+    def records(stored: WebArchive) -> list:
+        return rows_of(stored.read(stored.captures()).drop("record_id", "captured_at"))
+
+    shuffled = WebArchive(spark, str(tmp_path))
+    shuffled.write(table(spark, ODD_PAGES, PAGES).repartition(3))
+    assert_same_rows(records(shuffled), records(archive))
+
+
 def test_the_files_can_be_read_from_start_to_end_without_the_index(folder):
     records = []
     for path in (folder / "warc").iterdir():
