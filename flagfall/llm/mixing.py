@@ -13,7 +13,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagfall.llm.tables import column, lookup, repeat_rows, row_key, store_measured, text_of
+from flagfall.llm.tables import Facts, column, lookup, repeat_rows, row_key, store_measured, text_of, unused_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -58,12 +58,13 @@ class Mix:
         if volume < 0 or max_passes <= 0 or block_words < 1:
             raise ValueError("volume must not be negative, and max_passes and block_words must be positive")
         self._docs, self._id_column, self._block_words, self._seed = docs, id_column, block_words, seed
-        self._key = row_key(id_column, text_of(text_column), column(source_column))
+        self._text, self._source = text_of(text_column), column(source_column).cast("string").alias("source")
+        self._key = row_key(id_column, self._text, column(source_column))
         sizes = docs.select(
             F.monotonically_increasing_id().alias("row"),
             self._key.alias("key"),
-            column(source_column).cast("string").alias("source"),
-            F.regexp_count(text_of(text_column), F.lit(WORD)).cast("long").alias("size"),
+            self._source,
+            F.regexp_count(self._text, F.lit(WORD)).cast("long").alias("size"),
         )
         self._sizes, self._rows = store_measured(sizes, F.count("*"))
         totals = self._sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -92,11 +93,28 @@ class Mix:
     def documents(self) -> DataFrame:
         """Whole input rows, each as many times as the mix takes it, with all their columns.
 
-        The one document in which a source's target ends counts if at least half of it is taken.
+        The one document in which a source's target ends counts if at least half of it is taken. Every other one
+        only needs to know where its source's part of the schedule ends, so texts meet one row per source.
         """
-        taken = self._spans().groupBy("key").agg(F.round(F.sum("words") / F.max("size")).cast("long").alias("wanted"))
-        counts = self._sizes.groupBy("key").agg(F.count("*").alias("now")).join(taken, "key", "left")
-        return repeat_rows(self._docs, self._key, counts.fillna({"wanted": 0}))
+        ends, name = Facts(self._ends()), unused_name(self._docs, "ending")
+        last = ends.attach(self._sizes, F.struct("source"), "ending").where("key = ending.key")
+        counts = last.groupBy("key", "ending.epoch", "ending.copies").agg(F.count("*").alias("now"))
+        end = F.col(name)
+        place = F.struct(self._lot(end["epoch"], self._key).alias("lot"), self._key.alias("key"))
+        passes = end["epoch"] + (place < F.struct(end["lot"].alias("lot"), end["key"].alias("key"))).cast("long")
+        times = F.when(end.isNotNull() & self._text.rlike(WORD), passes).otherwise(0)
+        docs = ends.attach(self._docs, F.struct(self._source), name)
+        return repeat_rows(docs, self._key, counts.selectExpr("*", "now * epoch + copies AS wanted"), times).drop(name)
+
+    def _ends(self) -> DataFrame:
+        """The ``epoch``, ``lot`` and ``key`` that each source ends on, and how many ``copies`` of that row fit."""
+        copies = F.round((F.col("quota") - F.col("start")) / F.col("size")).cast("long").alias("copies")
+        last = F.max(F.struct("epoch", "lot", "key", copies)).alias("ending")
+        return self._spans().groupBy(F.struct("source").alias("origin")).agg(last).select("origin", "ending.*")
+
+    def _lot(self, epoch: Column, key: Column) -> Column:
+        """What orders a source's documents in one pass."""
+        return F.xxhash64(F.lit(self._seed), epoch, key)
 
     def _with_source(self) -> DataFrame:
         sources = self._sources.withColumnRenamed("source", "name")
@@ -109,7 +127,7 @@ class Mix:
         """The stretches of documents in each block. A source goes by its ``first_point``, which is never null."""
         epochs = F.sequence(F.lit(0), F.expr("(quota - 1) DIV source_size"))
         passes = self._with_source().where("size > 0 AND quota > 0").withColumn("epoch", F.explode(epochs))
-        shuffled = passes.withColumn("lot", F.xxhash64(F.lit(self._seed), "epoch", "key"))
+        shuffled = passes.withColumn("lot", self._lot(F.col("epoch"), F.col("key")))
         bucket = F.shiftright("lot", 63 - self._rows.bit_length() // 2)
         placed = _with_total_before(shuffled, ["first_point", "epoch"], bucket, ["lot", "key", "row"], F.col("size"))
         start, size = F.col("epoch") * F.col("source_size") + F.col("before"), self._block_words

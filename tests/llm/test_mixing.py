@@ -7,8 +7,9 @@ from itertools import cycle
 
 import pytest
 
-from flagfall.llm import queries
+from flagfall.llm import queries, tables
 from flagfall.llm.mixing import Mix, cycled_weights, named_weights
+from flagfall.plans.interactive import explain_text
 from tests.compare import assert_same_rows, column_of, rows_of
 from tests.llm.corpus import assert_runs_without_python, table, with_clashes
 
@@ -95,6 +96,19 @@ def test_whole_documents_come_as_often_as_they_are_taken(mix):
     assert Counter(column_of(mix.documents(), "doc_id")) == Counter(times)
 
 
+def test_whole_documents_are_not_shuffled_though_their_counts_would_exceed_a_broadcast(
+    docs, without_broadcasts, monkeypatch
+):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_BYTES", 1_000)
+    mixed = Mix(docs, named_weights(WEIGHTS), volume=1.1, block_words=50).documents()
+    assert "hashpartitioning" not in explain_text(mixed)
+
+
+def test_a_target_that_ends_among_repeated_rows_takes_just_enough_of_them(spark):
+    repeated = table(spark, [(1, "four words in all", None)] * 10, SOURCED)
+    assert Mix(repeated, cycled_weights([1]), volume=1.37).documents().count() == 14
+
+
 def test_odd_rows(spark, without_broadcasts):
     rows = [
         *[(1, "one two\tthree", "Z")] * 2,
