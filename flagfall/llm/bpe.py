@@ -34,6 +34,18 @@ Ranks = dict[bytes, int]
 
 # The pieces that byte-level vocabularies of this family were trained on.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Letters and digits that are newer than Unicode 16. The pattern takes them for symbols, as it does in tiktoken.
+NEWER_CHARACTERS = re.compile(
+    r"[\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD\uA7E2\uA7F1"
+    r"\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7\U00010ED9-\U00010EEE\U00011B0A"
+    r"\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1\U0001246F\U00012475-\U0001247F\U00012550-\U00012686"
+    r"\U00016EA0-\U00016EB8\U00016EBB-\U00016ED3\U00016FF2-\U00016FF3\U00016FF4-\U00016FF6\U000187F8-\U000187FF"
+    r"\U00018CD6-\U00018CDA\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2"
+    r"\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81\U0001DF90-\U0001DF96"
+    r"\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED"
+    r"\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD"
+    r"\U000323B0-\U00033479\U0003D000-\U0003FC3F]"
+)
 # A piece always starts at a space before a byte that cannot begin white space, whatever lies on either side.
 WORD_START = re.compile(rb" (?=[^\x00-\x20\xc2\xe1-\xe3])")
 # Most words are ASCII letters, perhaps with a stop or comma, and so fall into these pieces without the pattern.
@@ -213,7 +225,11 @@ class PrefixEncoder:
     def _pieces(self, text: bytes) -> Sequence[bytes]:
         if plain := PLAIN_WORD.fullmatch(text):
             return plain.groups()[: plain.lastindex]
-        pieces = self.pattern.findall(text.decode("utf-8", "surrogateescape"))
+        decoded = text.decode("utf-8", "surrogateescape")
+        masked, replaced = NEWER_CHARACTERS.subn("\ufffd", decoded)
+        pieces = self.pattern.findall(masked)
+        if replaced:
+            pieces = [decoded[start:end] for start, end in pairwise(accumulate(map(len, pieces), initial=0))]
         return [piece.encode("utf-8", "surrogateescape") for piece in pieces]
 
     def _extend(self, known: list[int], piece: bytes) -> array:

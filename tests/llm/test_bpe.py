@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+from array import array
 
 import pytest
 import tiktoken
@@ -39,11 +40,20 @@ def merging(ranks: bpe.Ranks):
 
 
 @settings(max_examples=1_500, deadline=None, database=None, derandomize=True)
-@given(text=texts | st.text(st.characters(exclude_categories=["Cs", "Cn"])))
+@given(text=texts | st.text(st.characters(exclude_categories=["Cs"])))
 def test_ids_are_those_of_merging(encoder, merged, text):
     assert list(encoder.encode(text.encode())) == list(encoder.read_back(encoder.table(text.encode()))) == merged(text)
 
 
+def test_every_character_is_a_letter_a_digit_or_neither_just_as_in_merging():
+    """With a token for ``a`` and for ``1`` before any byte, the ids show whether a character joins their piece."""
+    tokens = [start + bytes([byte]) for start in (b"", b"a", b"1") for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x40000)])
+    text = " ".join(f"a{character} 1{character}" for character in characters)
+    assert bpe.PrefixEncoder(ranks).encode(text.encode()) == array("i", merging(ranks)(text))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_ranks_in_any_order_and_tokens_that_merging_never_reaches(seed):
     rng = random.Random(seed)
