@@ -1,9 +1,9 @@
 """Near-duplicate vectors, by an exact range join in the cells around pivots.
 
 On the unit sphere, a cosine of at least ``t`` is a distance of at most ``r = sqrt(2 - 2t)``. Each vector lives in the
-cell of its nearest pivot and visits the cells in which it could have a partner. Cells are then joined independently.
+cell of its nearest pivot and visits the cells whose border is within ``r / 2``. Cells are then joined independently.
 Visits are few where vectors cluster. Where they spread evenly over many dimensions no exact method can rule out
-much, and the work approaches that of comparing all vectors, still in tiles of bounded size.
+much, and the work is a fixed share of that of comparing all vectors, still in tiles of bounded size.
 """
 
 import math
@@ -96,7 +96,11 @@ def _unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
 
 
 def _cell_members(classes: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
-    """Each vector once for its own cell and once for each that it visits."""
+    """Each vector once for its own cell, its ``home``, and once for each that it visits.
+
+    Two vectors that visit each other's cells meet twice, and count in the lower cell. So a resident lists as
+    ``ceded`` the lower cells that it visits.
+    """
     shared = classes.sparkSession.sparkContext.broadcast(pivots)
 
     def start():
@@ -111,9 +115,12 @@ def _cell_members(classes: DataFrame, pivots: np.ndarray, radius: float) -> Data
         return route
 
     routed = store(with_computed(classes, "cells", "array<long>", start, F.col("vector")))
+    home, resident = F.col("cells")[0], F.col("place") == 0
     return routed.select("*", F.posexplode("cells").alias("place", "cell")).select(
         (F.size("vector").cast("long") * MAX_PIVOTS + F.col("cell")).alias("group"),
-        (F.col("place") == 0).alias("resident"),
+        resident.alias("resident"),
+        home.alias("home"),
+        F.when(resident, F.filter("cells", lambda cell: cell < home)).alias("ceded"),
         *classes.columns,
     )
 
@@ -122,16 +129,15 @@ def cells_of(points: np.ndarray, pivots: np.ndarray, gaps: np.ndarray, radius: f
     """For each unit vector its own cell, followed by those it visits. ``gaps`` are the distances between pivots.
 
     By the triangle inequality, a partner's pivot is at most ``2 * radius`` further away than the vector's own. The
-    border between the two cells, which lies on the way to the partner, is also within ``radius``. Of any two cells
-    only one visits the other, so that each pair is found once.
+    border between their cells lies on the way from one to the other, so at least one of the two is within
+    ``radius / 2`` of it, and only such a vector needs to cross.
     """
     cosines = points @ pivots.T
     home, cell = cosines.argmax(axis=1, keepdims=True), np.arange(len(pivots))
     nearest, reach = np.take_along_axis(cosines, home, axis=1), radius + ROUNDING_SLACK
     pivot_in_reach = _distances(cosines) <= _distances(nearest) + 2 * reach
-    border_in_reach = nearest - cosines <= reach * gaps[home[:, 0]] + ROUNDING_SLACK
-    is_guest = (cell != home) & ((cell > home) == ((cell + home) % 2 == 1))
-    visits = pivot_in_reach & border_in_reach & is_guest
+    border_in_reach = nearest - cosines <= reach / 2 * gaps[home[:, 0]] + ROUNDING_SLACK
+    visits = pivot_in_reach & border_in_reach & (cell != home)
     return [np.append(own, np.flatnonzero(others)) for own, others in zip(home, visits)]
 
 
@@ -144,11 +150,22 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     tile = tile.sort_by([("leading", "descending")])
     vectors, nodes = tile["vector"].combine_chunks(), tile["node"].to_numpy()
     points = _unit_rows(vectors, len(vectors[0]))
+    homes, ceded = tile["home"].to_numpy(), tile["ceded"].combine_chunks()
+
+    def are_linked(rows: slice, others: slice) -> np.ndarray:
+        close = points[rows] @ points[others].T >= min_cosine
+        if not len(active := np.flatnonzero(close.any(axis=1))):
+            return close
+        cells, counts_here = ceded[rows].take(active), np.ones((len(active), MAX_PIVOTS), bool)
+        counts_here[cells.value_parent_indices().to_numpy(), cells.flatten().to_numpy()] = False
+        close[active] &= counts_here[:, homes[others]]
+        return close
+
     roots, degrees = link_tile(
         tile["copies"].to_numpy(),
         int(tile["leading"].to_numpy().sum()),
         tile["first_slice"][0] == tile["second_slice"][0],
-        lambda rows, others: points[rows] @ points[others].T >= min_cosine,
+        are_linked,
     )
     linked = degrees > 0
     return pa.table({"node": nodes[linked], "root": nodes[roots[linked]], "degree": degrees[linked]})

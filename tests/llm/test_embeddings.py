@@ -49,6 +49,19 @@ def test_clustered_vectors_visit_few_cells_and_lose_no_partner():
     assert all(cells[a][0] in cells[b] or cells[b][0] in cells[a] for a, b in np.argwhere(points @ points.T >= 0.95))
 
 
+def test_evenly_spread_vectors_visit_a_small_share_of_many_cells_and_lose_no_partner_at_the_edge():
+    rng = np.random.default_rng(0)
+    pivots, points, aside = (unit(rng.normal(size=(count, 64))) for count in (1_000, 2_000, 2_000))
+    aside = unit(aside - (aside * points).sum(axis=1, keepdims=True) * points)
+    partners = 0.95 * points + math.sqrt(1 - 0.95**2) * aside
+    gaps = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
+
+    ours, theirs = (cells_of(side, pivots, gaps, math.sqrt(2 - 2 * 0.95)) for side in (points, partners))
+
+    assert np.mean([len(own) for own in ours]) < 100
+    assert all(one[0] in other or other[0] in one for one, other in zip(ours, theirs))
+
+
 def test_odd_vectors_and_ids_and_the_very_edge_of_the_threshold(spark):
     edge = math.acos(0.95)
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, NAN], [1.0, NAN], [INF, 0.0]]
