@@ -13,6 +13,7 @@ from flagfall.functions.clock import month_of
 from flagfall.operators.features import kept_records
 from flagfall.operators.frames import union_by_name
 from flagfall.operators.joins import broadcast_if_small
+from flagfall.operators.reduction import reduce_by_key
 from flagfall.quality.duplicates import TRIP_KEY
 from flagfall.quality.revenue import REVERSAL_KEY, charges_and_reversals
 from flagfall.stores.versions import VersionedTable
@@ -31,7 +32,8 @@ class TripDeduplication(StreamJob):
 
     def _append_unseen(self, batch: DataFrame, batch_id: int) -> None:
         passed_on = _History(self.table("trips"), batch_id, F.struct(*TRIP_KEY))
-        with computed_once(batch.dropDuplicates(list(TRIP_KEY))) as distinct:
+        distinct = reduce_by_key(batch, TRIP_KEY, lambda trips: trips.dropDuplicates(list(TRIP_KEY)))
+        with computed_once(distinct):
             passed_on.append(passed_on.unknown(distinct), _days_of(distinct))
 
 

@@ -10,16 +10,30 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
+@dataclass
+class Task:
+    """The rows that a task took from files or the cache and from shuffles, those it wrote, and whether it sorted."""
+
+    rows_read: int
+    rows_written: int
+    sorts: bool
+
+
 @dataclass
 class Work:
-    """The rows that each file scan gave, with its location, and all rows written to shuffles."""
+    """The rows that each file scan gave, with its location, all rows written to shuffles, and each task's share."""
 
     scans: list[tuple[str, int]] = field(default_factory=list)
     shuffled_rows: int = 0
+    tasks: list[Task] = field(default_factory=list)
 
     def rows_read(self, place: str) -> int:
         return sum(rows for location, rows in self.scans if place in location)
 
+    def largest_sort(self) -> int:
+        """The most rows that went into a task with a sort."""
+        return max((task.rows_read for task in self.tasks if task.sorts), default=0)
+
 
 @contextmanager
 def recorded(spark: SparkSession, folder: Path) -> Iterator[Work]:
@@ -43,10 +57,14 @@ def recorded(spark: SparkSession, folder: Path) -> Iterator[Work]:
 
     events = [json.loads(line) for line in (folder / name).read_text().splitlines()]
     locations = dict(scan for event in events if "sparkPlanInfo" in event for scan in _scans(event["sparkPlanInfo"]))
+    sorts = {counter for event in events if "sparkPlanInfo" in event for counter in _sorts(event["sparkPlanInfo"])}
     for task in (event for event in events if "Task Metrics" in event):
         work.shuffled_rows += task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
         counters = task["Task Info"]["Accumulables"]
         work.scans += [(locations[one["ID"]], int(one["Update"])) for one in counters if one["ID"] in locations]
+        metrics, has_sort = task["Task Metrics"], any(one["ID"] in sorts for one in counters)
+        rows_read = metrics["Input Metrics"]["Records Read"] + metrics["Shuffle Read Metrics"]["Total Records Read"]
+        work.tasks.append(Task(rows_read, metrics["Output Metrics"]["Records Written"], has_sort))
 
 
 def _scans(node: dict) -> Iterator[tuple[int, str]]:
@@ -56,3 +74,11 @@ def _scans(node: dict) -> Iterator[tuple[int, str]]:
         yield counter["accumulatorId"], node["metadata"]["Location"]
     for child in node["children"]:
         yield from _scans(child)
+
+
+def _sorts(node: dict) -> Iterator[int]:
+    """The memory counter of each sort in a plan."""
+    if node["nodeName"] == "Sort":
+        yield from (metric["accumulatorId"] for metric in node["metrics"] if metric["name"] == "peak memory")
+    for child in node["children"]:
+        yield from _sorts(child)
