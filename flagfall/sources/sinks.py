@@ -1,7 +1,8 @@
 """Writing Parquet tables that are checked after the write."""
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,6 +13,10 @@ from flagfall.sources import filesystem
 SUCCESS_MARKER = "_SUCCESS"
 MIN_FILE_ROWS, MAX_FILE_ROWS = 100_000, 20_000_000
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Spark by default packs at most 32 files into a scan task, so one task can keep a file open for each delivery it reads.
+MAX_OPEN_FILES = 40
+
 # What Spark puts into a table's folder: part files, partition folders, markers and checksums.
 _OUTPUT_NAMES = "{part-*,*=*,_*,.*.crc}"
 
@@ -57,7 +62,8 @@ def replace_table(
     if filesystem.is_file(spark, path) or not filesystem.holds_only(spark, path, _OUTPUT_NAMES):
         raise FileExistsError(f"{path} holds something other than an earlier table, and is not replaced")
     writer = frame.write.mode("overwrite").options(**_WRITE_OPTIONS, maxRecordsPerFile=file_rows)
-    writer.partitionBy(*partition_by).parquet(path)
+    with _without_sorting(spark) if partition_by else nullcontext():
+        writer.partitionBy(*partition_by).parquet(path)
 
 
 def write_table(
@@ -111,3 +117,20 @@ def read_complete_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored table, refusing one whose write never finished."""
     require_complete(spark, path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def _without_sorting(spark: SparkSession) -> Iterator[None]:
+    """Have tasks keep a file open per partition folder, unless the session says how many they may open.
+
+    Otherwise each task first sorts all of its rows by folder, which takes over ten times the memory of their encoded
+    form. A task that meets ``MAX_OPEN_FILES`` folders still sorts the rows that it has left.
+    """
+    if spark.conf.get(OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(OPEN_FILES_SETTING, MAX_OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_FILES_SETTING)
