@@ -1,6 +1,7 @@
 """A store of trips by pickup month that grows load by load, and whose small files can be merged while it is in use."""
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,15 +68,20 @@ class TripStore:
         return [path for paths in self._table.folders().values() for path in paths]
 
     def _rewrite(self, file_counts: dict[int, int]) -> None:
-        """Deal each month's rows evenly to its new files by their position, so that copies spread like other rows."""
+        """Deal each month's rows evenly to its new files by their position, so that copies spread like other rows.
+
+        Every new file has a task of its own. Hashing the files to tasks would give some several and others none.
+        """
         versions, old = self._table.versions, self._table.read(file_counts)
         version = versions.latest_version() + 1
-        counts = broadcast_if_small(literal_table(self._spark, file_counts.items(), "month int, files int"))
+        months = zip(file_counts, file_counts.values(), accumulate(file_counts.values(), initial=0))
+        counts = broadcast_if_small(literal_table(self._spark, months, "month int, files int, first_task int"))
         dealt = (
             old.withColumn("part", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
             .join(counts, "month")
-            .select(*old.columns, F.pmod("part", "files").alias("part"))
-            .repartition(sum(file_counts.values()), "month", "part")
+            .select(*old.columns, F.pmod("part", "files").alias("part"), "first_task")
+            .repartitionById(sum(file_counts.values()), (F.col("first_task") + F.col("part")).cast("int"))
+            .drop("first_task")
         )
 
         def verified() -> dict:

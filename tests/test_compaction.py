@@ -10,6 +10,7 @@ from flagfall.stores import compaction, versions
 from flagfall.stores.compaction import TripStore, compact_and_report
 from tests.compare import assert_same_table, rows_of
 from tests.records import file_contents, kept, trip
+from tests.work import recorded
 
 JANUARY = "2023-01-05 10:00:00"
 RECORDS = [trip(JANUARY)] * 2 + [trip(pickup, source_file="late") for pickup in (JANUARY, "2023-02-05 10:00:00")]
@@ -47,6 +48,19 @@ def test_a_rewrite_that_loses_a_row_is_not_taken_up_and_can_be_repeated(spark, s
     assert_same_table(store.read(), kept(spark, RECORDS))
 
 
+def test_each_new_file_is_written_by_a_task_of_its_own(spark, tmp_path):
+    pickups = [f"2023-{month:02}-05 10:00:00" for month in range(1, 13)]
+    trips = kept(spark, [trip(pickup, source_file=name) for pickup in pickups for name in ("first", "late")])
+    store = TripStore(spark, str(tmp_path / "store"))
+    store.append(trips)
+
+    with recorded(spark, tmp_path) as work:
+        store.compact()
+
+    assert [task.rows_written for task in work.tasks if task.rows_written] == [2] * 12
+    assert_same_table(store.read(), trips)
+
+
 def test_a_large_month_is_dealt_to_files_of_even_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(compaction, "SMALL_FILE_BYTES", 32 * 1024)
     monkeypatch.setattr(compaction, "LARGE_FILE_BYTES", 256 * 1024)
