@@ -1,7 +1,7 @@
 """Repeated records. Records have no id, so a key of four columns stands in for one.
 
-Everything here is an aggregation by that key. Tasks combine copies before the shuffle, so even a record that
-makes up much of the table costs one row per task.
+Everything here is an aggregation by that key. Tasks combine a frequent record's copies before the shuffle, so even
+one that makes up much of the table costs one row per task.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.columns import has_column, quoted
 from flagfall.functions.numbers import percentage
+from flagfall.operators.reduction import reduce_by_key
 
 # The columns that identify a trip. Null equals null and NaN equals NaN.
 TRIP_KEY = ("pickup_datetime", "passenger_count", "trip_distance", "fare_amount")
@@ -51,5 +52,6 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     """
     leading = ["source_file", "total_amount"]
     record = F.struct(*leading, *(quoted(name) for name in raw.columns if name.lower() not in leading))
-    survivors = raw.groupBy(*duplicate_key(raw)).agg(F.max(record).alias("record"), F.count("*").alias("copies"))
+    key, latest = duplicate_key(raw), [F.max(record).alias("record"), F.count("*").alias("copies")]
+    survivors = reduce_by_key(raw, key, lambda records: records.groupBy(*key).agg(*latest))
     return survivors.select("record.*", "copies").select(*map(quoted, raw.columns), "copies")

@@ -1,12 +1,14 @@
 """The audits find faults that were planted, and pass over what only looks like one."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
+from flagfall.operators import reduction
 from flagfall.operators.frames import literal_table
 from flagfall.quality import coverage, duplicates, health, queries, revenue
 from tests.compare import column_of, rows_of
-from tests.records import NAN, ZONES, frame, kept, trip, write_file
+from tests.records import NAN, ZONES, frame, kept, trip, write_file, write_tables
+from tests.work import recorded
 
 
 def month_of_trips(month: int, days: int = 31, **values) -> list[dict]:
@@ -61,6 +63,25 @@ def test_the_latest_version_is_one_whole_record_from_the_last_file(spark):
     assert rows_of(survivors.select("source_file", "total_amount", "tip_amount", "copies")) == [("b", 20.0, None, 3)]
 
 
+def test_no_task_sorts_a_whole_file_to_find_the_latest_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reduction, "TASK_ROWS", 500)
+    trips = [trip(datetime(2023, 1, 1) + timedelta(minutes=number)) for number in range(6_000)]
+    corrected = [record | {"total_amount": 20.0} for record in trips[:100]]
+    data_dir = write_tables(tmp_path / "data", trips=trips + corrected)
+    with recorded(spark, tmp_path) as work:
+        survivors = queries.deduplicate_trips(spark, data_dir)
+    assert 0 < work.largest_sort() < 750
+    kinds = survivors.groupBy("copies", "total_amount").count()
+    assert sorted(rows_of(kinds)) == [(1, 13.0, 5_900), (2, 20.0, 100)]
+
+
+def test_a_record_with_very_many_versions_keeps_its_latest_like_any_other(spark, monkeypatch):
+    monkeypatch.setattr(reduction, "TASK_ROWS", 500)
+    versions = [trip(total_amount=float(total)) for total in range(300)] + [trip(passenger_count=2)] * 2
+    survivors = duplicates.latest_versions(frame(spark, versions))
+    assert sorted(rows_of(survivors.select("copies", "total_amount"))) == [(2, 13.0), (300, 299.0)]
+
+
 def test_a_reversal_cancels_one_trip_at_most(spark):
     thrice_charged = [trip(vendorid=None)] * 3 + [trip(vendorid=None, total_amount=-13.0)]
     twice_reversed = [trip(total_amount=20.0)] + [trip(total_amount=-20.0)] * 2
