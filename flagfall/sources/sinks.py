@@ -1,13 +1,17 @@
 """Writing Parquet tables that are checked after the write."""
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DatetimeType, IntegralType, StringType
 
+from flagfall.functions.columns import quoted
+from flagfall.operators import reduction
 from flagfall.sources import filesystem
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -17,6 +21,9 @@ OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 # Spark by default packs at most 32 files into a scan task, so one task can keep a file open for each delivery it reads.
 MAX_OPEN_FILES = 40
 
+# A retried task must send each row where it went before, and a sum of doubles can come out differently.
+_REPEATABLE_TYPES = (DatetimeType, IntegralType, StringType)
+
 # What Spark puts into a table's folder: part files, partition folders, markers and checksums.
 _OUTPUT_NAMES = "{part-*,*=*,_*,.*.crc}"
 
@@ -50,6 +57,30 @@ def rows_per_file(spark: SparkSession, rows: int) -> int:
     return min(max(rows // spark.sparkContext.defaultParallelism, MIN_FILE_ROWS), MAX_FILE_ROWS)
 
 
+def arranged_by_folder(rows: DataFrame, folder: str, max_folders: int | None = None) -> DataFrame:
+    """The same rows, in tasks that sort about ``TASK_ROWS`` at most when written partitioned by the column ``folder``.
+
+    Rows stay where they are read, unless a larger task would run out of open files and so fall back to sorting. Then
+    they are shuffled to even tasks, among which large folders are split. Finding out which holds takes a pass over
+    the column, unless ``max_folders`` says that it has too few values to matter.
+    """
+    spark = rows.sparkSession
+    open_files = int(spark.conf.get(OPEN_FILES_SETTING, str(MAX_OPEN_FILES)))
+    if max_folders is not None and max_folders < open_files:
+        return rows
+
+    files = rows.select(F.spark_partition_id(), quoted(folder)).toDF("task", "folder").groupBy("task", "folder").count()
+    tasks = files.groupBy("task").agg(F.sum("count").alias("rows"), (F.count("*") >= open_files).alias("sorts"))
+    total_rows, largest_sort = tasks.select(F.sum("rows"), F.max(F.when(F.col("sorts"), F.col("rows")))).first()
+    if (largest_sort or 0) <= reduction.TASK_ROWS:
+        return rows
+
+    task_count = max(math.ceil(total_rows / reduction.TASK_ROWS), spark.sparkContext.defaultParallelism)
+    repeatable = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, _REPEATABLE_TYPES)]
+    salt = F.xxhash64(quoted(folder), *repeatable)
+    return rows.repartitionByRange(task_count, quoted(folder), F.spark_partition_id(), salt)
+
+
 def replace_table(
     frame: DataFrame, path: str, partition_by: Sequence[str] = (), file_rows: int = MAX_FILE_ROWS
 ) -> None:
@@ -124,7 +155,8 @@ def _without_sorting(spark: SparkSession) -> Iterator[None]:
     """Have tasks keep a file open per partition folder, unless the session says how many they may open.
 
     Otherwise each task first sorts all of its rows by folder, which takes over ten times the memory of their encoded
-    form. A task that meets ``MAX_OPEN_FILES`` folders still sorts the rows that it has left.
+    form. A task that meets ``MAX_OPEN_FILES`` folders still sorts the rows that it has left, which
+    ``arranged_by_folder`` keeps few.
     """
     if spark.conf.get(OPEN_FILES_SETTING, None) is not None:
         yield

@@ -10,7 +10,7 @@ from flagfall.operators.features import kept_trips, pickup_month, year_month
 from flagfall.operators.joins import broadcast_if_small, only_listed
 from flagfall.operators.measures import measures, sum_trips
 from flagfall.sources.damage import check_deliveries
-from flagfall.sources.sinks import require_apart, write_table
+from flagfall.sources.sinks import arranged_by_folder, require_apart, write_table
 from flagfall.stores.versions import VersionedTable
 from flagfall.workspace import materialize
 
@@ -73,6 +73,7 @@ class DeliveryStore:
             return 0
 
         rows = self._rows_of(only_listed(raw, pending, "source_file"), broadcast_if_small(pending))
+        rows = arranged_by_folder(rows, "delivery", max_folders=file_count)
         self._rows.publish(self._rows.with_stored_columns(rows, run - 1), run, ["delivery"])
         ledger = loaded.join(pending, "source_file", "left_anti").unionByName(pending)
         self._ledger.publish(ledger, run)

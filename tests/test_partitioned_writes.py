@@ -2,8 +2,10 @@
 
 import pytest
 
-from flagfall.sources.sinks import MAX_OPEN_FILES, OPEN_FILES_SETTING, replace_table, write_table
-from flagfall.stores.deliveries import load_sound_deliveries
+from flagfall.operators import reduction
+from flagfall.operators.features import kept_trips
+from flagfall.sources.sinks import MAX_OPEN_FILES, OPEN_FILES_SETTING, arranged_by_folder, replace_table, write_table
+from flagfall.stores.deliveries import DeliveryStore, load_sound_deliveries
 from tests.compare import assert_same_table, rows_of
 from tests.records import trip, write_file
 from tests.work import recorded
@@ -25,6 +27,41 @@ def test_a_task_with_more_folders_than_open_files_writes_one_file_to_each(spark,
     assert len(list(tmp_path.glob("folder=*/*.parquet"))) == folders
 
 
+def test_a_file_that_mixes_many_deliveries_is_stored_by_small_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reduction, "TASK_ROWS", 500)
+    records = [trip(seconds=600 + number, source_file=f"{number % MAX_OPEN_FILES}.parquet") for number in range(2_000)]
+    raw = spark.read.parquet(write_file(tmp_path / "raw.parquet", records))
+    store = DeliveryStore(spark, str(tmp_path / "store"))
+    with recorded(spark, tmp_path) as work:
+        assert store.load(raw) == MAX_OPEN_FILES
+    assert max(task.rows_written for task in work.tasks) < 750
+    assert_same_table(store.read().drop("revision"), kept_trips(raw))
+
+
+def test_a_large_folder_is_split_among_tasks_even_if_its_rows_are_copies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(reduction, "TASK_ROWS", 1_000)
+    rows = spark.range(12_000, numPartitions=10).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS `trip.no`", "map('tip', 1.5D) AS extras", "IF(id % 3 = 0, NULL, id % 47) AS folder"
+    )
+    with recorded(spark, tmp_path) as work:
+        stored = write_table(arranged_by_folder(rows, "folder"), str(tmp_path / "table"), partition_by=["folder"])
+    assert max(task.rows_written for task in work.tasks) < 2_000
+    assert_same_table(stored.frame, rows)
+
+
+def test_rows_are_moved_only_if_a_large_task_would_sort_them(spark, monkeypatch):
+    monkeypatch.setattr(reduction, "TASK_ROWS", 500)
+    session = spark.newSession()
+    few_folders_each = session.range(4_000, numPartitions=4).selectExpr("id", "id DIV 50 AS folder")
+    small_tasks = session.range(4_000, numPartitions=8).selectExpr("id", "id % 80 AS folder")
+    for rows in (few_folders_each, small_tasks, small_tasks.limit(0)):
+        assert arranged_by_folder(rows, "folder") is rows
+
+    session.conf.set(OPEN_FILES_SETTING, 0)
+    tasks = arranged_by_folder(few_folders_each, "folder").selectExpr("spark_partition_id() AS task")
+    assert max(rows for _, rows in rows_of(tasks.groupBy("task").count())) < 750
+
+
 def test_a_write_leaves_the_session_as_it_was_even_if_it_fails(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         replace_table(spark.range(1).selectExpr("id", "int(raise_error('stopped')) AS n"), str(tmp_path), ["id"])
